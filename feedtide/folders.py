@@ -1,6 +1,7 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -9,14 +10,13 @@ class Folder:
     """A folder whose entries appear whole or not at all.
 
     Like a streaming checkpoint, it needs an atomic rename and a single writer. It never replaces an
-    entry, and removes only entries that this very object has created.
+    entry, and removes only what this very object has created.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._created: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
@@ -27,23 +27,31 @@ class Folder:
 
     def is_file(self) -> bool:
         """Whether the path names a plain file instead of a folder."""
-        return self._files.isFile(self._root)
+        return self._files.isFile(self._hadoop_path(self.path))
 
-    def entries(self) -> list[str]:
-        """The names of the finished entries."""
-        if not self._files.exists(self._root):
+    def entries(self, inside: str = "") -> list[str]:
+        """The sorted names of the finished entries, here or ``inside`` one of them."""
+        if inside not in self:
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return [name for name in names if not name.startswith(("_", "."))]
+        names = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self / inside)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def write(self, name: str, writer: DataFrameWriter) -> None:
-        """Save under a name that readers ignore, then reveal the result as ``name``."""
-        staging = self / f"_staging-{uuid.uuid4().hex}"
-        writer.save(staging)
+        """Save a new entry."""
+        self.reveal(self.stage(writer), name)
+
+    def stage(self, writer: DataFrameWriter) -> str:
+        """Save under a name that readers ignore, and give that name."""
+        staged = f"_staging-{uuid.uuid4().hex}"
+        writer.save(self / staged)
+        return staged
+
+    def reveal(self, staged: str, name: str) -> None:
+        """Make what was staged the entry ``name``."""
         if name in self:
             raise FileExistsError(f"Another writer has created {self / name}.")
-        if not self._files.rename(self._hadoop_path(staging), self._hadoop_path(self / name)):
-            raise OSError(f"Could not rename {staging} to {self / name}.")
+        if not self._files.rename(self._hadoop_path(self / staged), self._hadoop_path(self / name)):
+            raise OSError(f"Could not rename {self / staged} to {name}.")
         self._created.add(name)
 
     def touch(self, name: str) -> None:
@@ -51,8 +59,9 @@ class Folder:
         self._files.create(self._hadoop_path(self / name), False).close()
         self._created.add(name)
 
-    def prune(self, keep: list[str]) -> None:
-        """Remove the entries that this object has created, except those in ``keep``."""
-        for name in self._created.difference(keep):
-            self._files.delete(self._hadoop_path(self / name), True)
-            self._created.remove(name)
+    def remove_own(self, names: Iterable[str]) -> None:
+        """Remove those of the given entries, or parts of entries, that this object has created."""
+        for name in names:
+            if name.partition("/")[0] in self._created:
+                self._files.delete(self._hadoop_path(self / name), True)
+                self._created.discard(name)

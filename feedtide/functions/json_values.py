@@ -3,32 +3,41 @@
 from feedtide.functions import quoted
 
 _END_MARK = "nothing follows the document"
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 
-def array_elements(text: str) -> str:
-    """The elements of a JSON array, as variants; null if ``text`` is anything else.
+def document(text: str) -> str:
+    """JSON text parsed for `array_elements` and `element_text`.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first item
-    of a pair, and counts only if the end mark is still the second.
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first item of
+    a pair, and counts only if an end mark is still the second.
     """
-    pair = f"""try_cast(try_parse_json('[' || {text} || ',"{_END_MARK}"]') AS ARRAY<VARIANT>)"""
-    intact = f"size(pair) = 2 AND try_cast(get(pair, 1) AS STRING) = '{_END_MARK}'"
-    elements = "try_cast(get(pair, 0) AS ARRAY<VARIANT>)"
-    return f"transform(array({pair}), pair -> if({intact}, {elements}, NULL))[0]"
+    return f"""try_parse_json('[' || {text} || ',"{_END_MARK}"]')"""
 
 
-def string_at(variant: str, path: str) -> str:
-    """The JSON string at ``path``; null if there is none, or a value of another type."""
-    kind = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
-    return f"if({kind} = 'STRING', try_variant_get({variant}, '{path}', 'STRING'), NULL)"
+def array_elements(parsed: str, fields: str) -> str:
+    """The given fields of each element of a `document`; null if it is not a valid JSON array.
+
+    An element that is no object is null, and leaves its siblings alone.
+    """
+    intact = f"try_variant_get({parsed}, '$[1]', 'STRING') = '{_END_MARK}'"
+    return f"if({intact}, try_variant_get({parsed}, '$[0]', 'ARRAY<STRUCT<{fields}>>'), NULL)"
+
+
+def element_text(parsed: str, position: str) -> str:
+    """The JSON text of one element of a `document`."""
+    return f"to_json(try_variant_get({parsed}, '$[0][' || {position} || ']'))"
+
+
+def as_string(variant: str) -> str:
+    """The value if it is a JSON string, else null."""
+    return f"if(schema_of_variant({variant}) = 'STRING', try_cast({variant} AS STRING), NULL)"
 
 
-def integer_at(variant: str, path: str) -> str:
-    """The 64-bit integer at ``path``, written as a JSON integer or a string of sign and digits."""
-    kind = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
-    whole_number = quoted(r"\A[+-]?[0-9]+\z")
-    digits = f"regexp_extract(try_variant_get({variant}, '{path}', 'STRING'), {whole_number}, 0)"
-    return f"if({kind} IN ('STRING', 'BIGINT'), try_cast({digits} AS BIGINT), NULL)"
+def as_integer(variant: str) -> str:
+    """The value if it is a 64-bit integer, written as a JSON integer or as a string of sign and digits."""
+    digits = f"regexp_extract(try_cast({variant} AS STRING), {quoted(_WHOLE_NUMBER)}, 0)"
+    return f"if(schema_of_variant({variant}) IN ('STRING', 'BIGINT'), try_cast({digits} AS BIGINT), NULL)"
 
 
 def rendered(value: str) -> str:

@@ -2,16 +2,19 @@
 
 from feedtide.functions import quoted
 
-# A notice once its control characters are gone; colour codes leave their digits behind.
-# The groups are page, flags, diff, username and comment.
-NOTICE_PATTERN = r"\[\[\d\d(.*?)\d\d\]\]\d (\S*)\d\d \d\d(\S*) 5\* \d\d(.*?) 5\* \([^)]*\) \d\d(.*)$"
+# A notice once its control characters are gone; colour codes leave their digits behind. The groups are
+# page, diff and username. Flags stand between page and diff, and the comment is all that follows.
+NOTICE_PATTERN = r"\[\[\d\d(.*?)\d\d\]\]\d \S*\d\d \d\d(\S*) 5\* \d\d(.*?) 5\* \([^)]*\) \d\d"
 NOTICE_FIELDS = ("page", "diff", "username", "comment")
 
 
 def cleaned(text: str, ascii_only: bool = True) -> str:
-    """``text`` without characters below U+0020 and, by default, without those above U+007F."""
-    unwanted = r"[^\x20-\x7F]+" if ascii_only else r"[\x00-\x1F]+"
-    return f"regexp_replace({text}, {quoted(unwanted)}, '')"
+    """``text`` without characters below U+0020 and, by default, without those above U+007F.
+
+    The colour code U+0003 goes first, after which most notices are a single regex match.
+    """
+    wanted = r"[\x20-\x7F]+" if ascii_only else r"[^\x00-\x1F]+"
+    return f"array_join(regexp_extract_all(replace({text}, chr(3)), {quoted(wanted)}, 0), '')"
 
 
 def notice_parts(cleaned_text: str) -> str:
@@ -20,6 +23,6 @@ def notice_parts(cleaned_text: str) -> str:
     One regex pass yields all four fields: the match is rewritten with a control character between
     them, which cleaned text cannot contain.
     """
-    pattern = quoted("(?s)" + NOTICE_PATTERN)
-    fields = quoted("\x01$1\x01$3\x01$4\x01$5")
+    pattern = quoted(f"(?s){NOTICE_PATTERN}(.*)")
+    fields = quoted("\x01$1\x01$2\x01$3\x01$4")
     return f"split(regexp_replace({cleaned_text}, {pattern}, {fields}), chr(1))"

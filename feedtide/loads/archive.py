@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions import exprs
+from feedtide.functions.comments import revision
+from feedtide.functions.notices import NOTICE_FIELDS
+from feedtide.operators.ordered import group_by_text
 from feedtide.sinks.tables import AppendTable, MergeTable
 from feedtide.sources.tables import SCHEMAS
 
@@ -11,15 +14,19 @@ CHANGE_SCHEMA = (
     " timestamp_ms BIGINT, last_ms BIGINT, sightings BIGINT"
 )
 
+# Revision numbers rise with time, so changes that share all but their last seven digits arrive together.
+_PARTITION = f"pmod(hash(regexp_replace({revision()}, '[0-9]{{1,7}}$', '')), 1024)"
+
 
 class EditArchive:
     """``changes`` has one row per channel and diff; edits without a diff go to ``quarantine``.
 
-    A change keeps the fields of its earliest sighting, the time of its last, and their number.
+    A change keeps the fields of its earliest sighting, the time of its last, and their number. The table
+    is divided by revision range, so that old history is not rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 24):
-        self.changes = MergeTable(spark, f"{path}/changes", CHANGE_SCHEMA, _combine_sightings, compact_every)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 1):
+        self.changes = MergeTable(spark, f"{path}/changes", CHANGE_SCHEMA, _combine_sightings, compact_every, _PARTITION)
         self.quarantine = AppendTable(spark, f"{path}/quarantine", SCHEMAS["edits"])
 
     def load(self, edits: DataFrame, number: int) -> None:
@@ -27,15 +34,19 @@ class EditArchive:
         if not self.changes.needs(number):
             return
         sightings = edits.where("diff != ''").selectExpr(
-            "*", "unix_millis(timestamp) AS timestamp_ms", "unix_millis(timestamp) AS last_ms", "1L AS sightings"
+            "channel",
+            *NOTICE_FIELDS,
+            "unix_millis(timestamp) AS timestamp_ms",
+            "unix_millis(timestamp) AS last_ms",
+            "1L AS sightings",
         )
         self.quarantine.append(number, edits.where("diff IS NULL OR diff = ''"))
-        self.changes.merge(number, _combine_sightings(sightings))
+        self.changes.merge(number, sightings)
 
 
 def _combine_sightings(sightings: DataFrame) -> DataFrame:
     return (
-        sightings.groupBy("channel", "diff")
+        group_by_text(sightings, "channel", "diff")
         .agg(
             *exprs(
                 "min(struct(timestamp_ms, page, username, comment)) AS first",

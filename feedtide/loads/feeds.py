@@ -83,7 +83,7 @@ def _cursor_changes(parsed: DataFrame, emitted: DataFrame) -> DataFrame:
         "unix_millis(timestamp) AS last_polled_ms",
         "0L AS emitted",
     )
-    return _combine_cursors(polls.unionByName(emitted.selectExpr("username", "1L AS emitted"), allowMissingColumns=True))
+    return polls.unionByName(emitted.selectExpr("username", "1L AS emitted"), allowMissingColumns=True)
 
 
 def _combine_cursors(cursors: DataFrame) -> DataFrame:

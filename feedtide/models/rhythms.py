@@ -21,8 +21,9 @@ def rhythm_clusters(series: DataFrame, clusters: int = 4, seed: int = 1) -> Data
         ),
         "shapes",
         "max(size(shape)) AS hours",
+        "min(shape) < max(shape) AS varied",
     )
-    if not seen["hours"]:
+    if not seen["varied"]:
         return shapes.selectExpr(*PAGE, "count", "0 AS cluster", "0D AS distance")
     points = shapes.withColumn("features", array_to_vector("shape"))
     assigned = KMeans(k=clusters, seed=seed, maxIter=10, predictionCol="cluster").fit(points).transform(points)

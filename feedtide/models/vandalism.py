@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from feedtide.functions import exprs, quoted
 from feedtide.functions.comments import is_english, reverts_vandalism
 from feedtide.functions.times import at
+from feedtide.operators.ordered import group_by_text
 from feedtide.operators.reverts import reverted_edits
 from feedtide.session import materialize, materialize_measuring
 
@@ -78,8 +79,7 @@ def train_and_score(edits: DataFrame, split_ms: int) -> DataFrame:
         .agg(*exprs("min(timestamp) AS reverted_at"))
     )
     changes = materialize(
-        edits.where(f"{is_english()} AND diff != ''")
-        .groupBy(*change)
+        group_by_text(edits.where(f"{is_english()} AND diff != ''"), *change)
         .agg(*exprs("min(struct(timestamp, page, username, comment)) AS first"))
         .selectExpr(*change, "first.*")
         .join(reverts, change, "left"),

@@ -7,7 +7,7 @@ parsed where they are read, so raw JSON is shuffled only if it is rejected.
 from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs, one_of
-from feedtide.functions.json_values import integer_at, string_at
+from feedtide.functions.json_values import as_integer, as_string, element_text
 from feedtide.functions.times import HOUR
 from feedtide.operators.ordered import with_preceding
 from feedtide.operators.responses import OK, with_elements
@@ -27,6 +27,8 @@ MEMBERSHIP_ACTIONS = ("added", "removed")
 
 # A user's high-water mark before any event has been seen.
 NO_MARK = -1
+# The most events that one response holds.
+FEED_PAGE_SIZE = 30
 
 EVENT_SCHEMA = "id BIGINT, username STRING, event_type STRING, poll_seq BIGINT, timestamp TIMESTAMP"
 REJECT_SCHEMA = "username STRING, poll_seq BIGINT, status INT, reason STRING, element_no BIGINT, detail STRING"
@@ -34,25 +36,24 @@ REJECT_SCHEMA = "username STRING, poll_seq BIGINT, status INT, reason STRING, el
 _POLLS_PER_BLOCK = 4096
 
 
-def parse_polls(polls: DataFrame, strings: dict[str, str] | None = None) -> DataFrame:
+def parse_polls(polls: DataFrame, further_fields: dict[str, str] | None = None) -> DataFrame:
     """One row per distinct poll, with its ``events``; these are null if the poll failed.
 
     An invalid element keeps its place in ``events``, with a null ``id`` and its text as ``detail``.
-    ``strings`` names further fields to take from each element, by their JSON paths.
+    ``further_fields`` maps the names of other fields to take from each element to their types.
     """
-    event_type = "try_variant_get(element, '$.type', 'STRING')"
-    checked = f"""transform(elements, element -> named_struct(
-        'id', if({one_of(event_type, EVENT_TYPES)}, {integer_at("element", "$.id")}, NULL),
-        'event_type', {event_type},
-        'element', element))"""
-    extras = "".join(f", '{name}', {string_at('e.element', path)}" for name, path in (strings or {}).items())
-    events = f"""transform({checked}, e -> named_struct(
-        'id', e.id, 'event_type', e.event_type, 'detail', if(e.id IS NULL, to_json(e.element), NULL){extras}))"""
+    further = further_fields or {}
+    fields = ", ".join(f"{name} {kind}" for name, kind in {"id": "VARIANT", "type": "STRING", **further}.items())
+    ids = f"transform(elements, e -> if({one_of('e.type', EVENT_TYPES)}, {as_integer('e.id')}, NULL))"
+    events = f"""transform({ids}, (id, n) -> struct(
+        id,
+        elements[n].type AS event_type,
+        {"".join(f"elements[n].{name} AS {name}, " for name in further)}
+        if(id IS NULL, {element_text("document", "n")}, NULL) AS detail))"""
     # As one struct, the poll is not pruned differently for each later step, so they share one shuffle.
-    poll = f"""named_struct(
-        'timestamp', polled_at, 'status', status, 'events', {events}, 'failed_body', if(elements IS NULL, body, NULL))"""
+    poll = f"struct(polled_at AS timestamp, status, {events} AS events, if(elements IS NULL, body, NULL) AS failed_body)"
     return (
-        with_elements(polls.where("username IS NOT NULL AND poll_seq IS NOT NULL"))
+        with_elements(polls.where("username IS NOT NULL AND poll_seq IS NOT NULL"), fields)
         .selectExpr("username", "poll_seq", f"{poll} AS poll")
         .groupBy("username", "poll_seq")
         .agg(*exprs("any_value(poll) AS poll"))
@@ -116,21 +117,31 @@ def missed_events(parsed: DataFrame) -> DataFrame:
     )
 
 
+def feed_overflows(parsed: DataFrame, page_size: int = FEED_PAGE_SIZE) -> DataFrame:
+    """The full responses that don't reach back to their user's mark, so that events may have been skipped."""
+    return (
+        with_marks(parsed)
+        .where(f"size(events) >= {page_size} AND mark > {NO_MARK}")
+        .selectExpr("*", f"filter(events.id, id -> id > {NO_MARK}) AS ids")
+        .selectExpr("username", "poll_seq", "timestamp", "mark", "array_min(ids) AS oldest_id")
+        .where("oldest_id > mark")
+    )
+
+
 def event_details(polls: DataFrame) -> DataFrame:
     """From raw polls: each event's repository, and its ref type and action where they are declared."""
-    paths = {"repo_name": "$.repo.name", "ref_type": "$.payload.ref_type", "action": "$.payload.action"}
-    has_ref = f"event_type IN ('CreateEvent', 'DeleteEvent') AND {one_of('ref_type', REF_TYPES)}"
-    has_action = f"""(event_type = 'IssuesEvent' AND {one_of("action", ISSUE_ACTIONS)})
-        OR (event_type = 'MembershipEvent' AND {one_of("action", MEMBERSHIP_ACTIONS)})"""
-    return _first_sightings(valid_events(parse_polls(polls, paths)), "event_type", *paths).selectExpr(
-        "username",
-        "id",
-        "event_type",
-        "poll_seq",
-        "repo_name",
-        f"if({has_ref}, ref_type, NULL) AS ref_type",
-        f"if({has_action}, action, NULL) AS action",
+    fields = {"repo": "STRUCT<name VARIANT>", "payload": "STRUCT<ref_type STRING, action STRING>"}
+    has_ref = f"event_type IN ('CreateEvent', 'DeleteEvent') AND {one_of('payload.ref_type', REF_TYPES)}"
+    has_action = f"""(event_type = 'IssuesEvent' AND {one_of("payload.action", ISSUE_ACTIONS)})
+        OR (event_type = 'MembershipEvent' AND {one_of("payload.action", MEMBERSHIP_ACTIONS)})"""
+    events = valid_events(parse_polls(polls, fields)).selectExpr(
+        "*",
+        f"{as_string('repo.name')} AS repo_name",
+        f"if({has_ref}, payload.ref_type, NULL) AS ref_type",
+        f"if({has_action}, payload.action, NULL) AS action",
     )
+    details = ("repo_name", "ref_type", "action")
+    return _first_sightings(events, "event_type", *details).selectExpr("username", "id", "event_type", "poll_seq", *details)
 
 
 def poll_health(parsed: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Bursts: runs of closely spaced edits on one page.
 
-Edits in one pane of the longest allowed pause always belong to the same run. So edits are reduced to
-*cells*, one per page, pane and editor, which merge in any order and are enough to rebuild every run.
+Edits in one pane of the longest allowed pause always belong to the same run. So a page's edits are
+reduced to panes before they are sorted, and its editors are kept apart from its runs, as one sighting
+per pane. Both merge in any order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs
-from feedtide.functions.times import MINUTE, tick_after
+from feedtide.functions.times import MINUTE, floor_to
 from feedtide.operators.ordered import label_runs
 from feedtide.operators.series import PAGE
 from feedtide.operators.windows import keyed
@@ -16,42 +19,41 @@ MAX_PAUSE = 10 * MINUTE
 # A run is a burst if it has more edits than this.
 CALM_EDITS = 10
 
-CELL_SCHEMA = "channel STRING, page STRING, pane BIGINT, username STRING, from_ms BIGINT, to_ms BIGINT, count BIGINT"
-BURST_SCHEMA = "channel STRING, page STRING, from_ms BIGINT, to_ms BIGINT, count BIGINT, editors BIGINT"
 
-_EXTENT = ("min(from_ms) AS from_ms", "max(to_ms) AS to_ms", "sum(count) AS count")
+def pane_runs(edits: DataFrame, max_pause_ms: int = MAX_PAUSE) -> DataFrame:
+    """Each page's edits in each pane, as a piece of a run: ``from_ms``, ``to_ms`` and ``count``."""
+    extent = ("unix_millis(min(timestamp)) AS from_ms", "unix_millis(max(timestamp)) AS to_ms", "count(*) AS count")
+    return _in_panes(edits, max_pause_ms).groupBy(*PAGE, "pane_ms").agg(*exprs(*extent)).drop("pane_ms")
 
 
-def edit_cells(edits: DataFrame, max_pause_ms: int = MAX_PAUSE) -> DataFrame:
-    """The cells of a table of edits."""
-    return combine_cells(
-        keyed(edits, PAGE).selectExpr(
-            *PAGE,
-            f"{tick_after('timestamp', max_pause_ms)} AS pane",
-            "username",
-            "unix_millis(timestamp) AS from_ms",
-            "unix_millis(timestamp) AS to_ms",
-            "1L AS count",
-        )
-    )
+def editor_sightings(edits: DataFrame, max_pause_ms: int = MAX_PAUSE) -> DataFrame:
+    """Who edited which page in the pane that starts at ``pane_ms``; one row per edit."""
+    return _in_panes(edits, max_pause_ms).select(*PAGE, "pane_ms", "username")
 
 
-def combine_cells(cells: DataFrame) -> DataFrame:
-    """One row per cell."""
-    return cells.groupBy(*PAGE, "pane", "username").agg(*exprs(*_EXTENT))
+def fuse_runs(runs: DataFrame, max_pause_ms: int = MAX_PAUSE, keys: Sequence[str] = PAGE) -> DataFrame:
+    """Join the pieces that overlap, or that no more than the pause separates."""
+    return (
+        label_runs(runs, keys=keys, start="from_ms", end="to_ms", max_gap=max_pause_ms)
+        .groupBy(*exprs(*keys, "run_start AS from_ms"))
+        .agg(*exprs("max(to_ms) AS to_ms", "sum(count) AS count"))
+    )
 
 
-def bursts(cells: DataFrame, max_pause_ms: int = MAX_PAUSE, calm_edits: int = CALM_EDITS) -> DataFrame:
-    """The bursts in cells, which need not be combined. Only a page's panes are sorted, not its editors."""
-    panes = cells.groupBy(*PAGE, "pane").agg(*exprs(*_EXTENT))
-    burst_panes = (
-        label_runs(panes, keys=PAGE, start="from_ms", end="to_ms", max_gap=max_pause_ms)
-        .selectExpr(*PAGE, "pane", "run_start", "sum(count) OVER (PARTITION BY channel, page, run_start) AS edits")
-        .where(f"edits > {calm_edits}")
-    )
+def bursts(
+    runs: DataFrame, sightings: DataFrame, max_pause_ms: int = MAX_PAUSE, calm_edits: int = CALM_EDITS
+) -> DataFrame:
+    """The bursts that pieces of runs add up to, with their number of distinct ``editors``."""
+    panes = f"explode(sequence({floor_to('from_ms', max_pause_ms)}, to_ms, {max_pause_ms}L)) AS pane_ms"
     return (
-        cells.join(burst_panes, [*PAGE, "pane"])
-        .groupBy(*PAGE, "run_start")
-        .agg(*exprs(*_EXTENT, "count(DISTINCT username) AS editors"))
-        .drop("run_start")
+        fuse_runs(runs, max_pause_ms)
+        .where(f"count > {calm_edits}")
+        .selectExpr("*", panes)
+        .join(sightings, [*PAGE, "pane_ms"])
+        .groupBy(*PAGE, "from_ms", "to_ms", "count")
+        .agg(*exprs("count(DISTINCT username) AS editors"))
     )
+
+
+def _in_panes(edits: DataFrame, max_pause_ms: int) -> DataFrame:
+    return keyed(edits, PAGE).selectExpr("*", f"{floor_to('unix_millis(timestamp)', max_pause_ms)} AS pane_ms")

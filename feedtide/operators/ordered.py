@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from feedtide.functions import exprs, over
 from feedtide.session import materialize
@@ -10,6 +10,26 @@ from feedtide.session import materialize
 # The most rows of one group that a single task is asked to sort.
 MAX_GROUP_ROWS = 250_000
 
+_SKEW_BUCKETS = 4096
+
+
+def has_hot_key(frame: DataFrame, keys: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS) -> bool:
+    """Whether partitioning by ``keys`` would give some task over ``max_group_rows`` more than its share.
+
+    Rows are counted in a fixed number of hash buckets, so the check shuffles next to nothing.
+    """
+    buckets = frame.groupBy(*exprs(f"pmod(xxhash64({', '.join(keys)}), {_SKEW_BUCKETS})")).count()
+    return bool(buckets.selectExpr(f"max(count) - sum(count) / {_SKEW_BUCKETS} > {max_group_rows}").first()[0])
+
+
+def group_by_text(frame: DataFrame, *keys: str) -> GroupedData:
+    """``groupBy`` for aggregates over structs or strings, which Spark computes by sorting.
+
+    A sort is quick while rows differ in their first eight bytes. Channels and links don't, a hash does.
+    The result has that hash as an extra column.
+    """
+    return frame.groupBy(*exprs(f"xxhash64({', '.join(keys)}) AS _hash", *keys))
+
 
 def with_preceding(
     frame: DataFrame,
@@ -19,20 +39,22 @@ def with_preceding(
     *,
     keys: Sequence[str],
     position: str,
-    block_span: int,
+    block_span: int | None,
 ) -> DataFrame:
     """Add ``name``: the max, min or sum of ``value`` over the key's rows at lower positions.
 
     This is a prefix scan in two levels. A key's rows are cut into blocks of ``block_span``
     positions. A window over the block totals gives each block one seed row that stands for all
     earlier blocks, and then every block is scanned on its own. Rows that share a position share a
-    block, so collapse repeats first.
+    block, so collapse repeats first. Where `has_hot_key` finds no need, None saves the second level.
     """
+    earlier = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    if block_span is None:
+        return frame.selectExpr("*", f"{combine}({value}) {over(keys, position, f'RANGE {earlier}')} AS {name}")
     block = [*keys, "_block"]
     rows = frame.selectExpr(
         "*", f"{value} AS _value", f"{position} AS _position", f"{position} div {block_span} AS _block"
     )
-    earlier = "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     seeds = (
         rows.groupBy(*block)
         .agg(*exprs(f"{combine}(_value) AS _value"))
@@ -92,13 +114,13 @@ def _number_across_tasks(frame: DataFrame, name: str, keys: Sequence[str], order
 
 
 def label_runs(frame: DataFrame, *, keys: Sequence[str], start: str, end: str, max_gap: int) -> DataFrame:
-    """Add ``run_start``, shared by a key's disjoint intervals while at most ``max_gap`` parts them.
+    """Add ``run_start``, which a key's intervals share as long as at most ``max_gap`` parts them.
 
     A key's intervals meet in one task, so pass rows that are bounded by time, such as one per pane.
     """
-    continues = f"{start} - lag({end}) {over(keys, start)} <= {max_gap}"
+    reach = f"max({end}) {over(keys, start, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
     return (
-        frame.selectExpr("*", f"if({continues}, NULL, {start}) AS _opens")
-        .selectExpr("*", f"max(_opens) {over(keys, start, 'ROWS UNBOUNDED PRECEDING')} AS run_start")
+        frame.selectExpr("*", f"if({start} - {reach} <= {max_gap}, NULL, {start}) AS _opens")
+        .selectExpr("*", f"max(_opens) {over(keys, start)} AS run_start")
         .drop("_opens")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs, over
 from feedtide.operators.ordered import number_rows
+from feedtide.session import materialize
 
 # How many pages, editors or members a published list holds.
 TOP = 20
@@ -43,7 +44,8 @@ def rank_movement(
     did at least as well, counted in shards against the at most ``k`` items in question.
     """
     group = ["tick_ms", *within]
-    leaders = top_k(counts, item, k, group)
+    counts = materialize(counts, "counts")
+    leaders = materialize(top_k(counts, item, k, group), "leaders")
     earlier = (
         leaders.selectExpr(f"tick_ms - {step_ms}L AS tick_ms", *within, item)
         .join(counts, [*group, item])

@@ -1,15 +1,16 @@
-"""Raw HTTP responses whose body should be a JSON array."""
+"""Raw HTTP responses whose body should be a JSON array of objects."""
 
 from pyspark.sql import DataFrame
 
 from feedtide.functions import once
-from feedtide.functions.json_values import array_elements
+from feedtide.functions.json_values import array_elements, document
 
 OK = 200
 
 
-def with_elements(responses: DataFrame) -> DataFrame:
-    """Add ``elements``, an array of variants; null unless the status is 200 and the body an array."""
+def with_elements(responses: DataFrame, fields: str) -> DataFrame:
+    """Add the parsed ``document`` and its ``elements``, which are null unless a 200 brought an array."""
     # JSON lets an object repeat a name. By default Spark would fail the whole body for it.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return responses.selectExpr("*", once(f"if(status = {OK}, {array_elements('body')}, NULL)", "elements"))
+    parsed = responses.selectExpr("*", once(f"if(status = {OK}, {document('body')}, NULL)", "document"))
+    return parsed.selectExpr("*", f"{array_elements('document', fields)} AS elements")

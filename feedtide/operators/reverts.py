@@ -1,12 +1,14 @@
 """Vandalism reverts, the edits that they removed, and the accounts behind those."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs
 from feedtide.functions.comments import is_english, reverts_vandalism
 from feedtide.functions.times import HOUR, tick_after
 from feedtide.operators.graphs import connected_components
-from feedtide.operators.ordered import with_preceding
+from feedtide.operators.ordered import MAX_GROUP_ROWS, group_by_text, has_hot_key, with_preceding
 from feedtide.operators.ranking import TOP, top_k
 from feedtide.operators.series import PAGE
 from feedtide.operators.windows import keyed
@@ -18,38 +20,33 @@ def vandalism_reverts(edits: DataFrame) -> DataFrame:
     return edits.where(reverts_vandalism())
 
 
-def reverted_edits(edits: DataFrame) -> DataFrame:
+def reverted_edits(edits: DataFrame, max_page_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each revert on a page, with the latest earlier edit there that is no revert itself.
 
-    Of edits at the same instant, that with the greatest diff and then username counts. A page's
-    history is reduced to one row per instant and scanned hour by hour, so nothing is paired up and a
-    hot page is spread over many tasks.
+    Of edits at the same instant, that with the greatest diff and then username counts. Nothing is
+    paired up: one scan carries the latest edit along each page's history. If a page is too hot for one
+    task, histories are first reduced to one row per instant, and scanned hour by hour.
     """
-    patrolled = keyed(edits, PAGE).where(is_english()).selectExpr("*", f"{reverts_vandalism()} AS is_revert")
-    instants = patrolled.groupBy(*PAGE, "timestamp", "is_revert").agg(
-        *exprs("max(struct(timestamp, diff, username)) AS edit")
+    candidates = keyed(edits, PAGE).where(is_english())
+    rows = candidates.selectExpr("*", f"if({reverts_vandalism()}, NULL, struct(timestamp, diff, username)) AS edit")
+    with_target = partial(
+        with_preceding, name="target", combine="max", value="edit", keys=PAGE, position="unix_micros(timestamp)"
     )
-    targets = with_preceding(
-        instants,
-        "target",
-        "max",
-        "if(is_revert, NULL, edit)",
-        keys=PAGE,
-        position="unix_micros(timestamp)",
-        block_span=HOUR * 1000,
-    ).where("is_revert")
-    return (
-        patrolled.where("is_revert")
-        .join(targets.select(*PAGE, "timestamp", "target"), [*PAGE, "timestamp"])
-        .selectExpr(
-            *PAGE,
-            "diff",
-            "username",
-            "timestamp",
-            "target.diff AS reverted_diff",
-            "target.username AS reverted_username",
-            "unix_millis(timestamp) - unix_millis(target.timestamp) AS delay_ms",
-        )
+    if has_hot_key(candidates, PAGE, max_page_rows):
+        instant = [*PAGE, "timestamp"]
+        instants = group_by_text(rows, *instant).agg(*exprs("max(edit) AS edit", "bool_or(edit IS NULL) AS reverts"))
+        targets = with_target(instants, block_span=HOUR * 1000).where("reverts")
+        reverts = vandalism_reverts(candidates).join(targets, instant)
+    else:
+        reverts = with_target(rows, block_span=None).where("edit IS NULL")
+    return reverts.selectExpr(
+        *PAGE,
+        "diff",
+        "username",
+        "timestamp",
+        "target.diff AS reverted_diff",
+        "target.username AS reverted_username",
+        "unix_millis(timestamp) - unix_millis(target.timestamp) AS delay_ms",
     )
 
 

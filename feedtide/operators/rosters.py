@@ -7,11 +7,12 @@ A fetch is the pages with one ``org`` and ``fetched_at``. A membership lasts fro
 from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs, over
-from feedtide.functions.json_values import string_at
+from feedtide.functions.json_values import as_string
 from feedtide.functions.times import HOUR
 from feedtide.operators.graphs import walk
 from feedtide.operators.ordered import label_runs, with_preceding
 from feedtide.operators.responses import OK, with_elements
+from feedtide.operators.windows import sum_counts
 from feedtide.session import materialize, materialize_measuring
 
 FETCH = ["org", "fetched_ms"]
@@ -20,13 +21,13 @@ MEMBERSHIP_SCHEMA = "org STRING, username STRING, joined_ms BIGINT, left_ms BIGI
 # What a paging header contains if its first link leads to a further page.
 NEXT_PAGE_MARK = ' rel="next",'
 
-_END_OF_TIME_MS = 2**62
+_LEFT_OR_NEVER = f"coalesce(left_ms, {2**62}L)"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Each page with its ``logins``; these are null if the page failed."""
-    logins = f"array_compact(transform(elements, element -> {string_at('element', '$.login')}))"
-    return with_elements(pages).selectExpr(
+    logins = f"array_compact(transform(elements, element -> {as_string('element.login')}))"
+    return with_elements(pages, "login VARIANT").selectExpr(
         "org", "unix_millis(fetched_at) AS fetched_ms", "page_no", f"{logins} AS logins"
     )
 
@@ -89,30 +90,52 @@ def membership_history(pages: DataFrame) -> DataFrame:
     return memberships(parsed, check_fetches(parsed).where("flaw IS NULL"))
 
 
-def activity_mix(events: DataFrame, history: DataFrame) -> DataFrame:
+def roster_drift(pages: DataFrame) -> DataFrame:
+    """Per org with a sound fetch: who ``stayed``, ``joined`` and ``departed`` since its earliest fetch."""
+    parsed = materialize(parse_pages(pages), "roster-pages")
+    ends = (
+        check_fetches(parsed)
+        .groupBy("org")
+        .agg(*exprs("min(fetched_ms) AS first_ms", "max(if(flaw IS NULL, fetched_ms, NULL)) AS latest_ms"))
+        .where("latest_ms IS NOT NULL")
+    )
+    return (
+        parsed.join(ends, "org")
+        .where("fetched_ms IN (first_ms, latest_ms)")
+        .selectExpr("*", "explode_outer(logins) AS username")
+        .groupBy("org", "first_ms", "latest_ms", "username")
+        .agg(*exprs("bool_or(fetched_ms = first_ms) AS at_first", "bool_or(fetched_ms = latest_ms) AS at_last"))
+        .groupBy("org", "first_ms", "latest_ms")
+        .agg(
+            *exprs(
+                "count(username) FILTER (WHERE at_first AND at_last) AS stayed",
+                "count(username) FILTER (WHERE NOT at_first) AS joined",
+                "count(username) FILTER (WHERE NOT at_last) AS departed",
+            )
+        )
+    )
+
+
+def activity_mix(events: DataFrame, history: DataFrame, max_joined_stays: int = 16) -> DataFrame:
     """Per org and event type: events by users while they were members, those users, and the share.
 
-    Events are never paired with memberships, which would multiply a busy account by its many orgs.
-    A membership's count is the user's running total at its end, less that at its start.
+    Joining events to memberships multiplies them by the user's number of stays, so it is done only up to
+    ``max_joined_stays``. Accounts that are listed more widely are counted by running totals instead.
     """
-    kind = ["username", "event_type"]
-    instants = events.groupBy(*exprs(*kind, "unix_millis(timestamp) AS time_ms")).count()
-    ends = history.join(events.select(*kind).distinct(), "username").selectExpr(
-        *kind, "org", f"stack(2, joined_ms, -1, coalesce(left_ms, {_END_OF_TIME_MS}L), 1) AS (time_ms, sign)"
+    history = materialize(history, "memberships")
+    widely_listed, seen = materialize_measuring(
+        history.groupBy("username").count().where(f"count > {max_joined_stays}"), "widely-listed", "count(*) AS users"
     )
-    readings = with_preceding(
-        instants.unionByName(materialize(ends, "membership-ends"), allowMissingColumns=True),
-        "so_far",
-        "sum",
-        "count",
-        keys=kind,
-        position="time_ms",
-        block_span=HOUR,
+    credits = (
+        events.join(history.join(widely_listed, "username", "left_anti"), "username")
+        .where(f"unix_millis(timestamp) >= joined_ms AND unix_millis(timestamp) < {_LEFT_OR_NEVER}")
+        .selectExpr("org", "username", "event_type", "1L AS count")
     )
+    if seen["users"]:
+        theirs = (rows.join(widely_listed, "username", "left_semi") for rows in (events, history))
+        credits = credits.unionByName(_credits_by_running_totals(*theirs))
     return (
-        readings.where("org IS NOT NULL AND so_far IS NOT NULL")
-        .groupBy("org", *kind)
-        .agg(*exprs("sum(sign * so_far) AS count"))
+        sum_counts(credits, ["org", "username", "event_type"])
         .where("count > 0")
         .groupBy("org", "event_type")
         .agg(*exprs("sum(count) AS count", "count(*) AS members"))
@@ -120,6 +143,21 @@ def activity_mix(events: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def _credits_by_running_totals(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Credit each stay with the user's events before its end, and debit those before its start."""
+    kind = ["username", "event_type"]
+    instants = events.groupBy(*exprs(*kind, "unix_millis(timestamp) AS time_ms")).count()
+    ends = history.join(events.select(*kind).distinct(), "username").selectExpr(
+        *kind, "org", f"stack(2, joined_ms, -1, {_LEFT_OR_NEVER}, 1) AS (time_ms, sign)"
+    )
+    timeline = instants.unionByName(ends, allowMissingColumns=True)
+    return (
+        with_preceding(timeline, "so_far", "sum", "count", keys=kind, position="time_ms", block_span=HOUR)
+        .where("org IS NOT NULL")
+        .selectExpr("org", *kind, "sign * so_far AS count")
+    )
+
+
 def page_walk(pages: DataFrame) -> DataFrame:
     """The pages met by following each fetch's links from page 1, with their ``hop`` and ``outcome``.
 

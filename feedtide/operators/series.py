@@ -7,8 +7,8 @@ same however often it was edited.
 
 from pyspark.sql import DataFrame
 
-from feedtide.functions import exprs, once
-from feedtide.functions.series import active_buckets, total
+from feedtide.functions import exprs
+from feedtide.functions.series import active_buckets
 from feedtide.functions.times import HOUR, PROFILE_REFRESH, at, floor_to, tick_at_or_after
 from feedtide.operators.windows import keyed
 from feedtide.session import spread_by
@@ -52,33 +52,39 @@ def steady_series_history(
 ) -> DataFrame:
     """The `steady` series at every multiple of ``slide_ms``.
 
-    Ticks are handled in blocks one window long. A pane matters to two blocks, so it is shuffled twice
-    instead of once per tick, and a group holds at most two windows of panes. Pages with too few panes
-    to be steady drop out there. The rest are laid out densely, and each tick reads its buckets off.
+    Pages with too few panes ever to be steady drop out first. Then ticks are handled in blocks one
+    window long. A pane matters to two blocks, so it is copied twice instead of once per tick, and a
+    group holds at most two windows of panes. Ticks a whole number of hours apart share their buckets,
+    so each series is a slice of one of a few longer ones.
     """
     if HOUR % slide_ms:
         raise ValueError(f"The slide ({slide_ms} ms) must divide an hour.")
     width_ms, per_hour = hours * HOUR, HOUR // slide_ms
-    ticks = hours * per_hour
     block_end = f"{floor_to('tick_ms', width_ms)} + {width_ms - slide_ms}L"
+    pane = f"struct(CAST((end_ms - tick_ms) div {slide_ms} AS INT) AS age, count)"
     blocks = (
-        page_panes(edits, slide_ms)
+        spread_by(page_panes(edits, slide_ms), *PAGE)
+        .selectExpr("*", "count(*) OVER (PARTITION BY channel, page) AS panes")
+        .where(f"panes > {quiet_hours}")
         .selectExpr("*", f"explode(array({block_end}, {block_end} + {width_ms}L)) AS end_ms")
-        .transform(spread_by, *PAGE, "end_ms")
         .groupBy(*PAGE, "end_ms")
-        .agg(*exprs(f"map_from_entries(collect_list(struct((end_ms - tick_ms) div {slide_ms}, count))) AS by_age"))
-        .where(f"size(by_age) > {quiet_hours}")
+        .agg(*exprs(f"sort_array(collect_list({pane})) AS sparse"))
+        .where(f"size(sparse) > {quiet_hours}")
+    )
+    zeros_before = "array_repeat(0L, pane.age - coalesce(get(sparse, n - 1).age + 1, 0))"
+    dense = f"""flatten(transform(sparse, (pane, n) -> {zeros_before} || array(pane.count)))
+        || array_repeat(0L, {2 * hours * per_hour} - element_at(sparse, -1).age)"""
+    bucket = " + ".join(f"dense[age + {offset}]" for offset in range(per_hour))
+    buckets = f"transform(sequence(phase, phase + {(2 * hours - 2) * per_hour}, {per_hour}), age -> {bucket})"
+    long_series = (
+        blocks.selectExpr(*PAGE, "end_ms", f"{dense} AS dense")
+        .selectExpr("*", f"posexplode(transform(sequence(0, {per_hour - 1}), phase -> {buckets})) AS (phase, counts)")
+        .selectExpr(*PAGE, f"end_ms - phase * {slide_ms}L AS end_ms", "counts")
     )
-    panes = f"transform(sequence(0L, {2 * ticks - 1}L), age -> coalesce(by_age[age], 0L))"
-    last_hours = f"transform(panes, (unused, age) -> {total(f'slice(panes, age + 1, {per_hour})')})"
-    series = f"""transform(sequence(0, {ticks - 1}), age ->
-        transform(sequence(0, {hours - 1}), bucket -> last_hours[age + bucket * {per_hour}]))"""
     history = (
-        blocks.selectExpr(*PAGE, "end_ms", once("by_age", "by_age"))
-        .selectExpr(*PAGE, "end_ms", once(panes, "panes"))
-        .selectExpr(*PAGE, "end_ms", once(last_hours, "last_hours"))
-        .selectExpr(*PAGE, "end_ms", f"posexplode({series}) AS (age, counts)")
-        .selectExpr(*PAGE, f"end_ms - age * {slide_ms}L AS tick_ms", "counts")
+        steady(long_series, quiet_hours)
+        .selectExpr("*", f"explode(sequence(0, {hours - 1})) AS age")
+        .selectExpr(*PAGE, f"end_ms - age * {HOUR}L AS tick_ms", f"slice(counts, age + 1, {hours}) AS counts")
     )
     return steady(history, quiet_hours)
 

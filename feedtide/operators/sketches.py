@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs
 from feedtide.functions.times import DAY, HOUR, MINUTE, tick_after
-from feedtide.operators.ordered import with_preceding
+from feedtide.operators.ordered import MAX_GROUP_ROWS, has_hot_key, with_preceding
 from feedtide.operators.ranking import TOP, top_k
 from feedtide.operators.series import PAGE
 from feedtide.operators.windows import fan_out_panes, keyed
@@ -80,13 +80,16 @@ def leaderboard(
     )
 
 
-def edit_gap_quantiles(edits: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def edit_gap_quantiles(
+    edits: DataFrame, percents: tuple[int, ...] = (50, 90, 99), max_page_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Per channel: the number of ``gaps`` between a page's successive edits, and ``p<n>_ms`` of them.
 
     Edits at one instant are collapsed before they are ordered. Their gaps of zero are only counted,
     and shift the place at which a quantile is read among the others. Ranks are right to about 0.1%.
     """
     instants = keyed(edits, PAGE).groupBy(*exprs(*PAGE, "unix_millis(timestamp) AS time_ms")).count()
+    span = HOUR if has_hot_key(keyed(edits, PAGE), PAGE, max_page_rows) else None
     grid = ", ".join(f"{step / _GRID}D" for step in range(_GRID + 1))
 
     def quantile(percent: int) -> str:
@@ -94,7 +97,7 @@ def edit_gap_quantiles(edits: DataFrame, percents: tuple[int, ...] = (50, 90, 99
         return f"if({rank} <= 0, 0, grid[CAST(round({_GRID} * {rank} / (gaps - ties)) AS INT)]) AS p{percent}_ms"
 
     return (
-        with_preceding(instants, "previous_ms", "max", "time_ms", keys=PAGE, position="time_ms", block_span=HOUR)
+        with_preceding(instants, "previous_ms", "max", "time_ms", keys=PAGE, position="time_ms", block_span=span)
         .groupBy("channel")
         .agg(
             *exprs(

@@ -62,7 +62,8 @@ def _listed_runs(runs: DataFrame, item: str, slide_ms: int, k: int, within: Sequ
     )
 
     def sweep(frame: DataFrame) -> DataFrame:
-        best_first = frame.sortWithinPartitions(*exprs(*group, "-count", item))
+        # The order of the groups is free, and hashes compare faster than names.
+        best_first = frame.sortWithinPartitions(*exprs(f"xxhash64({', '.join(group)})", *group, "-count", item))
         return best_first.mapInArrow(partial(_sweep, group=group, k=k), pieces.schema)
 
     return sweep(spread_by(sweep(pieces), *group)).selectExpr(

@@ -2,39 +2,29 @@
 
 from pyspark.sql import DataFrame
 
-from feedtide.functions import exprs
+from feedtide.functions import exprs, once
 from feedtide.functions.comments import revision, undone_revision
-from feedtide.functions.times import DAY
+from feedtide.functions.times import DAY, HOUR
 from feedtide.operators.graphs import trace_roots
+from feedtide.session import materialize
 
 REVISION = ["channel", "revision"]
 MATCH_SCHEMA = (
-    "channel STRING, page STRING, diff STRING, username STRING, timestamp_ms BIGINT,"
+    "channel STRING, page STRING, diff STRING, username STRING, timestamp TIMESTAMP,"
     " target_diff STRING, target_username STRING, target_ms BIGINT"
 )
 
 
 def undos(edits: DataFrame) -> DataFrame:
     """The undos, each with the ``revision`` that it names."""
-    return edits.selectExpr(
-        "channel",
-        f"{undone_revision()} AS revision",
-        "page",
-        "diff",
-        "username",
-        "unix_millis(timestamp) AS timestamp_ms",
-    ).where("revision != ''")
+    named = f"{undone_revision()} AS revision"
+    return edits.selectExpr("channel", named, "page", "diff", "username", "timestamp").where("revision != ''")
 
 
 def targets(edits: DataFrame) -> DataFrame:
     """The edits that an undo could name, each with its own ``revision``."""
-    return edits.selectExpr(
-        "channel",
-        f"{revision()} AS revision",
-        "diff AS target_diff",
-        "username AS target_username",
-        "unix_millis(timestamp) AS target_ms",
-    ).where("revision != ''")
+    fields = ("diff AS target_diff", "username AS target_username", "timestamp AS target_at")
+    return edits.selectExpr("channel", once(revision(), "revision"), *fields).where("revision != ''")
 
 
 def match(undo_rows: DataFrame, target_rows: DataFrame, max_age_ms: int = DAY) -> DataFrame:
@@ -43,16 +33,19 @@ def match(undo_rows: DataFrame, target_rows: DataFrame, max_age_ms: int = DAY) -
     The sides are joined on all the columns that they share.
     """
     shared = [column for column in undo_rows.columns if column in target_rows.columns]
+    undo = ("channel", "page", "diff", "username", "timestamp")
+    # The interval lets a stream evict state. Its days follow the session's time zone, so it has slack.
     return (
         undo_rows.join(target_rows, shared)
-        .where(f"timestamp_ms - target_ms BETWEEN 0 AND {max_age_ms}")
-        .selectExpr(*(field.split()[0] for field in MATCH_SCHEMA.split(",")))
+        .where(f"target_at <= timestamp AND target_at >= timestamp - INTERVAL {max_age_ms + HOUR} MILLISECONDS")
+        .where(f"unix_micros(timestamp) - unix_micros(target_at) <= {max_age_ms * 1000}L")
+        .selectExpr(*undo, "target_diff", "target_username", "unix_millis(target_at) AS target_ms")
     )
 
 
 def undo_matches(edits: DataFrame, max_age_ms: int = DAY) -> DataFrame:
     """The distinct pairs of undo and target in a table. Copies are removed before the pairing."""
-    undo_rows = undos(edits).distinct()
+    undo_rows = materialize(undos(edits).distinct(), "undos")
     named = targets(edits).join(undo_rows.select(*REVISION).distinct(), REVISION, "left_semi")
     return match(undo_rows, named.distinct(), max_age_ms)
 
@@ -69,7 +62,7 @@ def edit_wars(matches: DataFrame) -> DataFrame:
             "username < target_username AS by_a",
         )
         .groupBy(*pair, "by_a", "target_diff")
-        .agg(*exprs("min(timestamp_ms) AS first_ms", "max(timestamp_ms) AS last_ms"))
+        .agg(*exprs("unix_millis(min(timestamp)) AS first_ms", "unix_millis(max(timestamp)) AS last_ms"))
     )
     return (
         undone.groupBy(*pair)

@@ -109,6 +109,18 @@ def late_corrections(rows: DataFrame, keys: Sequence[str], width_ms: int, slide_
     )
 
 
+def lateness_budget(rows: DataFrame, keys: Sequence[str], waits_ms: Sequence[int]) -> DataFrame:
+    """Per key and ``wait_ms``: how many of its ``count`` rows landed ``later`` than that, and their share."""
+    delayed = keyed(rows, keys).selectExpr(*keys, "unix_millis(landed_at) - unix_millis(timestamp) AS delay_ms")
+    waits = ", ".join(f"struct({wait}L AS wait_ms, count_if(delay_ms > {wait}) AS later)" for wait in waits_ms)
+    return (
+        delayed.groupBy(*keys)
+        .agg(*exprs(f"array({waits}) AS waits", "count(*) AS count"))
+        .selectExpr(*keys, "inline(waits)", "count")
+        .selectExpr("*", "later / count AS share")
+    )
+
+
 def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that have a time and a value for every key."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in [*keys, "timestamp"]))

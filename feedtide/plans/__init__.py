@@ -3,3 +3,22 @@
 Beside each module, ``<module>_sql`` states the exact queries again as plain DuckDB SQL, written for
 clarity instead of scale. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All named queries: the public functions here that need nothing but ``spark`` and ``data_dir``."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            required = [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty]
+            if required == ["spark", "data_dir"] and not name.startswith("_"):
+                found[name] = function
+    return dict(sorted(found.items()))

@@ -33,6 +33,11 @@ def missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_epoch_ms(activity.missed_events(_parsed_polls(spark, data_dir)))
 
 
+def feed_overflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls that came too late: a full page of new events, behind which more may have scrolled away."""
+    return in_epoch_ms(activity.feed_overflows(_parsed_polls(spark, data_dir)))
+
+
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliable each user's feed was: failures, their longest streak, and the longest wait."""
     return activity.poll_health(_parsed_polls(spark, data_dir))
@@ -55,6 +60,11 @@ def org_activity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rosters.activity_mix(read_table(spark, data_dir, "activity"), history)
 
 
+def roster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each org has moved from the roster that its leaderboard read at the start."""
+    return rosters.roster_drift(read_raw(spark, data_dir, "member_pages"))
+
+
 def roster_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each roster fetch's paging links lead through, and where the list broke off."""
     return rosters.page_walk(read_table(spark, data_dir, "member_pages"))

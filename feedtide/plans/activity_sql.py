@@ -51,6 +51,11 @@ MISSED_EVENTS = f"""
 SELECT username, id, event_type, poll_seq, timestamp_ms, mark
 FROM ({_MARKED}) QUALIFY {_FIRST_SIGHTING} AND poll_seq > 0 AND id <= mark"""
 
+FEED_OVERFLOWS = f"""
+SELECT username, poll_seq, timestamp_ms, mark, min(id) AS oldest_id
+FROM ({_MARKED}) SEMI JOIN (SELECT username, poll_seq FROM ({_ELEMENTS}) WHERE element_no = 29) USING (username, poll_seq)
+WHERE mark >= 0 AND id >= 0 GROUP BY ALL HAVING oldest_id > mark"""
+
 POLL_HEALTH = f"""
 WITH numbered AS (
     SELECT *, count(*) FILTER (good) OVER (PARTITION BY username ORDER BY poll_seq) AS good_so_far,
@@ -70,17 +75,27 @@ MEMBER_ACTIVITY = f"""
 SELECT id, username, event_type, poll_seq, epoch_ms(timestamp) AS timestamp_ms
 FROM activity WHERE username IN (SELECT username FROM ({ORG_MEMBERS}))"""
 
+_SOUND = f"""
+SELECT org, fetched_ms, row_number() OVER (PARTITION BY org ORDER BY fetched_ms) AS n
+FROM ({_PAGES}) GROUP BY org, fetched_ms HAVING bool_and(good) AND list_sort(list(page_no)) = range(1, count(*) + 1)"""
+
 MEMBERSHIPS = f"""
-WITH sound AS (
-    SELECT org, fetched_ms, row_number() OVER (PARTITION BY org ORDER BY fetched_ms) AS n
-    FROM ({_PAGES}) GROUP BY org, fetched_ms
-    HAVING bool_and(good) AND list_sort(list(page_no)) = range(1, count(*) + 1)),
+WITH sound AS ({_SOUND}),
 listed AS (SELECT *, n - row_number() OVER (PARTITION BY org, username ORDER BY n) AS stay
            FROM ({ORG_MEMBERS}) JOIN sound USING (org, fetched_ms)),
 stays AS (SELECT org, username, min(fetched_ms) AS joined_ms, max(n) + 1 AS n
           FROM listed GROUP BY org, username, stay)
 SELECT org, username, joined_ms, fetched_ms AS left_ms FROM stays LEFT JOIN sound USING (org, n)"""
 
+ROSTER_DRIFT = f"""
+WITH rosters AS (SELECT org, fetched_ms, list(username) AS names FROM ({ORG_MEMBERS}) GROUP BY ALL),
+ends AS (SELECT org, (SELECT epoch_ms(min(fetched_at)) FROM member_pages p WHERE p.org = s.org) AS first_ms,
+                max(fetched_ms) AS latest_ms FROM ({_SOUND}) s GROUP BY org)
+SELECT ends.*, len(list_intersect(coalesce(a.names, []), coalesce(b.names, []))) AS stayed,
+       coalesce(len(b.names), 0) - stayed AS joined, coalesce(len(a.names), 0) - stayed AS departed
+FROM ends LEFT JOIN rosters a ON a.org = ends.org AND a.fetched_ms = first_ms
+          LEFT JOIN rosters b ON b.org = ends.org AND b.fetched_ms = latest_ms"""
+
 ORG_ACTIVITY_MIX = f"""
 SELECT org, event_type, count(*) AS count, count(DISTINCT username) AS members,
        count(*) / sum(count(*)) OVER (PARTITION BY org) AS share

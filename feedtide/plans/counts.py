@@ -1,18 +1,22 @@
 """Window counts and rankings, at one time or over all of history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions.times import DAY, HOUR, MINUTE, REFRESH
+from feedtide.operators import windows
 from feedtide.operators.ranking import CONSOLE_TOP, rank_all, rank_movement, top_k
 from feedtide.operators.series import PAGE
 from feedtide.operators.sliding_top import top_at_every_tick, top_spells
-from feedtide.operators.windows import late_corrections, pane_counts, sliding_runs, window_counts
+from feedtide.operators.windows import pane_counts, runs_to_ticks, sliding_runs, window_counts
 from feedtide.plans.common import DEFAULT_AS_OF
 from feedtide.session import materialize, scratch_path
 from feedtide.sinks.reports import with_report_lines, write_report
 from feedtide.sources.tables import read_table
 
 EDITOR = ("channel", "username")
+DEFAULT_WAITS = (REFRESH, MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY)
 
 
 def channel_ranking(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF) -> DataFrame:
@@ -71,7 +75,8 @@ def sliding_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The console view over history: the last hour's ten busiest channels at every refresh."""
     runs = sliding_runs(read_table(spark, data_dir, "edits"), ["channel"], HOUR, REFRESH)
-    return top_at_every_tick(runs, "channel", REFRESH, CONSOLE_TOP).select("tick_ms", "rank", "channel", "count")
+    leaders = top_k(runs_to_ticks(runs, REFRESH), "channel", CONSOLE_TOP, within=["tick_ms"])
+    return leaders.select("tick_ms", "rank", "channel", "count")
 
 
 def top_page_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +99,9 @@ def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_row_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minutely channel counts that late rows have since made wrong, with their right values."""
-    return late_corrections(read_table(spark, data_dir, "edits"), ["channel"], HOUR, 10 * MINUTE)
+    return windows.late_corrections(read_table(spark, data_dir, "edits"), ["channel"], HOUR, 10 * MINUTE)
+
+
+def lateness_budget(spark: SparkSession, data_dir: str, waits_ms: Sequence[int] = DEFAULT_WAITS) -> DataFrame:
+    """How many of each channel's edits a job would miss by waiting only so long; for choosing a watermark."""
+    return windows.lateness_budget(read_table(spark, data_dir, "edits"), ["channel"], waits_ms)

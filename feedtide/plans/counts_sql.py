@@ -2,6 +2,7 @@
 
 from feedtide.functions.times import DAY, HOUR, MINUTE, REFRESH
 from feedtide.plans.common import DEFAULT_AS_OF
+from feedtide.plans.counts import DEFAULT_WAITS
 
 
 def counts_at_ticks(table: str, keys: str, width_ms: int, slide_ms: int) -> str:
@@ -87,3 +88,8 @@ SELECT tick * 600000 AS tick_ms, channel, count(*) FILTER (epoch_ms(landed_at) <
        count(*) AS corrected, max(epoch_ms(landed_at)) AS settled_ms
 FROM (SELECT *, epoch_ms(timestamp) // 600000 + unnest(range(1, 7)) AS tick FROM edits)
 GROUP BY tick, channel HAVING published != corrected"""
+
+LATENESS_BUDGET = f"""
+SELECT channel, wait_ms, count(*) FILTER (landed_at > timestamp + to_milliseconds(wait_ms)) AS later,
+       count(*) AS count, later / count AS share
+FROM (SELECT *, unnest({list(DEFAULT_WAITS)}::BIGINT[]) AS wait_ms FROM edits) GROUP BY channel, wait_ms"""

@@ -11,7 +11,7 @@ from feedtide.functions.times import DAY, HOUR, REFRESH, at, epoch_ms, tick_afte
 from feedtide.operators.rosters import first_rosters
 from feedtide.plans.applications import published
 from feedtide.session import scratch_path
-from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, VANDALISM, read_records, read_snapshots
+from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, VANDALISM, read_snapshots
 from feedtide.sinks.targets import FolderTarget
 from feedtide.sources.replay import Inbox
 from feedtide.sources.tables import read_table, table_path
@@ -27,21 +27,20 @@ DEFAULT_LEADERBOARD_STOP = epoch_ms("2024-01-01T16:00:00")
 def edit_monitor_restart(spark: SparkSession, data_dir: str, stop_ms: int = DEFAULT_MONITOR_STOP) -> DataFrame:
     """Stop the edit application at ``stop_ms`` and resume it; per channel, what both runs published."""
     lines, channels = read_table(spark, data_dir, "edit_lines"), read_table(spark, data_dir, "channels")
-    inbox, checkpoint = Inbox(spark, "edit_lines"), scratch_path(spark, "checkpoint")
-    target = FolderTarget(spark, scratch_path(spark, "published"))
+    inbox = Inbox([lines.where(f"landed_at < {at(stop_ms)}"), lines.where(f"landed_at >= {at(stop_ms)}")])
+    target, checkpoint = FolderTarget(spark, scratch_path(spark, "published")), scratch_path(spark, "checkpoint")
 
-    def run(delivery: DataFrame) -> None:
-        inbox.land(delivery)
+    def run() -> DataFrame:
+        """Run until caught up. A DataFrame lists its files when it is made, so it stays as of this run."""
+        inbox.land_next()
         start_edit_monitor(spark, inbox.path, target, checkpoint, channels, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+        return published(target, LOG)
 
-    run(lines.where(f"landed_at < {at(stop_ms)}"))
-    # A DataFrame lists its files when it is made, so this one stays as the first run left it.
-    first_log = read_records(target.bodies(LOG.route), LOG)
-    run(lines.where(f"landed_at >= {at(stop_ms)}"))
+    first_log, whole_log = run(), run()
     return _totals(
         "channel",
         first_log.selectExpr("channel", "1 AS logged_before_stop"),
-        published(target, LOG).selectExpr("channel", "1 AS logged"),
+        whole_log.selectExpr("channel", "1 AS logged"),
         published(target, VANDALISM).selectExpr("channel", "1 AS reverts"),
         published(target, CHANNEL_COUNTS).selectExpr("channel", "count"),
         published(target, ANOMALIES).selectExpr("channel", "1 AS profiles"),
@@ -51,16 +50,17 @@ def edit_monitor_restart(spark: SparkSession, data_dir: str, stop_ms: int = DEFA
 def leaderboard_restart(spark: SparkSession, data_dir: str, stop_ms: int = DEFAULT_LEADERBOARD_STOP) -> DataFrame:
     """Stop the activity application at ``stop_ms`` and resume it; per member, the mark and counts."""
     polls, roster = read_table(spark, data_dir, "polls"), table_path(data_dir, "member_pages")
-    inbox, reports, checkpoint = Inbox(spark, "polls"), scratch_path(spark, "reports"), scratch_path(spark, "checkpoint")
     stops = polls.where(f"polled_at >= {at(stop_ms)}").groupBy("username").agg(*exprs("min(poll_seq) AS stop_seq"))
+    placed = polls.join(stops, "username", "left").selectExpr("*", "stop_seq IS NULL OR poll_seq < stop_seq AS early")
+    inbox = Inbox([placed.where(part).drop("stop_seq", "early") for part in ("early", "NOT early")])
+    reports, checkpoint = scratch_path(spark, "reports"), scratch_path(spark, "checkpoint")
 
-    def run(which_polls: str) -> DataFrame:
-        inbox.land(polls.join(stops, "username", "left").where(which_polls).drop("stop_seq"))
+    def run() -> DataFrame:
+        inbox.land_next()
         start_leaderboard(spark, roster, inbox.path, reports, checkpoint, trigger=UNTIL_CAUGHT_UP).awaitTermination()
         return feed_store(spark, checkpoint).events.read()
 
-    first_events = run("stop_seq IS NULL OR poll_seq < stop_seq")
-    all_events = run("poll_seq >= stop_seq")
+    first_events, all_events = run(), run()
     members = first_rosters(read_table(spark, data_dir, "member_pages")).select("username").distinct()
     return _totals(
         "username",

@@ -30,7 +30,7 @@ def polls_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_archive_upsert(spark: SparkSession, data_dir: str, loads: int = DELIVERIES) -> DataFrame:
     """Upsert edits, in the order they landed, into an archive that holds each change once."""
-    archive = EditArchive(spark, scratch_path(spark, "archive"), compact_every=loads)
+    archive = EditArchive(spark, scratch_path(spark, "archive"))
     _backfill(archive.load, read_table(spark, data_dir, "edits"), "landed_at", loads)
     return archive.changes.read()
 

@@ -46,12 +46,12 @@ def stream_undo_match(spark: SparkSession, data_dir: str, batches: int = DELIVER
     table, checkpoint = scratch_path(spark, "undo-matches"), scratch_path(spark, "checkpoint")
     deliveries = _as_landed(spark, data_dir, "edits", batches)
     replay(deliveries, "edits", lambda edits: start_undo_match(edits, table, checkpoint, ON_ARRIVAL))
-    return spark.read.schema(MATCH_SCHEMA).parquet(table)
+    return in_epoch_ms(spark.read.schema(MATCH_SCHEMA).parquet(table))
 
 
 def stream_page_bursts(spark: SparkSession, data_dir: str, batches: int = DELIVERIES) -> DataFrame:
     """Runs of closely spaced edits on one page, also on pages too quiet for an anomaly profile."""
-    bursts = PageBursts(spark, scratch_path(spark, "bursts"), scratch_path(spark, "checkpoint"))
+    bursts = PageBursts(spark, scratch_path(spark, "checkpoint"))
     replay(_as_landed(spark, data_dir, "edits", batches), "edits", lambda edits: bursts.start(edits, ON_ARRIVAL))
     return bursts.read()
 

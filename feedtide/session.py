@@ -84,9 +84,8 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def run_together(spark: SparkSession, actions: list[Callable[[], object]]) -> None:
-    """Submit independent Spark actions side by side, wait for all, and raise the first failure."""
+def run_together(spark: SparkSession, actions: list[Callable[[], object]]) -> list:
+    """Submit independent Spark actions side by side. Waits for all, even if one fails."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

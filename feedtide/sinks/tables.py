@@ -3,9 +3,9 @@
 A load number is a micro-batch id, or the serial number of a scheduled run.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feedtide.folders import Folder
 
@@ -39,20 +39,23 @@ class AppendTable:
 
     def read(self, load: int | None = None) -> DataFrame:
         """The rows of one load or of all, with their number in the column ``load``."""
-        reader = self._spark.read.format(self._file_format).schema(f"{self._schema}, load BIGINT")
-        if load is None:
-            return reader.load([self._folder.path] if self._folder.entries() else [])
-        if f"load={load}" not in self._folder:
-            return reader.load([])
-        return reader.option("basePath", self._folder.path).load(self._folder / f"load={load}")
+        reader = self._spark.read.schema(f"{self._schema}, load BIGINT")
+        part = "" if load is None else f"load={load}"
+        if not (part in self._folder if part else self._folder.entries()):
+            return reader.parquet()
+        return reader.format(self._file_format).option("basePath", self._folder.path).load(self._folder / part)
 
 
 class MergeTable:
     """A keyed Parquet table that takes upserts.
 
     ``combine`` reduces rows to one per key, and must not care how they were grouped into loads. Most
-    loads store only their own changes, which readers combine with the last snapshot, so their cost
-    follows the load instead of the table. Every ``compact_every``-th load writes a new snapshot.
+    loads store only their own changes, which readers combine with the snapshot, so their cost follows
+    the load instead of the table. Every ``compact_every``-th load folds the changes into the snapshot.
+
+    A table that keeps growing should name a ``partition``: an integer expression over the key with few
+    values, such as a day. Compaction then rewrites only the partitions that have changed. Only without
+    one may ``combine`` drop keys.
     """
 
     def __init__(
@@ -62,48 +65,73 @@ class MergeTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         compact_every: int,
+        partition: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._combine = combine
         self._compact_every = compact_every
-        stored = sorted(self._folder.entries())
-        snapshot = max((name for name in stored if name.endswith("snapshot")), default="")
-        self._parts = [name for name in stored if name >= snapshot]
-
-    def last_load(self) -> int:
-        """The highest load number, or -1 for an empty table."""
-        return int(self._parts[-1].partition("-")[0]) if self._parts else -1
+        self._partition = partition
+        self._next_load = 0
+        self._snapshot: dict[str, str] = {}
+        self._changes: list[str] = []
+        self._replaced: list[str] = []
+        for name in self._folder.entries():
+            self._adopt(name)
 
     def needs(self, load: int) -> bool:
         """Whether ``load`` is still to be applied. Loads count up from 0, and none may be skipped."""
-        expected = self.last_load() + 1
-        if load > expected:
-            raise ValueError(f"{self._folder.path} expects load {expected} next, not load {load}.")
-        return load == expected
+        if load > self._next_load:
+            raise ValueError(f"{self._folder.path} expects load {self._next_load} next, not load {load}.")
+        return load == self._next_load
 
-    def merge(self, load: int, changes: DataFrame, retain: str = "true") -> None:
-        """Upsert ``changes``. Of the rows that are written, those that fail ``retain`` are dropped."""
+    def merge(self, load: int, rows: DataFrame) -> None:
+        """Upsert ``rows``, which may repeat a key."""
         if not self.needs(load):
             return
         if (load + 1) % self._compact_every:
-            name = f"{load:012d}-changes"
-            self._folder.write(name, changes.where(retain).write.format("parquet"))
-            self._parts.append(name)
+            name, writer = f"{load:012d}-changes", self._combine(rows).write
         else:
-            name = f"{load:012d}-snapshot"
-            merged = self._combine(changes.unionByName(self.read_uncombined()).where(retain))
-            self._folder.write(name, merged.write.format("parquet"))
-            # The parts just replaced stay until the next snapshot, for readers that still use them.
-            self._folder.prune(keep=[*self._parts, name])
-            self._parts = [name]
+            name, writer = f"{load:012d}-snapshot", self._compaction(rows.unionByName(self._scan(self._changes)))
+        self._folder.write(name, writer.format("parquet"))
+        self._adopt(name)
 
     def read(self) -> DataFrame:
         """The table, with one row per key."""
-        rows = self.read_uncombined()
-        return self._combine(rows) if self._parts and self._parts[-1].endswith("changes") else rows
+        return self._combine(self.read_uncombined()) if self._changes else self.read_uncombined()
 
     def read_uncombined(self) -> DataFrame:
         """The snapshot and later changes as stored, for readers that aggregate them anyway."""
-        return self._spark.read.schema(self._schema).parquet(*(self._folder / p for p in self._parts))
+        return self._scan(self._parts())
+
+    def _compaction(self, changes: DataFrame) -> DataFrameWriter:
+        if not self._partition:
+            return self._combine(changes.unionByName(self._scan(self._snapshot.values()))).write
+        part = f"{self._partition} AS part"
+        touched = {f"part={row.part}" for row in changes.selectExpr(part).distinct().collect()}
+        stored = self._scan(path for name, path in self._snapshot.items() if name in touched)
+        return self._combine(changes.unionByName(stored)).selectExpr("*", part).write.partitionBy("part")
+
+    def _adopt(self, name: str) -> None:
+        """Take a finished load into account."""
+        number, kind = name.split("-")
+        self._next_load = int(number) + 1
+        if kind == "changes":
+            self._changes.append(name)
+            return
+        before = self._parts()
+        self._changes = []
+        if self._partition:
+            self._snapshot |= {part: f"{name}/{part}" for part in self._folder.entries(name)}
+        else:
+            self._snapshot = {"all": name}
+        # What a compaction replaces stays until the next one, for readers that still use it.
+        self._folder.remove_own(self._replaced)
+        self._replaced = list(set(before) - set(self._parts()))
+
+    def _parts(self) -> list[str]:
+        return [*self._snapshot.values(), *self._changes]
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(self._folder / part for part in parts))

@@ -1,17 +1,21 @@
 """Handing recorded history to an incremental job in successive deliveries, for backfills and drills."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.session import scratch_path
-from feedtide.sinks.tables import AppendTable
-from feedtide.sources.tables import SCHEMAS, stream_landed
+from feedtide.folders import Folder
+from feedtide.session import run_together, scratch_path
+from feedtide.sources.tables import stream_landed
 
 DELIVERIES = 3
 
+# A row group is the least that a task reads, so small ones let a delivery be parsed by many.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 def split_in_order(rows: DataFrame, column: str, parts: int = DELIVERIES) -> list[DataFrame]:
     """Cut a table into successive parts of about equal size, by a time or number ``column``.
@@ -27,28 +31,28 @@ def split_in_order(rows: DataFrame, column: str, parts: int = DELIVERIES) -> lis
 
 
 class Inbox:
-    """A landing folder in which each delivery appears at once, and so makes one micro-batch."""
+    """A landing place, ``path``, at which the given deliveries appear one by one and each at once."""
 
-    def __init__(self, spark: SparkSession, table: str):
-        root = scratch_path(spark, f"inbox-{table}")
-        self._deliveries = AppendTable(spark, root, SCHEMAS[table])
-        self.path = f"{root}/load=*"
+    def __init__(self, deliveries: list[DataFrame]):
+        spark = deliveries[0].sparkSession
+        self._folder = Folder(spark, scratch_path(spark, "inbox"))
+        writers = [rows.write.format("parquet").option("parquet.block.size", _ROW_GROUP_BYTES) for rows in deliveries]
+        self._waiting = enumerate(run_together(spark, [partial(self._folder.stage, writer) for writer in writers]))
+        self.path = self._folder / "delivery-*"
 
-    def land(self, rows: DataFrame) -> None:
-        """Add a delivery."""
-        self._deliveries.append(self._deliveries.last_load() + 1, rows)
+    def land_next(self) -> None:
+        """Let the next delivery appear."""
+        number, staged = next(self._waiting)
+        self._folder.reveal(staged, f"delivery-{number}")
 
 
 def replay(deliveries: list[DataFrame], table: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Run the job that ``start`` starts on a stream of the deliveries, one micro-batch each."""
-    spark = deliveries[0].sparkSession
-    inbox = Inbox(spark, table)
-    inbox.land(deliveries[0])
-    query = start(stream_landed(spark, inbox.path, table))
+    inbox = Inbox(deliveries)
+    query = start(stream_landed(deliveries[0].sparkSession, inbox.path, table))
     try:
-        query.processAllAvailable()
-        for delivery in deliveries[1:]:
-            inbox.land(delivery)
+        for _ in deliveries:
+            inbox.land_next()
             query.processAllAvailable()
     finally:
         query.stop()

@@ -44,9 +44,9 @@ class Timeline:
         known = [time_us for time_us in (self._before_us, reading_us) if time_us is not None]
         if known and batch > max(self._times_us, default=-1):
             self._folder.touch(f"{batch}@{max(known)}")
-            self._times_us = {before: self._before_us} if before is not None else {}
+            older = [earlier for earlier in self._times_us if earlier != before]
+            self._folder.remove_own([f"{earlier}@{self._times_us.pop(earlier)}" for earlier in older])
             self._times_us[batch] = max(known)
-            self._folder.prune(keep=[f"{kept}@{time_us}" for kept, time_us in self._times_us.items()])
         self.now_us = self._times_us.get(batch)
 
     def tick(self, step_ms: int, includes_end: bool = False) -> int | None:

@@ -11,11 +11,31 @@ from feedtide.operators.notices import parse_notices
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_appending
 
 
-def first_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """One row per ``identity``, in the micro-batch in which it first arrives, however late its copies.
+def start_edit_dedup(
+    lines: DataFrame, table: str, checkpoint: str, trigger: Trigger = EVERY_REFRESH, max_delay: str | None = None
+) -> StreamingQuery:
+    """Append each distinct edit of a stream of raw notices to the Parquet ``table``.
+
+    By default a copy is recognised however late it comes, so state grows with the number of edits. A
+    ``max_delay`` such as '2 days' bounds the state, and drops rows that are later than that.
+    """
+    edits = first_copies(parse_notices(lines), ["channel", *NOTICE_FIELDS], max_delay)
+    return start_appending(edits, table, checkpoint, trigger)
+
+
+def first_copies(stream: DataFrame, identity: Sequence[str], max_delay: str | None = None) -> DataFrame:
+    """One row per ``identity``, in the micro-batch in which it first arrives. State holds only digests."""
+    digest = f"unhex(sha2(to_json(struct({', '.join(identity)})), 256)) AS _digest"
+    rows = thin_copies(stream, identity).selectExpr("*", digest)
+    if max_delay:
+        return rows.withWatermark("timestamp", max_delay).dropDuplicatesWithinWatermark(["_digest"]).drop("_digest")
+    return rows.dropDuplicates(["_digest"]).drop("_digest")
 
-    Spark's streaming deduplication shuffles every row, so a storm of resends would meet in one task.
-    Copies are therefore thinned out where they are read. State is a 32-byte digest per identity.
+
+def thin_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie close together, without state or a shuffle.
+
+    Spark's stateful operators shuffle every row, so a storm of resends would otherwise meet in one task.
     """
     others = [column for column in stream.columns if column not in identity]
     arranged = stream.select(*identity, *others)
@@ -26,12 +46,4 @@ def first_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
             thinned = groups.aggregate([(column, "one") for column in others])
             yield from thinned.rename_columns(rows.schema.names).to_batches()
 
-    digest = f"unhex(sha2(to_json(struct({', '.join(identity)})), 256)) AS _digest"
-    return arranged.mapInArrow(thin, arranged.schema).selectExpr("*", digest).dropDuplicates(["_digest"]).drop("_digest")
-
-
-def start_edit_dedup(
-    lines: DataFrame, table: str, checkpoint: str, trigger: Trigger = EVERY_REFRESH
-) -> StreamingQuery:
-    """Append each distinct edit of a stream of raw notices to the Parquet ``table``."""
-    return start_appending(first_copies(parse_notices(lines), ["channel", *NOTICE_FIELDS]), table, checkpoint, trigger)
+    return arranged.mapInArrow(thin, arranged.schema)

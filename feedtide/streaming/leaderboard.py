@@ -10,7 +10,7 @@ from feedtide.loads.feeds import FeedStore
 from feedtide.operators.ranking import TOP, top_k
 from feedtide.operators.rosters import first_rosters
 from feedtide.operators.windows import pane_counts
-from feedtide.session import materialize
+from feedtide.session import materialize, use_all_cores
 from feedtide.sinks.reports import with_report_lines, write_org_reports
 from feedtide.sinks.tables import AppendTable
 from feedtide.sources.tables import read_landed, stream_landed
@@ -23,11 +23,12 @@ STANDINGS_SCHEMA = "org STRING, rank BIGINT, username STRING, count BIGINT, time
 
 @dataclass(frozen=True)
 class LeaderboardSettings:
-    """The shape of the leaderboard's window, and the length of a report."""
+    """The shape of the leaderboard's window, the length of a report, and how many lines are printed."""
 
     window_ms: int = DAY
     refresh_ms: int = REFRESH
     top: int = TOP
+    console_lines: int = TOP
     compact_every: int = COMPACT_EVERY
 
 
@@ -49,7 +50,7 @@ def start_leaderboard(
     ``reports`` gets one text file per org. ``clock`` is as in `start_edit_monitor`.
     """
     stream = stream_landed(spark, polls, "polls") if isinstance(polls, str) else polls
-    members = first_rosters(read_landed(spark, roster, "member_pages"))
+    members = first_rosters(use_all_cores(read_landed(spark, roster, "member_pages")))
     board = Leaderboard(spark, members, reports, checkpoint, settings, clock)
     return start_batches(with_heartbeat(stream) if clock else stream, board.refresh, checkpoint, trigger)
 
@@ -103,9 +104,15 @@ class Leaderboard:
         panes = pane_counts(self._feeds.events.read(batch), ["username"], self._settings.refresh_ms)
         self._window.add(batch, panes, tick_ms)
         if tick_ms is not None:
-            counts = self._members.join(self._window.counts(tick_ms), "username")
-            leaders = top_k(counts, "username", self._settings.top, within=["org"]).selectExpr(
-                "org", "rank", "username", "count", f"{tick_ms}L AS timestamp_ms"
-            )
-            self._standings.append(batch, with_report_lines(leaders))
-            write_org_reports(self._standings.read(batch), self._members, self._reports)
+            self._report(batch, tick_ms)
+
+    def _report(self, batch: int, tick_ms: int) -> None:
+        counts = self._members.join(self._window.counts(tick_ms), "username")
+        leaders = top_k(counts, "username", self._settings.top, within=["org"]).selectExpr(
+            "org", "rank", "username", "count", f"{tick_ms}L AS timestamp_ms"
+        )
+        self._standings.append(batch, with_report_lines(leaders))
+        lines = self._standings.read(batch)
+        write_org_reports(lines, self._members, self._reports)
+        if shown := self._settings.console_lines:
+            lines.orderBy("org", "rank").select("org", "line").show(shown, truncate=False)

@@ -1,54 +1,59 @@
-"""A table of edit bursts that is kept current from the edit stream."""
+"""Bursts of edits, tracked from the edit stream."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.operators.bursts import BURST_SCHEMA, CALM_EDITS, CELL_SCHEMA, MAX_PAUSE, bursts, combine_cells, edit_cells
+from feedtide.functions.times import DAY
+from feedtide.operators.bursts import CALM_EDITS, MAX_PAUSE, bursts, editor_sightings, fuse_runs, pane_runs
 from feedtide.operators.series import PAGE
+from feedtide.session import run_together
 from feedtide.sinks.tables import MergeTable
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_batches
 from feedtide.streaming.window_state import COMPACT_EVERY
 
+RUN_SCHEMA = "channel STRING, page STRING, from_ms BIGINT, to_ms BIGINT, count BIGINT"
+SIGHTING_SCHEMA = "channel STRING, page STRING, pane_ms BIGINT, username STRING"
+
 
 class PageBursts:
-    """Checkpoints the cells of all runs, and rebuilds the bursts of the pages that a micro-batch touches.
+    """Checkpoints every page's runs and editors, divided by day. A micro-batch writes only its own.
 
     A session window would have to drop late rows or emit everything again, and would hold all editors
-    of a hot page in one value. Here a late row may extend or fuse runs of any age.
+    of a hot page in one value. Here every run stays open: a late row may extend or fuse runs of any age.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        checkpoint: str,
-        max_pause_ms: int = MAX_PAUSE,
-        calm_edits: int = CALM_EDITS,
-        compact_every: int = COMPACT_EVERY,
+        self, spark: SparkSession, checkpoint: str, max_pause_ms: int = MAX_PAUSE, compact_every: int = COMPACT_EVERY
     ):
         self._checkpoint = checkpoint
         self._max_pause_ms = max_pause_ms
-        self._calm_edits = calm_edits
-        self._cells = MergeTable(spark, f"{checkpoint}/cells", CELL_SCHEMA, combine_cells, compact_every)
-        self._bursts = MergeTable(spark, path, f"{BURST_SCHEMA}, batch BIGINT", _newest_per_page, compact_every)
+        self._runs = MergeTable(
+            spark, f"{checkpoint}/runs", RUN_SCHEMA, self._fuse_within_days, compact_every, f"from_ms div {DAY}"
+        )
+        self._sightings = MergeTable(
+            spark, f"{checkpoint}/editors", SIGHTING_SCHEMA, DataFrame.distinct, compact_every, f"pane_ms div {DAY}"
+        )
 
     def start(self, edits: DataFrame, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
-        """Keep the table current from a stream of edits."""
+        """Follow a stream of edits."""
         return start_batches(edits, self.update, self._checkpoint, trigger)
 
     def update(self, edits: DataFrame, batch: int) -> None:
         """Merge one micro-batch."""
-        self._cells.merge(batch, edit_cells(edits, self._max_pause_ms))
-        touched = self._cells.read_uncombined().join(edits.select(*PAGE).distinct(), list(PAGE), "left_semi")
-        rebuilt = bursts(touched, self._max_pause_ms, self._calm_edits)
-        self._bursts.merge(batch, rebuilt.selectExpr("*", f"{batch}L AS batch"))
-
-    def read(self) -> DataFrame:
-        """All bursts so far, those still open included."""
-        return self._bursts.read().drop("batch")
-
-
-def _newest_per_page(versions: DataFrame) -> DataFrame:
-    """Bursts only grow or fuse, so a page that had any has some in every later version."""
-    newest = "max(batch) OVER (PARTITION BY channel, page) AS newest"
-    return versions.selectExpr("*", newest).where("batch = newest").drop("newest")
+        run_together(
+            edits.sparkSession,
+            [
+                partial(self._runs.merge, batch, pane_runs(edits, self._max_pause_ms)),
+                partial(self._sightings.merge, batch, editor_sightings(edits, self._max_pause_ms)),
+            ],
+        )
+
+    def read(self, calm_edits: int = CALM_EDITS) -> DataFrame:
+        """All bursts so far, those still going on included."""
+        return bursts(self._runs.read_uncombined(), self._sightings.read_uncombined(), self._max_pause_ms, calm_edits)
+
+    def _fuse_within_days(self, runs: DataFrame) -> DataFrame:
+        dated = runs.selectExpr("*", f"from_ms div {DAY} AS day")
+        return fuse_runs(dated, self._max_pause_ms, [*PAGE, "day"]).drop("day")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.operators.undos import match, targets, undos
-from feedtide.streaming.dedup import first_copies
+from feedtide.streaming.dedup import thin_copies
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_appending
 
 
@@ -13,16 +13,35 @@ def start_undo_match(
     table: str,
     checkpoint: str,
     trigger: Trigger = EVERY_REFRESH,
-    undo_salts: int = 1,
-    target_salts: int = 4,
+    max_delay: str | None = None,
+    undo_shards: int = 1,
+    target_shards: int = 4,
 ) -> StreamingQuery:
-    """Append each distinct match in a stream of edits to the Parquet ``table``."""
-    undo_rows = _salted(undos(edits), ("undo_salt", undo_salts), ("target_salt", target_salts))
-    target_rows = _salted(targets(edits), ("target_salt", target_salts), ("undo_salt", undo_salts))
-    return start_appending(match(undo_rows, target_rows), table, checkpoint, trigger)
+    """Append each distinct match in a stream of edits to the Parquet ``table``.
 
+    This is a stream-stream join, whose state holds the edits that await a match. By default rows match
+    however late they come. A ``max_delay`` such as '6 hours' bounds the state, and drops later rows.
 
-def _salted(side: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    return first_copies(side, side.columns).selectExpr(
-        "*", f"pmod(xxhash64(*), {own[1]}) AS {own[0]}", f"explode(sequence(0L, {other[1] - 1}L)) AS {other[0]}"
+    Adaptive execution can't split a streaming join, so its key is salted: each side is dealt to its own
+    shards and copied to those of the other. Undos are rare, which makes ``target_shards`` the cheap one.
+    """
+
+    def arriving(rows: DataFrame, time_column: str) -> DataFrame:
+        thinned = thin_copies(rows, rows.columns)
+        return thinned.withWatermark(time_column, max_delay) if max_delay else thinned
+
+    undo_rows = arriving(undos(edits), "timestamp").dropDuplicates()
+    target_rows = arriving(targets(edits), "target_at")
+    matches = match(
+        undo_rows.selectExpr("*", _dealt("undo_shard", undo_shards), _copied("target_shard", target_shards)),
+        target_rows.selectExpr("*", _dealt("target_shard", target_shards), _copied("undo_shard", undo_shards)),
     )
+    return start_appending(matches.dropDuplicates(), table, checkpoint, trigger)
+
+
+def _dealt(name: str, shards: int) -> str:
+    return f"pmod(xxhash64(*), {shards}) AS {name}"
+
+
+def _copied(name: str, shards: int) -> str:
+    return f"explode(sequence(0L, {shards - 1}L)) AS {name}"

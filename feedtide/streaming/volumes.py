@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions import exprs
-from feedtide.functions.times import REFRESH, tick_after
+from feedtide.functions.times import DAY, REFRESH, tick_after
 from feedtide.sinks.tables import MergeTable
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_batches
 from feedtide.streaming.window_state import COMPACT_EVERY
@@ -20,7 +20,7 @@ class BatchVolumes:
 
     def __init__(self, spark: SparkSession, path: str, step_ms: int = REFRESH, compact_every: int = COMPACT_EVERY):
         self._step_ms = step_ms
-        self.table = MergeTable(spark, path, VOLUME_SCHEMA, _add_up, compact_every)
+        self.table = MergeTable(spark, path, VOLUME_SCHEMA, _add_up, compact_every, f"batch_ms div {DAY}")
 
     def start(self, edits: DataFrame, checkpoint: str, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
         """Keep the table current from a stream of edits."""
@@ -31,7 +31,7 @@ class BatchVolumes:
         rows = edits.selectExpr("*", f"{tick_after('timestamp', self._step_ms)} AS batch_ms").selectExpr(
             "batch_ms", "channel", "1L AS count", "if(landed_at > timestamp_millis(batch_ms), 1L, 0L) AS late"
         )
-        self.table.merge(batch, _add_up(rows))
+        self.table.merge(batch, rows)
 
 
 def _add_up(volumes: DataFrame) -> DataFrame:

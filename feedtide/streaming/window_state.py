@@ -25,9 +25,8 @@ class WindowState:
         self._keys = list(keys)
         self._width_ms = width_ms
         schema = ", ".join([*(f"{key} STRING" for key in keys), "tick_ms BIGINT", "count BIGINT"])
-        self._table = MergeTable(
-            spark, path, schema, lambda panes: sum_counts(panes, [*keys, "tick_ms"]), compact_every
-        )
+        self._unexpired = "true"
+        self._table = MergeTable(spark, path, schema, self._combine, compact_every)
 
     def needs(self, batch: int) -> bool:
         """Whether ``batch`` is still to be added."""
@@ -35,8 +34,9 @@ class WindowState:
 
     def add(self, batch: int, panes: DataFrame, now_ms: int | None) -> None:
         """Add a batch's ``count`` per key and ``tick_ms``, and forget what has expired by ``now_ms``."""
-        unexpired = "true" if now_ms is None else f"tick_ms > {now_ms - self._width_ms}L"
-        self._table.merge(batch, panes, retain=unexpired)
+        if now_ms is not None:
+            self._unexpired = f"tick_ms > {now_ms - self._width_ms}L"
+        self._table.merge(batch, panes)
 
     def stored(self) -> DataFrame:
         """One row per key and stored pane."""
@@ -49,3 +49,6 @@ class WindowState:
     def counts(self, tick_ms: int) -> DataFrame:
         """``count`` per key in that window."""
         return sum_counts(self.panes(tick_ms), self._keys)
+
+    def _combine(self, panes: DataFrame) -> DataFrame:
+        return sum_counts(panes.where(self._unexpired), [*self._keys, "tick_ms"])

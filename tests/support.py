@@ -1,14 +1,92 @@
-"""Helpers shared by the tests."""
+"""Builders for small tables, and comparisons. Every row that the tests build is made up."""
 
-import math
+import json
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from feedtide.folders import Folder
+from feedtide.plans.common import DEFAULT_AS_OF
 from feedtide.sources.tables import SCHEMAS, table_path
 
+T = DEFAULT_AS_OF
+REVERT = "Reverting possible vandalism by X"
+
+_ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "INT": pa.int32(), "TIMESTAMP": pa.timestamp("ms", "UTC")}
+
+
+def edit(ms=T, page="Apple", username="Ann", comment="fix", diff="d?diff=1", channel="en.wikipedia", landed=None):
+    return (channel, page, diff, username, comment, ms, ms if landed is None else landed)
+
+
+def notice(page="Apple", flags="", diff="http://example.org/d?diff=2", username="Ann", comment="fix typo"):
+    return (
+        f"\x0314[[\x0307{page}\x0314]]\x034 {flags}\x0310 \x0302{diff}\x03 \x035*\x03 "
+        f"\x0303{username}\x03 \x035*\x03 (+12) \x0310{comment}\x03"
+    )
+
+
+def line(message, ms=T, channel="#en.wikipedia"):
+    return (channel, message, ms, ms)
+
+
+def feed(*ids):
+    return json.dumps([{"id": str(event_id), "type": "PushEvent"} for event_id in ids])
+
+
+def poll(seq, body, username="ann", status=200, ms=None):
+    return (username, seq, T + 1000 * seq if ms is None else ms, status, body)
+
+
+def event(ms=T, username="ann", event_type="PushEvent"):
+    return (1, username, event_type, 1, ms)
+
+
+def roster(*logins):
+    return json.dumps([{"login": login} for login in logins])
+
+
+def roster_page(body="[]", ms=T, org="acme", number=1, status=200, next_number=None):
+    link = None if next_number is None else f'<page{next_number}>; rel="next", <end>; rel="last"'
+    return (org, number, status, body, ms, f"page{number}", link)
+
+
+def arrow_table(schema: str, records: Iterable[tuple]) -> pa.Table:
+    """``schema`` is a table's name or a list of columns. Times are given in epoch milliseconds."""
+    fields = [field.split() for field in SCHEMAS.get(schema, schema).split(",")]
+    arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, record)) for record in records], arrow_schema)
+
+
+def table(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, records))
+
+
+def land(folder, name: str, records: Iterable[tuple]) -> str:
+    """Add a file of rows to a landing folder, as a collector would."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, records), folder / ".draft")
+    (folder / ".draft").rename(folder / f"{len(os.listdir(folder))}.parquet")
+    return str(folder)
+
+
+def crash_once(monkeypatch, folder_name):
+    """Let the next write to that folder fail after its files are written, but before they are revealed."""
+    reveal = Folder.reveal
+
+    def failing(folder, staged, name):
+        if folder.path.endswith(folder_name):
+            monkeypatch.setattr(Folder, "reveal", reveal)
+            raise OSError("simulated crash")
+        reveal(folder, staged, name)
+
+    monkeypatch.setattr(Folder, "reveal", failing)
+
 
 def data_dir(size: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
@@ -18,44 +96,43 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in SCHEMAS:
-        path = table_path(folder, table)
+    for name in SCHEMAS:
+        path = table_path(folder, name)
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples."""
-    return in_order([tuple(row) for row in (frame.select(*columns) if columns else frame).collect()])
+    """The rows, or the given expressions over them, as tuples sorted with nulls first."""
+    return in_order(tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect())
 
 
-def in_order(records: Sequence[tuple]) -> list[tuple]:
-    def key(record: tuple) -> list:
-        return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in record]
+def in_order(records: Iterable[tuple]) -> list[tuple]:
+    return sorted(records, key=lambda record: [(value is not None, value) for value in record])
 
-    return sorted(records, key=key)
 
-
-def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
-    """Equal as multisets, with floats equal to nine digits."""
-    for got, wanted in zip(in_order(actual), in_order(expected)):
-        assert got == wanted or all(map(_same_value, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected)
+def physical_plan(frame: DataFrame, capsys) -> str:
+    """The plan that adaptive execution ended up running."""
+    frame.collect()
+    capsys.readouterr()
+    frame.explain()
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str, free_columns: Sequence[str] = ()) -> int:
     """The frame has the SQL's columns, types and rows, apart from ``free_columns``. Gives the row count."""
     actual = frame.toArrow().drop_columns(list(free_columns))
     expected = duck(folder).sql(sql).to_arrow_table()
-    assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
-    assert_same_rows(
-        *(list(zip(*(table[name].to_pylist() for name in actual.column_names))) for table in (actual, expected))
-    )
+    assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
+    assert actual.num_rows == expected.num_rows
+    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.__contains__)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if name in inexact:
+            np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not actual[name].equals(expected[name]):
+            for got, wanted in zip(actual.to_pylist(), expected.to_pylist()):
+                assert got[name] == wanted[name], f"got {got}, expected {wanted}"
     return actual.num_rows
-
-
-def _same_value(a: object, b: object) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
-    return a == b
