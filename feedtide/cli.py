@@ -2,15 +2,19 @@
 
 import argparse
 import inspect
+import signal
+import threading
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions.times import epoch_ms
 from feedtide.loads.feeds import FeedStore
 from feedtide.loads.notices import NoticeStore
 from feedtide.plans import catalog
-from feedtide.session import build_session
+from feedtide.session import build_session, remove_scratch
 from feedtide.sinks.payloads import OUTPUTS
 from feedtide.sources.tables import stream_landed
 from feedtide.streaming.clock import wall_clock
@@ -18,6 +22,9 @@ from feedtide.streaming.edit_monitor import MonitorSettings, start_edit_monitor
 from feedtide.streaming.leaderboard import start_leaderboard
 from feedtide.streaming.queries import EVERY_REFRESH, UNTIL_CAUGHT_UP
 
+# How long a running batch may delay a requested stop. One that is cut short is redone at the next start.
+_GRACE_S = 20
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -30,7 +37,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "query" and args.as_of is not None:
         if "as_of_ms" not in inspect.signature(catalog()[args.name]).parameters:
             parser.error(f"{args.name} is not a snapshot, so it takes no --as-of")
-    args.run(build_session(f"feedtide {args.command}"), args)
+    spark = build_session(f"feedtide {args.command}")
+    args.run(spark, args)
+    remove_scratch(spark)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for application in (monitor, board):
         application.add_argument("--checkpoint", required=True, help="folder for progress and state")
-        application.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"], help="of the stream")
+        application.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"], help="of the input")
         application.add_argument("--max-bytes-per-batch", type=int, help="cut a backlog into batches of this size")
         application.add_argument(
             "--replay", action="store_true", help="take time from the rows, not the clock, and stop when caught up"
@@ -70,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query over a folder of landed tables")
     query.add_argument("name", choices=catalog(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder holding the landed tables")
-    query.add_argument("--as-of", type=epoch_ms, help="time of a snapshot query, such as 2024-01-02T04:00")
+    query.add_argument("--as-of", type=_iso_time, help="time of a snapshot query, such as 2024-01-02T04:00")
     query.add_argument("--output", help="new folder for the result, in Parquet; without it the first rows are shown")
     query.set_defaults(run=_query)
 
@@ -78,6 +87,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _iso_time(text: str) -> int:
+    try:
+        return epoch_ms(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an ISO 8601 time") from None
+
+
 def _pace(args: argparse.Namespace) -> dict:
     return {"trigger": UNTIL_CAUGHT_UP} if args.replay else {"trigger": EVERY_REFRESH, "clock": wall_clock}
 
@@ -85,14 +101,30 @@ def _pace(args: argparse.Namespace) -> dict:
 def _edit_monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = stream_landed(spark, args.input, "edit_lines", args.format, args.max_bytes_per_batch)
     settings = MonitorSettings(outputs=[output for output in OUTPUTS if not args.only or output.name in args.only])
-    start_edit_monitor(
-        spark, lines, args.output, args.checkpoint, args.channels, settings=settings, **_pace(args)
-    ).awaitTermination()
+    _run_until_stopped(
+        start_edit_monitor(spark, lines, args.output, args.checkpoint, args.channels, settings=settings, **_pace(args))
+    )
 
 
 def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
     polls = stream_landed(spark, args.feed, "polls", args.format, args.max_bytes_per_batch)
-    start_leaderboard(spark, args.roster, polls, args.reports, args.checkpoint, **_pace(args)).awaitTermination()
+    _run_until_stopped(start_leaderboard(spark, args.roster, polls, args.reports, args.checkpoint, **_pace(args)))
+
+
+def _run_until_stopped(query: StreamingQuery) -> None:
+    """Wait for the query to end. On SIGINT or SIGTERM, stop it once the batch at hand is done."""
+    asked_to_stop = threading.Event()
+    handlers = {code: signal.signal(code, lambda *_: asked_to_stop.set()) for code in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        while not query.awaitTermination(1):
+            if asked_to_stop.is_set():
+                deadline = time.monotonic() + _GRACE_S
+                while query.status["isTriggerActive"] and time.monotonic() < deadline:
+                    time.sleep(0.1)
+                query.stop()
+    finally:
+        for code, handler in handlers.items():
+            signal.signal(code, handler)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

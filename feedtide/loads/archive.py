@@ -1,11 +1,14 @@
 """An archive that holds each change once, however often or late it was delivered."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions import exprs
 from feedtide.functions.comments import revision
 from feedtide.functions.notices import NOTICE_FIELDS
 from feedtide.operators.ordered import group_by_text
+from feedtide.session import run_together
 from feedtide.sinks.tables import AppendTable, MergeTable
 from feedtide.sources.tables import SCHEMAS
 
@@ -26,13 +29,11 @@ class EditArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 1):
-        self.changes = MergeTable(spark, f"{path}/changes", CHANGE_SCHEMA, _combine_sightings, compact_every, _PARTITION)
+        self.changes = MergeTable(spark, f"{path}/changes", CHANGE_SCHEMA, _combine, compact_every, _PARTITION)
         self.quarantine = AppendTable(spark, f"{path}/quarantine", SCHEMAS["edits"])
 
     def load(self, edits: DataFrame, number: int) -> None:
         """Insert the load's new changes and update the known ones."""
-        if not self.changes.needs(number):
-            return
         sightings = edits.where("diff != ''").selectExpr(
             "channel",
             *NOTICE_FIELDS,
@@ -40,11 +41,13 @@ class EditArchive:
             "unix_millis(timestamp) AS last_ms",
             "1L AS sightings",
         )
-        self.quarantine.append(number, edits.where("diff IS NULL OR diff = ''"))
-        self.changes.merge(number, sightings)
+        steps = [partial(self.quarantine.append, number, edits.where("diff IS NULL OR diff = ''"))]
+        if self.changes.needs(number):
+            steps.append(partial(self.changes.merge, number, sightings))
+        run_together(edits.sparkSession, steps)
 
 
-def _combine_sightings(sightings: DataFrame) -> DataFrame:
+def _combine(sightings: DataFrame) -> DataFrame:
     return (
         group_by_text(sightings, "channel", "diff")
         .agg(
@@ -54,7 +57,6 @@ def _combine_sightings(sightings: DataFrame) -> DataFrame:
                 "sum(sightings) AS sightings",
             )
         )
-        .selectExpr(
-            "channel", "first.page", "diff", "first.username", "first.comment", "first.timestamp_ms", "last_ms", "sightings"
-        )
+        .selectExpr("channel", "diff", "first.*", "last_ms", "sightings")
+        .selectExpr("channel", *NOTICE_FIELDS, "timestamp_ms", "last_ms", "sightings")
     )

@@ -8,16 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtide.functions import exprs
 from feedtide.functions.times import utc_day
 from feedtide.operators.activity import EVENT_SCHEMA, NO_MARK, REJECT_SCHEMA, new_events, parse_polls, rejects
-from feedtide.session import run_together, use_all_cores
+from feedtide.operators.tallies import tally
+from feedtide.session import cached, run_together, use_all_cores
 from feedtide.sinks.tables import AppendTable, MergeTable
 from feedtide.sources.tables import stream_landed
 from feedtide.streaming.queries import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, start_batches
 
+ATTEMPT_SCHEMA = "username STRING, poll_seq BIGINT, timestamp TIMESTAMP, seen INT"
 CURSOR_SCHEMA = "username STRING, last_id BIGINT, last_poll_seq BIGINT, last_polled_ms BIGINT, emitted BIGINT"
 
 
 class FeedStore:
-    """The tables ``events`` (divided by UTC day), ``quarantine`` and ``cursors``, one row per user.
+    """The tables ``events`` (divided by UTC day), ``quarantine``, ``attempts`` and, per user, ``cursors``.
 
     Each user's polls must come in ``poll_seq`` order from load to load. A poll that comes again emits
     nothing, as its ids are not above the mark. Marks live in a table instead of per-key stream state,
@@ -29,7 +31,7 @@ class FeedStore:
         self._path = path
         self.events = AppendTable(spark, f"{path}/events", f"{EVENT_SCHEMA}, day STRING", partition_by=("day",))
         self.quarantine = AppendTable(spark, f"{path}/quarantine", REJECT_SCHEMA)
-        self._attempts = AppendTable(spark, f"{path}/attempts", "username STRING, poll_seq BIGINT, seen INT")
+        self.attempts = AppendTable(spark, f"{path}/attempts", ATTEMPT_SCHEMA)
         self.cursors = MergeTable(spark, f"{path}/cursors", CURSOR_SCHEMA, _combine_cursors, compact_every)
 
     def start(self, polls: DataFrame, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
@@ -44,34 +46,29 @@ class FeedStore:
         """Store the load's events and rejects. Cursors move last, so a repeat sees the same marks."""
         if not self.cursors.needs(number):
             return
-        parsed = parse_polls(use_all_cores(polls)).persist()
-        try:
+        if polls.isEmpty():
+            self.cursors.merge(number, self.cursors.read_uncombined().limit(0))
+            return
+        with cached(parse_polls(use_all_cores(polls))) as parsed:
             fresh = new_events(parsed, self.cursors.read()).selectExpr("*", f"{utc_day('timestamp')} AS day")
-            attempts = parsed.selectExpr("username", "poll_seq", "array_size(array_compact(events.id)) AS seen")
-            run_together(
-                polls.sparkSession,
-                [
-                    partial(self.events.append, number, fresh),
-                    partial(self.quarantine.append, number, rejects(parsed)),
-                    partial(self._attempts.append, number, attempts),
-                ],
-            )
+            seen = "array_size(array_compact(events.id)) AS seen"
+            appends = {
+                self.events: fresh,
+                self.quarantine: rejects(parsed),
+                self.attempts: parsed.selectExpr("username", "poll_seq", "timestamp", seen),
+            }
+            run_together(polls.sparkSession, [partial(table.append, number, rows) for table, rows in appends.items()])
             self.cursors.merge(number, _cursor_changes(parsed, self.events.read(number)))
-        finally:
-            parsed.unpersist()
 
     def account(self) -> DataFrame:
         """Per user: distinct ``attempts``, valid elements ``seen``, and rows ``stored`` and ``rejected``."""
-        polled = self._attempts.read().drop("load").distinct().selectExpr("username", "1", "coalesce(seen, 0)", "0", "0")
-        stored = self.events.read().selectExpr("username", "0", "0", "1", "0")
+        polls = self.attempts.read().select("username", "poll_seq", "seen").distinct()
         faults = self.quarantine.read().select("username", "poll_seq", "element_no").distinct()
-        measures = ["attempts", "seen", "stored", "rejected"]
-        return (
-            polled.toDF("username", *measures)
-            .union(stored)
-            .union(faults.selectExpr("username", "0", "0", "0", "1"))
-            .groupBy("username")
-            .agg(*exprs(*(f"sum({measure}) AS {measure}" for measure in measures)))
+        return tally(
+            "username",
+            polls.selectExpr("username", "1 AS attempts", "seen"),
+            self.events.read().selectExpr("username", "1 AS stored"),
+            faults.selectExpr("username", "1 AS rejected"),
         )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtide.functions import exprs
 from feedtide.functions.times import utc_day
 from feedtide.operators.notices import EDIT_SCHEMA, REJECT_SCHEMA, accepted, rejected, split_notices
-from feedtide.session import run_together, use_all_cores
+from feedtide.session import cached, run_together, use_all_cores
 from feedtide.sinks.tables import AppendTable
 from feedtide.sources.tables import stream_landed
 from feedtide.streaming.queries import UNTIL_CAUGHT_UP, start_batches
@@ -29,15 +29,12 @@ class NoticeStore:
 
     def load(self, lines: DataFrame, number: int) -> None:
         """Parse the lines once and store both kinds."""
-        split = split_notices(use_all_cores(lines)).persist()
-        try:
+        with cached(split_notices(use_all_cores(lines))) as split:
             edits = accepted(split).selectExpr("*", f"{utc_day('timestamp')} AS day")
             run_together(
                 lines.sparkSession,
                 [partial(self.edits.append, number, edits), partial(self.quarantine.append, number, rejected(split))],
             )
-        finally:
-            split.unpersist()
 
     def account(self) -> DataFrame:
         """Per day and channel: the lines ``parsed`` and ``rejected``, and the distinct ``pages``."""

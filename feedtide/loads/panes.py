@@ -22,9 +22,9 @@ class PagePanes:
     def load(self, edits: DataFrame, number: int) -> None:
         """Add the load's counts and drop the panes that have expired."""
         if self._window.needs(number):
-            self._timeline.advance(number, edits.selectExpr("unix_micros(max(timestamp))").first()[0])
-            now_us = self._timeline.now_us
-            self._window.add(number, page_panes(edits, self._pane_ms), None if now_us is None else now_us // 1000)
+            _, latest = self._timeline.advance(number, edits.selectExpr("unix_micros(max(timestamp))").first()[0])
+            latest_ms = None if latest.time_us is None else latest.time_us // 1000
+            self._window.add(number, page_panes(edits, self._pane_ms), latest_ms)
 
     def read(self) -> DataFrame:
         """The unexpired panes."""

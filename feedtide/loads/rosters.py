@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions import exprs
 from feedtide.operators.rosters import FETCH, MEMBERSHIP_SCHEMA, check_fetches, memberships, parse_pages
+from feedtide.session import cached, use_all_cores
 from feedtide.sinks.tables import AppendTable, MergeTable
 
 
@@ -22,9 +23,9 @@ class RosterHistory:
         """Insert the load's joiners and close its leavers."""
         if not self.memberships.needs(number):
             return
-        parsed = parse_pages(pages).persist()
-        try:
-            merged = self.fetches.read().where("flaw IS NULL").groupBy("org").agg(*exprs("max(fetched_ms) AS merged_ms"))
+        with cached(parse_pages(use_all_cores(pages))) as parsed:
+            accepted = self.fetches.read().where("flaw IS NULL")
+            merged = accepted.groupBy("org").agg(*exprs("max(fetched_ms) AS merged_ms"))
             checked = (
                 check_fetches(parsed)
                 .join(merged, "org", "left")
@@ -34,8 +35,6 @@ class RosterHistory:
             sound = self.fetches.read(number).where("flaw IS NULL")
             still_open = self.memberships.read().where("left_ms IS NULL")
             self.memberships.merge(number, memberships(parsed, sound, still_open))
-        finally:
-            parsed.unpersist()
 
 
 def _combine_stays(stays: DataFrame) -> DataFrame:

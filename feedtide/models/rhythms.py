@@ -1,5 +1,8 @@
 """Grouping pages by the shape of their day."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,13 +10,14 @@ from pyspark.sql import DataFrame
 from feedtide.functions import exprs, once
 from feedtide.functions.series import total
 from feedtide.operators.series import PAGE
-from feedtide.session import materialize_measuring
+from feedtide.session import materialize_measuring, run_together
 
 
-def rhythm_clusters(series: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
+def rhythm_clusters(series: DataFrame, clusters: int = 4, seeds: Sequence[int] = (1, 2)) -> DataFrame:
     """Each page's ``count``, its k-means ``cluster``, and its ``distance`` from that cluster's mean shape.
 
-    A shape is each hour's share of the page's edits, so busy and quiet pages can be alike.
+    A shape is each hour's share of the page's edits, so busy and quiet pages can be alike. A start from
+    outliers wastes clusters, so each of ``seeds`` is tried and the tightest result is kept.
     """
     shapes, seen = materialize_measuring(
         series.selectExpr("*", once(total("counts"), "count")).selectExpr(
@@ -26,7 +30,9 @@ def rhythm_clusters(series: DataFrame, clusters: int = 4, seed: int = 1) -> Data
     if not seen["varied"]:
         return shapes.selectExpr(*PAGE, "count", "0 AS cluster", "0D AS distance")
     points = shapes.withColumn("features", array_to_vector("shape"))
-    assigned = KMeans(k=clusters, seed=seed, maxIter=10, predictionCol="cluster").fit(points).transform(points)
+    learners = [KMeans(k=clusters, seed=seed, maxIter=8, predictionCol="cluster") for seed in seeds]
+    models = run_together(series.sparkSession, [partial(learner.fit, points) for learner in learners])
+    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     # The solver may stop while pages still move, so the means are taken from the final assignment.
     means = ", ".join(f"avg(shape[{hour}])" for hour in range(seen["hours"]))
     centres = assigned.groupBy("cluster").agg(*exprs(f"array({means}) AS centre"))

@@ -12,13 +12,15 @@ from feedtide.functions.times import HOUR
 from feedtide.operators.ordered import with_preceding
 from feedtide.operators.responses import OK, with_elements
 
-# The known kinds of event; a feed writes each with the suffix "Event".
-EVENT_KINDS = """
-    CommitComment Create Delete Deployment DeploymentStatus Download Follow Fork ForkApply Gist Gollum
-    IssueComment Issues Member Membership PageBuild Public PullRequest PullRequestReviewComment Push
-    Release Repository Status TeamAdd Watch
-""".split()
-EVENT_TYPES = tuple(f"{kind}Event" for kind in EVENT_KINDS)
+# The known event types.
+EVENT_TYPES = tuple(
+    """
+    CommitCommentEvent CreateEvent DeleteEvent DeploymentEvent DeploymentStatusEvent DownloadEvent FollowEvent
+    ForkEvent ForkApplyEvent GistEvent GollumEvent IssueCommentEvent IssuesEvent MemberEvent MembershipEvent
+    PageBuildEvent PublicEvent PullRequestEvent PullRequestReviewCommentEvent PushEvent ReleaseEvent
+    RepositoryEvent StatusEvent TeamAddEvent WatchEvent
+    """.split()
+)
 
 # The declared values of a payload's ref_type and action.
 REF_TYPES = ("repository", "branch", "tag")
@@ -50,8 +52,9 @@ def parse_polls(polls: DataFrame, further_fields: dict[str, str] | None = None)
         elements[n].type AS event_type,
         {"".join(f"elements[n].{name} AS {name}, " for name in further)}
         if(id IS NULL, {element_text("document", "n")}, NULL) AS detail))"""
+    failed_body = "if(elements IS NULL, body, NULL)"
     # As one struct, the poll is not pruned differently for each later step, so they share one shuffle.
-    poll = f"struct(polled_at AS timestamp, status, {events} AS events, if(elements IS NULL, body, NULL) AS failed_body)"
+    poll = f"struct(polled_at AS timestamp, status, {events} AS events, {failed_body} AS failed_body)"
     return (
         with_elements(polls.where("username IS NOT NULL AND poll_seq IS NOT NULL"), fields)
         .selectExpr("username", "poll_seq", f"{poll} AS poll")
@@ -141,7 +144,8 @@ def event_details(polls: DataFrame) -> DataFrame:
         f"if({has_action}, payload.action, NULL) AS action",
     )
     details = ("repo_name", "ref_type", "action")
-    return _first_sightings(events, "event_type", *details).selectExpr("username", "id", "event_type", "poll_seq", *details)
+    first = _first_sightings(events, "event_type", *details)
+    return first.selectExpr("username", "id", "event_type", "poll_seq", *details)
 
 
 def poll_health(parsed: DataFrame) -> DataFrame:

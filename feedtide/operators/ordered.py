@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 
 from feedtide.functions import exprs, over
-from feedtide.session import materialize
+from feedtide.session import materialize, shuffle_width
 
 # The most rows of one group that a single task is asked to sort.
 MAX_GROUP_ROWS = 250_000
@@ -99,7 +99,7 @@ def _number_across_tasks(frame: DataFrame, name: str, keys: Sequence[str], order
     ordering = exprs(*keys, *order, "_source")
     ranges = materialize(
         frame.selectExpr("*", "spark_partition_id() AS _source")
-        .repartitionByRange(*ordering)
+        .repartitionByRange(shuffle_width(frame), *ordering)
         .sortWithinPartitions(*ordering)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"),
         "sorted-ranges",

@@ -27,7 +27,14 @@ def top_k(counts: DataFrame, item: str, k: int = TOP, within: Sequence[str] = ()
     Spark applies the limit before the shuffle too, so each task sends at most ``k`` rows per group.
     """
     if not within:
-        counts = counts.orderBy(*exprs("-count", item)).limit(k)
+        in_order = f"sort_array(collect_list(struct(-count, {item}, struct(*) AS entry))).entry"
+        return (
+            counts.orderBy(*exprs("-count", item))
+            .limit(k)
+            .selectExpr(f"{in_order} AS entries")
+            .selectExpr("posexplode(entries) AS (position, entry)")
+            .selectExpr("entry.*", "position + 1L AS rank")
+        )
     return (
         counts.selectExpr("*", f"row_number() {over(within, f'count DESC, {item}')} AS rank")
         .where(f"rank <= {k}")

@@ -34,8 +34,8 @@ def reverted_edits(edits: DataFrame, max_page_rows: int = MAX_GROUP_ROWS) -> Dat
     )
     if has_hot_key(candidates, PAGE, max_page_rows):
         instant = [*PAGE, "timestamp"]
-        instants = group_by_text(rows, *instant).agg(*exprs("max(edit) AS edit", "bool_or(edit IS NULL) AS reverts"))
-        targets = with_target(instants, block_span=HOUR * 1000).where("reverts")
+        instants = group_by_text(rows, *instant, "edit IS NULL").agg(*exprs("max(edit) AS edit"))
+        targets = with_target(instants.select(*instant, "edit"), block_span=HOUR * 1000).where("edit IS NULL")
         reverts = vandalism_reverts(candidates).join(targets, instant)
     else:
         reverts = with_target(rows, block_span=None).where("edit IS NULL")

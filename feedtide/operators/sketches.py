@@ -5,12 +5,13 @@ import math
 from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs
+from feedtide.functions.series import total
 from feedtide.functions.times import DAY, HOUR, MINUTE, tick_after
 from feedtide.operators.ordered import MAX_GROUP_ROWS, has_hot_key, with_preceding
 from feedtide.operators.ranking import TOP, top_k
 from feedtide.operators.series import PAGE
-from feedtide.operators.windows import fan_out_panes, keyed
-from feedtide.session import spread_by
+from feedtide.operators.windows import fan_out_panes, keyed, pane_counts, sum_counts
+from feedtide.session import materialize_measuring, spread_by
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 _REGISTER_BITS = 13
@@ -63,19 +64,28 @@ def leaderboard(
 ) -> DataFrame:
     """The ``k`` most active users of each sliding window, merged from one summary per pane.
 
-    ``estimate`` is off by at most ``error`` times the window's ``total``.
+    ``estimate`` is off by at most ``error`` times the window's ``total``. Where activity is so even that
+    fewer than ``k`` users stand out from that error, the summary names too few, and the window is counted.
     """
     counters = _counters(error)
     panes = events.groupBy(*exprs(f"{tick_after('timestamp', slide_ms)} AS tick_ms")).agg(
         *exprs("count(*) AS total", f"approx_top_k_accumulate(username, {counters}) AS summary")
     )
-    candidates = (
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {counters})"
+    too_few = f"size(users) < {k} AND {total('users.count')} < total"
+    windows, seen = materialize_measuring(
         spread_by(fan_out_panes(panes, width_ms, slide_ms), "tick_ms")
         .groupBy("tick_ms")
-        .agg(*exprs("sum(total) AS total", f"approx_top_k_combine(summary, {counters}) AS summary"))
-        .selectExpr("tick_ms", f"inline(approx_top_k_estimate(summary, {counters})) AS (username, count)", "total")
+        .agg(*exprs("sum(total) AS total", f"{frequent} AS users")),
+        "frequent-users",
+        f"count_if({too_few}) AS unclear",
     )
-    return top_k(candidates, "username", k, within=["tick_ms"]).selectExpr(
+    counts = windows.where(f"NOT ({too_few})").selectExpr("tick_ms", "total", "inline(users) AS (username, count)")
+    if seen["unclear"]:
+        exact = fan_out_panes(pane_counts(events, ["username"], slide_ms), width_ms, slide_ms)
+        unclear = windows.where(too_few).select("tick_ms", "total")
+        counts = counts.unionByName(sum_counts(exact.join(unclear, "tick_ms"), ["tick_ms", "total", "username"]))
+    return top_k(counts, "username", k, within=["tick_ms"]).selectExpr(
         "tick_ms", "rank", "username", "count AS estimate", "total"
     )
 

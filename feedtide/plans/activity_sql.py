@@ -53,7 +53,8 @@ FROM ({_MARKED}) QUALIFY {_FIRST_SIGHTING} AND poll_seq > 0 AND id <= mark"""
 
 FEED_OVERFLOWS = f"""
 SELECT username, poll_seq, timestamp_ms, mark, min(id) AS oldest_id
-FROM ({_MARKED}) SEMI JOIN (SELECT username, poll_seq FROM ({_ELEMENTS}) WHERE element_no = 29) USING (username, poll_seq)
+FROM ({_MARKED})
+SEMI JOIN (SELECT username, poll_seq FROM ({_ELEMENTS}) WHERE element_no = 29) USING (username, poll_seq)
 WHERE mark >= 0 AND id >= 0 GROUP BY ALL HAVING oldest_id > mark"""
 
 POLL_HEALTH = f"""

@@ -1,10 +1,9 @@
 """The two applications run over recorded input. Results are read back from what they published."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions import over
+from feedtide.operators.tallies import stack
 from feedtide.session import scratch_path
 from feedtide.sinks.payloads import (
     ANOMALIES,
@@ -31,9 +30,7 @@ def edit_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole edit application: the rows of its six outputs, labelled by ``output``."""
     target = _run_monitor(spark, data_dir, *OUTPUTS)
     outputs = [published(target, output).selectExpr("*", f"'{output.name}' AS output") for output in OUTPUTS]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), outputs).selectExpr(
-        "output", *_EDIT, "rank", "count", "mean", "standard_deviation"
-    )
+    return stack(*outputs).selectExpr("output", *_EDIT, "rank", "count", "mean", "standard_deviation")
 
 
 def edit_log_job(spark: SparkSession, data_dir: str) -> DataFrame:

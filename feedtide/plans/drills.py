@@ -1,7 +1,7 @@
 """Operational drills on recorded input: stopping and resuming the applications, and leaving them idle."""
 
 import itertools
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtide.functions import exprs
 from feedtide.functions.times import DAY, HOUR, REFRESH, at, epoch_ms, tick_after
 from feedtide.operators.rosters import first_rosters
+from feedtide.operators.tallies import tally
 from feedtide.plans.applications import published
-from feedtide.session import scratch_path
+from feedtide.session import run_together, scratch_path
 from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, VANDALISM, read_snapshots
 from feedtide.sinks.targets import FolderTarget
 from feedtide.sources.replay import Inbox
@@ -37,7 +38,7 @@ def edit_monitor_restart(spark: SparkSession, data_dir: str, stop_ms: int = DEFA
         return published(target, LOG)
 
     first_log, whole_log = run(), run()
-    return _totals(
+    return tally(
         "channel",
         first_log.selectExpr("channel", "1 AS logged_before_stop"),
         whole_log.selectExpr("channel", "1 AS logged"),
@@ -62,12 +63,12 @@ def leaderboard_restart(spark: SparkSession, data_dir: str, stop_ms: int = DEFAU
 
     first_events, all_events = run(), run()
     members = first_rosters(read_table(spark, data_dir, "member_pages")).select("username").distinct()
-    return _totals(
+    return tally(
         "username",
         feed_store(spark, checkpoint).cursors.read().select("username", "last_id"),
         first_events.selectExpr("username", "1 AS emitted_before_stop"),
         all_events.selectExpr("username", "1 AS emitted"),
-        activity_window(spark, checkpoint).counts(_tick_after_last(polls, "polled_at")),
+        activity_window(spark, checkpoint).counts(),
     ).join(members, "username", "left_semi")
 
 
@@ -102,15 +103,16 @@ def live_idle_refresh(spark: SparkSession, data_dir: str, idle_refreshes: int =
             checkpoint,
             clock=itertools.count(*clocks["leaderboard"]).__next__,
         )
-        refreshes = [
-            (name, batch, clocks[name][0] + batch * clocks[name][1], took_ms)
-            for name, query in running.items()
-            for batch, took_ms in enumerate(_await_batches(query, idle_refreshes + 1))
-        ]
+        durations = run_together(spark, [partial(_stop_after, query, idle_refreshes + 1) for query in running.values()])
     finally:
         for query in running.values():
             query.stop()
 
+    refreshes = [
+        (application, batch, start_ms + batch * stride_ms, took_ms)
+        for (application, (start_ms, stride_ms)), took in zip(clocks.items(), durations)
+        for batch, took_ms in enumerate(took)
+    ]
     channels = read_snapshots(target.bodies(CHANNEL_COUNTS.route), CHANNEL_COUNTS)
     members = standings_table(spark, checkpoint).read()
     shown = (
@@ -126,11 +128,12 @@ def live_idle_refresh(spark: SparkSession, data_dir: str, idle_refreshes: int =
     )
 
 
-def _await_batches(query: StreamingQuery, batches: int) -> list[int]:
-    """Wait for the query's first micro-batches, and give how many milliseconds each took."""
+def _stop_after(query: StreamingQuery, batches: int) -> list[int]:
+    """Stop the query after its first micro-batches, and give how many milliseconds each took."""
     while True:
         durations = [p.durationMs for p in query.recentProgress if "addBatch" in p.durationMs]
-        if len(durations) >= batches or query.awaitTermination(0.2):
+        if len(durations) >= batches or query.awaitTermination(0.5):
+            query.stop()
             return [duration["triggerExecution"] for duration in durations[:batches]]
 
 
@@ -140,9 +143,3 @@ def _stride(width_ms: int, steps: int) -> int:
 
 def _tick_after_last(rows: DataFrame, column: str) -> int:
     return rows.selectExpr(f"coalesce({tick_after(f'max({column})', REFRESH)}, 0)").first()[0]
-
-
-def _totals(key: str, *tallies: DataFrame) -> DataFrame:
-    """Per key, the sum of each tally's other column; 0 where a tally lacks the key."""
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
-    return rows.groupBy(key).agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in rows.columns if name != key)))

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,9 +18,20 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small cached batch shrink to a few partitions, or each would become a file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.scheduler.mode": "FAIR",
+    # The streaming jobs plan dozens of queries per refresh. These keep their generated code cached,
+    # and spare them a class loader per stream and a stack trace per expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_RUN_ID = uuid.uuid4().hex
+_own_folders: set[str] = set()
+
 
 def build_session(
     app_name: str = "feedtide", master: str | None = None, settings: dict[str, str] | None = None
@@ -47,8 +59,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new path inside this process's own part of the shared folder."""
+    own_folder = f"{shared_folder(spark)}/feedtide-{_RUN_ID}"
+    _own_folders.add(own_folder)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove what this process has written to scratch paths, once no DataFrame needs it any more."""
+    while _own_folders:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_own_folders.pop())
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -66,6 +87,15 @@ def materialize_measuring(frame: DataFrame, label: str, *measures: str) -> tuple
     return stored, observation.get
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` while several outputs are taken from it. Lineage stays, so lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cluster, ahead of costly parsing.
 
@@ -77,15 +107,28 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at full width, ahead of a step that multiplies the rows.
+    """Partition by ``keys`` at full width, ahead of a step that does much work per row.
 
     Adaptive execution sizes partitions by what they read, so it would starve such a step of tasks.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(shuffle_width(frame), *keys)
+
+
+def shuffle_width(frame: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: list[Callable[[], object]]) -> list:
-    """Submit independent Spark actions side by side. Waits for all, even if one fails."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    """Submit independent Spark actions side by side, and give their results. Waits for all, even if one fails.
+
+    Each has its own scheduler pool, so under fair scheduling a small job doesn't queue behind a large one.
+    """
+
+    def run(lane: int, action: Callable[[], object]) -> object:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"feedtide-{lane}")
+        return action()
+
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(run), *lane) for lane in enumerate(actions)]
     return [action.result() for action in running]

@@ -10,6 +10,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedtide.session import spread_by
 from feedtide.sinks.files import FileWriter, safe_name
 
 RECEIPT_SCHEMA = "route STRING, batch BIGINT, chunk BIGINT, records BIGINT, delivered BOOLEAN, attempts BIGINT"
@@ -119,4 +120,5 @@ def deliver(bodies: DataFrame, route: str, sender: Sender, retries: Retries = Re
                 .append_column("attempts", pa.array(attempts))
             )
 
-    return bodies.select("batch", "chunk", "records", "body").mapInArrow(send_all, RECEIPT_SCHEMA)
+    dealt = spread_by(bodies.select("batch", "chunk", "records", "body"), "batch", "chunk")
+    return dealt.mapInArrow(send_all, RECEIPT_SCHEMA)

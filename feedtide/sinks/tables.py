@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feedtide.folders import Folder
 
+_FEW_PARTITIONS = 4
+
 
 class AppendTable:
     """An append-only table with one ``load=<n>`` partition per load; any Spark job can read it."""
@@ -111,7 +113,11 @@ class MergeTable:
         part = f"{self._partition} AS part"
         touched = {f"part={row.part}" for row in changes.selectExpr(part).distinct().collect()}
         stored = self._scan(path for name, path in self._snapshot.items() if name in touched)
-        return self._combine(changes.unionByName(stored)).selectExpr("*", part).write.partitionBy("part")
+        merged = self._combine(changes.unionByName(stored)).selectExpr("*", part)
+        if len(touched) > _FEW_PARTITIONS:
+            # Otherwise each task would write a small file to each of them.
+            merged = merged.hint("rebalance", "part")
+        return merged.write.partitionBy("part")
 
     def _adopt(self, name: str) -> None:
         """Take a finished load into account."""
@@ -120,7 +126,7 @@ class MergeTable:
         if kind == "changes":
             self._changes.append(name)
             return
-        before = self._parts()
+        before = self._in_use()
         self._changes = []
         if self._partition:
             self._snapshot |= {part: f"{name}/{part}" for part in self._folder.entries(name)}
@@ -128,10 +134,14 @@ class MergeTable:
             self._snapshot = {"all": name}
         # What a compaction replaces stays until the next one, for readers that still use it.
         self._folder.remove_own(self._replaced)
-        self._replaced = list(set(before) - set(self._parts()))
+        self._replaced = sorted(before - self._in_use())
 
     def _parts(self) -> list[str]:
         return [*self._snapshot.values(), *self._changes]
 
+    def _in_use(self) -> set[str]:
+        """The parts, and the snapshots that hold any of them."""
+        return {path for part in self._parts() for path in (part, part.partition("/")[0])}
+
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(self._folder / part for part in parts))

@@ -26,8 +26,9 @@ def split_in_order(rows: DataFrame, column: str, parts: int = DELIVERIES) -> lis
     number, constant = (f"unix_micros({column})", "timestamp_micros({}L)") if is_time else (column, "{}L")
     shares = ", ".join(f"{part / parts}D" for part in range(parts))
     starts = rows.selectExpr(f"approx_percentile({number}, array({shares}), 100)").first()[0] or [0] * parts
-    reached = ["true", *(f"{column} >= {constant.format(start)}" for start in starts[1:]), "false"]
-    return [rows.where(f"{start} AND NOT {end}") for start, end in pairwise(reached)]
+    cuts = [constant.format(start) for start in starts[1:]]
+    before = ["false", *(f"({column} < {cut} OR {column} IS NULL)" for cut in cuts), "true"]
+    return [rows.where(f"NOT {start} AND {end}") for start, end in pairwise(before)]
 
 
 class Inbox:

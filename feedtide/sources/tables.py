@@ -1,6 +1,7 @@
 """The six landed tables, read as history or as a stream, always with a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feedtide.folders import Folder
 
@@ -32,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """The files at ``path``, as rows of the named table."""
-    return spark.read.schema(SCHEMAS[table]).format(file_format).load(path)
+    return _load(spark.read, path, table, file_format)
 
 
 def stream_landed(
@@ -46,11 +47,19 @@ def stream_landed(
 
     ``max_bytes_per_batch`` cuts a backlog into several micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).format(file_format)
+    reader = spark.readStream
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return reader.load(path)
+    return _load(reader, path, table, file_format)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, table: str, file_format: str) -> DataFrame:
+    if (table, file_format) != ("edit_lines", "json"):
+        return reader.schema(SCHEMAS[table]).format(file_format).load(path)
+    # A line that is not even JSON becomes the message, so that its text reaches the quarantine.
+    lines = reader.schema(f"{SCHEMAS[table]}, garbled STRING").json(path, columnNameOfCorruptRecord="garbled")
+    return lines.selectExpr("channel", "coalesce(garbled, message) AS message", "received_at", "landed_at")

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -16,50 +17,43 @@ def wall_clock() -> int:
     return time.time_ns() // 1_000_000
 
 
-class Timeline:
-    """Gives each batch a time that never runs backward, and records it so that a redo gets the same.
+@dataclass(frozen=True)
+class Moment:
+    """A batch's time: a clock reading if ``live``, else that of the latest row so far, if there was one."""
+
+    time_us: int | None
+    live: bool
+
+    def tick(self, step_ms: int, includes_end: bool = False) -> int | None:
+        """The tick to report on, for windows that do or don't include their end.
+
+        Live, that is the last tick that has passed. Otherwise it is the first whose window holds the row.
+        """
+        if self.time_us is None:
+            return None
+        passed, beyond = divmod(self.time_us, step_ms * 1000)
+        reached = self.live or (includes_end and not beyond)
+        return (passed if reached else passed + 1) * step_ms
+
 
-    With a ``clock`` the job is live, and reports on the last tick that has passed. Without one, time is
-    that of the latest row so far, and the job reports on the first tick whose window holds that row.
-    """
+class Timeline:
+    """Gives each batch a time that never runs backward, and records it so that a redo gets the same."""
 
     def __init__(self, spark: SparkSession, path: str, clock: Clock | None = None):
         self._folder = Folder(spark, path)
         self._clock = clock
         records = (name.split("@") for name in self._folder.entries())
         self._times_us = {int(batch): int(time_us) for batch, time_us in records}
-        self.now_us = max(self._times_us.values(), default=None)
-        self._before_us = self.now_us
-
-    @property
-    def live(self) -> bool:
-        """Whether time passes without input."""
-        return self._clock is not None
 
-    def advance(self, batch: int, latest_us: int | None) -> None:
-        """Move on to ``batch``, whose latest row has the time ``latest_us``, if it has rows."""
-        before = max((earlier for earlier in self._times_us if earlier < batch), default=None)
-        self._before_us = self._times_us.get(before)
-        reading_us = self._clock() * 1000 if self._clock else latest_us
-        known = [time_us for time_us in (self._before_us, reading_us) if time_us is not None]
-        if known and batch > max(self._times_us, default=-1):
-            self._folder.touch(f"{batch}@{max(known)}")
-            older = [earlier for earlier in self._times_us if earlier != before]
-            self._folder.remove_own([f"{earlier}@{self._times_us.pop(earlier)}" for earlier in older])
-            self._times_us[batch] = max(known)
-        self.now_us = self._times_us.get(batch)
-
-    def tick(self, step_ms: int, includes_end: bool = False) -> int | None:
-        """The tick to report on, for windows that do or don't include their end; None before any time."""
-        return self._tick_at(self.now_us, step_ms, includes_end)
-
-    def ticked(self, step_ms: int, includes_end: bool = False) -> bool:
-        """Whether that tick differs from the previous batch's."""
-        return self.tick(step_ms, includes_end) != self._tick_at(self._before_us, step_ms, includes_end)
-
-    def _tick_at(self, time_us: int | None, step_ms: int, includes_end: bool) -> int | None:
-        if time_us is None:
-            return None
-        passed, beyond = divmod(time_us, step_ms * 1000)
-        on_time = self.live or (includes_end and not beyond)
-        return (passed if on_time else passed + 1) * step_ms
+    def advance(self, batch: int, latest_us: int | None) -> tuple[Moment, Moment]:
+        """The moments of the previous batch and of this one, whose latest row has the time ``latest_us``."""
+        previous = max((earlier for earlier in self._times_us if earlier < batch), default=None)
+        if batch not in self._times_us:
+            readings = (self._times_us.get(previous), self._clock() * 1000 if self._clock else latest_us)
+            if known := [time_us for time_us in readings if time_us is not None]:
+                self._folder.touch(f"{batch}@{max(known)}")
+                older = [earlier for earlier in self._times_us if earlier != previous]
+                self._folder.remove_own([f"{earlier}@{self._times_us.pop(earlier)}" for earlier in older])
+                self._times_us[batch] = max(known)
+        live = self._clock is not None
+        return Moment(self._times_us.get(previous), live), Moment(self._times_us.get(batch), live)

@@ -14,16 +14,16 @@ from feedtide.operators import notices
 from feedtide.operators.anomalies import profiles
 from feedtide.operators.ranking import CONSOLE_TOP, TOP, top_k
 from feedtide.operators.reverts import vandalism_reverts
-from feedtide.operators.series import HOURS, PAGE, QUIET_HOURS, hourly_series, page_panes, steady
+from feedtide.operators.series import HOURS, QUIET_HOURS, hourly_series, page_panes, steady
 from feedtide.operators.windows import pane_counts
-from feedtide.session import materialize, run_together, use_all_cores
+from feedtide.session import cached, materialize, run_together, use_all_cores
 from feedtide.sinks import payloads
 from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, OUTPUTS, TOP_PAGES, TOP_USERS, VANDALISM, Output
 from feedtide.sinks.tables import AppendTable
 from feedtide.sinks.targets import Target, open_target
 from feedtide.sources.subscription import read_subscription
 from feedtide.sources.tables import stream_landed
-from feedtide.streaming.clock import Clock, Timeline
+from feedtide.streaming.clock import Clock, Moment, Timeline
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_batches, with_heartbeat
 from feedtide.streaming.window_state import COMPACT_EVERY, WindowState
 
@@ -59,7 +59,7 @@ def start_edit_monitor(
     ``lines`` is where raw notices land, or a stream of them. ``output`` is the address of the web
     service, a folder, or a target. ``channels`` is as in `read_subscription`. With a ``clock`` the
     outputs are refreshed even while nothing arrives; without one, time follows the notices. A
-    checkpoint belongs to one of these two modes.
+    checkpoint belongs to one of these two modes, and to one choice of outputs and windows.
     """
     stream = stream_landed(spark, lines, "edit_lines") if isinstance(lines, str) else lines
     target = open_target(spark, output, f"{checkpoint}/receipts") if isinstance(output, str) else output
@@ -67,6 +67,18 @@ def start_edit_monitor(
     return start_batches(with_heartbeat(stream) if clock else stream, monitor.refresh, checkpoint, trigger)
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """A micro-batch's subscribed edits, with what the outputs need to know about them."""
+
+    number: int
+    edits: DataFrame
+    edit_count: int
+    revert_count: int
+    before: Moment
+    now: Moment
+
+
 class EditMonitor:
     """Handles micro-batches of raw notices. Lines that don't parse go to ``<checkpoint>/quarantine``."""
 
@@ -83,85 +95,89 @@ class EditMonitor:
         self._settings = settings
         self._subscription = materialize(subscription.selectExpr("channel AS subscribed"), "subscription")
         self._timeline = Timeline(spark, f"{checkpoint}/timeline", clock)
-        self.quarantine = AppendTable(spark, f"{checkpoint}/quarantine", notices.REJECT_SCHEMA)
+        self._quarantine = AppendTable(spark, f"{checkpoint}/quarantine", notices.REJECT_SCHEMA)
         shapes = {
             CHANNEL_COUNTS: (["channel"], settings.window_ms),
-            TOP_PAGES: (PAGE, settings.window_ms),
+            TOP_PAGES: (["channel", "page"], settings.window_ms),
             TOP_USERS: (["channel", "username"], settings.window_ms),
-            ANOMALIES: (PAGE, settings.profile_hours * HOUR),
+            ANOMALIES: (["channel", "page"], settings.profile_hours * HOUR),
         }
         self._windows = {
-            output: WindowState(spark, f"{checkpoint}/windows/{output.name}", *shapes[output], settings.compact_every)
-            for output in settings.outputs
-            if output in shapes
+            output: WindowState(spark, f"{checkpoint}/windows/{output.name}", keys, width_ms, settings.compact_every)
+            for output, (keys, width_ms) in shapes.items()
+            if output in settings.outputs
+        }
+        self._publishers = {
+            CHANNEL_COUNTS: self._publish_channel_counts,
+            TOP_PAGES: partial(self._publish_top, TOP_PAGES, "page"),
+            TOP_USERS: partial(self._publish_top, TOP_USERS, "username"),
+            VANDALISM: self._publish_alerts,
+            LOG: self._publish_log,
+            ANOMALIES: self._publish_profiles,
         }
 
-    def refresh(self, lines: DataFrame, batch: int) -> None:
+    def refresh(self, lines: DataFrame, number: int) -> None:
         """Parse a micro-batch once, then bring all outputs up to date side by side.
 
         Every step records the batch that it has done, so after a crash only the others run again.
         """
         split = notices.split_notices(use_all_cores(lines))
-        marked = split.join(self._subscription, F.expr("substr(channel, 2) = subscribed"), "left").persist()
-        try:
+        with cached(split.join(self._subscription, F.expr("substr(channel, 2) = subscribed"), "left")) as marked:
             kept = "parsed AND subscribed IS NOT NULL"
-            latest_us, edit_count, revert_count = marked.selectExpr(
+            latest_us, reject_count, edit_count, revert_count = marked.selectExpr(
                 "unix_micros(max(received_at))",
+                "count_if(NOT parsed)",
                 f"count_if({kept})",
                 f"count_if({kept} AND {reverts_vandalism('subscribed')})",
             ).first()
-            self._timeline.advance(batch, latest_us)
-            edits = notices.accepted(marked.where(kept))
-            steps = {
-                CHANNEL_COUNTS: partial(self._publish_channel_counts, batch, edits),
-                TOP_PAGES: partial(self._publish_top, batch, edits, TOP_PAGES, "page"),
-                TOP_USERS: partial(self._publish_top, batch, edits, TOP_USERS, "username"),
-                VANDALISM: partial(self._publish_edits, batch, vandalism_reverts(edits), VANDALISM, revert_count),
-                LOG: partial(self._publish_edits, batch, edits, LOG, edit_count),
-                ANOMALIES: partial(self._publish_profiles, batch, edits, edit_count),
-            }
-            set_aside = partial(self.quarantine.append, batch, notices.rejected(marked.drop("subscribed")))
-            run_together(lines.sparkSession, [*(steps[output] for output in self._settings.outputs), set_aside])
-        finally:
-            marked.unpersist()
-
-    def _publish_edits(self, batch: int, edits: DataFrame, output: Output, count: int) -> None:
-        self._target.publish(output.route, batch, payloads.record_bodies(payloads.edit_records(edits), output, count))
-
-    def _publish_channel_counts(self, batch: int, edits: DataFrame) -> None:
-        counts = self._slide(batch, edits, CHANNEL_COUNTS, ["channel"])
+            before, now = self._timeline.advance(number, latest_us)
+            batch = _Batch(number, notices.accepted(marked.where(kept)), edit_count, revert_count, before, now)
+            steps = [partial(self._publishers[output], batch) for output in self._settings.outputs]
+            if reject_count:
+                steps.append(partial(self._quarantine.append, number, notices.rejected(marked.drop("subscribed"))))
+            run_together(lines.sparkSession, steps)
+
+    def _publish_log(self, batch: _Batch) -> None:
+        self._publish_records(LOG, batch, payloads.edit_records(batch.edits), batch.edit_count)
+
+    def _publish_alerts(self, batch: _Batch) -> None:
+        alerts = payloads.edit_records(vandalism_reverts(batch.edits))
+        self._publish_records(VANDALISM, batch, alerts, batch.revert_count)
+
+    def _publish_channel_counts(self, batch: _Batch) -> None:
+        counts = self._slide(CHANNEL_COUNTS, batch)
         if counts is not None:
-            self._publish_snapshot(batch, counts, CHANNEL_COUNTS)
+            self._publish_snapshot(CHANNEL_COUNTS, batch, counts)
             if shown := self._settings.console_top:
                 top_k(counts, "channel", shown).select("rank", "channel", "count").show(shown, truncate=False)
 
-    def _publish_top(self, batch: int, edits: DataFrame, output: Output, item: str) -> None:
-        counts = self._slide(batch, edits, output, ["channel", item])
+    def _publish_top(self, output: Output, item: str, batch: _Batch) -> None:
+        counts = self._slide(output, batch)
         if counts is not None:
-            self._publish_snapshot(batch, top_k(counts, item, self._settings.top, within=["channel"]), output)
+            self._publish_snapshot(output, batch, top_k(counts, item, self._settings.top, within=["channel"]))
 
-    def _slide(self, batch: int, edits: DataFrame, output: Output, keys: list[str]) -> DataFrame | None:
+    def _publish_profiles(self, batch: _Batch) -> None:
+        step_ms, hours = self._settings.profile_refresh_ms, self._settings.profile_hours
+        window, tick_ms = self._windows[ANOMALIES], batch.now.tick(step_ms, includes_end=True)
+        window.add(batch.number, page_panes(batch.edits, step_ms), tick_ms)
+        # When time follows the notices, the tick is still open, and further edits revise its profiles.
+        revised = batch.edit_count and not batch.now.live
+        if tick_ms == batch.before.tick(step_ms, includes_end=True) and not revised:
+            return
+        panes = window.panes(tick_ms - hours * HOUR, tick_ms).selectExpr("*", "timestamp_millis(tick_ms) AS timestamp")
+        series = steady(hourly_series(panes, tick_ms, hours, weight="count"), self._settings.quiet_hours)
+        with cached(payloads.anomaly_records(profiles(series))) as records:
+            self._publish_records(ANOMALIES, batch, records, records.count())
+
+    def _slide(self, output: Output, batch: _Batch) -> DataFrame | None:
         """Add the batch to the output's window, and give its counts unless there is no time yet."""
-        window, tick_ms = self._windows[output], self._timeline.tick(self._settings.refresh_ms)
-        window.add(batch, pane_counts(edits, keys, self._settings.refresh_ms), tick_ms)
+        window, tick_ms = self._windows[output], batch.now.tick(self._settings.refresh_ms)
+        window.add(batch.number, pane_counts(batch.edits, window.keys, self._settings.refresh_ms), tick_ms)
         return None if tick_ms is None else window.counts(tick_ms)
 
-    def _publish_snapshot(self, batch: int, rows: DataFrame, output: Output) -> None:
-        tick_ms = self._timeline.tick(self._settings.refresh_ms)
-        self._target.publish(output.route, batch, payloads.snapshot_body(rows, output, tick_ms))
+    def _publish_snapshot(self, output: Output, batch: _Batch, rows: DataFrame) -> None:
+        body = payloads.snapshot_body(rows, output, batch.now.tick(self._settings.refresh_ms))
+        self._target.publish(output.route, batch.number, body)
 
-    def _publish_profiles(self, batch: int, edits: DataFrame, edit_count: int) -> None:
-        settings, window = self._settings, self._windows[ANOMALIES]
-        tick_ms = self._timeline.tick(settings.profile_refresh_ms, includes_end=True)
-        window.add(batch, page_panes(edits, settings.profile_refresh_ms), tick_ms)
-        # When time follows the notices, the tick is still open, and further edits revise its profiles.
-        revised = edit_count and not self._timeline.live
-        if not (revised or self._timeline.ticked(settings.profile_refresh_ms, includes_end=True)):
-            return
-        panes = window.panes(tick_ms).selectExpr("*", "timestamp_millis(tick_ms) AS timestamp")
-        series = steady(hourly_series(panes, tick_ms, settings.profile_hours, weight="count"), settings.quiet_hours)
-        records = payloads.anomaly_records(profiles(series)).persist()
-        try:
-            self._target.publish(ANOMALIES.route, batch, payloads.record_bodies(records, ANOMALIES, records.count()))
-        finally:
-            records.unpersist()
+    def _publish_records(self, output: Output, batch: _Batch, records: DataFrame, count: int) -> None:
+        self._target.publish(output.route, batch.number, payloads.record_bodies(records, output, count))

@@ -16,7 +16,7 @@ from feedtide.sinks.tables import AppendTable
 from feedtide.sources.tables import read_landed, stream_landed
 from feedtide.streaming.clock import Clock, Timeline
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_batches, with_heartbeat
-from feedtide.streaming.window_state import COMPACT_EVERY, WindowState
+from feedtide.streaming.window_state import COMPACT_EVERY, RunningTotals
 
 STANDINGS_SCHEMA = "org STRING, rank BIGINT, username STRING, count BIGINT, timestamp_ms BIGINT, line STRING"
 
@@ -62,9 +62,9 @@ def feed_store(spark: SparkSession, checkpoint: str) -> FeedStore:
 
 def activity_window(
     spark: SparkSession, checkpoint: str, settings: LeaderboardSettings = LeaderboardSettings()
-) -> WindowState:
+) -> RunningTotals:
     """Its sliding count of events per user."""
-    return WindowState(spark, f"{checkpoint}/window", ["username"], settings.window_ms, settings.compact_every)
+    return RunningTotals(spark, f"{checkpoint}/window", ["username"], settings.window_ms, settings.compact_every)
 
 
 def standings_table(spark: SparkSession, checkpoint: str) -> AppendTable:
@@ -98,16 +98,17 @@ class Leaderboard:
 
     def refresh(self, polls: DataFrame, batch: int) -> None:
         """Find the batch's new events, add them to the window, and write every org's report anew."""
-        self._timeline.advance(batch, polls.selectExpr("unix_micros(max(polled_at))").first()[0])
-        tick_ms = self._timeline.tick(self._settings.refresh_ms)
         self._feeds.load(polls, batch)
-        panes = pane_counts(self._feeds.events.read(batch), ["username"], self._settings.refresh_ms)
-        self._window.add(batch, panes, tick_ms)
+        latest_us = self._feeds.attempts.read(batch).selectExpr("unix_micros(max(timestamp))").first()[0]
+        step_ms = self._settings.refresh_ms
+        previous_ms, tick_ms = (moment.tick(step_ms) for moment in self._timeline.advance(batch, latest_us))
+        panes = pane_counts(self._feeds.events.read(batch), ["username"], step_ms)
+        self._window.slide(batch, panes, previous_ms, tick_ms)
         if tick_ms is not None:
             self._report(batch, tick_ms)
 
     def _report(self, batch: int, tick_ms: int) -> None:
-        counts = self._members.join(self._window.counts(tick_ms), "username")
+        counts = self._members.join(self._window.counts(), "username")
         leaders = top_k(counts, "username", self._settings.top, within=["org"]).selectExpr(
             "org", "rank", "username", "count", f"{tick_ms}L AS timestamp_ms"
         )

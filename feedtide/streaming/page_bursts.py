@@ -38,7 +38,7 @@ class PageBursts:
 
     def start(self, edits: DataFrame, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
         """Follow a stream of edits."""
-        return start_batches(edits, self.update, self._checkpoint, trigger)
+        return start_batches(edits.select(*PAGE, "username", "timestamp"), self.update, self._checkpoint, trigger)
 
     def update(self, edits: DataFrame, batch: int) -> None:
         """Merge one micro-batch."""

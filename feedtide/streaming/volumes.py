@@ -24,7 +24,7 @@ class BatchVolumes:
 
     def start(self, edits: DataFrame, checkpoint: str, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
         """Keep the table current from a stream of edits."""
-        return start_batches(edits, self.update, checkpoint, trigger)
+        return start_batches(edits.select("channel", "timestamp", "landed_at"), self.update, checkpoint, trigger)
 
     def update(self, edits: DataFrame, batch: int) -> None:
         """Upsert the counts of one micro-batch."""

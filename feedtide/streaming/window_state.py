@@ -22,11 +22,10 @@ class WindowState:
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], width_ms: int, compact_every: int = COMPACT_EVERY
     ):
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._width_ms = width_ms
-        schema = ", ".join([*(f"{key} STRING" for key in keys), "tick_ms BIGINT", "count BIGINT"])
         self._unexpired = "true"
-        self._table = MergeTable(spark, path, schema, self._combine, compact_every)
+        self._table = MergeTable(spark, path, _schema(keys, "tick_ms", "count"), self._combine, compact_every)
 
     def needs(self, batch: int) -> bool:
         """Whether ``batch`` is still to be added."""
@@ -42,13 +41,55 @@ class WindowState:
         """One row per key and stored pane."""
         return self._table.read()
 
-    def panes(self, tick_ms: int) -> DataFrame:
-        """The partial counts that make up the window ending at ``tick_ms``."""
-        return self._table.read_uncombined().where(f"tick_ms > {tick_ms - self._width_ms}L AND tick_ms <= {tick_ms}L")
+    def panes(self, after_ms: int, through_ms: int) -> DataFrame:
+        """The partial counts of the panes that end in that span."""
+        return self._table.read_uncombined().where(_ends_in(after_ms, through_ms))
 
     def counts(self, tick_ms: int) -> DataFrame:
-        """``count`` per key in that window."""
-        return sum_counts(self.panes(tick_ms), self._keys)
+        """``count`` per key in the window that ends at ``tick_ms``."""
+        return sum_counts(self.panes(tick_ms - self._width_ms, tick_ms), self.keys)
 
     def _combine(self, panes: DataFrame) -> DataFrame:
-        return sum_counts(panes.where(self._unexpired), [*self._keys, "tick_ms"])
+        # Stored in time order, so that a read of a few panes skips the others.
+        return sum_counts(panes.where(self._unexpired), [*self.keys, "tick_ms"]).sortWithinPartitions("tick_ms")
+
+
+class RunningTotals:
+    """A sliding count for windows so long that a key has many panes in them.
+
+    Beside the panes it keeps each key's total, which a batch corrects by what has entered and left. So
+    a refresh reads about one row per key and the panes at the window's two edges, not the whole window.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], width_ms: int, compact_every: int = COMPACT_EVERY
+    ):
+        self._width_ms = width_ms
+        self._window = WindowState(spark, f"{path}/panes", keys, width_ms, compact_every)
+        self._totals = MergeTable(spark, f"{path}/totals", _schema(keys, "count"), self._combine, compact_every)
+
+    def slide(self, batch: int, panes: DataFrame, from_ms: int | None, to_ms: int | None) -> None:
+        """Add a batch's panes, and move the window's end from one tick to another; None is before any."""
+        changes = panes.where("false" if to_ms is None else _ends_in(to_ms - self._width_ms, to_ms))
+        if from_ms is not None:
+            entering = self._window.panes(from_ms, to_ms)
+            leaving = self._window.panes(from_ms - self._width_ms, to_ms - self._width_ms)
+            changes = changes.unionByName(entering).unionByName(leaving.withColumn("count", -leaving["count"]))
+        # The panes are added last, so that a redone batch corrects the totals from the same ones.
+        self._totals.merge(batch, changes.drop("tick_ms"))
+        self._window.add(batch, panes, to_ms)
+
+    def counts(self) -> DataFrame:
+        """``count`` per key, where the last slide left the window."""
+        return self._totals.read()
+
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        return sum_counts(changes, self._window.keys).where("count != 0")
+
+
+def _schema(keys: Sequence[str], *numbers: str) -> str:
+    return ", ".join([*(f"{key} STRING" for key in keys), *(f"{number} BIGINT" for number in numbers)])
+
+
+def _ends_in(after_ms: int, through_ms: int) -> str:
+    return f"tick_ms > {after_ms}L AND tick_ms <= {through_ms}L"

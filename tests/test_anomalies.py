@@ -22,7 +22,7 @@ def test_a_bucket_includes_its_end_but_not_its_start(spark):
 
 def test_profiles_of_known_series(spark):
     series = {"flat": [1] * 24, "spike": [25] + [1] * 23, "new": [1] * 11, "old": [0] * 13 + [1] * 11, "few": [1] * 10}
-    edits = [edit(T - age * HOUR, page) for page, counts in series.items() for age, n in enumerate(counts) for _ in range(n)]
+    edits = [edit(T - age * HOUR, page) for page in series for age, n in enumerate(series[page]) for _ in range(n)]
     found = profiles(steady(hourly_series(table(spark, "edits", edits), T)))
     assert rows(found, "page", "round(mean, 6)", "round(standard_deviation, 6)", "count") == [
         ("flat", 1.0, 0.0, 1),

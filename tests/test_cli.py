@@ -14,16 +14,18 @@ def run(spark, monkeypatch):
     return lambda command: cli.main(command.split())
 
 
-def test_edit_monitor_on_json_lines_with_a_channel_file(run, tmp_path):
+def test_edit_monitor_on_json_lines_with_a_channel_file(spark, run, tmp_path):
     (tmp_path / "channels.txt").write_text("#mine\n")
-    lines = [{"channel": name, "message": notice(), "received_at": "1970-01-01T00:00:05Z"} for name in ("#mine", "#not")]
-    (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, lines)))
+    lines = [{"channel": name, "message": notice(), "received_at": "1970-01-01T00:00:05Z"} for name in ("#mine", "#x")]
+    # The last line is made up to be unreadable.
+    (tmp_path / "lines.json").write_text("\n".join([*map(json.dumps, lines), "{cut off"]))
     run(
         f"edit-monitor --replay --format json --input {tmp_path}/lines.json --channels {tmp_path}/channels.txt"
         f" --only page_edits --output {tmp_path}/out --checkpoint {tmp_path}/state"
     )
     (body,) = (tmp_path / "out").glob("api/*/*/part-*")
     assert body.read_text() == '{"timestamp":10000,"page_edits":[{"channel":"mine","count":1}]}\n'
+    assert rows(spark.read.parquet(f"{tmp_path}/state/quarantine"), "message") == [("{cut off",)]
 
 
 def test_leaderboard(run, tmp_path, capsys):

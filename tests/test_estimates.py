@@ -31,8 +31,9 @@ def estimated(spark, query):
 def long_tail(spark, size=600_000):
     """A third of the rows on one name, a third on a skewed head, and a third on names of their own."""
     name = "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN 'head' || floor(1000 / (pmod(hash(id), 1000) + 1)) ELSE id || '' END"
+    time = f"timestamp_millis(id * {3 * HOUR // size})"
     return spark.range(size, numPartitions=5).selectExpr(
-        "'a' AS channel", f"{name} AS page", f"{name} AS username", f"timestamp_millis(id * {3 * HOUR // size}) AS timestamp"
+        "'a' AS channel", f"{name} AS page", f"{name} AS username", f"{time} AS timestamp"
     )
 
 
@@ -72,8 +73,15 @@ def test_the_leaderboard_keeps_its_bounds_when_the_sketch_overflows(spark):
     assert max(n for name, n in truth.items() if name not in listed) <= min(map(truth.get, listed)) + 0.0004 * total
 
 
+def test_the_leaderboard_is_full_even_when_nobody_stands_out(spark):
+    events = spark.range(100_000, 200_000).selectExpr("'u' || id AS username", "timestamp_millis(0) AS timestamp")
+    found = rows(sketches.leaderboard(events, width_ms=HOUR), "username", "estimate")
+    assert found == [(f"u{100_000 + n}", 1) for n in range(20)]
+
+
 def test_the_leaderboard_is_exact_while_users_fit_the_sketch(spark):
-    truth = exact(counts_sql.ranked(counts_sql.counts_at_ticks("activity", "username", DAY, HOUR), "tick_ms", "username"))
+    counts = counts_sql.counts_at_ticks("activity", "username", DAY, HOUR)
+    truth = exact(counts_sql.ranked(counts, "tick_ms", "username"))
     both = estimated(spark, estimates.approx_leaderboard).merge(truth, how="outer")
     assert (both["estimate"] == both["count"]).all()
 
@@ -137,7 +145,9 @@ def test_with_nothing_before_the_split_the_forecast_is_the_baseline(spark):
 
 
 def test_clusters_are_tighter_than_the_whole(spark):
-    buckets = exact(f"FROM ({anomalies_sql.BUCKET_COUNTS}) SEMI JOIN ({anomalies_sql.ANOMALY_PROFILE}) USING (channel, page)")
+    buckets = exact(
+        f"FROM ({anomalies_sql.BUCKET_COUNTS}) SEMI JOIN ({anomalies_sql.ANOMALY_PROFILE}) USING (channel, page)"
+    )
     counts = buckets.pivot(index=["channel", "page"], columns="bucket", values="count")
     shapes = counts.div(counts.sum(axis=1), axis=0)
     found = estimated(spark, estimates.page_rhythm_clusters).set_index(["channel", "page"]).sort_index()

@@ -52,6 +52,8 @@ def test_compaction_leaves_untouched_partitions_where_they_are(spark, tmp_path):
     current = counter_table(spark, tmp_path, 1, "key div 10").read()
     assert rows(current) == [(1, 1), (11, 2), (21, 3)]
     assert {int(path.split("/")[-3].partition("-")[0]) for path in current.inputFiles()} == {0, 1, 4}
+    counts.merge(5, table(spark, COUNTS, [(21, 1)]))
+    assert not list(tmp_path.glob("*3-snapshot")) and not list(tmp_path.glob("*0-snapshot/part=1"))
 
 
 def test_splitting_keeps_every_row_and_the_order(spark):

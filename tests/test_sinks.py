@@ -31,7 +31,8 @@ def test_wire_format_of_an_edit(spark):
 def test_nothing_to_report_is_still_a_body(spark):
     nothing = table(spark, "channel STRING, count BIGINT", [])
     assert rows(payloads.record_bodies(nothing, payloads.VANDALISM, 0)) == [(0, 0, "[]")]
-    assert rows(payloads.snapshot_body(nothing, payloads.CHANNEL_COUNTS, 1)) == [(0, 0, '{"timestamp":1,"page_edits":[]}')]
+    snapshot = payloads.snapshot_body(nothing, payloads.CHANNEL_COUNTS, 1)
+    assert rows(snapshot) == [(0, 0, '{"timestamp":1,"page_edits":[]}')]
 
 
 def test_bodies_are_bounded_complete_and_the_same_however_the_records_lie(spark):

@@ -20,7 +20,7 @@ from feedtide.streaming.leaderboard import Leaderboard
 from feedtide.streaming.page_bursts import PageBursts
 from feedtide.streaming.queries import UNTIL_CAUGHT_UP
 from feedtide.streaming.undo_match import start_undo_match
-from feedtide.streaming.window_state import WindowState
+from feedtide.streaming.window_state import RunningTotals, WindowState
 from tests.support import REVERT, T, crash_once, data_dir, edit, feed, land, line, notice, poll, rows, table
 
 
@@ -32,19 +32,17 @@ def test_time_follows_the_latest_row_and_never_runs_backward(spark, tmp_path):
     timeline = Timeline(spark, str(tmp_path))
     seen = []
     for batch, latest_ms in enumerate([None, 100, 40, None, 101]):
-        timeline.advance(batch, latest_ms and latest_ms * 1000)
-        seen.append((timeline.tick(10), timeline.tick(10, includes_end=True), timeline.ticked(10, includes_end=True)))
-    assert seen == [(None, None, False), (110, 100, True), (110, 100, False), (110, 100, False), (110, 110, True)]
+        before, now = timeline.advance(batch, latest_ms and latest_ms * 1000)
+        seen.append((before.tick(10), now.tick(10), now.tick(10, includes_end=True)))
+    assert seen == [(None, None, None), (None, 110, 100), (110, 110, 100), (110, 110, 100), (110, 110, 110)]
     assert len([name for name in os.listdir(tmp_path) if not name.startswith(".")]) == 2
 
 
 def test_a_redone_batch_gets_its_first_clock_reading(spark, tmp_path):
     Timeline(spark, str(tmp_path), lambda: 25).advance(0, None)
     resumed = Timeline(spark, str(tmp_path), lambda: 99)
-    resumed.advance(0, None)
-    assert (resumed.tick(10), resumed.ticked(10)) == (20, True)
-    resumed.advance(1, 10**15)
-    assert resumed.tick(10) == 90
+    assert [moment.tick(10) for moment in resumed.advance(0, None)] == [None, 20]
+    assert [moment.tick(10) for moment in resumed.advance(1, 10**15)] == [20, 90]
 
 
 def test_window_state_forgets_old_panes_and_holds_back_future_ones(spark, tmp_path):
@@ -55,6 +53,22 @@ def test_window_state_forgets_old_panes_and_holds_back_future_ones(spark, tmp_pa
     assert rows(window.counts(30)) == [("a", 3)]
 
 
+def test_running_totals_follow_late_rows_future_rows_leaps_and_a_crash(spark, tmp_path, monkeypatch):
+    steps = [(None, []), (10, [0, 10, 30, 60, 100]), (10, [-10, 0]), (20, [20]), (30, []), (100, [50, 90]), (130, [])]
+    previous, added = None, []
+    for batch, (tick, ticks) in enumerate(steps):
+        panes = table(spark, "key STRING, tick_ms BIGINT, count BIGINT", [("a", t, 1) for t in ticks])
+        if batch == 3:
+            crash_once(monkeypatch, "panes")
+            with pytest.raises(OSError):
+                RunningTotals(spark, str(tmp_path), ["key"], 20, compact_every=3).slide(batch, panes, previous, tick)
+        totals = RunningTotals(spark, str(tmp_path), ["key"], 20, compact_every=3)
+        totals.slide(batch, panes, previous, tick)
+        previous, added = tick, added + ticks
+        expected = sum(tick - 20 < t <= tick for t in added)
+        assert rows(totals.counts()) == ([("a", expected)] if expected else [])
+
+
 def test_the_monitor_resumes_a_half_published_batch(spark, tmp_path, monkeypatch, capsys):
     target, checkpoint = FolderTarget(spark, str(tmp_path / "out")), str(tmp_path / "checkpoint")
     settings = MonitorSettings(quiet_hours=1, compact_every=2)
@@ -64,7 +78,7 @@ def test_the_monitor_resumes_a_half_published_batch(spark, tmp_path, monkeypatch
             spark, str(tmp_path / "in"), target, checkpoint, settings=settings, trigger=UNTIL_CAUGHT_UP
         ).awaitTermination()
 
-    land(tmp_path / "in", "edit_lines", [line(notice(), T - HOUR - 1), line(notice(), T - HOUR), line("hello", T - DAY)])
+    land(tmp_path / "in", "edit_lines", [line(notice(), T - HOUR - 1), line(notice(), T - HOUR), line("hi", T - DAY)])
     run()
     late = [line(notice(comment=REVERT), T - 3 * HOUR), line(notice(), T - 1, "#unsubscribed")]
     land(tmp_path / "in", "edit_lines", [*late, *[line(notice("Pear"), T - MINUTE)] * 2])
@@ -79,7 +93,7 @@ def test_the_monitor_resumes_a_half_published_batch(spark, tmp_path, monkeypatch
     assert rows(published(target, TOP_PAGES), "rank", "page", "count") == [(1, "Pear", 2), (2, "Apple", 1)]
     assert rows(published(target, TOP_USERS), "username", "count") == [("Ann", 3)]
     assert rows(published(target, ANOMALIES), "page", "mean", "timestamp_ms") == [("Apple", (2 * 23 + 21) / 300, T)]
-    assert rows(spark.read.parquet(f"{checkpoint}/quarantine"), "message") == [("hello",)]
+    assert rows(spark.read.parquet(f"{checkpoint}/quarantine"), "message") == [("hi",)]
     assert "en.wikipedia" in capsys.readouterr().out
 
 
@@ -90,8 +104,9 @@ def test_a_live_monitor_decays_and_keeps_profiles_to_their_own_schedule(spark, t
     monitor = EditMonitor(spark, target, str(tmp_path / "state"), read_subscription(spark), settings, readings.__next__)
     for batch, lines in enumerate([[line(notice(), T - 1), line(notice(), T + 1)], [], []]):
         monitor.refresh(table(spark, "edit_lines", lines), batch)
-    counts = [(body["timestamp"] - T, body["page_edits"]) for _, body in bodies(target, CHANNEL_COUNTS)]
-    assert [(ms, [row["count"] for row in listed]) for ms, listed in counts] == [(0, [1]), (REFRESH, [2]), (HOUR + REFRESH, [])]
+    snapshots = [body for _, body in bodies(target, CHANNEL_COUNTS)]
+    assert [body["timestamp"] - T for body in snapshots] == [0, REFRESH, HOUR + REFRESH]
+    assert [[row["count"] for row in body["page_edits"]] for body in snapshots] == [[1], [2], []]
     assert [(batch, body[0]["timestamp"]) for batch, body in bodies(target, ANOMALIES)] == [(0, T), (2, T + HOUR)]
 
 
@@ -160,4 +175,5 @@ def test_a_late_row_fuses_runs_across_midnight(spark, tmp_path):
     assert rows(tracker.read()) == []
     for _ in range(2):
         tracker.update(table(spark, "edits", [edit(midnight, username=None)]), 1)
-    assert rows(PageBursts(spark, str(tmp_path)).read()) == [("en.wikipedia", "Apple", before[-1][5], after[-1][5], 11, 2)]
+    resumed = PageBursts(spark, str(tmp_path))
+    assert rows(resumed.read()) == [("en.wikipedia", "Apple", before[-1][5], after[-1][5], 11, 2)]
