@@ -25,6 +25,10 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
+    def address(self) -> str:
+        """The path with its scheme, which means the same to code on any machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def is_file(self) -> bool:
         """Whether the path names a plain file instead of a folder."""
         return self._files.isFile(self._hadoop_path(self.path))

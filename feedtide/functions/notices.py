@@ -2,9 +2,14 @@
 
 from feedtide.functions import quoted
 
-# A notice once its control characters are gone; colour codes leave their digits behind. The groups are
-# page, diff and username. Flags stand between page and diff, and the comment is all that follows.
-NOTICE_PATTERN = r"\[\[\d\d(.*?)\d\d\]\]\d \S*\d\d \d\d(\S*) 5\* \d\d(.*?) 5\* \([^)]*\) \d\d"
+# A notice once its control characters are gone; colour codes leave their digits behind. The groups are page,
+# diff, username and comment; flags stand between page and diff. If the first title or link leads to no match,
+# neither can a later one, so those parts are atomic and a hostile line can't stall a task by backtracking.
+NOTICE_PATTERN = (
+    r"(?s)\A(?>.*?\[\[\d\d)"
+    r"(?>(.*?)\d\d\]\]\d \S*\d\d \d\d(\S*) 5\* \d\d)"
+    r"(.*?) 5\* \([^)]*\) \d\d(.*)"
+)
 NOTICE_FIELDS = ("page", "diff", "username", "comment")
 
 
@@ -23,6 +28,5 @@ def notice_parts(cleaned_text: str) -> str:
     One regex pass yields all four fields: the match is rewritten with a control character between
     them, which cleaned text cannot contain.
     """
-    pattern = quoted(f"(?s){NOTICE_PATTERN}(.*)")
     fields = quoted("\x01$1\x01$2\x01$3\x01$4")
-    return f"split(regexp_replace({cleaned_text}, {pattern}, {fields}), chr(1))"
+    return f"split(regexp_replace({cleaned_text}, {quoted(NOTICE_PATTERN)}, {fields}), chr(1))"

@@ -17,8 +17,8 @@ CHANGE_SCHEMA = (
     " timestamp_ms BIGINT, last_ms BIGINT, sightings BIGINT"
 )
 
-# Revision numbers rise with time, so changes that share all but their last seven digits arrive together.
-_PARTITION = f"pmod(hash(regexp_replace({revision()}, '[0-9]{{1,7}}$', '')), 1024)"
+# Revision numbers rise with time, so a load falls into few ranges of ten million.
+_PARTITION = f"coalesce(try_cast({revision()} AS BIGINT), 0) div 10000000 % 1024"
 
 
 class EditArchive:

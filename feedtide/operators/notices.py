@@ -131,7 +131,8 @@ def feed_gaps(lines: DataFrame, subscription: DataFrame, max_silence_ms: int = 1
     )
     previous = f"lag(last_ms) {over(['channel'], 'first_ms, last_ms')}"
     return (
-        subscribed(panes.drop("pane"), subscription)
+        panes.drop("pane")
+        .join(subscription, "channel")
         .unionByName(ends)
         .selectExpr("channel", f"{previous} AS from_ms", "first_ms AS to_ms")
         .where(f"to_ms - from_ms > {max_silence_ms}")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 
 from feedtide.functions import once
 from feedtide.functions.json_values import array_elements, document
+from feedtide.session import set_defaults
 
 OK = 200
 
 
 def with_elements(responses: DataFrame, fields: str) -> DataFrame:
     """Add the parsed ``document`` and its ``elements``, which are null unless a 200 brought an array."""
-    # JSON lets an object repeat a name. By default Spark would fail the whole body for it.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_defaults(responses.sparkSession)
     parsed = responses.selectExpr("*", once(f"if(status = {OK}, {document('body')}, NULL)", "document"))
     return parsed.selectExpr("*", f"{array_elements('document', fields)} AS elements")

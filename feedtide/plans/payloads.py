@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtide.folders import Folder
 from feedtide.functions.times import HOUR, MINUTE, REFRESH
 from feedtide.operators.anomalies import profiles
 from feedtide.operators.ranking import top_k
@@ -26,7 +27,8 @@ def edit_log_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def vandalism_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vandalism alerts of every ten-second batch, in the same form as the log."""
     edits = read_table(spark, data_dir, "edits")
-    return payloads.batch_bodies(vandalism_reverts(edits), VANDALISM, ticks_spanning(edits, REFRESH))
+    reverts = materialize(vandalism_reverts(edits), "reverts")
+    return payloads.batch_bodies(reverts, VANDALISM, ticks_spanning(edits, REFRESH))
 
 
 def channel_counts_payload(spark: SparkSession, data_dir: str, slide_ms: int = 10 * MINUTE) -> DataFrame:
@@ -62,9 +64,8 @@ def anomaly_payload(
 
 def post_json_delivery(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An outage drill: send the log to a stand-in that refuses one batch every ten minutes; list receipts."""
-    service = FolderSender(
-        folder or scratch_path(spark, "service"), refuses=lambda message: message.batch % (10 * MINUTE) == 0
-    )
+    address = Folder(spark, folder or scratch_path(spark, "service")).address()
+    service = FolderSender(address, refuses=lambda message: message.batch % (10 * MINUTE) == 0)
     bodies = edit_log_payload(spark, data_dir).withColumnRenamed("batch_ms", "batch")
     receipts = deliver(bodies, LOG.route, service, Retries(first_pause_s=0))
     return materialize(receipts.withColumnRenamed("batch", "batch_ms"), "receipts")

@@ -28,7 +28,7 @@ def stream_batch_volumes(spark: SparkSession, data_dir: str, batches: int = DELI
     """Edits per channel and ten-second batch, revised as late rows arrive."""
     root = scratch_path(spark, "batch-volumes")
     volumes = BatchVolumes(spark, f"{root}/table", compact_every=batches)
-    deliveries = _as_landed(spark, data_dir, "edits", batches)
+    deliveries = _as_landed(spark, data_dir, "edits", batches, "channel", "timestamp", "landed_at")
     replay(deliveries, "edits", lambda edits: volumes.start(edits, f"{root}/checkpoint", ON_ARRIVAL))
     return volumes.table.read()
 
@@ -52,9 +52,12 @@ def stream_undo_match(spark: SparkSession, data_dir: str, batches: int = DELIVER
 def stream_page_bursts(spark: SparkSession, data_dir: str, batches: int = DELIVERIES) -> DataFrame:
     """Runs of closely spaced edits on one page, also on pages too quiet for an anomaly profile."""
     bursts = PageBursts(spark, scratch_path(spark, "checkpoint"))
-    replay(_as_landed(spark, data_dir, "edits", batches), "edits", lambda edits: bursts.start(edits, ON_ARRIVAL))
+    deliveries = _as_landed(spark, data_dir, "edits", batches, "channel", "page", "username", "timestamp")
+    replay(deliveries, "edits", lambda edits: bursts.start(edits, ON_ARRIVAL))
     return bursts.read()
 
 
-def _as_landed(spark: SparkSession, data_dir: str, table: str, batches: int) -> list[DataFrame]:
-    return split_in_order(read_table(spark, data_dir, table), "landed_at", batches)
+def _as_landed(spark: SparkSession, data_dir: str, table: str, batches: int, *columns: str) -> list[DataFrame]:
+    """The table as deliveries in landing order; of the given columns only, if a job reads no others."""
+    deliveries = split_in_order(read_table(spark, data_dir, table), "landed_at", batches)
+    return [delivery.select(*columns) if columns else delivery for delivery in deliveries]

@@ -13,20 +13,26 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from feedtide.functions import exprs
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# What the operators rely on. Any session gets these when it first reads a table, unless it has set them itself.
+OPERATOR_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached batch shrink to a few partitions, or each would become a file.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # JSON lets an object repeat a name. By default Spark would fail the whole body for it.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# What `build_session` adds to those.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.scheduler.mode": "FAIR",
+    "spark.ui.enabled": "false",
     # The streaming jobs plan dozens of queries per refresh. These keep their generated code cached,
     # and spare them a class loader per stream and a stack trace per expression.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 _RUN_ID = uuid.uuid4().hex
@@ -37,10 +43,18 @@ def build_session(
     app_name: str = "feedtide", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings; leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map=OPERATOR_SETTINGS | SESSION_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: dict[str, str] = OPERATOR_SETTINGS) -> list[str]:
+    """Apply those of the settings that the session leaves open, and give their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 

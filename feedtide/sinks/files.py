@@ -1,6 +1,7 @@
 """Small named files, written from inside tasks to a folder that all executors share."""
 
 import hashlib
+import os
 import uuid
 from urllib.parse import quote, urlsplit
 
@@ -10,14 +11,14 @@ _LONGEST_NAME = 200
 
 
 class FileWriter:
-    """Writes each file under a hidden name first, so that a reader never sees half of one."""
+    """Writes each file under a hidden name first, so that a reader never sees half of one.
+
+    On a cluster, give the folder's full `Folder.address`: without a scheme it is local to each machine.
+    """
 
     def __init__(self, folder: str):
-        address = urlsplit(folder)
-        if not address.scheme:
-            self._files, self._root = fs.LocalFileSystem(), folder
-        elif address.scheme == "file":
-            self._files, self._root = fs.LocalFileSystem(), address.path
+        if urlsplit(folder).scheme in ("", "file"):
+            self._files, self._root = fs.LocalFileSystem(), os.path.abspath(folder.removeprefix("file:"))
         else:
             self._files, self._root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
         self._files.create_dir(self._root)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
 
+from feedtide.folders import Folder
 from feedtide.functions import exprs, quoted
 from feedtide.sinks.files import FileWriter, safe_name
 
@@ -32,8 +33,10 @@ def write_org_reports(lines: DataFrame, orgs: DataFrame, folder: str) -> None:
 
 
 def _write_texts(texts: DataFrame, folder: str) -> None:
+    address = Folder(texts.sparkSession, folder).address()
+
     def write(reports: Iterator[Row]) -> None:
-        writer = FileWriter(folder)
+        writer = FileWriter(address)
         for report in reports:
             writer.write(f"{safe_name(report.name)}.txt", report.text)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from feedtide.folders import Folder
+from feedtide.session import set_defaults
 
 SCHEMAS = {
     "edits": (
@@ -33,6 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """The files at ``path``, as rows of the named table."""
+    set_defaults(spark)
     return _load(spark.read, path, table, file_format)
 
 
@@ -47,6 +49,7 @@ def stream_landed(
 
     ``max_bytes_per_batch`` cuts a backlog into several micro-batches.
     """
+    set_defaults(spark)
     reader = spark.readStream
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)

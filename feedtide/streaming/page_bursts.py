@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtide.functions import exprs
 from feedtide.functions.times import DAY
 from feedtide.operators.bursts import CALM_EDITS, MAX_PAUSE, bursts, editor_sightings, fuse_runs, pane_runs
 from feedtide.operators.series import PAGE
 from feedtide.session import run_together
-from feedtide.sinks.tables import MergeTable
+from feedtide.sinks.tables import AppendTable, MergeTable
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_batches
 from feedtide.streaming.window_state import COMPACT_EVERY
 
@@ -22,18 +23,29 @@ class PageBursts:
 
     A session window would have to drop late rows or emit everything again, and would hold all editors
     of a hot page in one value. Here every run stays open: a late row may extend or fuse runs of any age.
+
+    Given an ``alerts`` path, each micro-batch also appends there the bursts that overlap its own edits
+    of a page. That costs a scan of the checkpoint per batch, as `read` does per call.
     """
 
     def __init__(
-        self, spark: SparkSession, checkpoint: str, max_pause_ms: int = MAX_PAUSE, compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        alerts: str | None = None,
+        max_pause_ms: int = MAX_PAUSE,
+        calm_edits: int = CALM_EDITS,
+        compact_every: int = COMPACT_EVERY,
     ):
         self._checkpoint = checkpoint
         self._max_pause_ms = max_pause_ms
+        self._calm_edits = calm_edits
+        self._alerts = AppendTable(spark, alerts, f"{RUN_SCHEMA}, editors BIGINT") if alerts else None
         self._runs = MergeTable(
             spark, f"{checkpoint}/runs", RUN_SCHEMA, self._fuse_within_days, compact_every, f"from_ms div {DAY}"
         )
         self._sightings = MergeTable(
-            spark, f"{checkpoint}/editors", SIGHTING_SCHEMA, DataFrame.distinct, compact_every, f"pane_ms div {DAY}"
+            spark, f"{checkpoint}/editors", SIGHTING_SCHEMA, _distinct, compact_every, f"pane_ms div {DAY}"
         )
 
     def start(self, edits: DataFrame, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
@@ -42,18 +54,26 @@ class PageBursts:
 
     def update(self, edits: DataFrame, batch: int) -> None:
         """Merge one micro-batch."""
-        run_together(
-            edits.sparkSession,
-            [
-                partial(self._runs.merge, batch, pane_runs(edits, self._max_pause_ms)),
-                partial(self._sightings.merge, batch, editor_sightings(edits, self._max_pause_ms)),
-            ],
-        )
+        pieces, sightings = pane_runs(edits, self._max_pause_ms), editor_sightings(edits, self._max_pause_ms)
+        merges = [partial(self._runs.merge, batch, pieces), partial(self._sightings.merge, batch, sightings)]
+        run_together(edits.sparkSession, merges)
+        if self._alerts:
+            spans = pieces.groupBy(*PAGE).agg(*exprs("min(from_ms) AS first_ms", "max(to_ms) AS last_ms"))
+            of_pages = self._bursts(self._runs.read_uncombined().join(spans, list(PAGE), "left_semi"))
+            overlapping = of_pages.join(spans, list(PAGE)).where("to_ms >= first_ms AND from_ms <= last_ms")
+            self._alerts.append(batch, overlapping.drop("first_ms", "last_ms"))
 
-    def read(self, calm_edits: int = CALM_EDITS) -> DataFrame:
+    def read(self) -> DataFrame:
         """All bursts so far, those still going on included."""
-        return bursts(self._runs.read_uncombined(), self._sightings.read_uncombined(), self._max_pause_ms, calm_edits)
+        return self._bursts(self._runs.read_uncombined())
+
+    def _bursts(self, runs: DataFrame) -> DataFrame:
+        return bursts(runs, self._sightings.read_uncombined(), self._max_pause_ms, self._calm_edits)
 
     def _fuse_within_days(self, runs: DataFrame) -> DataFrame:
         dated = runs.selectExpr("*", f"from_ms div {DAY} AS day")
         return fuse_runs(dated, self._max_pause_ms, [*PAGE, "day"]).drop("day")
+
+
+def _distinct(sightings: DataFrame) -> DataFrame:
+    return sightings.distinct()

@@ -1,25 +1,28 @@
 """Triggers, and the common ways to start a streaming query."""
 
+import threading
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtide.session import set_defaults
+
 # The keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, object]
 EVERY_REFRESH: Trigger = {"processingTime": "10 seconds"}
 ON_ARRIVAL: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-# State that has no watermark outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
+# State without a watermark outgrows the heap, so it goes to RocksDB unless the session names its own store.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_starting = threading.Lock()
 
 
 def start_batches(
@@ -32,16 +35,16 @@ def start_batches(
 
 def start_appending(stream: DataFrame, table: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     """Append the rows of a stateful stream to a Parquet table, exactly once."""
-    conf = stream.sparkSession.conf
-    unset = [key for key in _STATE_ON_DISK if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, _STATE_ON_DISK[key])
-    try:
-        writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/progress")
-        return writer.trigger(**trigger).start(table)
-    finally:
-        for key in unset:
-            conf.unset(key)
+    spark = stream.sparkSession
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/progress")
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    with _starting:
+        borrowed = [] if spark.conf.get(_STATE_STORE, None) else set_defaults(spark, _STATE_ON_DISK)
+        try:
+            return writer.trigger(**trigger).start(table)
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)
 
 
 def with_heartbeat(stream: DataFrame) -> DataFrame:

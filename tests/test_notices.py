@@ -35,6 +35,12 @@ def test_unparsable_lines_are_kept_unchanged_with_a_reason(spark):
     assert len({reason for _, reason in rejects}) == len(messages)
 
 
+def test_a_line_full_of_near_matches_is_rejected_without_stalling(spark):
+    # Made up for the test: thousands of notices run together, each cut off before its size.
+    hostile = notice().partition("(+12)")[0] * 5000
+    assert rows(notices.split_notices(table(spark, "edit_lines", [line(hostile)])), "parsed") == [(False,)]
+
+
 def test_fixed_offsets_go_wrong_for_flags_and_landmarks(spark):
     lines = [line(notice()), line(notice(flags="M")), line(notice(comment="a 5* hotel")), line("hello")]
     sliced = notices.parse_by_offsets(table(spark, "edit_lines", lines))

@@ -170,10 +170,12 @@ def test_a_late_row_fuses_runs_across_midnight(spark, tmp_path):
     midnight = T - T % DAY
     before = [edit(midnight - 10 * MINUTE - n, username="ann") for n in range(5)]
     after = [edit(midnight + 10 * MINUTE + n, username="bob") for n in range(5)]
-    tracker = PageBursts(spark, str(tmp_path), compact_every=2)
-    tracker.update(table(spark, "edits", before + after), 0)
-    assert rows(tracker.read()) == []
+    old_burst = [edit(midnight - HOUR, username=None)] * 11
+    tracker = PageBursts(spark, str(tmp_path / "state"), str(tmp_path / "alerts"), compact_every=2)
+    tracker.update(table(spark, "edits", old_burst + before + after), 0)
     for _ in range(2):
         tracker.update(table(spark, "edits", [edit(midnight, username=None)]), 1)
-    resumed = PageBursts(spark, str(tmp_path))
-    assert rows(resumed.read()) == [("en.wikipedia", "Apple", before[-1][5], after[-1][5], 11, 2)]
+    old = ("en.wikipedia", "Apple", midnight - HOUR, midnight - HOUR, 11, 0)
+    fused = ("en.wikipedia", "Apple", before[-1][5], after[-1][5], 11, 2)
+    assert rows(PageBursts(spark, str(tmp_path / "state")).read()) == [old, fused]
+    assert rows(spark.read.parquet(str(tmp_path / "alerts"))) == [(*old, 0), (*fused, 1)]
