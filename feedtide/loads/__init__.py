@@ -1,5 +1,6 @@
 """Incremental loads into stored tables.
 
 Each store has a ``load(rows, number)`` method. A scheduler calls it with numbers that count up from 0,
-or a stream passes it to ``foreachBatch``. Repeating a load, finished or not, is always safe.
+or else a stream passes it to ``foreachBatch``; one store can't take both. Repeating a load, finished or
+not, is always safe.
 """

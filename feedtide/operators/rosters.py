@@ -69,7 +69,8 @@ def memberships(parsed: DataFrame, sound: DataFrame, still_open: DataFrame | Non
     """One membership per unbroken run of ``sound`` fetches that list a user.
 
     ``still_open`` holds open memberships from before these fetches. Those of the fetched orgs are
-    returned too, carried on or closed.
+    returned too, carried on or closed. Only one row per fetch is sorted for an org or for one of its
+    members, so the size of an org doesn't matter.
     """
     terms = sound.selectExpr(*FETCH, f"lead(fetched_ms) {over(['org'], 'fetched_ms')} AS until_ms")
     listings = listed_members(parsed).join(terms, FETCH)

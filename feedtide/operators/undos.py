@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs, once
 from feedtide.functions.comments import revision, undone_revision
-from feedtide.functions.times import DAY, HOUR
+from feedtide.functions.times import DAY, HOUR, tick_after
 from feedtide.operators.graphs import trace_roots
 from feedtide.session import materialize
 
@@ -43,18 +43,24 @@ def match(undo_rows: DataFrame, target_rows: DataFrame, max_age_ms: int = DAY) -
     )
 
 
-def undo_matches(edits: DataFrame, max_age_ms: int = DAY) -> DataFrame:
-    """The distinct pairs of undo and target in a table. Copies are removed before the pairing."""
-    undo_rows = materialize(undos(edits).distinct(), "undos")
-    named = targets(edits).join(undo_rows.select(*REVISION).distinct(), REVISION, "left_semi")
-    return match(undo_rows, named.distinct(), max_age_ms)
+def edit_wars(edits: DataFrame, max_age_ms: int = DAY) -> DataFrame:
+    """The pairs of editors who have each undone the other on one page, within ``max_age_ms``.
 
-
-def edit_wars(matches: DataFrame) -> DataFrame:
-    """From `undo_matches`: the pairs of editors who have each undone the other on one page."""
+    An edit that was received many times is not paired with each undo. Within a pane as long as the reach,
+    the stretches that its copies can be undone in overlap, so the first and last copy stand for all.
+    """
+    undo_rows = materialize(undos(edits).where("page IS NOT NULL").distinct(), "undos")
+    target_spans = (
+        targets(edits)
+        .join(undo_rows.select(*REVISION).distinct(), REVISION, "left_semi")
+        .groupBy(*exprs(*REVISION, "target_diff", "target_username", f"{tick_after('target_at', max_age_ms)} AS pane"))
+        .agg(*exprs("unix_micros(min(target_at)) AS first_us", "unix_micros(max(target_at)) AS last_us"))
+    )
     pair = ["channel", "page", "user_a", "user_b"]
     undone = (
-        matches.where("page IS NOT NULL AND username != target_username")
+        undo_rows.join(target_spans, REVISION)
+        .where(f"unix_micros(timestamp) BETWEEN first_us AND last_us + {max_age_ms * 1000}L")
+        .where("username != target_username")
         .selectExpr(
             "*",
             "least(username, target_username) AS user_a",

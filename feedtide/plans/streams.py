@@ -26,10 +26,9 @@ def stream_new_events(spark: SparkSession, data_dir: str, batches: int = DELIVER
 
 def stream_batch_volumes(spark: SparkSession, data_dir: str, batches: int = DELIVERIES) -> DataFrame:
     """Edits per channel and ten-second batch, revised as late rows arrive."""
-    root = scratch_path(spark, "batch-volumes")
-    volumes = BatchVolumes(spark, f"{root}/table", compact_every=batches)
+    volumes = BatchVolumes(spark, scratch_path(spark, "batch-volumes"), compact_every=batches)
     deliveries = _as_landed(spark, data_dir, "edits", batches, "channel", "timestamp", "landed_at")
-    replay(deliveries, "edits", lambda edits: volumes.start(edits, f"{root}/checkpoint", ON_ARRIVAL))
+    replay(deliveries, "edits", lambda edits: volumes.start(edits, ON_ARRIVAL))
     return volumes.table.read()
 
 

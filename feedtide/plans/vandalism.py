@@ -39,7 +39,7 @@ def vandalism_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of editors who keep undoing each other on one page, a common cause of busy pages."""
-    return undos.edit_wars(undos.undo_matches(read_table(spark, data_dir, "edits")))
+    return undos.edit_wars(read_table(spark, data_dir, "edits"))
 
 
 def undo_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sending JSON bodies from the executors, with retries and a receipt for each."""
 
+import hashlib
 import logging
 import time
 import urllib.request
@@ -30,8 +31,11 @@ class Message:
 
     @property
     def key(self) -> str:
-        """The same on every resend, whether by a retry, a rerun task or a redone micro-batch."""
-        return f"{self.route}/{self.batch}/{self.chunk}"
+        """The same on every resend, whether by a retry, a rerun task or a redone micro-batch.
+
+        It ends in a digest of the body, because a job with a new checkpoint counts its batches from 0 again.
+        """
+        return f"{self.route}/{self.batch}/{self.chunk}/{hashlib.sha256(self.body.encode()).hexdigest()[:16]}"
 
 
 # A sender takes a message and raises if it was not accepted. It must be picklable.

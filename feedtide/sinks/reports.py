@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Row
 
 from feedtide.folders import Folder
 from feedtide.functions import exprs, quoted
+from feedtide.operators.tallies import stack
+from feedtide.session import spread_by
 from feedtide.sinks.files import FileWriter, safe_name
 
 # A report line: the rank, then the name and the count in dotted fields of 63 and 4 characters.
@@ -28,7 +30,7 @@ def write_report(lines: DataFrame, folder: str, name: str = "leaderboard") -> No
 
 def write_org_reports(lines: DataFrame, orgs: DataFrame, folder: str) -> None:
     """Make each org's top-k list the content of ``<folder>/org-<org>.txt``; idle orgs get an empty file."""
-    reports = lines.unionByName(orgs.select("org").distinct(), allowMissingColumns=True).groupBy("org")
+    reports = spread_by(stack(lines, orgs.select("org").distinct()), "org").groupBy("org")
     _write_texts(reports.agg(*exprs("'org-' || org AS name", _TEXT)), folder)
 
 

@@ -76,6 +76,7 @@ class MergeTable:
         self._compact_every = compact_every
         self._partition = partition
         self._next_load = 0
+        self._latest: list[str] = []
         self._snapshot: dict[str, str] = {}
         self._changes: list[str] = []
         self._replaced: list[str] = []
@@ -107,6 +108,13 @@ class MergeTable:
         """The snapshot and later changes as stored, for readers that aggregate them anyway."""
         return self._scan(self._parts())
 
+    def superseded_paths(self) -> list[str]:
+        """Folders that the table no longer uses, for housekeeping: a run removes only those that it wrote."""
+        in_use, names = self._in_use(), self._folder.entries()
+        divided = [name for name in names if self._partition and name in in_use and name.endswith("snapshot")]
+        names += [f"{name}/{part}" for name in divided for part in self._folder.entries(name)]
+        return [self._folder / name for name in names if name not in in_use]
+
     def _compaction(self, changes: DataFrame) -> DataFrameWriter:
         if not self._partition:
             return self._combine(changes.unionByName(self._scan(self._snapshot.values()))).write
@@ -121,12 +129,12 @@ class MergeTable:
 
     def _adopt(self, name: str) -> None:
         """Take a finished load into account."""
+        before = self._in_use()
         number, kind = name.split("-")
-        self._next_load = int(number) + 1
+        self._latest, self._next_load = [name], int(number) + 1
         if kind == "changes":
             self._changes.append(name)
             return
-        before = self._in_use()
         self._changes = []
         if self._partition:
             self._snapshot |= {part: f"{name}/{part}" for part in self._folder.entries(name)}
@@ -140,8 +148,8 @@ class MergeTable:
         return [*self._snapshot.values(), *self._changes]
 
     def _in_use(self) -> set[str]:
-        """The parts, and the snapshots that hold any of them."""
-        return {path for part in self._parts() for path in (part, part.partition("/")[0])}
+        """The parts, the snapshots that hold any, and the latest load, whose name tells the next number."""
+        return {path for part in [*self._parts(), *self._latest] for path in (part, part.partition("/")[0])}
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(self._folder / part for part in parts))

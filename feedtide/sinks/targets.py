@@ -9,9 +9,14 @@ from feedtide.sinks.tables import AppendTable
 
 
 class Target(Protocol):
+    """What the monitor needs of the place it publishes to."""
+
     def publish(self, route: str, batch: int, bodies: DataFrame) -> None:
         """Publish rows of ``chunk``, ``records`` and ``body``."""
 
+    def is_used(self, route: str) -> bool:
+        """Whether any batch has been published to the route."""
+
 
 class FolderTarget:
     """Keeps bodies under ``<folder>/<route>/load=<batch>``, one per line, for a consumer to pick up."""
@@ -23,6 +28,9 @@ class FolderTarget:
     def publish(self, route: str, batch: int, bodies: DataFrame) -> None:
         self._table(route).append(batch, bodies.select("body"))
 
+    def is_used(self, route: str) -> bool:
+        return self._table(route).last_load() >= 0
+
     def bodies(self, route: str) -> DataFrame:
         """Every ``body`` published to the route, with its batch as ``load``."""
         return self._table(route).read()
@@ -49,6 +57,9 @@ class WebTarget:
         labelled = bodies.selectExpr("*", f"{batch}L AS batch")
         self._table(route).append(batch, deliver(labelled, route, self._sender, self._retries))
 
+    def is_used(self, route: str) -> bool:
+        return self._table(route).last_load() >= 0
+
     def receipts(self, route: str) -> DataFrame:
         """What was sent to the route, and whether it arrived."""
         return self._table(route).read().drop("load")

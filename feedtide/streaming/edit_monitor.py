@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtide.folders import Folder
 from feedtide.functions.comments import reverts_vandalism
 from feedtide.functions.times import HOUR, PROFILE_REFRESH, REFRESH
 from feedtide.operators import notices
@@ -63,6 +64,8 @@ def start_edit_monitor(
     """
     stream = stream_landed(spark, lines, "edit_lines") if isinstance(lines, str) else lines
     target = open_target(spark, output, f"{checkpoint}/receipts") if isinstance(output, str) else output
+    if not Folder(spark, checkpoint).entries() and any(target.is_used(each.route) for each in settings.outputs):
+        raise ValueError("The output holds batches of another checkpoint, so this one's would be taken for repeats.")
     monitor = EditMonitor(spark, target, checkpoint, read_subscription(spark, channels), settings, clock)
     return start_batches(with_heartbeat(stream) if clock else stream, monitor.refresh, checkpoint, trigger)
 

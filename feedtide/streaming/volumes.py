@@ -20,11 +20,12 @@ class BatchVolumes:
 
     def __init__(self, spark: SparkSession, path: str, step_ms: int = REFRESH, compact_every: int = COMPACT_EVERY):
         self._step_ms = step_ms
-        self.table = MergeTable(spark, path, VOLUME_SCHEMA, _add_up, compact_every, f"batch_ms div {DAY}")
+        self._path = path
+        self.table = MergeTable(spark, f"{path}/volumes", VOLUME_SCHEMA, _add_up, compact_every, f"batch_ms div {DAY}")
 
-    def start(self, edits: DataFrame, checkpoint: str, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
-        """Keep the table current from a stream of edits."""
-        return start_batches(edits.select("channel", "timestamp", "landed_at"), self.update, checkpoint, trigger)
+    def start(self, edits: DataFrame, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
+        """Keep the table current from a stream of edits. The checkpoint lies beside the table."""
+        return start_batches(edits.select("channel", "timestamp", "landed_at"), self.update, self._path, trigger)
 
     def update(self, edits: DataFrame, batch: int) -> None:
         """Upsert the counts of one micro-batch."""

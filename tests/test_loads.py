@@ -41,6 +41,7 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
         resumed.merge(number, load)
     assert rows(counter_table(spark, tmp_path, 2).read()) == [(1, 14)]
     assert sorted(int(name.partition("-")[0]) for name in os.listdir(tmp_path)) == [0, 3, 4, 5, 6]
+    assert [int(os.path.basename(path).partition("-")[0]) for path in resumed.superseded_paths()] == [0, 3, 4]
     with pytest.raises(ValueError, match="expects load 7"):
         resumed.merge(8, load)
 
@@ -56,6 +57,14 @@ def test_compaction_leaves_untouched_partitions_where_they_are(spark, tmp_path):
     assert not list(tmp_path.glob("*3-snapshot")) and not list(tmp_path.glob("*0-snapshot/part=1"))
 
 
+def test_separate_runs_remove_nothing_but_tell_what_is_superseded(spark, tmp_path):
+    for number, keys in enumerate([(1, 11), (11,), (11,), ()]):
+        counter_table(spark, tmp_path, 1, "key div 10").merge(number, table(spark, COUNTS, [(key, 1) for key in keys]))
+    superseded = counter_table(spark, tmp_path, 1, "key div 10").superseded_paths()
+    assert sorted(superseded) == [f"{tmp_path}/{0:012d}-snapshot/part=1", f"{tmp_path}/{1:012d}-snapshot"]
+    assert len(os.listdir(tmp_path)) == 4
+
+
 def test_splitting_keeps_every_row_and_the_order(spark):
     edits = table(spark, "edits", [edit(ms) for ms in [*range(60), *[30] * 20]])
     parts = [rows(part, "unix_millis(landed_at)") for part in split_in_order(edits, "landed_at", 3)]

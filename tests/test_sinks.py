@@ -1,3 +1,4 @@
+import hashlib
 import io
 import json
 import urllib.request
@@ -74,7 +75,12 @@ def test_the_http_request(monkeypatch):
     (request,) = sent
     assert (request.get_method(), request.full_url) == ("POST", "https://service.example/api/add_log")
     assert request.data == '["é"]'.encode()
-    assert request.headers == {"Content-type": "application/json", "Idempotency-key": "api/add_log/7/2"}
+    assert request.headers == {"Content-type": "application/json", "Idempotency-key": MESSAGE.key}
+
+
+def test_a_key_names_route_batch_and_chunk_and_tells_bodies_apart():
+    assert MESSAGE.key == "api/add_log/7/2/" + hashlib.sha256('["é"]'.encode()).hexdigest()[:16]
+    assert MESSAGE.key != Message("api/add_log", 7, 2, "[]").key
 
 
 def test_a_batch_with_receipts_is_not_sent_again(spark, tmp_path):

@@ -95,6 +95,8 @@ def test_the_monitor_resumes_a_half_published_batch(spark, tmp_path, monkeypatch
     assert rows(published(target, ANOMALIES), "page", "mean", "timestamp_ms") == [("Apple", (2 * 23 + 21) / 300, T)]
     assert rows(spark.read.parquet(f"{checkpoint}/quarantine"), "message") == [("hi",)]
     assert "en.wikipedia" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_edit_monitor(spark, str(tmp_path / "in"), target, str(tmp_path / "new-checkpoint"))
 
 
 def test_a_live_monitor_decays_and_keeps_profiles_to_their_own_schedule(spark, tmp_path):

@@ -26,11 +26,20 @@ def test_an_undo_reaches_back_exactly_a_day(spark):
     edits = [edit(T + ms, diff="diff=7") for ms in (-DAY - 1, -DAY, 0, 0, 1)]
     edits += [edit(T, diff="diff=07"), edit(T, diff="diff=7", channel="other")]
     edits += [edit(T, diff=None, comment="Undid revision 7 by Ann")] * 2
-    assert rows(undos.undo_matches(table(spark, "edits", edits)), "target_ms") == [(T - DAY,), (T,)]
+    distinct = table(spark, "edits", edits).distinct()
+    assert rows(undos.match(undos.undos(distinct), undos.targets(distinct)), "target_ms") == [(T - DAY,), (T,)]
 
 
 def test_a_war_needs_both_sides(spark):
     turns = ["ann", "bob", "ann", "bob", "cy"]
     edits = [edit(T + n, "Apple", name, f"Undid revision {n - 1}", f"diff={n}") for n, name in enumerate(turns)]
-    wars = undos.edit_wars(undos.undo_matches(table(spark, "edits", edits)))
+    wars = undos.edit_wars(table(spark, "edits", edits))
     assert rows(wars) == [("en.wikipedia", "Apple", "ann", "bob", 1, 2, T + 1, T + 3)]
+
+
+def test_a_war_counts_only_undos_within_a_day_of_some_copy_of_their_target(spark):
+    copies = [edit(T + ms, username="ann", diff="diff=1") for ms in (*range(500), 3 * DAY)]
+    tries = [edit(T + ms, "Apple", "bob", "Undid revision 1", "diff=2") for ms in (-1, 0, DAY + 499, DAY + 500)]
+    reply = edit(T + 5, "Apple", "ann", "Undid revision 2", "")
+    wars = undos.edit_wars(table(spark, "edits", [*copies, *tries, reply]))
+    assert rows(wars, "a_undid_b", "b_undid_a", "first_ms", "last_ms") == [(1, 1, T, T + DAY + 499)]
