@@ -23,7 +23,7 @@ from feedtide.operators.ranking import TOP, top_k
 from feedtide.operators.windows import runs_to_ticks
 from feedtide.session import spread_by
 
-_BLOCK_TICKS = 180
+_BLOCK_TICKS = 360
 
 
 def top_at_every_tick(
@@ -77,28 +77,30 @@ def _listed_runs(runs: DataFrame, item: str, slide_ms: int, k: int, within: Sequ
 
 def _sweep(batches: Iterator[pa.RecordBatch], group: list[str], k: int) -> Iterator[pa.RecordBatch]:
     """Trim sorted pieces ``[start, stop)`` to the ticks at which they hold one of the first k places."""
-    ticks = np.arange(_BLOCK_TICKS, dtype=np.int16)
+    ticks = np.arange(_BLOCK_TICKS, dtype=np.int16)[:, None]
     open_group, places_taken = None, None
     for batch in batches:
         keys = batch.select(group)
-        opens = np.arange(batch.num_rows) == 0
+        opens_group = np.arange(batch.num_rows) == 0
         for column in keys.columns:
-            opens[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-        group_no = opens.cumsum() - 1
+            opens_group[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        firsts = np.flatnonzero(opens_group)
 
-        start, stop = (batch[name].to_numpy()[:, None] for name in ("start", "stop"))
-        covers = (ticks >= start) & (ticks < stop)
-        place = covers.cumsum(axis=0, dtype=np.int32)
-        before_group = place[opens] - covers[opens]
+        # Each matrix has a row per tick and a column per piece.
+        covers = (ticks >= batch["start"].to_numpy()) & (ticks < batch["stop"].to_numpy())
+        place = covers.cumsum(axis=1, dtype=np.int32)
+        before_group = place[:, firsts] - covers[:, firsts]
         if keys[:1].to_pylist() == open_group:
-            before_group[0] -= places_taken
-        place -= before_group[group_no]
-        open_group, places_taken = keys[-1:].to_pylist(), place[-1]
+            before_group[:, 0] -= places_taken
+        place -= before_group.repeat(np.diff(firsts, append=batch.num_rows), axis=1)
+        open_group, places_taken = keys[-1:].to_pylist(), place[:, -1]
 
-        row, edge = np.nonzero(np.diff(covers & (place <= k), axis=1, prepend=False, append=False))
+        listed = covers & (place <= k)
+        survivors = np.flatnonzero(listed.any(axis=0))
+        survivor, edge = np.nonzero(np.diff(listed[:, survivors].T, prepend=False, append=False))
         yield (
             batch.drop_columns(["start", "stop"])
-            .take(row[::2])
+            .take(survivors[survivor[::2]])
             .append_column("start", pa.array(edge[::2], pa.int16()))
             .append_column("stop", pa.array(edge[1::2], pa.int16()))
         )

@@ -1,6 +1,7 @@
 """Counts over sliding windows ``[tick - width, tick)``. Rows with a null key are not counted."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -46,19 +47,26 @@ def sliding_runs(rows: DataFrame, keys: Sequence[str], width_ms: int, slide_ms:
     a key is, it brings at most one row per tick to that sum.
     """
     _check_whole_panes(width_ms, slide_ms)
-    changes = (
-        spread_by(pane_counts(rows, keys, slide_ms), *keys)
-        .selectExpr(*keys, f"stack(2, tick_ms, count, tick_ms + {width_ms}L, -count) AS (from_ms, change)")
-        .groupBy(*keys, "from_ms")
-        .agg(*exprs("sum(change) AS change"))
-        .where("change != 0")
-    )
-    return changes.selectExpr(
+    changes = spread_by(pane_counts(rows, keys, slide_ms), *keys).selectExpr(
         *keys,
-        "from_ms",
-        f"lead(from_ms) {over(keys, 'from_ms')} - {slide_ms}L AS to_ms",
-        f"sum(change) {over(keys, 'from_ms', 'ROWS UNBOUNDED PRECEDING')} AS count",
-    ).where("count > 0")
+        f"xxhash64({', '.join(keys)}) AS key_hash",
+        f"stack(2, tick_ms, count, tick_ms + {width_ms}L, -count) AS (from_ms, change)",
+    )
+    # The order of the keys is free, and hashes compare faster than names.
+    in_time = partial(over, ["key_hash", *keys], "from_ms")
+    # At most one pane enters and one leaves at a tick. The second has the new count, unless they cancel out.
+    last_at_tick = f"NOT lead(from_ms) {in_time()} <=> from_ms"
+    cancels_out = f"lag(from_ms) {in_time()} <=> from_ms AND lag(change) {in_time()} = -change"
+    return (
+        changes.selectExpr(
+            "*",
+            f"sum(change) {in_time('ROWS UNBOUNDED PRECEDING')} AS count",
+            f"{last_at_tick} AND NOT ({cancels_out}) AS starts_run",
+        )
+        .where("starts_run")
+        .selectExpr(*keys, "from_ms", f"lead(from_ms) {in_time()} - {slide_ms}L AS to_ms", "count")
+        .where("count > 0")
+    )
 
 
 def runs_to_ticks(runs: DataFrame, slide_ms: int) -> DataFrame:

@@ -117,11 +117,12 @@ def read_snapshots(bodies: DataFrame, output: Output) -> DataFrame:
 
 
 def _chunks(records: DataFrame, output: Output, group: str, row_count: int | None = None) -> DataFrame:
-    in_order = f"sort_array(collect_list(struct(position, {output.record} AS record))).record"
+    in_order = "sort_array(collect_list(struct(position, text))).text"
     return (
         number_rows(records, "position", keys=[group], order=output.order, row_count=row_count)
+        .selectExpr(group, "position", f"{rendered(output.record)} AS text")
         .groupBy(*exprs(group, f"(position - 1) div {RECORDS_PER_BODY} AS chunk"))
-        .agg(*exprs("count(*) AS records", f"{rendered(in_order)} AS body"))
+        .agg(*exprs("count(*) AS records", f"'[' || array_join({in_order}, ',') || ']' AS body"))
     )
 
 
