@@ -16,7 +16,7 @@ from feedtide.loads.notices import NoticeStore
 from feedtide.plans import catalog
 from feedtide.session import build_session, remove_scratch
 from feedtide.sinks.payloads import OUTPUTS
-from feedtide.sources.tables import stream_landed
+from feedtide.sources.tables import stream_landed, stream_notices
 from feedtide.streaming.clock import wall_clock
 from feedtide.streaming.edit_monitor import MonitorSettings, start_edit_monitor
 from feedtide.streaming.leaderboard import start_leaderboard
@@ -99,7 +99,7 @@ def _pace(args: argparse.Namespace) -> dict:
 
 
 def _edit_monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = stream_landed(spark, args.input, "edit_lines", args.format, args.max_bytes_per_batch)
+    lines = stream_notices(spark, args.input, args.format, args.max_bytes_per_batch)
     settings = MonitorSettings(outputs=[output for output in OUTPUTS if not args.only or output.name in args.only])
     _run_until_stopped(
         start_edit_monitor(spark, lines, args.output, args.checkpoint, args.channels, settings=settings, **_pace(args))

@@ -9,7 +9,7 @@ from feedtide.functions.times import utc_day
 from feedtide.operators.notices import EDIT_SCHEMA, REJECT_SCHEMA, accepted, rejected, split_notices
 from feedtide.session import cached, run_together, use_all_cores
 from feedtide.sinks.tables import AppendTable
-from feedtide.sources.tables import stream_landed
+from feedtide.sources.tables import stream_notices
 from feedtide.streaming.queries import UNTIL_CAUGHT_UP, start_batches
 
 
@@ -24,7 +24,7 @@ class NoticeStore:
 
     def load_new_files(self, landing: str) -> None:
         """Load those files at ``landing`` that no earlier call has loaded."""
-        lines = stream_landed(self._spark, landing, "edit_lines")
+        lines = stream_notices(self._spark, landing)
         start_batches(lines, self.load, self._path, UNTIL_CAUGHT_UP).awaitTermination()
 
     def load(self, lines: DataFrame, number: int) -> None:

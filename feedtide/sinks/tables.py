@@ -35,6 +35,10 @@ class AppendTable:
             writer = rows.write.format(self._file_format).partitionBy(*self._partition_by)
             self._folder.write(f"load={load}", writer)
 
+    def expire(self, load: int) -> None:
+        """Remove a load, if this object stored it."""
+        self._folder.remove_own([f"load={load}"])
+
     def last_load(self) -> int:
         """The highest load number, or -1 for an empty table."""
         return max((int(name.removeprefix("load=")) for name in self._folder.entries()), default=-1)

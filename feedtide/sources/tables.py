@@ -21,6 +21,8 @@ SCHEMAS = {
     ),
 }
 
+_BATCH_BYTES_PER_CORE = 128 << 20
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a folder that holds all six."""
@@ -60,6 +62,17 @@ def stream_landed(
     return _load(reader, path, table, file_format)
 
 
+def stream_notices(
+    spark: SparkSession, path: str, file_format: str = "parquet", max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of raw notices, in which a backlog is cut into batches that the cluster can cache.
+
+    Notices may come in any order. Polls may not, so their backlog is cut only on request.
+    """
+    limit = max_bytes_per_batch or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return stream_landed(spark, path, "edit_lines", file_format, limit)
+
+
 def _load(reader: DataFrameReader | DataStreamReader, path: str, table: str, file_format: str) -> DataFrame:
     if (table, file_format) != ("edit_lines", "json"):
         return reader.schema(SCHEMAS[table]).format(file_format).load(path)

@@ -23,7 +23,7 @@ from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, OUTPUTS, TOP
 from feedtide.sinks.tables import AppendTable
 from feedtide.sinks.targets import Target, open_target
 from feedtide.sources.subscription import read_subscription
-from feedtide.sources.tables import stream_landed
+from feedtide.sources.tables import stream_notices
 from feedtide.streaming.clock import Clock, Moment, Timeline
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_batches, with_heartbeat
 from feedtide.streaming.window_state import COMPACT_EVERY, WindowState
@@ -62,7 +62,7 @@ def start_edit_monitor(
     outputs are refreshed even while nothing arrives; without one, time follows the notices. A
     checkpoint belongs to one of these two modes, and to one choice of outputs and windows.
     """
-    stream = stream_landed(spark, lines, "edit_lines") if isinstance(lines, str) else lines
+    stream = stream_notices(spark, lines) if isinstance(lines, str) else lines
     target = open_target(spark, output, f"{checkpoint}/receipts") if isinstance(output, str) else output
     if not Folder(spark, checkpoint).entries() and any(target.is_used(each.route) for each in settings.outputs):
         raise ValueError("The output holds batches of another checkpoint, so this one's would be taken for repeats.")

@@ -23,12 +23,13 @@ STANDINGS_SCHEMA = "org STRING, rank BIGINT, username STRING, count BIGINT, time
 
 @dataclass(frozen=True)
 class LeaderboardSettings:
-    """The shape of the leaderboard's window, the length of a report, and how many lines are printed."""
+    """The leaderboard's window, how many lines it reports and prints, and how many refreshes it keeps."""
 
     window_ms: int = DAY
     refresh_ms: int = REFRESH
     top: int = TOP
     console_lines: int = TOP
+    kept_standings: int = 30
     compact_every: int = COMPACT_EVERY
 
 
@@ -68,7 +69,7 @@ def activity_window(
 
 
 def standings_table(spark: SparkSession, checkpoint: str) -> AppendTable:
-    """The rows behind the reports of each of its refreshes."""
+    """The rows behind the reports of its latest refreshes."""
     return AppendTable(spark, f"{checkpoint}/standings", STANDINGS_SCHEMA)
 
 
@@ -113,6 +114,7 @@ class Leaderboard:
             "org", "rank", "username", "count", f"{tick_ms}L AS timestamp_ms"
         )
         self._standings.append(batch, with_report_lines(leaders))
+        self._standings.expire(batch - self._settings.kept_standings)
         lines = self._standings.read(batch)
         write_org_reports(lines, self._members, self._reports)
         if shown := self._settings.console_lines:

@@ -7,7 +7,7 @@ from feedtide.session import build_session
 def spark(tmp_path_factory):
     session = build_session(
         "feedtide-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

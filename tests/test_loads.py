@@ -31,6 +31,9 @@ def test_an_unfinished_append_is_invisible_and_can_be_redone(spark, tmp_path, mo
     for number in (0, 0, 5):
         log.append(number, load)
     assert rows(log.read()) == rows(spark.read.parquet(str(tmp_path / "log"))) == [(1, 1, 0), (1, 1, 5)]
+    AppendTable(spark, str(tmp_path / "log"), COUNTS).expire(5)
+    log.expire(0)
+    assert rows(log.read(), "load") == [(5,)]
 
 
 def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):

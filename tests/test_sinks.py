@@ -1,9 +1,11 @@
 import hashlib
 import io
 import json
+import os
 import urllib.request
 
 import pytest
+from pyspark import TaskContext
 
 from feedtide.sinks import payloads
 from feedtide.sinks.delivery import FolderSender, HttpSender, Message, Retries, deliver
@@ -55,6 +57,21 @@ def test_a_refusal_stops_nothing_and_a_resend_adds_nothing(spark, tmp_path):
         assert sorted(files(tmp_path).values()) == ['["é"]', "[2]", "[]"]
 
 
+def test_a_worker_that_dies_while_sending_loses_and_doubles_nothing(spark, tmp_path):
+    service, deaths = FolderSender(str(tmp_path / "service")), FolderSender(str(tmp_path / "deaths"))
+
+    def dying(message):
+        service(message)
+        if message.chunk == 5 and TaskContext.get().attemptNumber() == 0:
+            deaths(message)
+            os._exit(1)
+
+    target = WebTarget(spark, dying, str(tmp_path / "receipts"))
+    target.publish("api/add_log", 0, table(spark, BODIES, [(0, n, 1, f"[{n}]") for n in range(40)]).drop("batch"))
+    assert rows(target.receipts("api/add_log"), "chunk", "delivered") == [(n, True) for n in range(40)]
+    assert (len(files(tmp_path / "service")), len(files(tmp_path / "deaths"))) == (40, 1)
+
+
 def test_retries_recover_log_or_fail(caplog):
     failures = iter([True, False] + [True] * 4)
 

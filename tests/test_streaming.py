@@ -3,16 +3,18 @@
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedtide.functions.times import DAY, HOUR, MINUTE, REFRESH
 from feedtide.plans.applications import published
+from feedtide.plans.applications_sql import ANOMALY_JOB, EDIT_LOG_JOB, TOP_PAGES_JOB
 from feedtide.plans.drills import live_idle_refresh
 from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, TOP_PAGES, TOP_USERS, VANDALISM
 from feedtide.sinks.targets import FolderTarget
 from feedtide.sources.subscription import read_subscription
-from feedtide.sources.tables import stream_landed
+from feedtide.sources.tables import read_table, stream_landed, stream_notices, table_path
 from feedtide.streaming.clock import Timeline
 from feedtide.streaming.dedup import start_edit_dedup
 from feedtide.streaming.edit_monitor import EditMonitor, MonitorSettings, start_edit_monitor
@@ -21,7 +23,21 @@ from feedtide.streaming.page_bursts import PageBursts
 from feedtide.streaming.queries import UNTIL_CAUGHT_UP
 from feedtide.streaming.undo_match import start_undo_match
 from feedtide.streaming.window_state import RunningTotals, WindowState
-from tests.support import REVERT, T, crash_once, data_dir, edit, feed, land, line, notice, poll, rows, table
+from tests.support import (
+    REVERT,
+    T,
+    assert_matches_sql,
+    crash_once,
+    data_dir,
+    edit,
+    feed,
+    land,
+    line,
+    notice,
+    poll,
+    rows,
+    table,
+)
 
 
 def bodies(target, output):
@@ -99,6 +115,21 @@ def test_the_monitor_resumes_a_half_published_batch(spark, tmp_path, monkeypatch
         start_edit_monitor(spark, str(tmp_path / "in"), target, str(tmp_path / "new-checkpoint"))
 
 
+def test_a_backlog_in_any_order_and_cut_gives_the_same_outputs(spark, tmp_path):
+    lines = pq.read_table(table_path(data_dir("sf0.01"), "edit_lines"))
+    (tmp_path / "in").mkdir()
+    for arrival, (start, end) in enumerate([(4000, -200), (-200, None), (0, 4000)]):
+        pq.write_table(lines[start:end], tmp_path / f"in/{arrival}.parquet")
+        os.utime(tmp_path / f"in/{arrival}.parquet", (arrival + 1, arrival + 1))
+    target = FolderTarget(spark, str(tmp_path / "out"))
+    stream = stream_notices(spark, str(tmp_path / "in"), max_bytes_per_batch=1)
+    channels = read_table(spark, data_dir("sf0.01"), "channels")
+    start_edit_monitor(spark, stream, target, f"{tmp_path}/state", channels, trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    assert len(bodies(target, CHANNEL_COUNTS)) == 3
+    for output, sql in [(LOG, EDIT_LOG_JOB), (TOP_PAGES, TOP_PAGES_JOB), (ANOMALIES, ANOMALY_JOB)]:
+        assert_matches_sql(published(target, output), sql, data_dir("sf0.01"))
+
+
 def test_a_live_monitor_decays_and_keeps_profiles_to_their_own_schedule(spark, tmp_path):
     readings = iter([T + 3, T + REFRESH, T + HOUR + REFRESH])
     target = FolderTarget(spark, str(tmp_path / "out"))
