@@ -99,7 +99,7 @@ def _number_across_tasks(frame: DataFrame, name: str, keys: Sequence[str], order
     ordering = exprs(*keys, *order, "_source")
     ranges = materialize(
         frame.selectExpr("*", "spark_partition_id() AS _source")
-        .repartitionByRange(shuffle_width(frame), *ordering)
+        .repartitionByRange(shuffle_width(frame.sparkSession), *ordering)
         .sortWithinPartitions(*ordering)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"),
         "sorted-ranges",

@@ -9,9 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from feedtide.functions import exprs
+from pyspark.sql import DataFrame, SparkSession
 
 # What the operators rely on. Any session gets these when it first reads a table, unless it has set them itself.
 OPERATOR_SETTINGS = {
@@ -44,7 +42,15 @@ def build_session(
 ) -> SparkSession:
     """A session with the recommended settings; leave ``master`` unset under spark-submit."""
     builder = SparkSession.builder.appName(app_name).config(map=OPERATOR_SETTINGS | SESSION_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, local_settings(spark))
+    return spark
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, one shuffle partition per core instead of Spark's 200; on a cluster, nothing."""
+    context = spark.sparkContext
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if _is_local(spark) else {}
 
 
 def set_defaults(spark: SparkSession, settings: dict[str, str] = OPERATOR_SETTINGS) -> list[str]:
@@ -64,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     temporary = tempfile.mkdtemp(prefix="feedtide-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -95,10 +101,9 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_measuring(frame: DataFrame, label: str, *measures: str) -> tuple[DataFrame, dict]:
-    """As `materialize`, and evaluate the named aggregates in the same job."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *exprs(*measures)), label)
-    return stored, observation.get
+    """As `materialize`, and also give the values of some named aggregates over what was written."""
+    stored = materialize(frame, label)
+    return stored, stored.selectExpr(*measures).first().asDict()
 
 
 @contextmanager
@@ -125,12 +130,12 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by what they read, so it would starve such a step of tasks.
     """
-    return frame.repartition(shuffle_width(frame), *keys)
+    return frame.repartition(shuffle_width(frame.sparkSession), *keys)
 
 
-def shuffle_width(frame: DataFrame) -> int:
+def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: list[Callable[[], object]]) -> list:
@@ -146,3 +151,7 @@ def run_together(spark: SparkSession, actions: list[Callable[[], object]]) -> li
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(run), *lane) for lane in enumerate(actions)]
     return [action.result() for action in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

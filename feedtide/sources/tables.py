@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from feedtide.folders import Folder
-from feedtide.session import set_defaults
+from feedtide.session import set_defaults, shuffle_width
 
 SCHEMAS = {
     "edits": (
@@ -21,7 +21,7 @@ SCHEMAS = {
     ),
 }
 
-_BATCH_BYTES_PER_CORE = 128 << 20
+_BATCH_BYTES_PER_TASK = 128 << 20
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -69,8 +69,9 @@ def stream_notices(
 
     Notices may come in any order. Polls may not, so their backlog is cut only on request.
     """
-    limit = max_bytes_per_batch or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return stream_landed(spark, path, "edit_lines", file_format, limit)
+    # Executors may still be starting, in which case the shuffle width says more about the cluster's size.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+    return stream_landed(spark, path, "edit_lines", file_format, max_bytes_per_batch or tasks * _BATCH_BYTES_PER_TASK)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, path: str, table: str, file_format: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.session import set_defaults
+from feedtide.session import local_settings, set_defaults
 
 # The keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, object]
@@ -39,7 +39,8 @@ def start_appending(stream: DataFrame, table: str, checkpoint: str, trigger: Tri
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/progress")
     # A query copies the session's settings when it starts, so they are needed only until then.
     with _starting:
-        borrowed = [] if spark.conf.get(_STATE_STORE, None) else set_defaults(spark, _STATE_ON_DISK)
+        store = {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
+        borrowed = set_defaults(spark, store | local_settings(spark))
         try:
             return writer.trigger(**trigger).start(table)
         finally:
