@@ -120,9 +120,9 @@ def physical_plan(frame: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str, free_columns: Sequence[str] = ()) -> int:
-    """The frame has the SQL's columns, types and rows, apart from ``free_columns``. Gives the row count."""
-    actual = frame.toArrow().drop_columns(list(free_columns))
+def assert_matches_sql(result: pa.Table, sql: str, folder: str, free_columns: Sequence[str] = ()) -> int:
+    """The result has the SQL's columns, types and rows, apart from ``free_columns``. Gives the row count."""
+    actual = result.drop_columns(list(free_columns))
     expected = duck(folder).sql(sql).to_arrow_table()
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert actual.num_rows == expected.num_rows

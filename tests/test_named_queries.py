@@ -2,6 +2,7 @@
 
 import importlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -98,11 +99,20 @@ def empty_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir, request):
+    """The pending results of the selected queries. On small tables they mostly wait, so several run at once."""
+    selected = [item for item in request.session.items if item.name.startswith(test_query_equals_its_sql.__name__)]
+    names = [item.callspec.params["name"] for item in selected]
+    threads = ThreadPoolExecutor(max_workers=4)
+    yield {name: threads.submit(lambda query: query(spark, awkward_dir).toArrow(), QUERIES[name]) for name in names}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_equals_its_sql(spark, awkward_dir, name):
-    query = QUERIES[name]
-    sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-    assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir, FREE_COLUMNS.get(name, ())) > 0
+def test_query_equals_its_sql(results, awkward_dir, name):
+    sql = getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
+    assert assert_matches_sql(results[name].result(), sql, awkward_dir, FREE_COLUMNS.get(name, ())) > 0
 
 
 @pytest.mark.parametrize(

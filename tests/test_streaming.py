@@ -127,7 +127,7 @@ def test_a_backlog_in_any_order_and_cut_gives_the_same_outputs(spark, tmp_path):
     start_edit_monitor(spark, stream, target, f"{tmp_path}/state", channels, trigger=UNTIL_CAUGHT_UP).awaitTermination()
     assert len(bodies(target, CHANNEL_COUNTS)) == 3
     for output, sql in [(LOG, EDIT_LOG_JOB), (TOP_PAGES, TOP_PAGES_JOB), (ANOMALIES, ANOMALY_JOB)]:
-        assert_matches_sql(published(target, output), sql, data_dir("sf0.01"))
+        assert_matches_sql(published(target, output).toArrow(), sql, data_dir("sf0.01"))
 
 
 def test_a_live_monitor_decays_and_keeps_profiles_to_their_own_schedule(spark, tmp_path):
