@@ -142,7 +142,7 @@ def find_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, m
 def redact_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> DataFrame:
     """As `find_pii`, and replace each span of ``text`` by its kind, like ``<email>``. A null text stays null.
 
-    Overlapping spans go together, under the kind of the first.
+    Overlapping spans go together, under the kind of the one that starts first and reaches furthest.
     """
 
     def rewrite(characters: Column, spans: Column, reach: Column) -> Column:
@@ -160,7 +160,7 @@ def redact_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS,
         characters, reach = F.split("text", ""), _scan(spans["end"], F.greatest)
         return let(F.struct(characters.alias("a"), reach.alias("b")), lambda both: rewrite(both["a"], spans, both["b"]))
 
-    by_start = F.sort_array(F.transform("pii", lambda s: F.struct(*(s[f].alias(f) for f in ("start", "end", "kind")))))
+    by_start = F.sort_array(F.transform("pii", lambda s: F.struct(s["start"], -s["end"], s.alias("span"))))["span"]
     found = find_pii(docs, recognizers, min_score)
     return found.withColumn("text", F.when(F.size("pii") > 0, let(by_start, redacted)).otherwise(F.col("text")))
 
