@@ -1 +1,4 @@
 """Models learned from edit history with Spark ML."""
+
+# Spark's solvers insist on a limit to their iterations. With this one, only their tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs, once
 from feedtide.functions.series import total
+from feedtide.models import UNTIL_CONVERGED
 from feedtide.operators.series import PAGE
 from feedtide.session import materialize_measuring, run_together
 
@@ -30,10 +31,10 @@ def rhythm_clusters(series: DataFrame, clusters: int = 4, seeds: Sequence[int] =
     if not seen["varied"]:
         return shapes.selectExpr(*PAGE, "count", "0 AS cluster", "0D AS distance")
     points = shapes.withColumn("features", array_to_vector("shape"))
-    learners = [KMeans(k=clusters, seed=seed, maxIter=8, predictionCol="cluster") for seed in seeds]
+    learners = [KMeans(k=clusters, seed=seed, maxIter=UNTIL_CONVERGED, predictionCol="cluster") for seed in seeds]
     models = run_together(series.sparkSession, [partial(learner.fit, points) for learner in learners])
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    # The solver may stop while pages still move, so the means are taken from the final assignment.
+    # A page may still move within the tolerance, so the means are taken from the final assignment.
     means = ", ".join(f"avg(shape[{hour}])" for hour in range(seen["hours"]))
     centres = assigned.groupBy("cluster").agg(*exprs(f"array({means}) AS centre"))
     squares = "zip_with(shape, centre, (a, b) -> (a - b) * (a - b))"

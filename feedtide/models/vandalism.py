@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from feedtide.functions import exprs, quoted
 from feedtide.functions.comments import is_english, reverts_vandalism
 from feedtide.functions.times import at
+from feedtide.models import UNTIL_CONVERGED
 from feedtide.operators.ordered import group_by_text
 from feedtide.operators.reverts import reverted_edits
 from feedtide.session import materialize, materialize_measuring
@@ -61,7 +62,7 @@ def fit(examples: DataFrame) -> VandalismModel:
     )
     if not (seen["reverted"] and seen["kept"]):
         return VandalismModel(math.log((seen["reverted"] + 1) / (seen["kept"] + 1)), {})
-    learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=15, tol=1e-4)
+    learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=UNTIL_CONVERGED, tol=1e-4)
     learned = learner.fit(kinds.withColumn("features", array_to_vector("signals")))
     return VandalismModel(learned.intercept, dict(zip(SIGNALS, learned.coefficients.toArray().tolist())))
 

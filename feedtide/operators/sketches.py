@@ -5,13 +5,12 @@ import math
 from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs
-from feedtide.functions.series import total
 from feedtide.functions.times import DAY, HOUR, MINUTE, tick_after
 from feedtide.operators.ordered import MAX_GROUP_ROWS, has_hot_key, with_preceding
 from feedtide.operators.ranking import TOP, top_k
 from feedtide.operators.series import PAGE
-from feedtide.operators.windows import fan_out_panes, keyed, pane_counts, sum_counts
-from feedtide.session import materialize_measuring, spread_by
+from feedtide.operators.windows import fan_out_panes, keyed
+from feedtide.session import spread_by
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 _REGISTER_BITS = 13
@@ -65,26 +64,29 @@ def leaderboard(
     """The ``k`` most active users of each sliding window, merged from one summary per pane.
 
     ``estimate`` is off by at most ``error`` times the window's ``total``. Where activity is so even that
-    fewer than ``k`` users stand out from that error, the summary names too few, and the window is counted.
+    fewer than ``k`` users stand out, the list is filled from ``k`` spare names that each summary carries,
+    with an estimate of 1. The sketch names everyone above twice its own error, so it gets half of ``error``.
     """
-    counters = _counters(error)
-    panes = events.groupBy(*exprs(f"{tick_after('timestamp', slide_ms)} AS tick_ms")).agg(
-        *exprs("count(*) AS total", f"approx_top_k_accumulate(username, {counters}) AS summary")
+    counters = _counters(error / 2)
+    # A spare is the least name of a hash bucket. They are needed only among thousands of users, who fill every bucket.
+    spares = [f"spare_{bucket}" for bucket in range(k)]
+    panes = (
+        events.selectExpr("username", "timestamp", f"pmod(xxhash64(username), {k}) AS bucket")
+        .groupBy(*exprs(f"{tick_after('timestamp', slide_ms)} AS tick_ms"))
+        .agg(
+            *exprs("count(*) AS total", f"approx_top_k_accumulate(username, {counters}) AS summary"),
+            *exprs(*(f"min(username) FILTER (WHERE bucket = {n}) AS {spare}" for n, spare in enumerate(spares))),
+        )
     )
     frequent = f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {counters})"
-    too_few = f"size(users) < {k} AND {total('users.count')} < total"
-    windows, seen = materialize_measuring(
+    unnamed = f"array_except(array_compact(array({', '.join(spares)})), users.item)"
+    filled = f"users || transform({unnamed}, name -> struct(name AS item, 1L AS count))"
+    counts = (
         spread_by(fan_out_panes(panes, width_ms, slide_ms), "tick_ms")
         .groupBy("tick_ms")
-        .agg(*exprs("sum(total) AS total", f"{frequent} AS users")),
-        "frequent-users",
-        f"count_if({too_few}) AS unclear",
+        .agg(*exprs("sum(total) AS total", f"{frequent} AS users", *(f"min({spare}) AS {spare}" for spare in spares)))
+        .selectExpr("tick_ms", "total", f"inline({filled}) AS (username, count)")
     )
-    counts = windows.where(f"NOT ({too_few})").selectExpr("tick_ms", "total", "inline(users) AS (username, count)")
-    if seen["unclear"]:
-        exact = fan_out_panes(pane_counts(events, ["username"], slide_ms), width_ms, slide_ms)
-        unclear = windows.where(too_few).select("tick_ms", "total")
-        counts = counts.unionByName(sum_counts(exact.join(unclear, "tick_ms"), ["tick_ms", "total", "username"]))
     return top_k(counts, "username", k, within=["tick_ms"]).selectExpr(
         "tick_ms", "rank", "username", "count AS estimate", "total"
     )

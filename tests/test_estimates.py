@@ -15,7 +15,7 @@ from feedtide.operators import sketches
 from feedtide.operators.series import hourly_series
 from feedtide.plans import anomalies_sql, counts_sql, estimates, vandalism_sql
 from feedtide.sources.tables import read_table
-from tests.support import REVERT, T, data_dir, duck, edit, rows, table
+from tests.support import REVERT, T, data_dir, duck, edit, physical_plan, rows, table
 
 SPLIT = estimates.DEFAULT_SPLIT
 
@@ -73,10 +73,17 @@ def test_the_leaderboard_keeps_its_bounds_when_the_sketch_overflows(spark):
     assert max(n for name, n in truth.items() if name not in listed) <= min(map(truth.get, listed)) + 0.0004 * total
 
 
-def test_the_leaderboard_is_full_even_when_nobody_stands_out(spark):
-    events = spark.range(100_000, 200_000).selectExpr("'u' || id AS username", "timestamp_millis(0) AS timestamp")
-    found = rows(sketches.leaderboard(events, width_ms=HOUR), "username", "estimate")
-    assert found == [(f"u{100_000 + n}", 1) for n in range(20)]
+@pytest.mark.parametrize("stars", [0, 3])
+def test_the_leaderboard_is_full_from_one_scan_even_when_few_stand_out(spark, tmp_path, capsys, stars):
+    crowd = spark.range(200_000).selectExpr("'u' || id % 100000 AS username")
+    active = crowd.union(spark.range(stars * 500).selectExpr("'star' || id div 500"))
+    active.selectExpr("*", "timestamp_millis(0) AS timestamp").write.parquet(str(tmp_path / "events"))
+    board = sketches.leaderboard(spark.read.parquet(str(tmp_path / "events")), width_ms=HOUR)
+    plan = physical_plan(board, capsys)
+    assert plan.count("FileScan") == 1 and "hashpartitioning(username" not in plan and "approx_top_k" in plan
+    found = dict(rows(board, "username", "estimate"))
+    assert len(found) == 20 and sum(name.startswith("star") for name in found) == stars
+    assert all(abs(estimate - (500 if "star" in name else 2)) <= 0.0002 * 200_000 for name, estimate in found.items())
 
 
 def test_the_leaderboard_is_exact_while_users_fit_the_sketch(spark):
