@@ -1,4 +1,4 @@
-"""The command line: the two applications, the two file loads, and the named queries."""
+"""The command line: the applications, the file loads, their upkeep, and the named queries."""
 
 import argparse
 import inspect
@@ -13,18 +13,31 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtide.functions.times import epoch_ms
 from feedtide.loads.feeds import FeedStore
 from feedtide.loads.notices import NoticeStore
+from feedtide.operators.activity import ANY_EVENT_TYPE
 from feedtide.plans import catalog
 from feedtide.session import build_session, remove_scratch
 from feedtide.sinks.payloads import OUTPUTS
+from feedtide.sinks.tables import superseded_paths
+from feedtide.sinks.targets import WebTarget, open_sender
 from feedtide.sources.tables import stream_landed, stream_notices
+from feedtide.streaming.catch_up import start_catch_up
 from feedtide.streaming.clock import wall_clock
 from feedtide.streaming.edit_monitor import MonitorSettings, start_edit_monitor
 from feedtide.streaming.leaderboard import start_leaderboard
 from feedtide.streaming.queries import EVERY_REFRESH, UNTIL_CAUGHT_UP
+from feedtide.streaming.roster_follow import start_roster_follower
+from feedtide.streaming.standings import LeaderboardSettings
 
 # How long a running batch may delay a requested stop. One that is cut short is redone at the next start.
 _GRACE_S = 20
 
+# The times that named queries take, with their option and its meaning.
+_QUERY_TIMES = {
+    "as_of_ms": ("--as-of", "time of a snapshot"),
+    "split_ms": ("--split", "time before which a model learns"),
+    "stop_ms": ("--stop", "time at which a drill stops the job or the service"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -34,9 +47,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in catalog().items():
             print(f"{name:27} {inspect.getdoc(query).splitlines()[0]}")
         return
-    if args.command == "query" and args.as_of is not None:
-        if "as_of_ms" not in inspect.signature(catalog()[args.name]).parameters:
-            parser.error(f"{args.name} is not a snapshot, so it takes no --as-of")
+    if args.command == "query":
+        taken = inspect.signature(catalog()[args.name]).parameters
+        for name, (option, meaning) in _QUERY_TIMES.items():
+            if (name in taken) != (getattr(args, name) is not None):
+                parser.error(f"{args.name} {'needs' if name in taken else 'takes no'} {option}, the {meaning}")
     spark = build_session(f"feedtide {args.command}")
     args.run(spark, args)
     remove_scratch(spark)
@@ -47,26 +62,46 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     monitor = commands.add_parser("edit-monitor", help="publish the six outputs of the edit stream")
-    monitor.add_argument("--input", required=True, help="where raw notices land")
-    monitor.add_argument("--output", required=True, help="http(s) address of the web service, or a folder")
-    monitor.add_argument("--channels", help="text file with one channel per line; six defaults without it")
     monitor.add_argument("--only", nargs="+", choices=[output.name for output in OUTPUTS], help="outputs to publish")
     monitor.set_defaults(run=_edit_monitor)
+    catch_up = commands.add_parser("catch-up", help="publish every channel ranking and profile of a backlog")
+    catch_up.set_defaults(run=_catch_up)
+    for job in (monitor, catch_up):
+        job.add_argument("--input", required=True, help="where raw notices land")
+        job.add_argument("--output", required=True, help="http(s) address of the web service, or a folder")
+        job.add_argument("--channels", help="text file with one channel per line; six defaults without it")
+        job.add_argument("--max-bytes-per-batch", type=int, help="cut a backlog into batches of this size")
 
     board = commands.add_parser("leaderboard", help="keep each org's report of its most active members current")
     board.add_argument("--roster", required=True, help="raw roster pages, in Parquet")
     board.add_argument("--feed", required=True, help="where raw feed responses land")
     board.add_argument("--reports", required=True, help="folder for one text report per org")
+    board.add_argument("--org", nargs="+", action="extend", default=[], help="follow and print only these orgs")
+    board.add_argument("--follow-rosters", action="store_true", help="apply each new roster fetch while running")
     board.set_defaults(run=_leaderboard)
 
-    for application in (monitor, board):
-        application.add_argument("--checkpoint", required=True, help="folder for progress and state")
-        application.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"], help="of the input")
-        application.add_argument("--max-bytes-per-batch", type=int, help="cut a backlog into batches of this size")
-        application.add_argument(
+    for job in (monitor, catch_up, board):
+        job.add_argument("--checkpoint", required=True, help="folder for progress and state")
+        job.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"], help="of the input")
+    for job in (monitor, board):
+        job.add_argument(
             "--replay", action="store_true", help="take time from the rows, not the clock, and stop when caught up"
         )
 
+    resend = commands.add_parser("resend", help="send the bodies that the web service has not accepted yet")
+    resend.add_argument("--checkpoint", required=True, help="that of the edit monitor")
+    resend.add_argument("--output", required=True, help="http(s) address of the web service, or a folder")
+    resend.set_defaults(run=_resend)
+
+    recover = commands.add_parser("replay-quarantine", help="add the feed events that were rejected for their type")
+    recover.add_argument("--store", required=True, help="that of load-polls")
+    recover.add_argument("--types", default=ANY_EVENT_TYPE, help="regular expression for the types to allow")
+    recover.set_defaults(run=_replay_quarantine)
+
+    superseded = commands.add_parser("superseded", help="list the folders that earlier runs left and no job reads")
+    superseded.add_argument("folder", help="a store or a checkpoint")
+    superseded.set_defaults(run=_superseded)
+
     for name, store, summary in (
         ("load-notices", NoticeStore, "load new files of raw notices into an edit table and a quarantine"),
         ("load-polls", FeedStore, "load new files of feed responses into an event table and a quarantine"),
@@ -79,7 +114,8 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query over a folder of landed tables")
     query.add_argument("name", choices=catalog(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder holding the landed tables")
-    query.add_argument("--as-of", type=_iso_time, help="time of a snapshot query, such as 2024-01-02T04:00")
+    for name, (option, meaning) in _QUERY_TIMES.items():
+        query.add_argument(option, dest=name, type=_iso_time, metavar="TIME", help=f"{meaning}, in ISO 8601")
     query.add_argument("--output", help="new folder for the result, in Parquet; without it the first rows are shown")
     query.set_defaults(run=_query)
 
@@ -106,9 +142,16 @@ def _edit_monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines = stream_notices(spark, args.input, args.format, args.max_bytes_per_batch)
+    _run_until_stopped(start_catch_up(spark, lines, args.output, args.checkpoint, args.channels))
+
+
 def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    polls = stream_landed(spark, args.feed, "polls", args.format, args.max_bytes_per_batch)
-    _run_until_stopped(start_leaderboard(spark, args.roster, polls, args.reports, args.checkpoint, **_pace(args)))
+    start = start_roster_follower if args.follow_rosters else start_leaderboard
+    polls, settings = stream_landed(spark, args.feed, "polls", args.format), LeaderboardSettings(orgs=args.org)
+    query = start(spark, args.roster, polls, args.reports, args.checkpoint, settings=settings, **_pace(args))
+    _run_until_stopped(query)
 
 
 def _run_until_stopped(query: StreamingQuery) -> None:
@@ -131,8 +174,26 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     args.store_type(spark, args.store).load_new_files(args.input)
 
 
+def _resend(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = WebTarget(spark, open_sender(spark, args.output), f"{args.checkpoint}/receipts")
+    for route in filter(target.is_used, (output.route for output in OUTPUTS)):
+        target.resend(route)
+        print(f"{route}: {target.pending(route).count()} still pending")
+
+
+def _replay_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = FeedStore(spark, args.store)
+    recovered = store.replay_quarantine(args.types).where("added").count()
+    print(f"{recovered} events recovered so far, {store.still_rejected().count()} rejects left")
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in superseded_paths(spark, args.folder):
+        print(path)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {} if args.as_of is None else {"as_of_ms": args.as_of}
+    options = {name: getattr(args, name) for name in _QUERY_TIMES if getattr(args, name) is not None}
     result = catalog()[args.name](spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)

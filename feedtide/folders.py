@@ -35,10 +35,11 @@ class Folder:
 
     def entries(self, inside: str = "") -> list[str]:
         """The sorted names of the finished entries, here or ``inside`` one of them."""
-        if inside not in self:
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self / inside)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return _finished(self._listing(inside))
+
+    def subfolders(self) -> list[str]:
+        """Those of the `entries` that are folders."""
+        return _finished(status for status in self._listing("") if status.isDirectory())
 
     def write(self, name: str, writer: DataFrameWriter) -> None:
         """Save a new entry."""
@@ -69,3 +70,11 @@ class Folder:
             if name.partition("/")[0] in self._created:
                 self._files.delete(self._hadoop_path(self / name), True)
                 self._created.discard(name)
+
+    def _listing(self, inside: str) -> Iterable:
+        return self._files.listStatus(self._hadoop_path(self / inside)) if inside in self else []
+
+
+def _finished(statuses: Iterable) -> list[str]:
+    names = (status.getPath().getName() for status in statuses)
+    return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -30,6 +30,11 @@ def revision(diff: str = "diff") -> str:
     return f"regexp_extract({diff}, 'diff=([0-9]*)', 1)"
 
 
+def revision_range(digits: str) -> str:
+    """A partition for a revision. Their numbers rise with time, so recent edits fall into few ranges of a million."""
+    return f"(coalesce(try_cast({digits} AS BIGINT), 0) div 1000000 % 4096)"
+
+
 def undone_revision(comment: str = "comment") -> str:
     """The digits of the revision that an undo names; empty for other edits."""
     return f"regexp_extract({comment}, {quoted(f'{_OPENS_WITH}{UNDO} ([0-9]+)')}, 1)"

@@ -1,13 +1,26 @@
 """Strict reading of untrusted JSON through Spark's variant type, and compact writing."""
 
+import secrets
+
 from feedtide.functions import quoted
 
-_END_MARK = "nothing follows the document"
+# Drawn anew by each process, so that no text can imitate it.
+_END_MARK = secrets.token_hex(16)
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
+# Spark's parser refuses numbers, names and nestings that are too long, none of which fit in a shorter text.
+_LEAST_PARSER_LIMIT = 1_000
+MAX_DEPTH = 20_000
+
+# The tokens of JSON, and an array or object in which strings and other values have been reduced to \1 and \2.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = r"true|false|null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_SPACE = " \t\n\r"
+_FLAT = r"\[(?:[\x01\x02](?:,[\x01\x02])*+)?\]|\{(?:\x01:[\x01\x02](?:,\x01:[\x01\x02])*+)?\}"
+
 
 def document(text: str) -> str:
-    """JSON text parsed for `array_elements` and `element_text`.
+    """JSON text parsed for `array_elements`.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first item of
     a pair, and counts only if an end mark is still the second.
@@ -15,18 +28,36 @@ def document(text: str) -> str:
     return f"""try_parse_json('[' || {text} || ',"{_END_MARK}"]')"""
 
 
-def array_elements(parsed: str, fields: str) -> str:
-    """The given fields of each element of a `document`; null if it is not a valid JSON array.
+def array_elements(text: str, parsed: str, fields: str) -> str:
+    """The given fields of each element of a text, whose `document` is ``parsed``; null unless it is a JSON array.
 
-    An element that is no object is null, and leaves its siblings alone.
+    An element that is no object is null, and leaves its siblings alone. So does one that is valid but
+    beyond the parser's limits, up to a nesting of `MAX_DEPTH`.
     """
     intact = f"try_variant_get({parsed}, '$[1]', 'STRING') = '{_END_MARK}'"
-    return f"if({intact}, try_variant_get({parsed}, '$[0]', 'ARRAY<STRUCT<{fields}>>'), NULL)"
+    return f"""CASE
+        WHEN {intact} THEN try_variant_get({parsed}, '$[0]', 'ARRAY<STRUCT<{fields}>>')
+        WHEN {parsed} IS NULL AND length({text}) > {_LEAST_PARSER_LIMIT} AND {_is_array(text)}
+        THEN transform({element_texts(text)}, piece -> {object_fields("piece", fields)}) END"""
+
 
+def object_fields(text: str, fields: str) -> str:
+    """The given fields of one of the `element_texts`; null if it is no object."""
+    return f"try_variant_get(try_parse_json({text}), '$', 'STRUCT<{fields}>')"
 
-def element_text(parsed: str, position: str) -> str:
-    """The JSON text of one element of a `document`."""
-    return f"to_json(try_variant_get({parsed}, '$[0][' || {position} || ']'))"
+
+def element_texts(text: str) -> str:
+    """The elements of a valid, non-empty JSON array, each exactly as it is written there."""
+    token = quoted(rf'[\[\]{{}},]|(?:{_STRING}|[^"\[\]{{}},]++)++')
+    # The numbers of the tokens that open the array, part its elements, and close it.
+    cuts = """aggregate(tokens, struct(0 AS depth, 1 AS number, array(1) AS cuts), (so_far, token) -> struct(
+        so_far.depth + CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END AS depth,
+        so_far.number + 1 AS number,
+        if(so_far.depth = 1 AND token IN (',', ']'), so_far.cuts || array(so_far.number), so_far.cuts) AS cuts),
+        done -> arrays_zip(done.cuts, slice(done.cuts, 2, size(done.cuts))))"""
+    element = f"btrim(array_join(slice(tokens, cut.opens + 1, cut.closes - cut.opens - 1), ''), {quoted(_SPACE)})"
+    elements = f"array_compact(transform(CAST({cuts} AS ARRAY<STRUCT<opens INT, closes INT>>), cut -> {element}))"
+    return f"transform(array(regexp_extract_all(btrim({text}, {quoted(_SPACE)}), {token}, 0)), tokens -> {elements})[0]"
 
 
 def as_string(variant: str) -> str:
@@ -43,3 +74,14 @@ def as_integer(variant: str) -> str:
 def rendered(value: str) -> str:
     """Compact JSON text in which null fields are written out."""
     return f"to_json({value}, map('ignoreNullFields', 'false'))"
+
+
+def _is_array(text: str) -> str:
+    """Whether a text is a valid JSON array, judged by reducing it from the inside until one value is left."""
+    trimmed = skeleton = f"btrim({text}, {quoted(_SPACE)})"
+    for pattern, mark in [(r"[\x01\x02]", "'?'"), (_STRING, "chr(1)"), (_SCALAR, "chr(2)"), (f"[{_SPACE}]++", "''")]:
+        skeleton = f"regexp_replace({skeleton}, {quoted(pattern)}, {mark})"
+    step = f"CASE WHEN rest = chr(2) THEN rest WHEN rest RLIKE {quoted(_FLAT)}"
+    step += f" THEN regexp_replace(rest, {quoted(_FLAT)}, chr(2)) END"
+    reduced = f"aggregate(sequence(1, least(length({text}), {MAX_DEPTH})), {skeleton}, (rest, unused) -> {step})"
+    return f"(startswith({trimmed}, '[') AND endswith({trimmed}, ']') AND {reduced} = chr(2))"

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions import exprs
-from feedtide.functions.comments import revision
+from feedtide.functions.comments import revision, revision_range
 from feedtide.functions.notices import NOTICE_FIELDS
 from feedtide.operators.ordered import group_by_text
 from feedtide.session import run_together
@@ -17,19 +17,17 @@ CHANGE_SCHEMA = (
     " timestamp_ms BIGINT, last_ms BIGINT, sightings BIGINT"
 )
 
-# Revision numbers rise with time, so a load falls into few ranges of ten million.
-_PARTITION = f"coalesce(try_cast({revision()} AS BIGINT), 0) div 10000000 % 1024"
-
 
 class EditArchive:
     """``changes`` has one row per channel and diff; edits without a diff go to ``quarantine``.
 
-    A change keeps the fields of its earliest sighting, the time of its last, and their number. The table
-    is divided by revision range, so that old history is not rewritten.
+    A change keeps the fields of its earliest sighting, the time of its last, and their number. A load
+    writes only its own rows. The rare compaction rewrites just the revision ranges that have changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = 1):
-        self.changes = MergeTable(spark, f"{path}/changes", CHANGE_SCHEMA, _combine, compact_every, _PARTITION)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 24):
+        partition = revision_range(revision())
+        self.changes = MergeTable(spark, f"{path}/changes", CHANGE_SCHEMA, _combine, compact_every, partition)
         self.quarantine = AppendTable(spark, f"{path}/quarantine", SCHEMAS["edits"])
 
     def load(self, edits: DataFrame, number: int) -> None:

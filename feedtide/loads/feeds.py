@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions import exprs
 from feedtide.functions.times import utc_day
-from feedtide.operators.activity import EVENT_SCHEMA, NO_MARK, REJECT_SCHEMA, new_events, parse_polls, rejects
-from feedtide.operators.tallies import tally
-from feedtide.session import cached, run_together, use_all_cores
+from feedtide.operators import activity
+from feedtide.operators.activity import ANY_EVENT_TYPE, EVENT_SCHEMA, NO_MARK, REJECT_SCHEMA
+from feedtide.operators.tallies import stack, tally
+from feedtide.session import materialize, run_together, use_all_cores
 from feedtide.sinks.tables import AppendTable, MergeTable
 from feedtide.sources.tables import stream_landed
 from feedtide.streaming.queries import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger, start_batches
@@ -17,13 +18,23 @@ from feedtide.streaming.queries import EVERY_REFRESH, UNTIL_CAUGHT_UP, Trigger,
 ATTEMPT_SCHEMA = "username STRING, poll_seq BIGINT, timestamp TIMESTAMP, seen INT"
 CURSOR_SCHEMA = "username STRING, last_id BIGINT, last_poll_seq BIGINT, last_polled_ms BIGINT, emitted BIGINT"
 
+_POLL = ["username", "poll_seq"]
+_ELEMENT = [*_POLL, "element_no"]
+_PARSED_SCHEMA = (
+    "username STRING, poll_seq BIGINT, timestamp TIMESTAMP, status INT,"
+    " events ARRAY<STRUCT<id BIGINT, event_type STRING>>, body STRING"
+)
+
 
 class FeedStore:
     """The tables ``events`` (divided by UTC day), ``quarantine``, ``attempts`` and, per user, ``cursors``.
 
-    Each user's polls must come in ``poll_seq`` order from load to load. A poll that comes again emits
-    nothing, as its ids are not above the mark. Marks live in a table instead of per-key stream state,
-    so that the backlog of one very busy user is still spread over many tasks.
+    Within a load, polls may lie in any order. From load to load, each user's should come in ``poll_seq``
+    order. One that comes again adds nothing. One that first comes after a later one may have lost events
+    to the mark, so its body also goes to the quarantine, as 'late'.
+
+    Marks live in a table instead of per-key stream state, and a load's parsed polls pass through files
+    instead of memory. So a backlog of any size is one load, spread over all tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 10):
@@ -33,6 +44,8 @@ class FeedStore:
         self.quarantine = AppendTable(spark, f"{path}/quarantine", REJECT_SCHEMA)
         self.attempts = AppendTable(spark, f"{path}/attempts", ATTEMPT_SCHEMA)
         self.cursors = MergeTable(spark, f"{path}/cursors", CURSOR_SCHEMA, _combine_cursors, compact_every)
+        self._parsed = AppendTable(spark, f"{path}/parsed", _PARSED_SCHEMA)
+        self._released = AppendTable(spark, f"{path}/released", "username STRING, poll_seq BIGINT, element_no BIGINT")
 
     def start(self, polls: DataFrame, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
         """Load each micro-batch of a stream of polls. The checkpoint lies beside the tables."""
@@ -47,31 +60,75 @@ class FeedStore:
         if not self.cursors.needs(number):
             return
         if polls.isEmpty():
-            self.cursors.merge(number, self.cursors.read_uncombined().limit(0))
+            self.cursors.skip(number)
             return
-        with cached(parse_polls(use_all_cores(polls))) as parsed:
-            fresh = new_events(parsed, self.cursors.read()).selectExpr("*", f"{utc_day('timestamp')} AS day")
-            seen = "array_size(array_compact(events.id)) AS seen"
-            appends = {
-                self.events: fresh,
-                self.quarantine: rejects(parsed),
-                self.attempts: parsed.selectExpr("username", "poll_seq", "timestamp", seen),
-            }
-            run_together(polls.sparkSession, [partial(table.append, number, rows) for table, rows in appends.items()])
-            self.cursors.merge(number, _cursor_changes(parsed, self.events.read(number)))
+        self._parsed.append(number, activity.parse_polls(use_all_cores(polls), for_rejects=True))
+        parsed = self._parsed.read(number).drop("load")
+        cursors, late = None, []
+        if number:
+            cursors = self.cursors.read_matching(parsed.select("username"))
+            behind = parsed.join(cursors, "username").where("poll_seq <= last_poll_seq").select(*_POLL)
+            if not behind.isEmpty():
+                known = self.attempts.read().where(f"load < {number}").join(parsed, _POLL, "left_semi")
+                parsed = parsed.join(known, _POLL, "left_anti")
+                late = [_as_late(polls.join(behind.join(known, _POLL, "left_anti"), _POLL, "left_semi"))]
+        appends = {
+            self.events: _by_day(activity.new_events(parsed.drop("body"), cursors)),
+            self.quarantine: stack(activity.rejects(parsed), *late),
+            self.attempts: parsed.selectExpr(*_POLL, "timestamp", "array_size(array_compact(events.id)) AS seen"),
+        }
+        run_together(polls.sparkSession, [partial(table.append, number, rows) for table, rows in appends.items()])
+        self.cursors.merge(number, _cursor_changes(parsed, self.events.read(number)))
+        self._parsed.expire(number)
+
+    def latest_us(self, number: int) -> int | None:
+        """The time of the latest poll that a load has added, in epoch microseconds."""
+        return self.attempts.read(number).selectExpr("unix_micros(max(timestamp))").first()[0]
+
+    def replay_quarantine(self, type_pattern: str = ANY_EVENT_TYPE) -> DataFrame:
+        """Recover the quarantined events whose only fault is a type that matches the pattern, and list them.
+
+        One row per user and id, from its first of ``sightings``. It is ``added`` to ``events`` unless it
+        was first seen in poll 0 or a load has stored that id; marks play no part. Replays take load
+        numbers from -1 down, and store only what no earlier one has, so they are safe to repeat.
+        """
+        elements = materialize(activity.recoverable_events(self.quarantine.read(), type_pattern), "recovered")
+        key, stored = ["username", "id"], self.events.read()
+        loaded = stored.where("load >= 0").join(elements, key, "left_semi").selectExpr(*key, "true AS loaded")
+        recovered = (
+            activity.first_sightings(elements, "event_type", "timestamp")
+            .join(loaded.distinct(), key, "left")
+            .selectExpr("*", "poll_seq > 0 AND loaded IS NULL AS added")
+            .select(*key, "event_type", "poll_seq", "timestamp", "sightings", "added")
+        )
+        additions = recovered.where("added").join(stored.where("load < 0"), key, "left_anti").drop("sightings", "added")
+        releases = elements.select(*_ELEMENT).join(self._released.read(), _ELEMENT, "left_anti")
+        for table, rows in [(self.events, _by_day(additions)), (self._released, releases)]:
+            table.append(min([0, *table.loads()]) - 1, rows)
+        return recovered
+
+    def still_rejected(self) -> DataFrame:
+        """The quarantine without the elements that a replay has recovered."""
+        return self.quarantine.read().join(self._released.read(), _ELEMENT, "left_anti")
 
     def account(self) -> DataFrame:
         """Per user: distinct ``attempts``, valid elements ``seen``, and rows ``stored`` and ``rejected``."""
-        polls = self.attempts.read().select("username", "poll_seq", "seen").distinct()
-        faults = self.quarantine.read().select("username", "poll_seq", "element_no").distinct()
         return tally(
             "username",
-            polls.selectExpr("username", "1 AS attempts", "seen"),
+            self.attempts.read().selectExpr("username", "1 AS attempts", "seen"),
             self.events.read().selectExpr("username", "1 AS stored"),
-            faults.selectExpr("username", "1 AS rejected"),
+            self.still_rejected().selectExpr("username", "1 AS rejected"),
         )
 
 
+def _by_day(events: DataFrame) -> DataFrame:
+    return events.selectExpr("*", f"{utc_day('timestamp')} AS day")
+
+
+def _as_late(polls: DataFrame) -> DataFrame:
+    return polls.dropDuplicates(_POLL).selectExpr(*_POLL, "status", "'late' AS reason", "body AS detail", "polled_at")
+
+
 def _cursor_changes(parsed: DataFrame, emitted: DataFrame) -> DataFrame:
     polls = parsed.selectExpr(
         "username",

@@ -14,10 +14,13 @@ class PagePanes:
     A late row raises its own pane, but never revives an expired one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, pane_ms: int = PROFILE_REFRESH, keep_ms: int = DAY):
+    def __init__(
+        self, spark: SparkSession, path: str, pane_ms: int = PROFILE_REFRESH, keep_ms: int = DAY, compact_every: int = 3
+    ):
         self._pane_ms = pane_ms
+        self._keep_ms = keep_ms
         self._timeline = Timeline(spark, f"{path}/timeline")
-        self._window = WindowState(spark, f"{path}/panes", PAGE, keep_ms, compact_every=1)
+        self._window = WindowState(spark, f"{path}/panes", PAGE, keep_ms, compact_every)
 
     def load(self, edits: DataFrame, number: int) -> None:
         """Add the load's counts and drop the panes that have expired."""
@@ -28,4 +31,5 @@ class PagePanes:
 
     def read(self) -> DataFrame:
         """The unexpired panes."""
-        return self._window.stored().selectExpr(*PAGE, "tick_ms AS pane_end_ms", "count")
+        unexpired = f"tick_ms > {(self._timeline.latest_us() or 0) // 1000 - self._keep_ms}L"
+        return self._window.stored().where(unexpired).selectExpr(*PAGE, "tick_ms AS pane_end_ms", "count")

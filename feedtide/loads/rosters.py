@@ -17,12 +17,15 @@ class RosterHistory:
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 10):
         self.fetches = AppendTable(spark, f"{path}/fetches", "org STRING, fetched_ms BIGINT, flaw STRING")
-        self.memberships = MergeTable(spark, f"{path}/memberships", MEMBERSHIP_SCHEMA, _combine_stays, compact_every)
+        self.memberships = MergeTable(spark, f"{path}/memberships", MEMBERSHIP_SCHEMA, combine_stays, compact_every)
 
     def load(self, pages: DataFrame, number: int) -> None:
         """Insert the load's joiners and close its leavers."""
         if not self.memberships.needs(number):
             return
+        if pages.isEmpty():
+            self.memberships.skip(number)
+            return
         with cached(parse_pages(use_all_cores(pages))) as parsed:
             accepted = self.fetches.read().where("flaw IS NULL")
             merged = accepted.groupBy("org").agg(*exprs("max(fetched_ms) AS merged_ms"))
@@ -33,9 +36,10 @@ class RosterHistory:
             )
             self.fetches.append(number, checked)
             sound = self.fetches.read(number).where("flaw IS NULL")
-            still_open = self.memberships.read().where("left_ms IS NULL")
+            still_open = self.memberships.read_matching(sound.select("org")).where("left_ms IS NULL")
             self.memberships.merge(number, memberships(parsed, sound, still_open))
 
 
-def _combine_stays(stays: DataFrame) -> DataFrame:
+def combine_stays(stays: DataFrame) -> DataFrame:
+    """One row per stay, closed if any of its rows is."""
     return stays.groupBy("org", "username", "joined_ms").agg(*exprs("max(left_ms) AS left_ms"))

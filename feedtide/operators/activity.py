@@ -6,11 +6,12 @@ parsed where they are read, so raw JSON is shuffled only if it is rejected.
 
 from pyspark.sql import DataFrame
 
-from feedtide.functions import exprs, one_of
-from feedtide.functions.json_values import as_integer, as_string, element_text
+from feedtide.functions import exprs, once, one_of, quoted
+from feedtide.functions.json_values import as_integer, as_string, element_texts, object_fields
 from feedtide.functions.times import HOUR
 from feedtide.operators.ordered import with_preceding
 from feedtide.operators.responses import OK, with_elements
+from feedtide.session import JSON_SETTINGS, set_defaults
 
 # The known event types.
 EVENT_TYPES = tuple(
@@ -22,6 +23,9 @@ EVENT_TYPES = tuple(
     """.split()
 )
 
+# Any name that has the form of an event type.
+ANY_EVENT_TYPE = "[A-Za-z]*Event"
+
 # The declared values of a payload's ref_type and action.
 REF_TYPES = ("repository", "branch", "tag")
 ISSUE_ACTIONS = ("assigned", "unassigned", "labeled", "unlabeled", "opened", "closed", "reopened")
@@ -33,30 +37,30 @@ NO_MARK = -1
 FEED_PAGE_SIZE = 30
 
 EVENT_SCHEMA = "id BIGINT, username STRING, event_type STRING, poll_seq BIGINT, timestamp TIMESTAMP"
-REJECT_SCHEMA = "username STRING, poll_seq BIGINT, status INT, reason STRING, element_no BIGINT, detail STRING"
+REJECT_SCHEMA = (
+    "username STRING, poll_seq BIGINT, status INT, reason STRING, element_no BIGINT, detail STRING, polled_at TIMESTAMP"
+)
 
 _POLLS_PER_BLOCK = 4096
 
 
-def parse_polls(polls: DataFrame, further_fields: dict[str, str] | None = None) -> DataFrame:
+def parse_polls(polls: DataFrame, further_fields: dict[str, str] | None = None, for_rejects: bool = False) -> DataFrame:
     """One row per distinct poll, with its ``events``; these are null if the poll failed.
 
-    An invalid element keeps its place in ``events``, with a null ``id`` and its text as ``detail``.
-    ``further_fields`` maps the names of other fields to take from each element to their types.
+    An invalid element keeps its place in ``events``, with a null ``id``. ``further_fields`` maps the
+    names of other fields to take from each element to their types. With ``for_rejects``, a poll that
+    failed or has an invalid element keeps its ``body``.
     """
     further = further_fields or {}
     fields = ", ".join(f"{name} {kind}" for name, kind in {"id": "VARIANT", "type": "STRING", **further}.items())
-    ids = f"transform(elements, e -> if({one_of('e.type', EVENT_TYPES)}, {as_integer('e.id')}, NULL))"
-    events = f"""transform({ids}, (id, n) -> struct(
-        id,
-        elements[n].type AS event_type,
-        {"".join(f"elements[n].{name} AS {name}, " for name in further)}
-        if(id IS NULL, {element_text("document", "n")}, NULL) AS detail))"""
-    failed_body = "if(elements IS NULL, body, NULL)"
+    valid_id = f"if({one_of('e.type', EVENT_TYPES)}, {as_integer('e.id')}, NULL)"
+    event = [f"{valid_id} AS id", "e.type AS event_type", *(f"e.{name} AS {name}" for name in further)]
+    body = ", if(forall(events, e -> e.id IS NOT NULL), NULL, body) AS body" if for_rejects else ""
     # As one struct, the poll is not pruned differently for each later step, so they share one shuffle.
-    poll = f"struct(polled_at AS timestamp, status, {events} AS events, {failed_body} AS failed_body)"
+    poll = f"struct(polled_at AS timestamp, status, events{body})"
     return (
         with_elements(polls.where("username IS NOT NULL AND poll_seq IS NOT NULL"), fields)
+        .selectExpr("*", f"transform(elements, e -> struct({', '.join(event)})) AS events")
         .selectExpr("username", "poll_seq", f"{poll} AS poll")
         .groupBy("username", "poll_seq")
         .agg(*exprs("any_value(poll) AS poll"))
@@ -66,22 +70,58 @@ def parse_polls(polls: DataFrame, further_fields: dict[str, str] | None = None)
 
 def valid_events(parsed: DataFrame) -> DataFrame:
     """One row per valid element, overlaps included, with its position ``element_no`` from 0."""
-    return _elements(parsed).where("id IS NOT NULL").drop("detail", "status", "failed_body")
+    return _elements(parsed).where("id IS NOT NULL").drop("status", "body")
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    """One row per failed poll or invalid element; ``reason`` is 'status', 'body' or 'element'."""
+    """From polls parsed ``for_rejects``: one row per failed poll or invalid element.
+
+    ``reason`` is 'status', 'body' or 'element'. ``detail`` is the body or the element exactly as it was
+    received, so it is null or empty where the body was.
+    """
+    texts = f"if(events IS NULL, array(body), {element_texts('body')})"
+    parts = f"zip_with(coalesce(events, array(NULL)), {texts}, (event, text) -> struct(event AS event, text AS text))"
+    whole = "part.event IS NULL"
     return (
-        parsed.selectExpr("*", "posexplode(coalesce(events, array(NULL))) AS (position, event)")
-        .where("event.id IS NULL")
+        parsed.selectExpr("*", f"posexplode({parts}) AS (position, part)")
+        .where("part.event.id IS NULL")
         .selectExpr(
             "username",
             "poll_seq",
             "status",
-            f"CASE WHEN event IS NOT NULL THEN 'element' WHEN status = {OK} THEN 'body' ELSE 'status' END AS reason",
-            "if(event IS NULL, NULL, CAST(position AS BIGINT)) AS element_no",
-            "coalesce(event.detail, nullif(failed_body, ''), '(no body)') AS detail",
+            f"CASE WHEN NOT {whole} THEN 'element' WHEN status = {OK} THEN 'body' ELSE 'status' END AS reason",
+            f"if({whole}, NULL, CAST(position AS BIGINT)) AS element_no",
+            "part.text AS detail",
+            "timestamp AS polled_at",
+        )
+    )
+
+
+def recoverable_events(rejected: DataFrame, type_pattern: str = ANY_EVENT_TYPE) -> DataFrame:
+    """From `rejects`: the elements that are valid once any type that matches the whole pattern is allowed."""
+    set_defaults(rejected.sparkSession, JSON_SETTINGS)
+    allowed = quoted(rf"\A(?:{type_pattern})\z")
+    return (
+        rejected.where("reason = 'element'")
+        .selectExpr("*", once(object_fields("detail", "id VARIANT, type STRING"), "element"))
+        .selectExpr(
+            "username",
+            "poll_seq",
+            "element_no",
+            f"{as_integer('element.id')} AS id",
+            "element.type AS event_type",
+            "polled_at AS timestamp",
         )
+        .where(f"id IS NOT NULL AND event_type RLIKE {allowed}")
+    )
+
+
+def first_sightings(events: DataFrame, *columns: str) -> DataFrame:
+    """Per user and id: its number of ``sightings``, and the poll, position and ``columns`` of the first."""
+    return (
+        events.groupBy("username", "id")
+        .agg(*exprs(f"min(struct(poll_seq, element_no, {', '.join(columns)})) AS first", "count(*) AS sightings"))
+        .selectExpr("username", "id", "first.*", "sightings")
     )
 
 
@@ -114,7 +154,7 @@ def new_events(parsed: DataFrame, cursors: DataFrame | None = None) -> DataFrame
 
 def missed_events(parsed: DataFrame) -> DataFrame:
     """The events that `new_events` loses, because a higher id was seen before they first showed up."""
-    first = _first_sightings(valid_events(with_marks(parsed)), "event_type", "timestamp", "mark")
+    first = first_sightings(valid_events(with_marks(parsed)), "event_type", "timestamp", "mark")
     return first.where("poll_seq > 0 AND id <= mark").selectExpr(
         "username", "id", "event_type", "poll_seq", "timestamp", "mark"
     )
@@ -144,7 +184,7 @@ def event_details(polls: DataFrame) -> DataFrame:
         f"if({has_action}, payload.action, NULL) AS action",
     )
     details = ("repo_name", "ref_type", "action")
-    first = _first_sightings(events, "event_type", *details)
+    first = first_sightings(events, "event_type", *details)
     return first.selectExpr("username", "id", "event_type", "poll_seq", *details)
 
 
@@ -194,11 +234,3 @@ def _elements(parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (events)", "posexplode(events) AS (position, event)").selectExpr(
         "* EXCEPT (position, event)", "CAST(position AS BIGINT) AS element_no", "event.*"
     )
-
-
-def _first_sightings(events: DataFrame, *columns: str) -> DataFrame:
-    return (
-        events.groupBy("username", "id")
-        .agg(*exprs(f"min(struct(poll_seq, element_no, {', '.join(columns)})) AS first"))
-        .selectExpr("username", "id", "first.*")
-    )

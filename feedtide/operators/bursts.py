@@ -31,23 +31,22 @@ def editor_sightings(edits: DataFrame, max_pause_ms: int = MAX_PAUSE) -> DataFra
     return _in_panes(edits, max_pause_ms).select(*PAGE, "pane_ms", "username")
 
 
-def fuse_runs(runs: DataFrame, max_pause_ms: int = MAX_PAUSE, keys: Sequence[str] = PAGE) -> DataFrame:
-    """Join the pieces that overlap, or that no more than the pause separates."""
+def fuse_runs(runs: DataFrame, max_pause_ms: int = MAX_PAUSE, keys: Sequence[str] = PAGE, *further: str) -> DataFrame:
+    """Join the pieces that overlap, or that no more than the pause separates, with any ``further`` aggregates."""
     return (
         label_runs(runs, keys=keys, start="from_ms", end="to_ms", max_gap=max_pause_ms)
         .groupBy(*exprs(*keys, "run_start AS from_ms"))
-        .agg(*exprs("max(to_ms) AS to_ms", "sum(count) AS count"))
+        .agg(*exprs("max(to_ms) AS to_ms", "sum(count) AS count", *further))
     )
 
 
 def bursts(
     runs: DataFrame, sightings: DataFrame, max_pause_ms: int = MAX_PAUSE, calm_edits: int = CALM_EDITS
 ) -> DataFrame:
-    """The bursts that pieces of runs add up to, with their number of distinct ``editors``."""
+    """The bursts among whole runs, with their number of distinct ``editors``."""
     panes = f"explode(sequence({floor_to('from_ms', max_pause_ms)}, to_ms, {max_pause_ms}L)) AS pane_ms"
     return (
-        fuse_runs(runs, max_pause_ms)
-        .where(f"count > {calm_edits}")
+        runs.where(f"count > {calm_edits}")
         .selectExpr("*", panes)
         .join(sightings, [*PAGE, "pane_ms"])
         .groupBy(*PAGE, "from_ms", "to_ms", "count")

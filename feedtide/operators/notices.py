@@ -26,10 +26,10 @@ def split_notices(lines: DataFrame, ascii_only: bool = True) -> DataFrame:
     )
 
 
-def accepted(notices: DataFrame) -> DataFrame:
-    """The edits among `split_notices`. The channel loses its first character, the relay's '#'."""
+def accepted(notices: DataFrame, *further: str) -> DataFrame:
+    """The edits among `split_notices`, with any ``further`` columns. The channel loses the relay's leading '#'."""
     return notices.where("parsed").selectExpr(
-        "substr(channel, 2) AS channel", *NOTICE_FIELDS, "received_at AS timestamp"
+        "substr(channel, 2) AS channel", *NOTICE_FIELDS, "received_at AS timestamp", *further
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs, over
 from feedtide.operators.ordered import number_rows
-from feedtide.session import materialize
+from feedtide.session import materialize, materialize_measuring
 
 # How many pages, editors or members a published list holds.
 TOP = 20
@@ -18,7 +18,8 @@ _RIVAL_SHARDS = 16
 
 def rank_all(counts: DataFrame, item: str) -> DataFrame:
     """Add ``rank`` to every row."""
-    return number_rows(counts, "rank", keys=[], order=["-count", item])
+    counts, seen = materialize_measuring(counts, "counts", "count(*) AS rows")
+    return number_rows(counts, "rank", keys=[], order=["-count", item], row_count=seen["rows"])
 
 
 def top_k(counts: DataFrame, item: str, k: int = TOP, within: Sequence[str] = ()) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 from feedtide.functions import once
 from feedtide.functions.json_values import array_elements, document
-from feedtide.session import set_defaults
+from feedtide.session import JSON_SETTINGS, set_defaults
 
 OK = 200
 
 
 def with_elements(responses: DataFrame, fields: str) -> DataFrame:
-    """Add the parsed ``document`` and its ``elements``, which are null unless a 200 brought an array."""
-    set_defaults(responses.sparkSession)
-    parsed = responses.selectExpr("*", once(f"if(status = {OK}, {document('body')}, NULL)", "document"))
-    return parsed.selectExpr("*", f"{array_elements('document', fields)} AS elements")
+    """Add the body's ``elements``, which are null unless a 200 brought an array."""
+    set_defaults(responses.sparkSession, JSON_SETTINGS)
+    text = f"if(status = {OK}, body, NULL)"
+    parsed = responses.selectExpr("*", once(document(text), "document"))
+    return parsed.selectExpr("* EXCEPT (document)", f"{array_elements(text, 'document', fields)} AS elements")

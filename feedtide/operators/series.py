@@ -32,13 +32,12 @@ def hourly_series(edits: DataFrame, as_of_ms: int, hours: int = HOURS, weight: s
     """
     in_window = f"timestamp > {at(as_of_ms - hours * HOUR)} AND timestamp <= {at(as_of_ms)}"
     bucket = f"({as_of_ms * 1000}L - unix_micros(timestamp)) div {HOUR * 1000}L"
-    sums = ", ".join(f"sum(if(bucket = {age}, weight, 0))" for age in range(hours))
     return (
         keyed(edits, PAGE)
         .where(in_window)
         .selectExpr(*PAGE, f"{bucket} AS bucket", f"{weight} AS weight")
         .groupBy(*PAGE)
-        .agg(*exprs(f"{as_of_ms}L AS tick_ms", f"array({sums}) AS counts"))
+        .agg(*exprs(f"{as_of_ms}L AS tick_ms", _bucket_sums(hours)))
     )
 
 
@@ -89,8 +88,33 @@ def steady_series_history(
     return steady(history, quiet_hours)
 
 
+def steady_series_at(panes: DataFrame, ticks: range, hours: int = HOURS, quiet_hours: int = QUIET_HOURS) -> DataFrame:
+    """The `steady` series at each of ``ticks``, from `page_panes` that count only from their ``known_ms`` on.
+
+    Pages with too few panes drop out first. The others' panes are repeated per tick after the shuffle,
+    and summed at once, so the cost follows the number of ticks that are asked for.
+    """
+    first = f"greatest(tick_ms, known_ms, {ticks[0]}L)"
+    last = f"least(tick_ms + {hours * HOUR - ticks.step}L, {ticks[-1]}L)"
+    series = (
+        spread_by(panes.where(f"{first} <= {last}"), *PAGE)
+        .selectExpr("*", "count(*) OVER (PARTITION BY channel, page) AS panes")
+        .where(f"panes > {quiet_hours}")
+        .selectExpr("*", f"explode(sequence({first}, {last}, {ticks.step}L)) AS at_ms")
+        .selectExpr(*PAGE, f"(at_ms - tick_ms) div {HOUR} AS bucket", "at_ms AS tick_ms", "count AS weight")
+        .groupBy(*PAGE, "tick_ms")
+        .agg(*exprs(_bucket_sums(hours)))
+    )
+    return steady(series, quiet_hours)
+
+
 def bucket_rows(series: DataFrame) -> DataFrame:
     """A series as one row per ``bucket``, the empty ones included."""
     return series.selectExpr(*PAGE, "tick_ms", "posexplode(counts) AS (bucket, count)").selectExpr(
         *PAGE, "bucket", f"tick_ms - bucket * {HOUR}L AS bucket_end_ms", "count"
     )
+
+
+def _bucket_sums(hours: int) -> str:
+    sums = ", ".join(f"sum(if(bucket = {age}, weight, 0))" for age in range(hours))
+    return f"array({sums}) AS counts"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from feedtide.functions import exprs, once
 from feedtide.functions.comments import revision, undone_revision
-from feedtide.functions.times import DAY, HOUR, tick_after
+from feedtide.functions.times import DAY, tick_after
 from feedtide.operators.graphs import trace_roots
 from feedtide.session import materialize
 
@@ -28,17 +28,11 @@ def targets(edits: DataFrame) -> DataFrame:
 
 
 def match(undo_rows: DataFrame, target_rows: DataFrame, max_age_ms: int = DAY) -> DataFrame:
-    """Pair `undos` with `targets` up to ``max_age_ms`` older, in tables or streams.
-
-    The sides are joined on all the columns that they share.
-    """
-    shared = [column for column in undo_rows.columns if column in target_rows.columns]
+    """Pair `undos` with `targets` up to ``max_age_ms`` older."""
     undo = ("channel", "page", "diff", "username", "timestamp")
-    # The interval lets a stream evict state. Its days follow the session's time zone, so it has slack.
     return (
-        undo_rows.join(target_rows, shared)
-        .where(f"target_at <= timestamp AND target_at >= timestamp - INTERVAL {max_age_ms + HOUR} MILLISECONDS")
-        .where(f"unix_micros(timestamp) - unix_micros(target_at) <= {max_age_ms * 1000}L")
+        undo_rows.join(target_rows, REVISION)
+        .where(f"unix_micros(timestamp) - unix_micros(target_at) BETWEEN 0 AND {max_age_ms * 1000}L")
         .selectExpr(*undo, "target_diff", "target_username", "unix_millis(target_at) AS target_ms")
     )
 

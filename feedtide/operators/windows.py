@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions import exprs, over
 from feedtide.functions.times import at, tick_after, tick_at_or_after
@@ -75,6 +75,27 @@ def runs_to_ticks(runs: DataFrame, slide_ms: int) -> DataFrame:
     return runs.selectExpr(ticks, "* EXCEPT (from_ms, to_ms)")
 
 
+def counts_at_ticks(panes: DataFrame, keys: Sequence[str], width_ms: int, ticks: range) -> DataFrame:
+    """Each key's positive ``count`` at each of ``ticks``, from panes that count only from their ``known_ms`` on."""
+    stays = panes.selectExpr(
+        *keys,
+        "count",
+        f"greatest(tick_ms, known_ms, {ticks[0]}L) AS enters",
+        f"least(tick_ms + {width_ms}L, {ticks[-1] + ticks.step}L) AS leaves",
+    ).where("enters < leaves")
+    changes = stays.selectExpr(*keys, "stack(2, enters, count, leaves, -count) AS (from_ms, count)")
+    in_time = over(keys, "from_ms")
+    runs = spread_by(sum_counts(changes, [*keys, "from_ms"]), *keys).selectExpr(
+        *keys, "from_ms", f"lead(from_ms) {in_time} - {ticks.step}L AS to_ms", f"sum(count) {in_time} AS count"
+    )
+    return runs_to_ticks(runs.where("count > 0"), ticks.step)
+
+
+def tick_table(spark: SparkSession, ticks: range) -> DataFrame:
+    """The given ticks as a column ``tick_ms``."""
+    return spark.range(ticks.start, ticks.stop, ticks.step, len(ticks) // _TICKS_PER_TASK + 1).toDF("tick_ms")
+
+
 def ticks_spanning(rows: DataFrame, step_ms: int) -> DataFrame:
     """Every ``tick_ms`` from the first after the earliest row through the first after the latest."""
     stride = step_ms * _TICKS_PER_TASK

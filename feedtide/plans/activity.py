@@ -15,7 +15,8 @@ def parse_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed responses, malformed bodies and invalid elements, with the offending text."""
-    return activity.rejects(_parsed_polls(spark, data_dir))
+    parsed = activity.parse_polls(read_raw(spark, data_dir, "polls"), for_rejects=True)
+    return activity.rejects(parsed).drop("polled_at")
 
 
 def activity_event_details(spark: SparkSession, data_dir: str) -> DataFrame:

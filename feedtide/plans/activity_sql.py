@@ -37,6 +37,14 @@ SELECT username, id, event_type, poll_seq,
 FROM (SELECT *, element ->> '$.payload.ref_type' AS kind, element ->> '$.payload.action' AS verb
       FROM ({_ELEMENTS}) WHERE id IS NOT NULL QUALIFY {_FIRST_SIGHTING})"""
 
+# The first sighting of each rejected element that is valid with any name of an event as its type.
+RECOVERABLE_EVENTS = f"""
+SELECT username, id, event_type, poll_seq, timestamp_ms, count(*) OVER (PARTITION BY username, id) AS sightings
+FROM (SELECT * REPLACE (TRY_CAST(element ->> 'id' AS BIGINT) AS id) FROM ({_ELEMENTS}) e
+      WHERE e.id IS NULL AND regexp_full_match(event_type, '[A-Za-z]*Event')
+        AND regexp_full_match(element ->> 'id', '[+-]?[0-9]+'))
+WHERE id IS NOT NULL QUALIFY {_FIRST_SIGHTING}"""
+
 _MARKED = f"""
 WITH seen AS ({PARSE_ACTIVITY}),
 tops AS (SELECT username, poll_seq, max(id) AS top FROM seen GROUP BY ALL)

@@ -1,5 +1,7 @@
 """The two applications run over recorded input. Results are read back from what they published."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions import over
@@ -18,10 +20,14 @@ from feedtide.sinks.payloads import (
     read_snapshots,
 )
 from feedtide.sinks.targets import FolderTarget
+from feedtide.sources.replay import DELIVERIES, Inbox, feed, replay, split_in_order
 from feedtide.sources.tables import read_table, table_path
+from feedtide.streaming.catch_up import start_catch_up
 from feedtide.streaming.edit_monitor import MonitorSettings, start_edit_monitor
-from feedtide.streaming.leaderboard import standings_table, start_leaderboard
-from feedtide.streaming.queries import UNTIL_CAUGHT_UP
+from feedtide.streaming.leaderboard import start_leaderboard
+from feedtide.streaming.queries import ON_ARRIVAL, UNTIL_CAUGHT_UP
+from feedtide.streaming.roster_follow import start_roster_follower
+from feedtide.streaming.standings import LeaderboardSettings, standings_table
 
 _EDIT = ("channel", "page", "diff", "username", "comment", "timestamp_ms")
 
@@ -63,13 +69,43 @@ def anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(_run_monitor(spark, data_dir, ANOMALIES), ANOMALIES)
 
 
-def leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def edit_monitor_catch_up(spark: SparkSession, data_dir: str, batches: int = DELIVERIES) -> DataFrame:
+    """Work off the notices as a backlog; gives every channel ranking and profile that fell due meanwhile."""
+    target, checkpoint = FolderTarget(spark, scratch_path(spark, "published")), scratch_path(spark, "checkpoint")
+    channels = read_table(spark, data_dir, "channels")
+    replay(
+        split_in_order(read_table(spark, data_dir, "edit_lines"), "landed_at", batches),
+        "edit_lines",
+        lambda lines: start_catch_up(spark, lines, target, checkpoint, channels, trigger=ON_ARRIVAL),
+    )
+    counts = read_snapshots(target.bodies(CHANNEL_COUNTS.route), CHANNEL_COUNTS)
+    profiles = read_records(target.bodies(ANOMALIES.route), ANOMALIES)
+    return stack(
+        counts.selectExpr("*", f"'{CHANNEL_COUNTS.name}' AS output", "position + 1L AS rank"),
+        profiles.selectExpr("*", f"'{ANOMALIES.name}' AS output"),
+    ).selectExpr("output", "timestamp_ms AS tick_ms", "channel", "page", "rank", "count", "mean", "standard_deviation")
+
+
+def leaderboard_job(spark: SparkSession, data_dir: str, orgs: Sequence[str] = ()) -> DataFrame:
     """The activity application: each org's final report of its 20 most active members."""
     roster, polls = table_path(data_dir, "member_pages"), table_path(data_dir, "polls")
     reports, checkpoint = scratch_path(spark, "reports"), scratch_path(spark, "checkpoint")
-    start_leaderboard(spark, roster, polls, reports, checkpoint, trigger=UNTIL_CAUGHT_UP).awaitTermination()
-    standings = standings_table(spark, checkpoint)
-    return standings.read(standings.last_load()).drop("load")
+    start_leaderboard(
+        spark, roster, polls, reports, checkpoint, settings=LeaderboardSettings(orgs), trigger=UNTIL_CAUGHT_UP
+    ).awaitTermination()
+    return _final_standings(spark, checkpoint).drop("is_member")
+
+
+def roster_follow_job(spark: SparkSession, data_dir: str, orgs: Sequence[str] = (), batches: int = 2) -> DataFrame:
+    """The activity application on changing rosters: each org's top 20 by their events while they were members."""
+    pages = Inbox(split_in_order(read_table(spark, data_dir, "member_pages"), "fetched_at", batches))
+    polls = Inbox(split_in_order(read_table(spark, data_dir, "polls"), "poll_seq", batches))
+    reports, checkpoint = scratch_path(spark, "reports"), scratch_path(spark, "checkpoint")
+    query = start_roster_follower(
+        spark, pages.path, polls.path, reports, checkpoint, settings=LeaderboardSettings(orgs), trigger=ON_ARRIVAL
+    )
+    feed(query, [pages, polls] * batches)
+    return _final_standings(spark, checkpoint)
 
 
 def published(target: FolderTarget, output: Output) -> DataFrame:
@@ -88,6 +124,11 @@ def published(target: FolderTarget, output: Output) -> DataFrame:
     return rows.selectExpr("channel", rank, "page" if output == TOP_PAGES else "username", "count", "timestamp_ms")
 
 
+def _final_standings(spark: SparkSession, checkpoint: str) -> DataFrame:
+    standings = standings_table(spark, checkpoint)
+    return standings.read(standings.last_load()).drop("load")
+
+
 def _run_monitor(spark: SparkSession, data_dir: str, *outputs: Output) -> FolderTarget:
     target = FolderTarget(spark, scratch_path(spark, "published"))
     start_edit_monitor(

@@ -1,9 +1,9 @@
 """What the runs of `plans.applications` must have published, as plain DuckDB SQL over the whole input."""
 
-from feedtide.plans.activity_sql import NEW_EVENTS, ORG_MEMBERS
+from feedtide.plans.activity_sql import MEMBERSHIPS, NEW_EVENTS, ORG_MEMBERS
 from feedtide.plans.anomalies_sql import profiles
 from feedtide.plans.counts_sql import REPORT_LINE, ranked
-from feedtide.plans.notices_sql import PARSE_EDITS, SUBSCRIPTION
+from feedtide.plans.notices_sql import LANDED_EDITS, PARSE_EDITS, SUBSCRIPTION
 from feedtide.plans.vandalism_sql import IS_REVERT
 
 EDIT_LOG_JOB = f"SELECT * FROM ({PARSE_EDITS}) WHERE channel IN ({SUBSCRIPTION})"
@@ -40,6 +40,26 @@ UNION ALL BY NAME SELECT 'top_users' AS output, * FROM ({TOP_USERS_JOB})
 UNION ALL BY NAME SELECT 'vandalism' AS output, * FROM ({VANDALISM_JOB})
 UNION ALL BY NAME SELECT 'anomalies' AS output, * FROM ({ANOMALY_JOB})"""
 
+
+def _as_known_at_ticks(step_ms: int, ticks_ahead: int) -> str:
+    return f"""
+SELECT * FROM (
+    SELECT channel, page, timestamp_ms, landed_ms,
+           (timestamp_ms // {step_ms} + unnest(range({ticks_ahead + 1}))) * {step_ms} AS tick_ms
+    FROM ({LANDED_EDITS}) WHERE channel IN ({SUBSCRIPTION}))
+WHERE tick_ms BETWEEN landed_ms AND (SELECT epoch_ms(max(landed_at)) FROM edit_lines)"""
+
+
+_COUNTS_AS_KNOWN = f"""
+SELECT tick_ms, channel, count(*) AS count FROM ({_as_known_at_ticks(10000, 360)})
+WHERE timestamp_ms < tick_ms GROUP BY ALL"""
+
+EDIT_MONITOR_CATCH_UP = f"""
+SELECT 'page_edits' AS output, * FROM ({ranked(_COUNTS_AS_KNOWN, "tick_ms", "channel", None)})
+UNION ALL BY NAME
+SELECT 'anomalies' AS output, tick_ms, channel, page, mean, standard_deviation, count
+FROM ({profiles(_as_known_at_ticks(600000, 144))})"""
+
 FIRST_ROSTERS = f"""
 SELECT org, username FROM ({ORG_MEMBERS}) m
 WHERE fetched_ms = (SELECT epoch_ms(min(fetched_at)) FROM member_pages p WHERE p.org = m.org)"""
@@ -52,3 +72,13 @@ WHERE e.timestamp_ms >= tick_ms - 86400000 GROUP BY username, tick_ms"""
 _MEMBER_COUNTS = f"FROM ({FIRST_ROSTERS}) JOIN ({LAST_DAY_COUNTS}) USING (username)"
 
 LEADERBOARD_JOB = f"SELECT *, {REPORT_LINE} AS line FROM ({ranked(_MEMBER_COUNTS, 'org', 'username')})"
+
+_COUNTS_WHILE_MEMBERS = f"""
+SELECT org, username, tick_ms AS timestamp_ms, bool_or(left_ms IS NULL) AS is_member,
+       count(*) FILTER (event_ms >= joined_ms AND (left_ms IS NULL OR event_ms < left_ms)) AS count
+FROM (SELECT username, timestamp_ms AS event_ms,
+             (SELECT (epoch_ms(max(polled_at)) // 10000 + 1) * 10000 FROM polls) AS tick_ms FROM ({NEW_EVENTS}))
+JOIN ({MEMBERSHIPS}) USING (username)
+WHERE event_ms >= tick_ms - 86400000 GROUP BY org, username, tick_ms HAVING count > 0"""
+
+ROSTER_FOLLOW_JOB = f"SELECT *, {REPORT_LINE} AS line FROM ({ranked(_COUNTS_WHILE_MEMBERS, 'org', 'username')})"

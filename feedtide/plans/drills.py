@@ -1,24 +1,30 @@
 """Operational drills on recorded input: stopping and resuming the applications, and leaving them idle."""
 
-import itertools
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions import exprs
-from feedtide.functions.times import DAY, HOUR, REFRESH, at, epoch_ms, tick_after
+from feedtide.functions.times import REFRESH, at, epoch_ms, tick_after
+from feedtide.operators.activity import new_events, parse_polls
+from feedtide.operators.notices import parse_notices, subscribed
 from feedtide.operators.rosters import first_rosters
 from feedtide.operators.tallies import tally
 from feedtide.plans.applications import published
+from feedtide.plans.common import read_raw
 from feedtide.session import run_together, scratch_path
 from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, VANDALISM, read_snapshots
 from feedtide.sinks.targets import FolderTarget
 from feedtide.sources.replay import Inbox
+from feedtide.sources.subscription import read_subscription
 from feedtide.sources.tables import read_table, table_path
-from feedtide.streaming.edit_monitor import start_edit_monitor
-from feedtide.streaming.leaderboard import activity_window, feed_store, standings_table, start_leaderboard
+from feedtide.streaming.clock import ReplayClock
+from feedtide.streaming.edit_monitor import MonitorSettings, start_edit_monitor
+from feedtide.streaming.leaderboard import activity_window, feed_store, start_leaderboard
 from feedtide.streaming.queries import UNTIL_CAUGHT_UP
+from feedtide.streaming.standings import LeaderboardSettings, standings_table
 
 # Where the restart drills stop the applications, unless the caller says otherwise.
 DEFAULT_MONITOR_STOP = epoch_ms("2024-01-02T05:30:00")
@@ -72,18 +78,25 @@ def leaderboard_restart(spark: SparkSession, data_dir: str, stop_ms: int = DEFAU
     ).join(members, "username", "left_semi")
 
 
-def live_idle_refresh(spark: SparkSession, data_dir: str, idle_refreshes: int = 2) -> DataFrame:
-    """Run both applications on the ten-second trigger until their published counts have decayed to nothing.
+def live_idle_refresh(
+    spark: SparkSession, data_dir: str, idle_refreshes: int = 2, refresh_ms: int = REFRESH
+) -> DataFrame:
+    """Run both applications against the clock until their published counts have decayed to nothing.
 
-    The first refresh takes in the recorded input, and nothing arrives after it. So as not to wait a day,
-    each application's clock starts at the end of its input and crosses the window in ``idle_refreshes``
-    steps. One row per application and refresh, with the ``entries`` published and their total ``count``.
+    The first refresh takes in the recorded input, and nothing arrives after it. Each clock then runs in
+    real time from the application's last counted row, and the windows are ``idle_refreshes`` ticks wide,
+    so as not to wait a day. One row per application and refresh, with the ``entries`` published and their
+    total ``count``. A refresh is ``on_time`` if it skipped no tick and took no longer than one.
     """
-    lines, polls = read_table(spark, data_dir, "edit_lines"), read_table(spark, data_dir, "polls")
-    clocks = {
-        "edit_monitor": (_tick_after_last(lines, "received_at"), _stride(HOUR, idle_refreshes)),
-        "leaderboard": (_tick_after_last(polls, "polled_at"), _stride(DAY, idle_refreshes)),
-    }
+    roster, channels = table_path(data_dir, "member_pages"), read_table(spark, data_dir, "channels")
+    edits = subscribed(parse_notices(read_raw(spark, data_dir, "edit_lines")), read_subscription(spark, channels))
+    members = first_rosters(read_table(spark, data_dir, "member_pages"))
+    events = new_events(parse_polls(read_raw(spark, data_dir, "polls"))).join(members, "username", "left_semi")
+    starts = run_together(spark, [partial(_tick_after_last, rows, refresh_ms) for rows in (edits, events)])
+    clocks = {name: ReplayClock(start, refresh_ms) for name, start in zip(("edit_monitor", "leaderboard"), starts)}
+
+    pace = {"window_ms": idle_refreshes * refresh_ms, "refresh_ms": refresh_ms}
+    trigger = {"processingTime": f"{refresh_ms} milliseconds"}
     target, checkpoint = FolderTarget(spark, scratch_path(spark, "published")), scratch_path(spark, "checkpoint")
     running: dict[str, StreamingQuery] = {}
     try:
@@ -92,40 +105,41 @@ def live_idle_refresh(spark: SparkSession, data_dir: str, idle_refreshes: int =
             table_path(data_dir, "edit_lines"),
             target,
             scratch_path(spark, "checkpoint"),
-            read_table(spark, data_dir, "channels"),
-            clock=itertools.count(*clocks["edit_monitor"]).__next__,
+            channels,
+            settings=MonitorSettings(**pace),
+            clock=clocks["edit_monitor"],
+            trigger=trigger,
         )
         running["leaderboard"] = start_leaderboard(
             spark,
-            table_path(data_dir, "member_pages"),
+            roster,
             table_path(data_dir, "polls"),
             scratch_path(spark, "reports"),
             checkpoint,
-            clock=itertools.count(*clocks["leaderboard"]).__next__,
+            settings=LeaderboardSettings(**pace, kept_standings=sys.maxsize),
+            clock=clocks["leaderboard"],
+            trigger=trigger,
         )
         durations = run_together(spark, [partial(_stop_after, query, idle_refreshes + 1) for query in running.values()])
     finally:
         for query in running.values():
             query.stop()
 
-    refreshes = [
-        (application, batch, start_ms + batch * stride_ms, took_ms)
-        for (application, (start_ms, stride_ms)), took in zip(clocks.items(), durations)
-        for batch, took_ms in enumerate(took)
-    ]
-    channels = read_snapshots(target.bodies(CHANNEL_COUNTS.route), CHANNEL_COUNTS)
-    members = standings_table(spark, checkpoint).read()
+    refreshes = []
+    for (application, clock), took in zip(clocks.items(), durations):
+        ticks = [reading - reading % refresh_ms for reading in clock.readings]
+        for batch, took_ms in enumerate(took):
+            on_time = took_ms <= refresh_ms and (not batch or ticks[batch] - ticks[batch - 1] == refresh_ms)
+            refreshes.append((application, batch, ticks[batch], took_ms, on_time))
+    rankings = read_snapshots(target.bodies(CHANNEL_COUNTS.route), CHANNEL_COUNTS)
     shown = (
-        channels.selectExpr("'edit_monitor' AS application", "load AS refresh", "count")
-        .union(members.selectExpr("'leaderboard'", "load", "count"))
+        rankings.selectExpr("'edit_monitor' AS application", "load AS refresh", "count")
+        .union(standings_table(spark, checkpoint).read().selectExpr("'leaderboard'", "load", "count"))
         .groupBy("application", "refresh")
         .agg(*exprs("count(*) AS entries", "sum(count) AS count"))
     )
-    return (
-        spark.createDataFrame(refreshes, "application STRING, refresh BIGINT, tick_ms BIGINT, took_ms BIGINT")
-        .join(shown, ["application", "refresh"], "left")
-        .fillna(0)
-    )
+    schema = "application STRING, refresh BIGINT, tick_ms BIGINT, took_ms BIGINT, on_time BOOLEAN"
+    return spark.createDataFrame(refreshes, schema).join(shown, ["application", "refresh"], "left").fillna(0)
 
 
 def _stop_after(query: StreamingQuery, batches: int) -> list[int]:
@@ -137,9 +151,5 @@ def _stop_after(query: StreamingQuery, batches: int) -> list[int]:
             return [duration["triggerExecution"] for duration in durations[:batches]]
 
 
-def _stride(width_ms: int, steps: int) -> int:
-    return -(-width_ms // (steps * REFRESH)) * REFRESH
-
-
-def _tick_after_last(rows: DataFrame, column: str) -> int:
-    return rows.selectExpr(f"coalesce({tick_after(f'max({column})', REFRESH)}, 0)").first()[0]
+def _tick_after_last(rows: DataFrame, step_ms: int) -> int:
+    return rows.selectExpr(f"coalesce({tick_after('max(timestamp)', step_ms)}, 0)").first()[0]

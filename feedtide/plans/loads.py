@@ -9,6 +9,7 @@ from feedtide.loads.feeds import FeedStore
 from feedtide.loads.notices import NoticeStore
 from feedtide.loads.panes import PagePanes
 from feedtide.loads.rosters import RosterHistory
+from feedtide.plans.common import in_epoch_ms
 from feedtide.session import scratch_path
 from feedtide.sources.replay import DELIVERIES, split_in_order
 from feedtide.sources.tables import read_table, table_path
@@ -28,6 +29,13 @@ def polls_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.account()
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load feed responses, then recover from the quarantine the events whose only fault was an unlisted type."""
+    path = scratch_path(spark, "feed-store")
+    FeedStore(spark, path).load_new_files(table_path(data_dir, "polls"))
+    return in_epoch_ms(FeedStore(spark, path).replay_quarantine())
+
+
 def edit_archive_upsert(spark: SparkSession, data_dir: str, loads: int = DELIVERIES) -> DataFrame:
     """Upsert edits, in the order they landed, into an archive that holds each change once."""
     archive = EditArchive(spark, scratch_path(spark, "archive"))

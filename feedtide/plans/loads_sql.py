@@ -1,6 +1,6 @@
 """What the stores of `plans.loads` must hold in the end, as plain DuckDB SQL over the whole input."""
 
-from feedtide.plans.activity_sql import MEMBERSHIPS, NEW_EVENTS, PARSE_ACTIVITY, REJECTED_ACTIVITY
+from feedtide.plans.activity_sql import MEMBERSHIPS, NEW_EVENTS, PARSE_ACTIVITY, RECOVERABLE_EVENTS, REJECTED_ACTIVITY
 from feedtide.plans.notices_sql import EDITS, PARSE_EDITS, REJECTED_LINES
 
 EDIT_LINES_LOAD = f"""
@@ -17,6 +17,10 @@ SELECT username, count(DISTINCT poll_seq) AS attempts,
        (SELECT count(*) FROM ({REJECTED_ACTIVITY}) e WHERE e.username = p.username) AS rejected
 FROM polls p GROUP BY username"""
 
+QUARANTINE_REPLAY = f"""
+SELECT *, poll_seq > 0 AND NOT EXISTS (FROM ({NEW_EVENTS}) e WHERE e.username = r.username AND e.id = r.id) AS added
+FROM ({RECOVERABLE_EVENTS}) r"""
+
 EDIT_ARCHIVE_UPSERT = f"""
 SELECT *, max(timestamp_ms) OVER change AS last_ms, count(*) OVER change AS sightings
 FROM ({EDITS}) WHERE diff != '' WINDOW change AS (PARTITION BY channel, diff)

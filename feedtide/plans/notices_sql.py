@@ -5,9 +5,9 @@ _ASCII = r"regexp_replace(message, '[^\x20-\x7F]', '', 'g')"
 _UNICODE = r"regexp_replace(message, '[\x00-\x1F]', '', 'g')"
 
 
-def _parsed(text: str) -> str:
+def _parsed(text: str, further: str = "") -> str:
     return f"""
-SELECT channel[2:] AS channel, m.page, m.diff, m.username, m.comment, epoch_ms(received_at) AS timestamp_ms
+SELECT channel[2:] AS channel, m.page, m.diff, m.username, m.comment, epoch_ms(received_at) AS timestamp_ms{further}
 FROM (SELECT *, regexp_extract({text}, '{_PATTERN}', ['page', 'flags', 'diff', 'username', 'comment']) AS m
       FROM edit_lines WHERE regexp_matches({text}, '{_PATTERN}'))"""
 
@@ -25,6 +25,8 @@ CLEAN_LINES = f"SELECT channel, {_ASCII} AS cleaned, epoch_ms(received_at) AS ti
 
 PARSE_EDITS = _parsed(_ASCII)
 
+LANDED_EDITS = _parsed(_ASCII, ", epoch_ms(landed_at) AS landed_ms")
+
 PARSE_EDITS_UNICODE = _parsed(_UNICODE)
 
 PARSE_EDITS_BY_OFFSETS = rf"""

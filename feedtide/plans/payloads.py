@@ -2,26 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.folders import Folder
-from feedtide.functions.times import HOUR, MINUTE, REFRESH
+from feedtide.functions.times import HOUR, MINUTE, REFRESH, epoch_ms
 from feedtide.operators.anomalies import profiles
 from feedtide.operators.ranking import top_k
 from feedtide.operators.reverts import vandalism_reverts
 from feedtide.operators.series import hourly_series, steady
+from feedtide.operators.tallies import stack
 from feedtide.operators.windows import fan_out_panes, pane_counts, sum_counts, ticks_spanning
 from feedtide.plans.common import DEFAULT_AS_OF
 from feedtide.session import materialize, materialize_measuring, scratch_path
 from feedtide.sinks import payloads
-from feedtide.sinks.delivery import FolderSender, Retries, deliver
+from feedtide.sinks.delivery import FolderSender, Message, Retries, deliver
+from feedtide.sinks.files import shared_address
 from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, TOP_PAGES, TOP_USERS, VANDALISM, Output
-from feedtide.sinks.targets import FolderTarget
+from feedtide.sinks.targets import FolderTarget, WebTarget
 from feedtide.sources.tables import read_table
 
+# When the resend drill's service goes down, unless the caller says otherwise.
+DEFAULT_OUTAGE = epoch_ms("2024-01-01T12:00:00")
+
+_WITHOUT_PAUSES = Retries(first_pause_s=0)
+
 
 def edit_log_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edit log of every ten-second batch, as JSON bodies of at most 100 records."""
-    edits = read_table(spark, data_dir, "edits")
-    return payloads.batch_bodies(edits, LOG, ticks_spanning(edits, REFRESH))
+    return payloads.batch_bodies(read_table(spark, data_dir, "edits"), LOG)
 
 
 def vandalism_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +69,41 @@ def anomaly_payload(
 
 def post_json_delivery(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An outage drill: send the log to a stand-in that refuses one batch every ten minutes; list receipts."""
-    address = Folder(spark, folder or scratch_path(spark, "service")).address()
-    service = FolderSender(address, refuses=lambda message: message.batch % (10 * MINUTE) == 0)
+    service = FolderSender(shared_address(spark, folder or scratch_path(spark, "service")), _always_refused)
     bodies = edit_log_payload(spark, data_dir).withColumnRenamed("batch_ms", "batch")
-    receipts = deliver(bodies, LOG.route, service, Retries(first_pause_s=0))
-    return materialize(receipts.withColumnRenamed("batch", "batch_ms"), "receipts")
+    receipts = deliver(bodies, LOG.route, service, _WITHOUT_PAUSES)
+    return materialize(receipts.withColumnRenamed("batch", "batch_ms"), "receipts").drop("key", "body")
+
+
+def undelivered_resend(
+    spark: SparkSession, data_dir: str, stop_ms: int = DEFAULT_OUTAGE, outage_ms: int = 6 * HOUR
+) -> DataFrame:
+    """A recovery drill: publish the log and alerts through an outage from ``stop_ms`` on, then resend.
+
+    The second run knows only what the first has stored. One row per body, whose ``state`` is 'sent',
+    'resent' or 'pending', with its text as the stand-in service or the store now holds it.
+    """
+    address, receipts = shared_address(spark, scratch_path(spark, "service")), scratch_path(spark, "receipts")
+    routes = {LOG.route: edit_log_payload, VANDALISM.route: vandalism_payload}
+    ailing = FolderSender(address, lambda sent: _always_refused(sent) or stop_ms <= sent.batch < stop_ms + outage_ms)
+    for route, bodies in routes.items():
+        labelled = bodies(spark, data_dir).withColumnRenamed("batch_ms", "batch")
+        WebTarget(spark, ailing, receipts, _WITHOUT_PAUSES).publish(route, 0, labelled)
+
+    service = FolderSender(address, _always_refused)
+    target = WebTarget(spark, service, receipts, _WITHOUT_PAUSES)
+    for route in routes:
+        target.resend(route)
+
+    sent = stack(*map(target.receipts, routes)).where("delivered").selectExpr("*", "'sent' AS state")
+    resent = stack(*map(target.resent, routes)).selectExpr("*", "'resent' AS state")
+    pending = stack(*map(target.pending, routes)).selectExpr("*", "'pending' AS state")
+    outcomes = stack(service.fill_in(stack(sent, resent)), pending)
+    return outcomes.selectExpr("route", "batch AS batch_ms", "chunk", "records", "state", "body")
+
+
+def _always_refused(message: Message) -> bool:
+    return message.batch % (10 * MINUTE) == 0
 
 
 def _hourly_top_bodies(edits: DataFrame, output: Output, item: str) -> DataFrame:

@@ -63,3 +63,10 @@ POST_JSON_DELIVERY = f"""
 SELECT 'api/add_log' AS route, batch_ms, chunk, records, batch_ms % 600000 != 0 AS delivered,
        if(delivered, 1, 3)::BIGINT AS attempts
 FROM ({EDIT_LOG_PAYLOAD})"""
+
+UNDELIVERED_RESEND = f"""
+SELECT *, CASE WHEN batch_ms % 600000 = 0 THEN 'pending'
+               WHEN epoch_ms(batch_ms) >= '2024-01-01 12:00:00' AND epoch_ms(batch_ms) < '2024-01-01 18:00:00'
+               THEN 'resent' ELSE 'sent' END AS state
+FROM (SELECT 'api/add_log' AS route, * FROM ({EDIT_LOG_PAYLOAD})
+      UNION ALL SELECT 'api/add_vandalism', * FROM ({VANDALISM_PAYLOAD}))"""

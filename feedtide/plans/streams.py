@@ -7,6 +7,7 @@ from feedtide.operators.notices import EDIT_SCHEMA
 from feedtide.operators.undos import MATCH_SCHEMA
 from feedtide.plans.common import in_epoch_ms
 from feedtide.session import scratch_path
+from feedtide.sinks.tables import AppendTable
 from feedtide.sources.replay import DELIVERIES, replay, split_in_order
 from feedtide.sources.tables import read_table
 from feedtide.streaming.dedup import start_edit_dedup
@@ -45,7 +46,7 @@ def stream_undo_match(spark: SparkSession, data_dir: str, batches: int = DELIVER
     table, checkpoint = scratch_path(spark, "undo-matches"), scratch_path(spark, "checkpoint")
     deliveries = _as_landed(spark, data_dir, "edits", batches)
     replay(deliveries, "edits", lambda edits: start_undo_match(edits, table, checkpoint, ON_ARRIVAL))
-    return in_epoch_ms(spark.read.schema(MATCH_SCHEMA).parquet(table))
+    return in_epoch_ms(AppendTable(spark, table, MATCH_SCHEMA).read().drop("load"))
 
 
 def stream_page_bursts(spark: SparkSession, data_dir: str, batches: int = DELIVERIES) -> DataFrame:

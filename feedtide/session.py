@@ -11,18 +11,16 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# What the operators rely on. Any session gets these when it first reads a table, unless it has set them itself.
-OPERATOR_SETTINGS = {
+# JSON lets an object repeat a name, and by default Spark would fail the whole body for it. Results depend on this
+# setting, so any session gets it when it first parses a response, unless it has set it itself.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# What `build_session` adds to that.
+SESSION_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached batch shrink to a few partitions, or each would become a file.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # JSON lets an object repeat a name. By default Spark would fail the whole body for it.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
-
-# What `build_session` adds to those.
-SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.scheduler.mode": "FAIR",
     "spark.ui.enabled": "false",
@@ -41,7 +39,7 @@ def build_session(
     app_name: str = "feedtide", master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings; leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map=OPERATOR_SETTINGS | SESSION_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map=JSON_SETTINGS | SESSION_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_defaults(spark, local_settings(spark))
     return spark
@@ -50,10 +48,10 @@ def build_session(
 def local_settings(spark: SparkSession) -> dict[str, str]:
     """On a single machine, one shuffle partition per core instead of Spark's 200; on a cluster, nothing."""
     context = spark.sparkContext
-    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if _is_local(spark) else {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local(spark) else {}
 
 
-def set_defaults(spark: SparkSession, settings: dict[str, str] = OPERATOR_SETTINGS) -> list[str]:
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     """Apply those of the settings that the session leaves open, and give their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
@@ -70,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _is_local(spark):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     temporary = tempfile.mkdtemp(prefix="feedtide-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -153,5 +151,6 @@ def run_together(spark: SparkSession, actions: list[Callable[[], object]]) -> li
     return [action.result() for action in running]
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
     return spark.sparkContext.master.startswith("local")

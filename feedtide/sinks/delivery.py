@@ -1,7 +1,9 @@
 """Sending JSON bodies from the executors, with retries and a receipt for each."""
 
 import hashlib
+import itertools
 import logging
+import math
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -14,7 +16,12 @@ from pyspark.sql import DataFrame
 from feedtide.session import spread_by
 from feedtide.sinks.files import FileWriter, safe_name
 
-RECEIPT_SCHEMA = "route STRING, batch BIGINT, chunk BIGINT, records BIGINT, delivered BOOLEAN, attempts BIGINT"
+# A receipt holds the body only if that was not delivered.
+RECEIPT_SCHEMA = (
+    "route STRING, batch BIGINT, chunk BIGINT, records BIGINT, delivered BOOLEAN, attempts BIGINT,"
+    " key STRING, body STRING"
+)
+_OUTCOME = pa.schema({"delivered": pa.bool_(), "attempts": pa.int64(), "key": pa.string(), "body": pa.string()})
 
 log = logging.getLogger(__name__)
 
@@ -75,36 +82,55 @@ class FolderSender:
     def __call__(self, message: Message) -> None:
         if self._refuses and self._refuses(message):
             raise ConnectionRefusedError("the service refused the body")
-        name = f"{safe_name(message.key)}.json"
+        name = self._file_name(message.key)
         if not self._writer.exists(name):
             self._writer.write(name, message.body)
 
+    def fill_in(self, receipts: DataFrame) -> DataFrame:
+        """The receipts of bodies that were accepted here, each with the ``body`` that is kept under its key."""
+
+        def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                kept = [self._writer.read(self._file_name(key)) for key in rows["key"].to_pylist()]
+                yield rows.set_column(rows.schema.get_field_index("body"), "body", pa.array(kept, pa.string()))
+
+        return receipts.mapInArrow(read_all, receipts.schema)
+
+    @staticmethod
+    def _file_name(key: str) -> str:
+        return f"{safe_name(key)}.json"
+
 
 @dataclass(frozen=True)
 class Retries:
     """How often to try a message, and the pause that doubles between tries.
 
-    A message that fails every time is logged and left behind, unless ``fail_job`` is set.
+    A message that fails every time is logged and left behind, unless ``fail_job`` is set. Once a task
+    has lost ``patience_s`` to failures, it takes the route to be down and leaves the rest behind untried.
     """
 
     attempts: int = 3
     first_pause_s: float = 0.2
     fail_job: bool = False
-
-    def send(self, sender: Sender, message: Message) -> tuple[bool, int]:
-        """Whether the message was delivered, and after how many attempts."""
-        for attempt in range(1, self.attempts + 1):
+    patience_s: float = math.inf
+
+    def send(self, sender: Sender, message: Message, lost_s: float = 0) -> tuple[bool, int]:
+        """Whether the message was delivered, and after how many attempts, by a task that has ``lost_s`` already."""
+        if lost_s >= self.patience_s:
+            return False, 0
+        deadline = time.monotonic() + self.patience_s - lost_s
+        for attempt in itertools.count(1):
             try:
                 sender(message)
                 return True, attempt
             except Exception as error:
-                if attempt < self.attempts:
+                if attempt < self.attempts and time.monotonic() < deadline:
                     time.sleep(self.first_pause_s * 2 ** (attempt - 1))
                 elif self.fail_job:
                     raise
                 else:
                     log.error("Could not deliver %s in %d attempts: %s", message.key, attempt, error)
-        return False, self.attempts
+                    return False, attempt
 
 
 def deliver(bodies: DataFrame, route: str, sender: Sender, retries: Retries = Retries()) -> DataFrame:
@@ -114,15 +140,18 @@ def deliver(bodies: DataFrame, route: str, sender: Sender, retries: Retries = Re
     """
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lost_s = 0.0
         for rows in batches:
-            labelled = rows.drop_columns("records").to_pylist()
-            delivered, attempts = zip(*(retries.send(sender, Message(route, **row)) for row in labelled))
-            yield (
-                rows.drop_columns("body")
-                .add_column(0, "route", pa.repeat(route, rows.num_rows))
-                .append_column("delivered", pa.array(delivered))
-                .append_column("attempts", pa.array(attempts))
-            )
+            outcomes = []
+            for row in rows.drop_columns("records").to_pylist():
+                message, started = Message(route, **row), time.monotonic()
+                delivered, attempts = retries.send(sender, message, lost_s)
+                lost_s += 0 if delivered else time.monotonic() - started
+                outcomes.append((delivered, attempts, message.key, None if delivered else message.body))
+            receipts = rows.drop_columns("body").add_column(0, "route", pa.repeat(route, rows.num_rows))
+            for field, values in zip(_OUTCOME, zip(*outcomes)):
+                receipts = receipts.append_column(field, pa.array(values, field.type))
+            yield receipts
 
     dealt = spread_by(bodies.select("batch", "chunk", "records", "body"), "batch", "chunk")
     return dealt.mapInArrow(send_all, RECEIPT_SCHEMA)

@@ -6,6 +6,10 @@ import uuid
 from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from feedtide.folders import Folder
+from feedtide.session import is_local, shared_folder
 
 _LONGEST_NAME = 200
 
@@ -13,7 +17,7 @@ _LONGEST_NAME = 200
 class FileWriter:
     """Writes each file under a hidden name first, so that a reader never sees half of one.
 
-    On a cluster, give the folder's full `Folder.address`: without a scheme it is local to each machine.
+    Give it the folder's `shared_address`: without a scheme, a path is local to each machine.
     """
 
     def __init__(self, folder: str):
@@ -27,6 +31,11 @@ class FileWriter:
         """Whether the folder holds that file."""
         return self._files.get_file_info(f"{self._root}/{name}").is_file
 
+    def read(self, name: str) -> str:
+        """The content of the file."""
+        with self._files.open_input_stream(f"{self._root}/{name}", compression=None) as stream:
+            return stream.read().decode()
+
     def write(self, name: str, text: str) -> None:
         """Make ``text`` the whole content of the file."""
         draft = f"{self._root}/.draft-{uuid.uuid4().hex}"
@@ -35,6 +44,19 @@ class FileWriter:
         self._files.move(draft, f"{self._root}/{name}")
 
 
+def shared_address(spark: SparkSession, folder: str) -> str:
+    """The address by which every executor reaches the folder.
+
+    On a cluster a ``file:`` folder is refused, as each executor would write to its own disk, unless it
+    lies in ``spark.checkpoint.dir``, which they are known to share.
+    """
+    address = Folder(spark, folder).address()
+    if address.startswith("file:") and not is_local(spark):
+        if not f"{address}/".startswith(f"{Folder(spark, shared_folder(spark)).address()}/"):
+            raise ValueError(f"{address} is local to each machine. Name a folder that all executors share.")
+    return address
+
+
 def safe_name(text: str) -> str:
     """A file name for any text. It cannot leave its folder, and different texts get different names."""
     name = quote(text, safe="")

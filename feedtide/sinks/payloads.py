@@ -8,11 +8,11 @@ from feedtide.functions import exprs
 from feedtide.functions.json_values import rendered
 from feedtide.functions.times import REFRESH, tick_after
 from feedtide.operators.ordered import number_rows
+from feedtide.operators.windows import tick_table
+from feedtide.session import materialize_measuring
 
 RECORDS_PER_BODY = 100
 
-_RECORDS_PER_SHARD = 5_000
-
 
 @dataclass(frozen=True)
 class Output:
@@ -60,27 +60,36 @@ def anomaly_records(profiles: DataFrame) -> DataFrame:
 
 
 def record_bodies(records: DataFrame, output: Output, row_count: int) -> DataFrame:
-    """``row_count`` records as numbered arrays of bounded size, or one empty array if there are none.
-
-    Records are dealt to shards by their hash and sorted there, so the work is spread over the cluster
-    and the same records always give the same ``chunk`` numbers and bodies.
-    """
+    """``row_count`` records in the output's order, as full arrays numbered from 0; or one empty array."""
     if not row_count:
         return records.sparkSession.sql("SELECT 0L AS chunk, 0L AS records, '[]' AS body")
-    shards = -(-row_count // _RECORDS_PER_SHARD)
-    dealt = records.selectExpr("*", f"pmod(xxhash64({output.record}), {shards}) AS shard")
-    return _chunks(dealt, output, "shard", row_count).selectExpr(
-        f"chunk * {shards} + shard AS chunk", "records", "body"
-    )
+    return _chunks(records, output, [], row_count)
+
 
+def tick_bodies(records: DataFrame, output: Output, ticks: range) -> DataFrame:
+    """As `record_bodies` for each of ``ticks``, which is its records' ``timestamp`` and its bodies' ``batch``.
 
-def batch_bodies(edits: DataFrame, output: Output, ticks: DataFrame, step_ms: int = REFRESH) -> DataFrame:
-    """Each batch of edits as sorted arrays of bounded size; those ``ticks`` without edits get '[]'."""
+    ``records`` is read three times, so cache it.
+    """
+    every = tick_table(records.sparkSession, ticks).toDF("batch")
+    labelled = records.selectExpr("*", "timestamp AS batch")
+    return _chunks(labelled, output, ["batch"]).unionByName(_empty_bodies(every, labelled.select("batch").distinct()))
+
+
+def batch_bodies(edits: DataFrame, output: Output, ticks: DataFrame | None = None, step_ms: int = REFRESH) -> DataFrame:
+    """As `record_bodies` for each ``batch_ms`` of ``ticks``; by default, from the edits' first batch to their last."""
     records = edit_records(edits.selectExpr("*", f"{tick_after('timestamp', step_ms)} AS batch_ms"))
-    idle = ticks.toDF("batch_ms").join(records.select("batch_ms").distinct(), "batch_ms", "left_anti")
-    return _chunks(records, output, "batch_ms").unionByName(
-        idle.selectExpr("batch_ms", "0L AS chunk", "0L AS records", "'[]' AS body")
+    sizes, seen = materialize_measuring(
+        records.groupBy("batch_ms").count(),
+        "batch-sizes",
+        "nvl(min(batch_ms), 1) AS first",
+        "nvl(max(batch_ms), 0) AS last",
+        "nvl(max(count), 0) AS largest",
     )
+    if ticks is None:
+        ticks = tick_table(edits.sparkSession, range(seen["first"], seen["last"] + 1, step_ms))
+    idle = _empty_bodies(ticks.toDF("batch_ms"), sizes)
+    return _chunks(records, output, ["batch_ms"], seen["largest"]).unionByName(idle)
 
 
 def snapshot_body(rows: DataFrame, output: Output, tick_ms: int) -> DataFrame:
@@ -116,12 +125,17 @@ def read_snapshots(bodies: DataFrame, output: Output) -> DataFrame:
     )
 
 
-def _chunks(records: DataFrame, output: Output, group: str, row_count: int | None = None) -> DataFrame:
+def _empty_bodies(batches: DataFrame, busy: DataFrame) -> DataFrame:
+    idle = batches.join(busy, batches.columns, "left_anti")
+    return idle.selectExpr("*", "0L AS chunk", "0L AS records", "'[]' AS body")
+
+
+def _chunks(records: DataFrame, output: Output, keys: list[str], row_count: int | None = None) -> DataFrame:
     in_order = "sort_array(collect_list(struct(position, text))).text"
     return (
-        number_rows(records, "position", keys=[group], order=output.order, row_count=row_count)
-        .selectExpr(group, "position", f"{rendered(output.record)} AS text")
-        .groupBy(*exprs(group, f"(position - 1) div {RECORDS_PER_BODY} AS chunk"))
+        number_rows(records, "position", keys=keys, order=output.order, row_count=row_count)
+        .selectExpr(*keys, "position", f"{rendered(output.record)} AS text")
+        .groupBy(*exprs(*keys, f"(position - 1) div {RECORDS_PER_BODY} AS chunk"))
         .agg(*exprs("count(*) AS records", f"'[' || array_join({in_order}, ',') || ']' AS body"))
     )
 

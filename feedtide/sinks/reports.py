@@ -1,14 +1,15 @@
-"""Leaderboards as fixed-width text files."""
+"""Rankings for people to read: fixed-width text files, and the console."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from feedtide.folders import Folder
-from feedtide.functions import exprs, quoted
+from feedtide.functions import exprs, one_of, quoted
+from feedtide.operators.ranking import top_k
 from feedtide.operators.tallies import stack
 from feedtide.session import spread_by
-from feedtide.sinks.files import FileWriter, safe_name
+from feedtide.sinks.files import FileWriter, safe_name, shared_address
 
 # A report line: the rank, then the name and the count in dotted fields of 63 and 4 characters.
 LINE_FORMAT = "#%02d - %s actions / day"
@@ -34,8 +35,21 @@ def write_org_reports(lines: DataFrame, orgs: DataFrame, folder: str) -> None:
     _write_texts(reports.agg(*exprs("'org-' || org AS name", _TEXT)), folder)
 
 
+def print_org_reports(lines: DataFrame, orgs: Sequence[str]) -> None:
+    """Print the whole report of each named org."""
+    texts = dict(lines.where(one_of("org", orgs)).groupBy("org").agg(*exprs(_TEXT)).collect())
+    for org in orgs:
+        print(f"{org}\n{texts.get(org, '')}", flush=True)
+
+
+def print_top_channels(counts: DataFrame, k: int) -> None:
+    """Print the ``k`` busiest channels and their counts as indented JSON."""
+    leaders = top_k(counts.select("channel", "count"), "channel", k).collect()
+    print(json.dumps([{"channel": row["channel"], "count": row["count"]} for row in leaders], indent=2), flush=True)
+
+
 def _write_texts(texts: DataFrame, folder: str) -> None:
-    address = Folder(texts.sparkSession, folder).address()
+    address = shared_address(texts.sparkSession, folder)
 
     def write(reports: Iterator[Row]) -> None:
         writer = FileWriter(address)

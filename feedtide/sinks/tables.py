@@ -3,7 +3,8 @@
 A load number is a micro-batch id, or the serial number of a scheduled run.
 """
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -11,6 +12,9 @@ from feedtide.folders import Folder
 
 _FEW_PARTITIONS = 4
 
+# An entry of a merge table: its load, its kind, and the least partition that a snapshot leaves in use.
+_MERGED_LOAD = re.compile(r"(\d{12})-(changes|snapshot)(?:@(-?\d+))?")
+
 
 class AppendTable:
     """An append-only table with one ``load=<n>`` partition per load; any Spark job can read it."""
@@ -39,9 +43,13 @@ class AppendTable:
         """Remove a load, if this object stored it."""
         self._folder.remove_own([f"load={load}"])
 
+    def loads(self) -> list[int]:
+        """The numbers of the stored loads."""
+        return [int(name.removeprefix("load=")) for name in self._folder.entries()]
+
     def last_load(self) -> int:
         """The highest load number, or -1 for an empty table."""
-        return max((int(name.removeprefix("load=")) for name in self._folder.entries()), default=-1)
+        return max(self.loads(), default=-1)
 
     def read(self, load: int | None = None) -> DataFrame:
         """The rows of one load or of all, with their number in the column ``load``."""
@@ -57,11 +65,12 @@ class MergeTable:
 
     ``combine`` reduces rows to one per key, and must not care how they were grouped into loads. Most
     loads store only their own changes, which readers combine with the snapshot, so their cost follows
-    the load instead of the table. Every ``compact_every``-th load folds the changes into the snapshot.
+    the load instead of the table. Every ``compact_every``-th load folds the changes into the snapshot;
+    tables that take the same loads can do so in turn, by a different ``head_start`` each.
 
     A table that keeps growing should name a ``partition``: an integer expression over the key with few
-    values, such as a day. Compaction then rewrites only the partitions that have changed. Only without
-    one may ``combine`` drop keys.
+    values, such as a day. Compaction then rewrites only the partitions that have changed, and readers
+    can name those they need. Keys that ``combine`` drops may then linger until their partition expires.
     """
 
     def __init__(
@@ -72,6 +81,7 @@ class MergeTable:
         combine: Callable[[DataFrame], DataFrame],
         compact_every: int,
         partition: str | None = None,
+        head_start: int = 0,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -79,6 +89,7 @@ class MergeTable:
         self._combine = combine
         self._compact_every = compact_every
         self._partition = partition
+        self._head_start = head_start
         self._next_load = 0
         self._latest: list[str] = []
         self._snapshot: dict[str, str] = {}
@@ -93,29 +104,42 @@ class MergeTable:
             raise ValueError(f"{self._folder.path} expects load {self._next_load} next, not load {load}.")
         return load == self._next_load
 
-    def merge(self, load: int, rows: DataFrame) -> None:
-        """Upsert ``rows``, which may repeat a key."""
+    def merge(self, load: int, rows: DataFrame, expire_below: int | None = None) -> None:
+        """Upsert ``rows``, which may repeat a key. If the load compacts, lower partitions than named are given up."""
         if not self.needs(load):
             return
-        if (load + 1) % self._compact_every:
+        if (load + 1 + self._head_start) % self._compact_every:
             name, writer = f"{load:012d}-changes", self._combine(rows).write
         else:
-            name, writer = f"{load:012d}-snapshot", self._compaction(rows.unionByName(self._scan(self._changes)))
+            name = f"{load:012d}-snapshot" + ("" if expire_below is None else f"@{expire_below}")
+            writer = self._compaction(rows.unionByName(self._scan(self._changes)))
         self._folder.write(name, writer.format("parquet"))
         self._adopt(name)
 
+    def skip(self, load: int) -> None:
+        """Take a load without rows."""
+        self.merge(load, self._scan([]).limit(0))
+
     def read(self) -> DataFrame:
         """The table, with one row per key."""
         return self._combine(self.read_uncombined()) if self._changes else self.read_uncombined()
 
-    def read_uncombined(self) -> DataFrame:
-        """The snapshot and later changes as stored, for readers that aggregate them anyway."""
-        return self._scan(self._parts())
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in its columns, which are key columns. No others are combined."""
+        return self._combine(self.read_uncombined().join(keys, keys.columns, "left_semi"))
+
+    def read_uncombined(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The snapshot and later changes as stored, for readers that aggregate them anyway.
+
+        Given ``partitions``, the snapshot's others are not read, though recent changes to them are.
+        """
+        needed = [path for part, path in self._snapshot.items() if partitions is None or _value(part) in partitions]
+        return self._scan([*needed, *self._changes])
 
     def superseded_paths(self) -> list[str]:
         """Folders that the table no longer uses, for housekeeping: a run removes only those that it wrote."""
         in_use, names = self._in_use(), self._folder.entries()
-        divided = [name for name in names if self._partition and name in in_use and name.endswith("snapshot")]
+        divided = [name for name in names if self._partition and name in in_use and "snapshot" in name]
         names += [f"{name}/{part}" for name in divided for part in self._folder.entries(name)]
         return [self._folder / name for name in names if name not in in_use]
 
@@ -134,7 +158,7 @@ class MergeTable:
     def _adopt(self, name: str) -> None:
         """Take a finished load into account."""
         before = self._in_use()
-        number, kind = name.split("-")
+        number, kind, least = _MERGED_LOAD.fullmatch(name).groups()
         self._latest, self._next_load = [name], int(number) + 1
         if kind == "changes":
             self._changes.append(name)
@@ -142,6 +166,8 @@ class MergeTable:
         self._changes = []
         if self._partition:
             self._snapshot |= {part: f"{name}/{part}" for part in self._folder.entries(name)}
+            if least:
+                self._snapshot = {part: path for part, path in self._snapshot.items() if _value(part) >= int(least)}
         else:
             self._snapshot = {"all": name}
         # What a compaction replaces stays until the next one, for readers that still use it.
@@ -157,3 +183,17 @@ class MergeTable:
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(self._folder / part for part in parts))
+
+
+def superseded_paths(spark: SparkSession, root: str) -> list[str]:
+    """The `MergeTable.superseded_paths` of every such table at or below ``root``, a store or a checkpoint."""
+    folder = Folder(spark, root)
+    names = folder.subfolders()
+    if not any(map(_MERGED_LOAD.fullmatch, names)):
+        return [path for name in names if "=" not in name for path in superseded_paths(spark, folder / name)]
+    divided = any(part.startswith("part=") for name in names if "snapshot" in name for part in folder.entries(name))
+    return MergeTable(spark, root, "", lambda rows: rows, 1, "part" if divided else None).superseded_paths()
+
+
+def _value(part: str) -> int:
+    return int(part.removeprefix("part="))

@@ -4,15 +4,19 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.sinks.delivery import RECEIPT_SCHEMA, HttpSender, Retries, Sender, deliver
+from feedtide.sinks.delivery import RECEIPT_SCHEMA, FolderSender, HttpSender, Retries, Sender, deliver
+from feedtide.sinks.files import shared_address
 from feedtide.sinks.tables import AppendTable
 
+# A service that hangs holds a refresh up for one timeout, however many bodies there are.
+_LIVE_RETRIES = Retries(patience_s=3)
+
 
 class Target(Protocol):
     """What the monitor needs of the place it publishes to."""
 
     def publish(self, route: str, batch: int, bodies: DataFrame) -> None:
-        """Publish rows of ``chunk``, ``records`` and ``body``."""
+        """Publish rows of ``chunk``, ``records`` and ``body``; those of several ticks name theirs as ``batch``."""
 
     def is_used(self, route: str) -> bool:
         """Whether any batch has been published to the route."""
@@ -45,7 +49,10 @@ class FolderTarget:
 
 
 class WebTarget:
-    """Sends bodies through ``sender``, and keeps a receipt for each in the ``receipts`` folder."""
+    """Sends bodies through ``sender``, and keeps a receipt for each in the ``receipts`` folder.
+
+    The receipt of a body that could not be delivered holds that body, for `resend`.
+    """
 
     def __init__(self, spark: SparkSession, sender: Sender, receipts: str, retries: Retries = Retries()):
         self._spark = spark
@@ -54,7 +61,7 @@ class WebTarget:
         self._retries = retries
 
     def publish(self, route: str, batch: int, bodies: DataFrame) -> None:
-        labelled = bodies.selectExpr("*", f"{batch}L AS batch")
+        labelled = bodies if "batch" in bodies.columns else bodies.selectExpr("*", f"{batch}L AS batch")
         self._table(route).append(batch, deliver(labelled, route, self._sender, self._retries))
 
     def is_used(self, route: str) -> bool:
@@ -64,12 +71,35 @@ class WebTarget:
         """What was sent to the route, and whether it arrived."""
         return self._table(route).read().drop("load")
 
+    def resent(self, route: str) -> DataFrame:
+        """The receipts of the bodies that arrived only by `resend`."""
+        return self.receipts(f"resent/{route}")
+
+    def pending(self, route: str) -> DataFrame:
+        """The receipts of the bodies that have still not arrived."""
+        return self.receipts(route).where("NOT delivered").join(self.resent(route), "key", "left_anti")
+
+    def resend(self, route: str) -> None:
+        """Offer the `pending` bodies again, unchanged, and record those accepted. It may run beside the monitor."""
+        accepted = self._table(f"resent/{route}")
+        receipts = deliver(self.pending(route), route, self._sender, self._retries)
+        accepted.append(accepted.last_load() + 1, receipts.where("delivered"))
+
     def _table(self, route: str) -> AppendTable:
         return AppendTable(self._spark, f"{self._receipts}/{route}", RECEIPT_SCHEMA)
 
 
 def open_target(spark: SparkSession, address: str, receipts: str) -> Target:
     """The web service at an http(s) address, or else the folder at that path."""
-    if address.startswith(("http://", "https://")):
-        return WebTarget(spark, HttpSender(address), receipts)
+    if _is_web(address):
+        return WebTarget(spark, HttpSender(address), receipts, _LIVE_RETRIES)
     return FolderTarget(spark, address)
+
+
+def open_sender(spark: SparkSession, address: str) -> Sender:
+    """A sender to the web service at an http(s) address, or else to the folder at that path."""
+    return HttpSender(address) if _is_web(address) else FolderSender(shared_address(spark, address))
+
+
+def _is_web(address: str) -> bool:
+    return address.startswith(("http://", "https://"))

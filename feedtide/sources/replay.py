@@ -50,9 +50,13 @@ class Inbox:
 def replay(deliveries: list[DataFrame], table: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Run the job that ``start`` starts on a stream of the deliveries, one micro-batch each."""
     inbox = Inbox(deliveries)
-    query = start(stream_landed(deliveries[0].sparkSession, inbox.path, table))
+    feed(start(stream_landed(deliveries[0].sparkSession, inbox.path, table)), [inbox] * len(deliveries))
+
+
+def feed(query: StreamingQuery, turns: list[Inbox]) -> None:
+    """Land a delivery at each inbox in turn, wait each time until the query has taken it, and stop the query."""
     try:
-        for _ in deliveries:
+        for inbox in turns:
             inbox.land_next()
             query.processAllAvailable()
     finally:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from feedtide.folders import Folder
-from feedtide.session import set_defaults, shuffle_width
+from feedtide.session import shuffle_width
 
 SCHEMAS = {
     "edits": (
@@ -22,6 +22,7 @@ SCHEMAS = {
 }
 
 _BATCH_BYTES_PER_TASK = 128 << 20
+_ORDERED_TABLES = ("polls", "member_pages")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -36,7 +37,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
     """The files at ``path``, as rows of the named table."""
-    set_defaults(spark)
     return _load(spark.read, path, table, file_format)
 
 
@@ -49,11 +49,12 @@ def stream_landed(
 ) -> DataFrame:
     """The files at ``path`` and those that land there later; a single file works too.
 
-    ``max_bytes_per_batch`` cuts a backlog into several micro-batches.
+    ``max_bytes_per_batch`` cuts a backlog into several micro-batches, by whole files.
     """
-    set_defaults(spark)
     reader = spark.readStream
     if max_bytes_per_batch:
+        if table in _ORDERED_TABLES:
+            raise ValueError(f"Files of {table} may be stored out of order, so a backlog of them can't be cut.")
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so name the file by a pattern.
@@ -65,10 +66,7 @@ def stream_landed(
 def stream_notices(
     spark: SparkSession, path: str, file_format: str = "parquet", max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of raw notices, in which a backlog is cut into batches that the cluster can cache.
-
-    Notices may come in any order. Polls may not, so their backlog is cut only on request.
-    """
+    """A stream of raw notices, in which a backlog is cut into batches that the cluster can cache."""
     # Executors may still be starting, in which case the shuffle width says more about the cluster's size.
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
     return stream_landed(spark, path, "edit_lines", file_format, max_bytes_per_batch or tasks * _BATCH_BYTES_PER_TASK)

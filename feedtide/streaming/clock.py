@@ -57,3 +57,28 @@ class Timeline:
                 self._times_us[batch] = max(known)
         live = self._clock is not None
         return Moment(self._times_us.get(previous), live), Moment(self._times_us.get(batch), live)
+
+    def latest_us(self) -> int | None:
+        """The time of the latest batch that has one."""
+        return max(self._times_us.values(), default=None)
+
+
+class ReplayClock:
+    """A clock for rehearsals, which runs in real time but from the tick ``start_ms``, and keeps its ``readings``.
+
+    It waits for the first batch to take in the backlog, and shows the next tick at the second reading.
+    Its ticks fall on those of the wall clock, on which triggers fire.
+    """
+
+    def __init__(self, start_ms: int, step_ms: int):
+        self.readings: list[int] = []
+        self._start_ms = start_ms
+        self._step_ms = step_ms
+        self._lag_ms = 0
+
+    def __call__(self) -> int:
+        now_ms = wall_clock()
+        if len(self.readings) < 2:
+            self._lag_ms = now_ms - now_ms % self._step_ms - self._start_ms - len(self.readings) * self._step_ms
+        self.readings.append(now_ms - self._lag_ms)
+        return self.readings[-1]

@@ -15,11 +15,12 @@ from feedtide.operators import notices
 from feedtide.operators.anomalies import profiles
 from feedtide.operators.ranking import CONSOLE_TOP, TOP, top_k
 from feedtide.operators.reverts import vandalism_reverts
-from feedtide.operators.series import HOURS, QUIET_HOURS, hourly_series, page_panes, steady
+from feedtide.operators.series import HOURS, QUIET_HOURS, hourly_series, page_panes, steady, steady_series_at
 from feedtide.operators.windows import pane_counts
 from feedtide.session import cached, materialize, run_together, use_all_cores
 from feedtide.sinks import payloads
 from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, OUTPUTS, TOP_PAGES, TOP_USERS, VANDALISM, Output
+from feedtide.sinks.reports import print_top_channels
 from feedtide.sinks.tables import AppendTable
 from feedtide.sinks.targets import Target, open_target
 from feedtide.sources.subscription import read_subscription
@@ -63,13 +64,26 @@ def start_edit_monitor(
     checkpoint belongs to one of these two modes, and to one choice of outputs and windows.
     """
     stream = stream_notices(spark, lines) if isinstance(lines, str) else lines
-    target = open_target(spark, output, f"{checkpoint}/receipts") if isinstance(output, str) else output
-    if not Folder(spark, checkpoint).entries() and any(target.is_used(each.route) for each in settings.outputs):
-        raise ValueError("The output holds batches of another checkpoint, so this one's would be taken for repeats.")
+    target = claim_target(spark, output, checkpoint, settings.outputs)
     monitor = EditMonitor(spark, target, checkpoint, read_subscription(spark, channels), settings, clock)
     return start_batches(with_heartbeat(stream) if clock else stream, monitor.refresh, checkpoint, trigger)
 
 
+def claim_target(spark: SparkSession, output: str | Target, checkpoint: str, outputs: Sequence[Output]) -> Target:
+    """The target at ``output``, provided that no other checkpoint has published these outputs there."""
+    target = open_target(spark, output, f"{checkpoint}/receipts") if isinstance(output, str) else output
+    if not Folder(spark, checkpoint).entries() and any(target.is_used(each.route) for each in outputs):
+        raise ValueError("The output holds batches of another checkpoint, so this one's would be taken for repeats.")
+    return target
+
+
+def publish_profiles(target: Target, number: int, panes: DataFrame, ticks: range, settings: MonitorSettings) -> None:
+    """Publish the profiles of all ``ticks`` in one pass, from panes as `steady_series_at` takes them."""
+    series = steady_series_at(panes, ticks, settings.profile_hours, settings.quiet_hours)
+    with cached(payloads.anomaly_records(profiles(series))) as records:
+        target.publish(ANOMALIES.route, number, payloads.tick_bodies(records, ANOMALIES, ticks))
+
+
 @dataclass(frozen=True)
 class _Batch:
     """A micro-batch's subscribed edits, with what the outputs need to know about them."""
@@ -78,6 +92,7 @@ class _Batch:
     edits: DataFrame
     edit_count: int
     revert_count: int
+    earliest: Moment
     before: Moment
     now: Moment
 
@@ -105,9 +120,11 @@ class EditMonitor:
             TOP_USERS: (["channel", "username"], settings.window_ms),
             ANOMALIES: (["channel", "page"], settings.profile_hours * HOUR),
         }
+        # The windows compact in turn, so that no refresh pays for more than one.
+        every = settings.compact_every
         self._windows = {
-            output: WindowState(spark, f"{checkpoint}/windows/{output.name}", keys, width_ms, settings.compact_every)
-            for output, (keys, width_ms) in shapes.items()
+            output: WindowState(spark, f"{checkpoint}/windows/{output.name}", *shape, every, n * every // len(shapes))
+            for n, (output, shape) in enumerate(shapes.items())
             if output in settings.outputs
         }
         self._publishers = {
@@ -127,32 +144,34 @@ class EditMonitor:
         split = notices.split_notices(use_all_cores(lines))
         with cached(split.join(self._subscription, F.expr("substr(channel, 2) = subscribed"), "left")) as marked:
             kept = "parsed AND subscribed IS NOT NULL"
-            latest_us, reject_count, edit_count, revert_count = marked.selectExpr(
+            earliest_us, latest_us, reject_count, edit_count, revert_count = marked.selectExpr(
+                f"unix_micros(min(if({kept}, received_at, NULL)))",
                 "unix_micros(max(received_at))",
                 "count_if(NOT parsed)",
                 f"count_if({kept})",
                 f"count_if({kept} AND {reverts_vandalism('subscribed')})",
             ).first()
             before, now = self._timeline.advance(number, latest_us)
-            batch = _Batch(number, notices.accepted(marked.where(kept)), edit_count, revert_count, before, now)
+            edits, earliest = notices.accepted(marked.where(kept)), Moment(earliest_us, live=False)
+            batch = _Batch(number, edits, edit_count, revert_count, earliest, before, now)
             steps = [partial(self._publishers[output], batch) for output in self._settings.outputs]
             if reject_count:
                 steps.append(partial(self._quarantine.append, number, notices.rejected(marked.drop("subscribed"))))
             run_together(lines.sparkSession, steps)
 
     def _publish_log(self, batch: _Batch) -> None:
-        self._publish_records(LOG, batch, payloads.edit_records(batch.edits), batch.edit_count)
+        self._publish_records(LOG, batch.number, payloads.edit_records(batch.edits), batch.edit_count)
 
     def _publish_alerts(self, batch: _Batch) -> None:
         alerts = payloads.edit_records(vandalism_reverts(batch.edits))
-        self._publish_records(VANDALISM, batch, alerts, batch.revert_count)
+        self._publish_records(VANDALISM, batch.number, alerts, batch.revert_count)
 
     def _publish_channel_counts(self, batch: _Batch) -> None:
         counts = self._slide(CHANNEL_COUNTS, batch)
         if counts is not None:
             self._publish_snapshot(CHANNEL_COUNTS, batch, counts)
-            if shown := self._settings.console_top:
-                top_k(counts, "channel", shown).select("rank", "channel", "count").show(shown, truncate=False)
+            if self._settings.console_top:
+                print_top_channels(counts, self._settings.console_top)
 
     def _publish_top(self, output: Output, item: str, batch: _Batch) -> None:
         counts = self._slide(output, batch)
@@ -160,17 +179,28 @@ class EditMonitor:
             self._publish_snapshot(output, batch, top_k(counts, item, self._settings.top, within=["channel"]))
 
     def _publish_profiles(self, batch: _Batch) -> None:
+        """Publish the ticks that the batch has passed as delivery ``2 * batch``, and its own tick as the next."""
         step_ms, hours = self._settings.profile_refresh_ms, self._settings.profile_hours
-        window, tick_ms = self._windows[ANOMALIES], batch.now.tick(step_ms, includes_end=True)
-        window.add(batch.number, page_panes(batch.edits, step_ms), tick_ms)
-        # When time follows the notices, the tick is still open, and further edits revise its profiles.
-        revised = batch.edit_count and not batch.now.live
-        if tick_ms == batch.before.tick(step_ms, includes_end=True) and not revised:
+        earliest_ms, previous_ms, tick_ms = (
+            moment.tick(step_ms, includes_end=True) for moment in (batch.earliest, batch.before, batch.now)
+        )
+        # When time follows the notices, the last published tick is still open, and further edits revise it.
+        revising = earliest_ms is not None and not batch.now.live
+        if previous_ms is None:
+            first_ms = earliest_ms if revising else tick_ms
+        else:
+            first_ms = previous_ms if revising and earliest_ms <= previous_ms else previous_ms + step_ms
+        window = self._windows[ANOMALIES]
+        window.add(batch.number, page_panes(batch.edits, step_ms), first_ms if previous_ms is None else previous_ms)
+        if tick_ms is None or first_ms > tick_ms:
             return
+        if passed := range(first_ms, tick_ms, step_ms):
+            panes = window.panes(first_ms - hours * HOUR, passed[-1]).selectExpr("*", "tick_ms AS known_ms")
+            publish_profiles(self._target, 2 * batch.number, panes, passed, self._settings)
         panes = window.panes(tick_ms - hours * HOUR, tick_ms).selectExpr("*", "timestamp_millis(tick_ms) AS timestamp")
         series = steady(hourly_series(panes, tick_ms, hours, weight="count"), self._settings.quiet_hours)
         with cached(payloads.anomaly_records(profiles(series))) as records:
-            self._publish_records(ANOMALIES, batch, records, records.count())
+            self._publish_records(ANOMALIES, 2 * batch.number + 1, records, records.count())
 
     def _slide(self, output: Output, batch: _Batch) -> DataFrame | None:
         """Add the batch to the output's window, and give its counts unless there is no time yet."""
@@ -182,5 +212,5 @@ class EditMonitor:
         body = payloads.snapshot_body(rows, output, batch.now.tick(self._settings.refresh_ms))
         self._target.publish(output.route, batch.number, body)
 
-    def _publish_records(self, output: Output, batch: _Batch, records: DataFrame, count: int) -> None:
-        self._target.publish(output.route, batch.number, payloads.record_bodies(records, output, count))
+    def _publish_records(self, output: Output, number: int, records: DataFrame, count: int) -> None:
+        self._target.publish(output.route, number, payloads.record_bodies(records, output, count))

@@ -1,36 +1,17 @@
 """The activity application: from overlapping feed responses to each org's report of its busiest members."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.functions.times import DAY, REFRESH
 from feedtide.loads.feeds import FeedStore
-from feedtide.operators.ranking import TOP, top_k
 from feedtide.operators.rosters import first_rosters
 from feedtide.operators.windows import pane_counts
 from feedtide.session import materialize, use_all_cores
-from feedtide.sinks.reports import with_report_lines, write_org_reports
-from feedtide.sinks.tables import AppendTable
 from feedtide.sources.tables import read_landed, stream_landed
 from feedtide.streaming.clock import Clock, Timeline
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_batches, with_heartbeat
-from feedtide.streaming.window_state import COMPACT_EVERY, RunningTotals
-
-STANDINGS_SCHEMA = "org STRING, rank BIGINT, username STRING, count BIGINT, timestamp_ms BIGINT, line STRING"
-
-
-@dataclass(frozen=True)
-class LeaderboardSettings:
-    """The leaderboard's window, how many lines it reports and prints, and how many refreshes it keeps."""
-
-    window_ms: int = DAY
-    refresh_ms: int = REFRESH
-    top: int = TOP
-    console_lines: int = TOP
-    kept_standings: int = 30
-    compact_every: int = COMPACT_EVERY
+from feedtide.streaming.standings import LeaderboardSettings, Standings
+from feedtide.streaming.window_state import RunningTotals
 
 
 def start_leaderboard(
@@ -47,11 +28,11 @@ def start_leaderboard(
     """Start the activity application, or resume it from ``checkpoint``.
 
     ``roster`` holds raw roster pages, of which each org's earliest fetch is read once. ``polls`` is
-    where feed responses land, or a stream of them; each user's must arrive in ``poll_seq`` order.
+    where feed responses land, or a stream of them; `FeedStore` says what becomes of late ones.
     ``reports`` gets one text file per org. ``clock`` is as in `start_edit_monitor`.
     """
     stream = stream_landed(spark, polls, "polls") if isinstance(polls, str) else polls
-    members = first_rosters(use_all_cores(read_landed(spark, roster, "member_pages")))
+    members = first_rosters(use_all_cores(settings.followed(read_landed(spark, roster, "member_pages"))))
     board = Leaderboard(spark, members, reports, checkpoint, settings, clock)
     return start_batches(with_heartbeat(stream) if clock else stream, board.refresh, checkpoint, trigger)
 
@@ -68,11 +49,6 @@ def activity_window(
     return RunningTotals(spark, f"{checkpoint}/window", ["username"], settings.window_ms, settings.compact_every)
 
 
-def standings_table(spark: SparkSession, checkpoint: str) -> AppendTable:
-    """The rows behind the reports of its latest refreshes."""
-    return AppendTable(spark, f"{checkpoint}/standings", STANDINGS_SCHEMA)
-
-
 class Leaderboard:
     """Handles micro-batches of raw polls.
 
@@ -90,32 +66,22 @@ class Leaderboard:
         clock: Clock | None = None,
     ):
         self._members = materialize(members, "roster")
-        self._reports = reports
-        self._settings = settings
+        self._step_ms = settings.refresh_ms
         self._timeline = Timeline(spark, f"{checkpoint}/timeline", clock)
         self._feeds = feed_store(spark, checkpoint)
         self._window = activity_window(spark, checkpoint, settings)
-        self._standings = standings_table(spark, checkpoint)
+        self._standings = Standings(spark, reports, checkpoint, settings)
 
     def refresh(self, polls: DataFrame, batch: int) -> None:
         """Find the batch's new events, add them to the window, and write every org's report anew."""
         self._feeds.load(polls, batch)
-        latest_us = self._feeds.attempts.read(batch).selectExpr("unix_micros(max(timestamp))").first()[0]
-        step_ms = self._settings.refresh_ms
-        previous_ms, tick_ms = (moment.tick(step_ms) for moment in self._timeline.advance(batch, latest_us))
-        panes = pane_counts(self._feeds.events.read(batch), ["username"], step_ms)
-        self._window.slide(batch, panes, previous_ms, tick_ms)
+        moments = self._timeline.advance(batch, self._feeds.latest_us(batch))
+        previous_ms, tick_ms = (moment.tick(self._step_ms) for moment in moments)
+        panes = pane_counts(self._feeds.events.read(batch), ["username"], self._step_ms)
+        changed = self._members.join(self._window.slide(batch, panes, previous_ms, tick_ms), "username", "left_semi")
         if tick_ms is not None:
-            self._report(batch, tick_ms)
+            self._standings.refresh(batch, tick_ms, self._members, self._count, changed, orgs=self._members)
 
-    def _report(self, batch: int, tick_ms: int) -> None:
-        counts = self._members.join(self._window.counts(), "username")
-        leaders = top_k(counts, "username", self._settings.top, within=["org"]).selectExpr(
-            "org", "rank", "username", "count", f"{tick_ms}L AS timestamp_ms"
-        )
-        self._standings.append(batch, with_report_lines(leaders))
-        self._standings.expire(batch - self._settings.kept_standings)
-        lines = self._standings.read(batch)
-        write_org_reports(lines, self._members, self._reports)
-        if shown := self._settings.console_lines:
-            lines.orderBy("org", "rank").select("org", "line").show(shown, truncate=False)
+    def _count(self, members: DataFrame) -> DataFrame:
+        counts = self._window.counts(members.select("username"))
+        return members.join(counts, "username").selectExpr("*", "true AS is_member")

@@ -9,23 +9,25 @@ from feedtide.functions import exprs
 from feedtide.functions.times import DAY
 from feedtide.operators.bursts import CALM_EDITS, MAX_PAUSE, bursts, editor_sightings, fuse_runs, pane_runs
 from feedtide.operators.series import PAGE
-from feedtide.session import run_together
+from feedtide.operators.tallies import stack
+from feedtide.session import cached, run_together
 from feedtide.sinks.tables import AppendTable, MergeTable
 from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_batches
 from feedtide.streaming.window_state import COMPACT_EVERY
 
 RUN_SCHEMA = "channel STRING, page STRING, from_ms BIGINT, to_ms BIGINT, count BIGINT"
+BURST_SCHEMA = f"{RUN_SCHEMA}, editors BIGINT"
 SIGHTING_SCHEMA = "channel STRING, page STRING, pane_ms BIGINT, username STRING"
 
 
 class PageBursts:
-    """Checkpoints every page's runs and editors, divided by day. A micro-batch writes only its own.
+    """Keeps a table of bursts current. Behind it lie every page's runs and editors, all divided by day.
 
     A session window would have to drop late rows or emit everything again, and would hold all editors
     of a hot page in one value. Here every run stays open: a late row may extend or fuse runs of any age.
+    A micro-batch reads only the days that it touches, and further ones as far as its runs reach.
 
-    Given an ``alerts`` path, each micro-batch also appends there the bursts that overlap its own edits
-    of a page. That costs a scan of the checkpoint per batch, as `read` does per call.
+    Given an ``alerts`` path, each micro-batch also appends there the bursts that it has begun or changed.
     """
 
     def __init__(
@@ -40,35 +42,68 @@ class PageBursts:
         self._checkpoint = checkpoint
         self._max_pause_ms = max_pause_ms
         self._calm_edits = calm_edits
-        self._alerts = AppendTable(spark, alerts, f"{RUN_SCHEMA}, editors BIGINT") if alerts else None
+        self._alerts = AppendTable(spark, alerts, BURST_SCHEMA) if alerts else None
         self._runs = MergeTable(
             spark, f"{checkpoint}/runs", RUN_SCHEMA, self._fuse_within_days, compact_every, f"from_ms div {DAY}"
         )
         self._sightings = MergeTable(
             spark, f"{checkpoint}/editors", SIGHTING_SCHEMA, _distinct, compact_every, f"pane_ms div {DAY}"
         )
+        self._bursts = MergeTable(
+            spark, f"{checkpoint}/bursts", f"{BURST_SCHEMA}, batch BIGINT", _latest, compact_every, f"from_ms div {DAY}"
+        )
 
     def start(self, edits: DataFrame, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
         """Follow a stream of edits."""
         return start_batches(edits.select(*PAGE, "username", "timestamp"), self.update, self._checkpoint, trigger)
 
     def update(self, edits: DataFrame, batch: int) -> None:
-        """Merge one micro-batch."""
-        pieces, sightings = pane_runs(edits, self._max_pause_ms), editor_sightings(edits, self._max_pause_ms)
-        merges = [partial(self._runs.merge, batch, pieces), partial(self._sightings.merge, batch, sightings)]
-        run_together(edits.sparkSession, merges)
-        if self._alerts:
-            spans = pieces.groupBy(*PAGE).agg(*exprs("min(from_ms) AS first_ms", "max(to_ms) AS last_ms"))
-            of_pages = self._bursts(self._runs.read_uncombined().join(spans, list(PAGE), "left_semi"))
-            overlapping = of_pages.join(spans, list(PAGE)).where("to_ms >= first_ms AND from_ms <= last_ms")
-            self._alerts.append(batch, overlapping.drop("first_ms", "last_ms"))
+        """Merge one micro-batch, and upsert the bursts that it has a part in."""
+        if not self._bursts.needs(batch):
+            return
+        with cached(pane_runs(edits, self._max_pause_ms)) as pieces:
+            steps = [
+                partial(self._days_near, pieces),
+                partial(self._runs.merge, batch, pieces),
+                partial(self._sightings.merge, batch, editor_sightings(edits, self._max_pause_ms)),
+            ]
+            days = run_together(edits.sparkSession, steps)[0]
+            while True:
+                with cached(self._runs_through(pieces, days)) as runs:
+                    further = self._days_near(runs) - days
+                    if not further:
+                        return self._upsert(batch, runs, days)
+                days |= further
 
     def read(self) -> DataFrame:
         """All bursts so far, those still going on included."""
-        return self._bursts(self._runs.read_uncombined())
-
-    def _bursts(self, runs: DataFrame) -> DataFrame:
-        return bursts(runs, self._sightings.read_uncombined(), self._max_pause_ms, self._calm_edits)
+        return self._bursts.read().where("count IS NOT NULL").drop("batch")
+
+    def _days_near(self, runs: DataFrame) -> set[int]:
+        """The days on which a stored run may start that is part of one of these, or adjoins it."""
+        first, last = f"(from_ms - {2 * self._max_pause_ms}) div {DAY}", f"(to_ms + {self._max_pause_ms}) div {DAY}"
+        days = runs.selectExpr(f"explode(sequence({first}, {last})) AS day")
+        return set(days.selectExpr("collect_set(day)").first()[0])
+
+    def _runs_through(self, pieces: DataFrame, days: set[int]) -> DataFrame:
+        """The runs that hold the batch's stored pieces, as far as those days show them."""
+        stored = self._runs.read_uncombined(days).join(pieces, list(PAGE), "left_semi")
+        markers = pieces.selectExpr(*PAGE, "from_ms", "to_ms", "0L AS count")
+        runs = fuse_runs(stored.unionByName(markers), self._max_pause_ms, PAGE, "bool_or(count = 0) AS touched")
+        return runs.where("touched").drop("touched")
+
+    def _upsert(self, batch: int, runs: DataFrame, days: set[int]) -> None:
+        found = bursts(runs, self._sightings.read_uncombined(days), self._max_pause_ms, self._calm_edits)
+        if self._alerts:
+            self._alerts.append(batch, found)
+        # A burst that now starts earlier leaves its old key behind, as a row without a count.
+        absorbed = (
+            self._bursts.read_uncombined(days)
+            .join(runs.where(f"count > {self._calm_edits}").toDF(*PAGE, "start", "end", "total"), list(PAGE))
+            .where("from_ms > start AND from_ms <= end")
+            .select(*PAGE, "from_ms")
+        )
+        self._bursts.merge(batch, stack(found, absorbed).selectExpr("*", f"{batch}L AS batch"))
 
     def _fuse_within_days(self, runs: DataFrame) -> DataFrame:
         dated = runs.selectExpr("*", f"from_ms div {DAY} AS day")
@@ -77,3 +112,8 @@ class PageBursts:
 
 def _distinct(sightings: DataFrame) -> DataFrame:
     return sightings.distinct()
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    latest = versions.groupBy(*PAGE, "from_ms").agg(*exprs("max(struct(batch, to_ms, count, editors)) AS latest"))
+    return latest.selectExpr(*PAGE, "from_ms", "latest.*")

@@ -1,47 +1,66 @@
 """Matching each undo with the edit that it names, whichever of the two arrives first."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.operators.undos import match, targets, undos
-from feedtide.streaming.dedup import thin_copies
-from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_appending
+from feedtide.functions import exprs
+from feedtide.functions.comments import revision_range
+from feedtide.operators.undos import MATCH_SCHEMA, REVISION, match, targets, undos
+from feedtide.session import cached, run_together
+from feedtide.sinks.tables import AppendTable, MergeTable
+from feedtide.streaming.queries import EVERY_REFRESH, Trigger, start_batches
+from feedtide.streaming.window_state import COMPACT_EVERY
+
+UNDO_SCHEMA = "channel STRING, revision STRING, page STRING, diff STRING, username STRING, timestamp TIMESTAMP"
+TARGET_SCHEMA = "channel STRING, revision STRING, target_diff STRING, target_username STRING, target_at TIMESTAMP"
+
+_RANGE = revision_range("revision")
 
 
-def start_undo_match(
-    edits: DataFrame,
-    table: str,
-    checkpoint: str,
-    trigger: Trigger = EVERY_REFRESH,
-    max_delay: str | None = None,
-    undo_shards: int = 1,
-    target_shards: int = 4,
-) -> StreamingQuery:
-    """Append each distinct match in a stream of edits to the Parquet ``table``.
+def start_undo_match(edits: DataFrame, table: str, checkpoint: str, trigger: Trigger = EVERY_REFRESH) -> StreamingQuery:
+    """Append each distinct match in a stream of edits to the Parquet ``table``, however late its rows come."""
+    return start_batches(edits, UndoMatcher(edits.sparkSession, table, checkpoint).update, checkpoint, trigger)
 
-    This is a stream-stream join, whose state holds the edits that await a match. By default rows match
-    however late they come. A ``max_delay`` such as '6 hours' bounds the state, and drops later rows.
 
-    Adaptive execution can't split a streaming join, so its key is salted: each side is dealt to its own
-    shards and copied to those of the other. Undos are rare, which makes ``target_shards`` the cheap one.
+class UndoMatcher:
+    """Checkpoints the undos and their possible targets in two tables, divided by revision range.
+
+    A micro-batch reads only the ranges that it names, and pairs its new rows with the other side by
+    batch joins. Unlike a streaming join, those are split by adaptive execution where a revision is hot.
     """
 
-    def arriving(rows: DataFrame, time_column: str) -> DataFrame:
-        thinned = thin_copies(rows, rows.columns)
-        return thinned.withWatermark(time_column, max_delay) if max_delay else thinned
+    def __init__(self, spark: SparkSession, table: str, checkpoint: str, compact_every: int = COMPACT_EVERY):
+        self.matches = AppendTable(spark, table, MATCH_SCHEMA)
+        self._undos = MergeTable(spark, f"{checkpoint}/undos", UNDO_SCHEMA, _distinct, compact_every, _RANGE)
+        self._targets = MergeTable(spark, f"{checkpoint}/targets", TARGET_SCHEMA, _distinct, compact_every, _RANGE)
+
+    def update(self, edits: DataFrame, batch: int) -> None:
+        """Append the batch's matches. Its rows are stored after that, so a redo finds the same ones new."""
+        with cached(undos(edits)) as undo_rows, cached(targets(edits)) as target_rows:
+            self.matches.append(batch, self.new_matches(undo_rows, target_rows))
+            merges = [partial(self._undos.merge, batch, undo_rows), partial(self._targets.merge, batch, target_rows)]
+            run_together(edits.sparkSession, merges)
 
-    undo_rows = arriving(undos(edits), "timestamp").dropDuplicates()
-    target_rows = arriving(targets(edits), "target_at")
-    matches = match(
-        undo_rows.selectExpr("*", _dealt("undo_shard", undo_shards), _copied("target_shard", target_shards)),
-        target_rows.selectExpr("*", _dealt("target_shard", target_shards), _copied("undo_shard", undo_shards)),
-    )
-    return start_appending(matches.dropDuplicates(), table, checkpoint, trigger)
+    def new_matches(self, undo_rows: DataFrame, target_rows: DataFrame) -> DataFrame:
+        """The matches that these rows add to those among the stored ones."""
+        named = undo_rows.select(*REVISION).union(target_rows.select(*REVISION))
+        ranges = set(named.selectExpr(f"collect_set({_RANGE})").first()[0])
+        waiting = self._undos.read_uncombined(ranges).join(named, REVISION, "left_semi")
+        undone = undo_rows.unionByName(waiting).select(*REVISION).distinct()
+        stored_targets = self._targets.read_uncombined(ranges)
+        candidates = (rows.join(undone, REVISION, "left_semi") for rows in (target_rows, stored_targets))
+        all_undos, all_targets = _with_novelty(undo_rows, waiting), _with_novelty(*candidates)
+        by_new_undos = match(all_undos.where("is_new"), all_targets)
+        return by_new_undos.union(match(all_undos.where("NOT is_new"), all_targets.where("is_new")))
 
 
-def _dealt(name: str, shards: int) -> str:
-    return f"pmod(xxhash64(*), {shards}) AS {name}"
+def _with_novelty(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of both, and whether each ``is_new``."""
+    both = arrived.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
+    return both.groupBy(*arrived.columns).agg(*exprs("bool_and(is_new) AS is_new"))
 
 
-def _copied(name: str, shards: int) -> str:
-    return f"explode(sequence(0L, {shards - 1}L)) AS {name}"
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

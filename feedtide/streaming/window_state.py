@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtide.functions.times import HOUR, floor_to
 from feedtide.operators.windows import sum_counts
 from feedtide.sinks.tables import MergeTable
 
@@ -16,16 +17,24 @@ class WindowState:
 
     Spark cannot rank a streaming aggregate, and its sliding windows would update hundreds or thousands
     of entries per row. Here a batch writes only its own pane counts, and a refresh is a batch query
-    over the live panes. Expired panes are never stored, and compaction drops those that have aged.
+    over the live panes. Expired panes are never stored. The others are divided by hour, so that a
+    compaction leaves closed hours alone and drops aged ones whole.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], width_ms: int, compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        width_ms: int,
+        compact_every: int = COMPACT_EVERY,
+        head_start: int = 0,
     ):
         self.keys = list(keys)
         self._width_ms = width_ms
         self._unexpired = "true"
-        self._table = MergeTable(spark, path, _schema(keys, "tick_ms", "count"), self._combine, compact_every)
+        schema, hour = _schema(keys, "tick_ms", "count"), f"{floor_to('tick_ms - 1', HOUR)} div {HOUR}"
+        self._table = MergeTable(spark, path, schema, self._combine, compact_every, hour, head_start)
 
     def needs(self, batch: int) -> bool:
         """Whether ``batch`` is still to be added."""
@@ -35,15 +44,16 @@ class WindowState:
         """Add a batch's ``count`` per key and ``tick_ms``, and forget what has expired by ``now_ms``."""
         if now_ms is not None:
             self._unexpired = f"tick_ms > {now_ms - self._width_ms}L"
-        self._table.merge(batch, panes)
+        self._table.merge(batch, panes, None if now_ms is None else (now_ms - self._width_ms) // HOUR)
 
     def stored(self) -> DataFrame:
-        """One row per key and stored pane."""
+        """One row per key and stored pane; the oldest hour may still hold some that have expired."""
         return self._table.read()
 
     def panes(self, after_ms: int, through_ms: int) -> DataFrame:
         """The partial counts of the panes that end in that span."""
-        return self._table.read_uncombined().where(_ends_in(after_ms, through_ms))
+        hours = range(after_ms // HOUR, (through_ms - 1) // HOUR + 1)
+        return self._table.read_uncombined(hours).where(_ends_in(after_ms, through_ms))
 
     def counts(self, tick_ms: int) -> DataFrame:
         """``count`` per key in the window that ends at ``tick_ms``."""
@@ -68,8 +78,11 @@ class RunningTotals:
         self._window = WindowState(spark, f"{path}/panes", keys, width_ms, compact_every)
         self._totals = MergeTable(spark, f"{path}/totals", _schema(keys, "count"), self._combine, compact_every)
 
-    def slide(self, batch: int, panes: DataFrame, from_ms: int | None, to_ms: int | None) -> None:
-        """Add a batch's panes, and move the window's end from one tick to another; None is before any."""
+    def slide(self, batch: int, panes: DataFrame, from_ms: int | None, to_ms: int | None) -> DataFrame:
+        """Add a batch's panes, and move the window's end from one tick to another; None is before any.
+
+        Gives the keys whose count may have changed, with repeats.
+        """
         changes = panes.where("false" if to_ms is None else _ends_in(to_ms - self._width_ms, to_ms))
         if from_ms is not None:
             entering = self._window.panes(from_ms, to_ms)
@@ -78,10 +91,11 @@ class RunningTotals:
         # The panes are added last, so that a redone batch corrects the totals from the same ones.
         self._totals.merge(batch, changes.drop("tick_ms"))
         self._window.add(batch, panes, to_ms)
+        return changes.select(*self._window.keys)
 
-    def counts(self) -> DataFrame:
-        """``count`` per key, where the last slide left the window."""
-        return self._totals.read()
+    def counts(self, keys: DataFrame | None = None) -> DataFrame:
+        """``count`` for the given keys or for all, where the last slide left the window."""
+        return self._totals.read() if keys is None else self._totals.read_matching(keys)
 
     def _combine(self, changes: DataFrame) -> DataFrame:
         return sum_counts(changes, self._window.keys).where("count != 0")

@@ -7,7 +7,7 @@ from tests.support import T, event, feed, poll, roster, roster_page, rows, table
 
 
 def parsed(spark, polls):
-    return activity.parse_polls(table(spark, "polls", polls))
+    return activity.parse_polls(table(spark, "polls", polls), for_rejects=True)
 
 
 def test_high_water_mark(spark):
@@ -26,8 +26,9 @@ def test_high_water_mark(spark):
 def test_only_a_strictly_valid_array_is_a_good_body(spark):
     # Made up for the test: deliberately malformed JSON.
     bodies = [None, "", "[1", "[1] x", "[1][2]", "[1],[2]", "[1]]", "[1,]", "[NaN]", "['a']", "{}", "null", '"[]"']
+    bodies.append(feed(5) + ',"nothing follows the document"] junk')
     rejects = activity.rejects(parsed(spark, [poll(seq, body) for seq, body in enumerate([*bodies, " [\n] "])]))
-    assert rows(rejects, "poll_seq", "reason") == [(seq, "body") for seq in range(len(bodies))]
+    assert rows(rejects, "poll_seq", "reason", "detail") == [(seq, "body", body) for seq, body in enumerate(bodies)]
 
 
 def test_a_bad_element_never_costs_its_siblings(spark):
@@ -39,7 +40,27 @@ def test_a_bad_element_never_costs_its_siblings(spark):
     assert rows(activity.valid_events(responses), "element_no", "id") == list(enumerate([7, 8, 9, -3, 7, 2**63 - 1]))
     details = dict(rows(activity.rejects(responses), "element_no", "detail"))
     assert list(details) == list(range(len(good), len(elements)))
-    assert list(details.values())[-4:] == elements[-4:]
+    assert list(details.values()) == elements[len(good) :]
+
+
+def test_a_rejected_element_keeps_its_very_text(spark):
+    elements = ['{"type":"PushEvent", "id":7.0}', '[ 1,\n[ {} ] ]', r'"a, \"]\\"', '{"\\u00e9" : "}{é"}', "1E2", "null"]
+    body = " [\n" + " ,\t".join([feed(1)[1:-1], *elements]) + "\r\n] "
+    assert rows(activity.rejects(parsed(spark, [poll(1, body)])), "element_no", "detail") == list(enumerate(elements, 1))
+
+
+def test_an_element_beyond_the_limits_of_the_parser_costs_no_sibling(spark):
+    # Made up for the test: valid JSON of absurd size, and the same with a flaw.
+    huge = ['{"id":' + "9" * 1200 + "}", "[" * 1100 + "]" * 1100, json.dumps({"k" * 60_000: [-1.5e3, True, "\n"]})]
+    flaws = [", 01", ", [1,]", ", tru", ', "\t"', ", 1 2", ', {1:2}', "], [", ", \x02", ', "\\x"']
+    good = feed(5)[1:-1]
+    bodies = [f"[{element}, {good}]" for element in [*huge, *(huge[0] + flaw for flaw in flaws), huge[1][1:]]]
+    responses = parsed(spark, [poll(seq, body) for seq, body in enumerate(bodies)])
+    assert rows(activity.valid_events(responses), "poll_seq", "element_no", "id") == [(n, 1, 5) for n in range(3)]
+    rejects = [row[1:] for row in rows(activity.rejects(responses), "poll_seq", "reason", "detail")]
+    assert rejects == [("element", element) for element in huge] + [("body", body) for body in bodies[3:]]
+    pages = table(spark, "member_pages", [roster_page(f'[{huge[1]},{{"login":"ann"}}]')])
+    assert rows(rosters.listed_members(rosters.parse_pages(pages)), "username") == [("ann",)]
 
 
 def test_streaks_run_across_missing_attempts_and_blocks(spark):

@@ -4,8 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from feedtide import cli
+from feedtide.loads.feeds import FeedStore
 from feedtide.session import materialize, shared_folder
-from tests.support import data_dir, feed, land, notice, poll, roster, roster_page, rows
+from feedtide.sinks.delivery import FolderSender, Retries
+from feedtide.sinks.targets import WebTarget
+from tests.support import data_dir, feed, land, notice, poll, roster, roster_page, rows, table
 
 
 @pytest.fixture
@@ -28,19 +31,58 @@ def test_edit_monitor_on_json_lines_with_a_channel_file(spark, run, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/state/quarantine"), "message") == [("{cut off",)]
 
 
-def test_leaderboard(run, tmp_path, capsys):
-    pages = land(tmp_path / "roster", "member_pages", [roster_page(roster("ann"))])
-    polls = land(tmp_path / "feed", "polls", [poll(1, feed(1))])
-    run(f"leaderboard --replay --roster {pages} --feed {polls} --reports {tmp_path}/out --checkpoint {tmp_path}/state")
-    report = (tmp_path / "out/org-acme.txt").read_text()
-    assert report.startswith("#01 - ann.") and report.strip() in capsys.readouterr().out
+@pytest.mark.parametrize("mode", ["", "--follow-rosters"])
+def test_leaderboard_follows_the_named_orgs_and_prints_their_whole_reports(run, tmp_path, capsys, mode):
+    names = [f"user{n:02d}" for n in range(25)]
+    pages = land(tmp_path / "roster", "member_pages", [roster_page(roster(*names), org=org) for org in "abc"])
+    polls = land(tmp_path / "feed", "polls", [poll(1, feed(1), name) for name in names])
+    run(
+        f"leaderboard --replay {mode} --org a c --roster {pages} --feed {polls}"
+        f" --reports {tmp_path}/out --checkpoint {tmp_path}/state"
+    )
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["org-a.txt", "org-c.txt"]
+    report = (tmp_path / "out/org-c.txt").read_text()
+    assert report.startswith("#01 - user00.") and len(report.splitlines()) == 20
+    assert capsys.readouterr().out == f"a\n{report}\nc\n{report}\n"
+
+
+def test_upkeep_commands(spark, run, tmp_path, capsys):
+    polls = land(tmp_path / "feed", "polls", [poll(1, '[{"id":"1","type":"NewEvent"},7]')])
+    run(f"load-polls --input {polls} --store {tmp_path}/state")
+    run(f"replay-quarantine --store {tmp_path}/state")
+    assert capsys.readouterr().out == "1 events recovered so far, 1 rejects left\n"
+
+    down = FolderSender(str(tmp_path / "down"), refuses=lambda message: True)
+    body = spark.sql("SELECT 0L AS chunk, 0L AS records, '[]' AS body")
+    WebTarget(spark, down, f"{tmp_path}/state/receipts", Retries(1)).publish("api/add_log", 0, body)
+    run(f"resend --checkpoint {tmp_path}/state --output {tmp_path}/up")
+    assert capsys.readouterr().out == "api/add_log: 0 still pending\n"
+    assert [path.read_text() for path in (tmp_path / "up").iterdir()] == ["[]"]
+
+    for number in range(2):
+        FeedStore(spark, f"{tmp_path}/state/more", compact_every=1).load(table(spark, "polls", []), number)
+    run(f"superseded {tmp_path}/state")
+    assert capsys.readouterr().out == f"{tmp_path}/state/more/cursors/{0:012d}-snapshot\n"
 
 
 def test_query_at_a_chosen_time(spark, run, tmp_path):
     run(f"query anomaly_profile --data {data_dir('sf0.001')} --as-of 2024-01-02T01:00+01:00 --output {tmp_path}/out")
     assert set(rows(spark.read.parquet(f"{tmp_path}/out"), "timestamp_ms")) == {(1704153600000,)}
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("page_counts --as-of 2024-01-02", "takes no --as-of"),
+        ("top_pages", "needs --as-of"),
+        ("vandalism_classifier", "needs --split"),
+        ("leaderboard_restart", "needs --stop"),
+    ],
+)
+def test_a_query_must_be_given_just_the_times_that_it_takes(run, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        run("query page_counts --data anywhere --as-of 2024-01-02")
+        run(f"query {arguments} --data anywhere")
+    assert complaint in capsys.readouterr().err
 
 
 def test_every_query_is_listed_with_its_purpose(run, capsys):

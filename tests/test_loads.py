@@ -1,5 +1,6 @@
 """Loads that are repeated, cut differently, interrupted or resumed by another process."""
 
+import json
 import os
 
 import pytest
@@ -11,8 +12,9 @@ from feedtide.loads.notices import NoticeStore
 from feedtide.loads.panes import PagePanes
 from feedtide.loads.rosters import RosterHistory
 from feedtide.operators.windows import sum_counts
-from feedtide.sinks.tables import AppendTable, MergeTable
+from feedtide.sinks.tables import AppendTable, MergeTable, superseded_paths
 from feedtide.sources.replay import split_in_order
+from feedtide.sources.tables import stream_landed
 from tests.support import T, crash_once, edit, feed, land, line, notice, poll, roster, roster_page, rows, table
 
 COUNTS = "key BIGINT, count BIGINT"
@@ -65,9 +67,18 @@ def test_separate_runs_remove_nothing_but_tell_what_is_superseded(spark, tmp_pat
         counter_table(spark, tmp_path, 1, "key div 10").merge(number, table(spark, COUNTS, [(key, 1) for key in keys]))
     superseded = counter_table(spark, tmp_path, 1, "key div 10").superseded_paths()
     assert sorted(superseded) == [f"{tmp_path}/{0:012d}-snapshot/part=1", f"{tmp_path}/{1:012d}-snapshot"]
+    assert superseded_paths(spark, str(tmp_path)) == superseded
     assert len(os.listdir(tmp_path)) == 4
 
 
+def test_a_lookup_combines_only_the_keys_that_it_names(spark, tmp_path):
+    counter_table(spark, tmp_path, 9).merge(0, table(spark, COUNTS, [(key, 1) for key in range(500)]))
+    combined = []
+    counts = MergeTable(spark, str(tmp_path), COUNTS, lambda given: combined.extend(rows(given)) or given, 9)
+    counts.read_matching(table(spark, "key BIGINT", [(3,), (3,), (7,), (900,)]))
+    assert combined == [(3, 1), (7, 1)]
+
+
 def test_splitting_keeps_every_row_and_the_order(spark):
     edits = table(spark, "edits", [edit(ms) for ms in [*range(60), *[30] * 20]])
     parts = [rows(part, "unix_millis(landed_at)") for part in split_in_order(edits, "landed_at", 3)]
@@ -97,6 +108,49 @@ def test_marks_survive_a_crash_and_polls_that_come_again(spark, tmp_path, monkey
     assert rows(store.events.read(), "id") == [(6,), (7,)]
     assert rows(store.cursors.read()) == [("ann", 7, 3, T + 3000, 2)]
     assert rows(store.account()) == [("ann", 4, 6, 2, 2)]
+    assert rows(store.quarantine.read(), "load", "poll_seq", "reason") == [(0, 1, "element"), (1, 3, "status")]
+
+
+def test_a_poll_stored_late_counts_within_a_backlog_and_is_quarantined_after_it(spark, tmp_path):
+    late = poll(1, feed(2, 1))
+    landing = land(tmp_path / "in", "polls", [poll(0, feed(1)), poll(2, feed(3))])
+    early, patient = FeedStore(spark, str(tmp_path / "early")), FeedStore(spark, str(tmp_path / "patient"))
+    early.load_new_files(landing)
+    for store in (early, early, patient):
+        store.load_new_files(land(tmp_path / "in", "polls", [late, late]))
+    assert rows(patient.events.read(), "id") == [(2,), (3,)] and rows(patient.quarantine.read()) == []
+    assert rows(early.events.read(), "id") == [(3,)]
+    assert rows(early.quarantine.read(), "poll_seq", "reason", "detail") == [(1, "late", late[4])]
+    with pytest.raises(ValueError, match="out of order"):
+        stream_landed(spark, landing, "polls", max_bytes_per_batch=1)
+
+
+def test_the_quarantine_is_faithful_and_its_replay_adds_each_event_once(spark, tmp_path):
+    def body(*pairs):
+        return json.dumps([{"id": event_id, "type": kind} for event_id, kind in pairs])
+
+    invalid = [(7.0, "PushEvent"), (8, "Newevent"), (8, " NewEvent"), (8, "NéwEvent"), (8, "NewEvent\n")]
+    polls = [
+        poll(0, body((1, "NewEvent"), (50, "PushEvent"))),
+        poll(1, body((1, "NewEvent"), (2, "OtherEvent"), (2, "NewEvent"), (60, "NewEvent"), (60, "PushEvent"))),
+        *(poll(seq, text) for seq, text in enumerate([body(*invalid), None, ""], 2)),
+    ]
+    FeedStore(spark, str(tmp_path)).load(table(spark, "polls", polls), 0)
+    for _ in range(2):
+        store = FeedStore(spark, str(tmp_path))
+        recovered = rows(store.replay_quarantine(), "id", "event_type", "poll_seq", "sightings", "added")
+        assert recovered == [(1, "NewEvent", 0, 2, False), (2, "OtherEvent", 1, 2, True), (60, "NewEvent", 1, 1, False)]
+        assert rows(store.events.read(), "id", "unix_millis(timestamp)") == [(2, T + 1000), (60, T + 1000)]
+    left = [row[2] for row in rows(store.still_rejected(), "poll_seq", "element_no", "detail")]
+    assert left == [*(body(pair)[1:-1] for pair in invalid), None, ""]
+
+
+def test_a_small_archive_load_writes_only_its_own_rows(spark, tmp_path):
+    archive = EditArchive(spark, str(tmp_path))
+    for number, revisions in enumerate([range(5000), [4999, 5000]]):
+        archive.load(table(spark, "edits", [edit(diff=f"diff={n}") for n in revisions]), number)
+    assert [spark.read.parquet(str(load)).count() for load in sorted((tmp_path / "changes").iterdir())] == [5000, 2]
+    assert rows(archive.changes.read(), "count(*)", "sum(sightings)") == [(5001, 5002)]
 
 
 def test_the_archive_keeps_the_earliest_sighting_whenever_it_lands(spark, tmp_path):

@@ -119,6 +119,7 @@ def test_query_equals_its_sql(results, awkward_dir, name):
     "name",
     """anomaly_payload edit_archive_upsert edit_log_payload edit_monitor_job feed_gaps leaderboard_job
     page_edit_forecast page_rhythm_clusters pane_counts_merge undo_chains vandal_groups vandalism_classifier
+    edit_monitor_catch_up quarantine_replay roster_follow_job stream_page_bursts stream_undo_match undelivered_resend
     """.split(),
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, name):

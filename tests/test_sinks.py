@@ -2,6 +2,7 @@ import hashlib
 import io
 import json
 import os
+import time
 import urllib.request
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark import TaskContext
 
 from feedtide.sinks import payloads
 from feedtide.sinks.delivery import FolderSender, HttpSender, Message, Retries, deliver
-from feedtide.sinks.files import safe_name
+from feedtide.sinks.files import safe_name, shared_address
 from feedtide.sinks.reports import with_report_lines, write_org_reports, write_report
 from feedtide.sinks.targets import FolderTarget, WebTarget, open_target
 from tests.support import edit, rows, table
@@ -38,14 +39,14 @@ def test_nothing_to_report_is_still_a_body(spark):
     assert rows(snapshot) == [(0, 0, '{"timestamp":1,"page_edits":[]}')]
 
 
-def test_bodies_are_bounded_complete_and_the_same_however_the_records_lie(spark):
-    edits = [edit(n) for n in range(8000)] + [edit(3)] * 4000
+def test_bodies_are_full_ordered_and_the_same_however_the_records_lie(spark):
+    edits = [edit(n) for n in range(8000)] + [edit(3)] * 4001
     records = payloads.edit_records(table(spark, "edits", edits))
     bodies = rows(payloads.record_bodies(records, payloads.LOG, len(edits)))
     assert bodies == rows(payloads.record_bodies(records.repartition(3), payloads.LOG, len(edits)))
-    assert len({chunk for chunk, _, _ in bodies}) == len(bodies) and max(size for _, size, _ in bodies) == 100
+    assert [body[:2] for body in bodies] == [*((chunk, 100) for chunk in range(120)), (120, 1)]
     times = [record["timestamp"] for _, _, body in bodies for record in json.loads(body)]
-    assert sorted(times) == sorted(e[5] for e in edits)
+    assert times == sorted(e[5] for e in edits)
 
 
 def test_a_refusal_stops_nothing_and_a_resend_adds_nothing(spark, tmp_path):
@@ -105,10 +106,37 @@ def test_a_batch_with_receipts_is_not_sent_again(spark, tmp_path):
     for service in ("first", "second"):
         target = WebTarget(spark, FolderSender(str(tmp_path / service)), str(tmp_path / "receipts"))
         target.publish("api/add_log", 4, bodies)
-    assert rows(target.receipts("api/add_log")) == [("api/add_log", 4, 0, 0, True, 1)]
+    assert rows(target.receipts("api/add_log").drop("key")) == [("api/add_log", 4, 0, 0, True, 1, None)]
     assert len(files(tmp_path / "first")) == 1 and not (tmp_path / "second").exists()
 
 
+def test_a_hanging_service_costs_one_timeout_and_its_bodies_are_resent_once(spark, tmp_path):
+    def hanging(message):
+        time.sleep(0.2)
+        raise TimeoutError("no answer")
+
+    def target(sender, **retries):
+        return WebTarget(spark, sender, str(tmp_path / "receipts"), Retries(first_pause_s=0, **retries))
+
+    route, texts = "api/add_log", [f'["é{n:02d}"]' for n in range(60)]
+    bodies = table(spark, BODIES, [(0, n, 1, text) for n, text in enumerate(texts)]).drop("batch")
+    target(hanging, patience_s=0.1).publish(route, 3, bodies)
+    assert rows(target(hanging).pending(route), "count(body)", "sum(attempts)") == [(60, 8)]
+    target(FolderSender(str(tmp_path / "first"), lambda message: message.chunk == 59)).resend(route)
+    assert rows(target(hanging).pending(route), "batch", "body") == [(3, texts[59])]
+    for _ in range(2):
+        target(FolderSender(str(tmp_path / "second"))).resend(route)
+    assert [sorted(files(tmp_path / name).values()) for name in ("first", "second")] == [texts[:59], texts[59:]]
+    assert target(hanging).resent(route).count() == 60
+
+
+def test_a_cluster_refuses_a_folder_that_is_local_to_each_machine(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedtide.sinks.files.is_local", lambda session: False)
+    with pytest.raises(ValueError, match="local to each machine"):
+        write_report(table(spark, "rank BIGINT, line STRING", []), str(tmp_path))
+    assert shared_address(spark, f"{spark.conf.get('spark.checkpoint.dir')}/reports").startswith("file:")
+
+
 def test_the_address_picks_the_target(spark, tmp_path):
     assert isinstance(open_target(spark, "https://service.example", str(tmp_path)), WebTarget)
     assert isinstance(open_target(spark, str(tmp_path), str(tmp_path)), FolderTarget)

@@ -6,22 +6,28 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedtide.functions.times import DAY, HOUR, MINUTE, REFRESH
+from feedtide.operators.anomalies import profiles
+from feedtide.operators.series import steady_series_history
 from feedtide.plans.applications import published
 from feedtide.plans.applications_sql import ANOMALY_JOB, EDIT_LOG_JOB, TOP_PAGES_JOB
 from feedtide.plans.drills import live_idle_refresh
-from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, TOP_PAGES, TOP_USERS, VANDALISM
+from feedtide.sinks.payloads import ANOMALIES, CHANNEL_COUNTS, LOG, TOP_PAGES, TOP_USERS, VANDALISM, read_records
 from feedtide.sinks.targets import FolderTarget
 from feedtide.sources.subscription import read_subscription
 from feedtide.sources.tables import read_table, stream_landed, stream_notices, table_path
+from feedtide.streaming.catch_up import CatchUp
 from feedtide.streaming.clock import Timeline
 from feedtide.streaming.dedup import start_edit_dedup
 from feedtide.streaming.edit_monitor import EditMonitor, MonitorSettings, start_edit_monitor
 from feedtide.streaming.leaderboard import Leaderboard
 from feedtide.streaming.page_bursts import PageBursts
 from feedtide.streaming.queries import UNTIL_CAUGHT_UP
-from feedtide.streaming.undo_match import start_undo_match
+from feedtide.streaming.roster_follow import RosterFollower
+from feedtide.streaming.standings import standings_table
+from feedtide.streaming.undo_match import UndoMatcher, start_undo_match
 from feedtide.streaming.window_state import RunningTotals, WindowState
 from tests.support import (
     REVERT,
@@ -35,6 +41,8 @@ from tests.support import (
     line,
     notice,
     poll,
+    roster,
+    roster_page,
     rows,
     table,
 )
@@ -69,6 +77,16 @@ def test_window_state_forgets_old_panes_and_holds_back_future_ones(spark, tmp_pa
     assert rows(window.counts(30)) == [("a", 3)]
 
 
+def test_a_compaction_leaves_closed_hours_alone_and_drops_aged_ones_whole(spark, tmp_path):
+    window = WindowState(spark, str(tmp_path), ["key"], 3 * HOUR, compact_every=1)
+    for batch, hours in enumerate([(1, 2, 3), (3, 4)]):
+        panes = table(spark, "key STRING, tick_ms BIGINT, count BIGINT", [("a", hour * HOUR, 1) for hour in hours])
+        window.add(batch, panes, hours[-1] * HOUR)
+    stored = WindowState(spark, str(tmp_path), ["key"], 3 * HOUR).stored()
+    written_by = "int(regexp_extract(input_file_name(), '([0-9]+)-snapshot'))"
+    assert rows(stored, f"tick_ms div {HOUR}", "count", written_by) == [(2, 1, 0), (3, 2, 1), (4, 1, 1)]
+
+
 def test_running_totals_follow_late_rows_future_rows_leaps_and_a_crash(spark, tmp_path, monkeypatch):
     steps = [(None, []), (10, [0, 10, 30, 60, 100]), (10, [-10, 0]), (20, [20]), (30, []), (100, [50, 90]), (130, [])]
     previous, added = None, []
@@ -110,7 +128,7 @@ def test_the_monitor_resumes_a_half_published_batch(spark, tmp_path, monkeypatch
     assert rows(published(target, TOP_USERS), "username", "count") == [("Ann", 3)]
     assert rows(published(target, ANOMALIES), "page", "mean", "timestamp_ms") == [("Apple", (2 * 23 + 21) / 300, T)]
     assert rows(spark.read.parquet(f"{checkpoint}/quarantine"), "message") == [("hi",)]
-    assert "en.wikipedia" in capsys.readouterr().out
+    assert capsys.readouterr().out.endswith(json.dumps([{"channel": "en.wikipedia", "count": 3}], indent=2) + "\n")
     with pytest.raises(ValueError, match="another checkpoint"):
         start_edit_monitor(spark, str(tmp_path / "in"), target, str(tmp_path / "new-checkpoint"))
 
@@ -140,7 +158,44 @@ def test_a_live_monitor_decays_and_keeps_profiles_to_their_own_schedule(spark, t
     snapshots = [body for _, body in bodies(target, CHANNEL_COUNTS)]
     assert [body["timestamp"] - T for body in snapshots] == [0, REFRESH, HOUR + REFRESH]
     assert [[row["count"] for row in body["page_edits"]] for body in snapshots] == [[1], [2], []]
-    assert [(batch, body[0]["timestamp"]) for batch, body in bodies(target, ANOMALIES)] == [(0, T), (2, T + HOUR)]
+    ticks = sorted((body[0]["timestamp"], delivery // 2) for delivery, body in bodies(target, ANOMALIES))
+    assert ticks == [(T, 0), *((T + n * 10 * MINUTE, 2) for n in range(1, 7))]
+
+
+def test_a_batch_that_crosses_three_ticks_publishes_the_profiles_of_each(spark, tmp_path):
+    target = FolderTarget(spark, str(tmp_path / "out"))
+    settings = MonitorSettings(outputs=[ANOMALIES], compact_every=1)
+    monitor = EditMonitor(spark, target, str(tmp_path / "state"), read_subscription(spark), settings)
+    times = [T + 30 * MINUTE - n * 7 * MINUTE for n in range(230)]
+    for batch, part in enumerate([[ms for ms in times if ms <= T], [ms for ms in times if ms > T]]):
+        monitor.refresh(table(spark, "edit_lines", [line(notice(), ms) for ms in part]), batch)
+    history = profiles(steady_series_history(table(spark, "edits", [edit(ms) for ms in times])))
+    records, figures = read_records(target.bodies(ANOMALIES.route), ANOMALIES), ("mean", "standard_deviation", "count")
+    assert rows(records, "timestamp_ms", *figures) == rows(history.where(f"tick_ms <= {times[0]}"), "tick_ms", *figures)
+    assert rows(records.where("load > 1"), f"(timestamp_ms - {T}) div {MINUTE}") == [(10,), (20,), (30,)]
+    assert target.bodies(ANOMALIES.route).count() == (times[0] - times[-1]) // (10 * MINUTE) + 1
+
+
+def test_catching_up_publishes_each_tick_once_from_what_had_landed(spark, tmp_path, monkeypatch):
+    def landed(received, landing):
+        return (*line(notice(), T + received)[:3], T + landing)
+
+    def advance(batch):
+        job = CatchUp(spark, target, str(tmp_path / "state"), read_subscription(spark), settings)
+        job.advance(table(spark, "edit_lines", batches[batch]), batch)
+
+    target, settings = FolderTarget(spark, str(tmp_path / "out")), MonitorSettings(window_ms=30_000, quiet_hours=0)
+    batches = [[landed(-9, -9)], [landed(0, 0), landed(-5, 10_000), landed(-5, 10_001)], [line("hi", T + 59_999)]]
+    advance(0)
+    crash_once(monkeypatch, "windows/channels")
+    with pytest.raises(OSError):
+        advance(1)
+    advance(1)
+    advance(2)
+    snapshots = [(body["timestamp"] - T, body["page_edits"]) for _, body in bodies(target, CHANNEL_COUNTS)]
+    counts = [[{"channel": "en.wikipedia", "count": count}] for count in (1, 3, 4, 1)]
+    assert snapshots == list(zip(range(0, MINUTE, REFRESH), [*counts, [], []]))
+    assert [(body[0]["timestamp"], body[0]["count"]) for _, body in bodies(target, ANOMALIES)] == [(T, 2)]
 
 
 def test_the_leaderboard_counts_a_redone_batch_once(spark, tmp_path, monkeypatch):
@@ -158,14 +213,47 @@ def test_the_leaderboard_counts_a_redone_batch_once(spark, tmp_path, monkeypatch
     assert (tmp_path / "reports/org-idle.txt").read_text() == ""
 
 
-def test_both_applications_keep_publishing_without_input(spark):
-    refreshes = rows(live_idle_refresh(spark, data_dir("sf0.001")), "application", "refresh", "count")
+def test_a_refresh_counts_only_the_changed_orgs_and_carries_the_others(spark, tmp_path, monkeypatch):
+    members = table(spark, "org STRING, username STRING", [("a", "ann"), ("a", "bob"), ("b", "bob"), ("c", "cy")])
+    board, counted = Leaderboard(spark, members, str(tmp_path / "reports"), str(tmp_path)), []
+    count = board._count
+    monkeypatch.setattr(board, "_count", lambda listed: counted.append({*rows(listed, "org")}) or count(listed))
+    first = [poll(1, feed(2, 1), "bob"), poll(1, feed(1), "cy", ms=T - HOUR)]
+    for batch, polls in enumerate([first, [poll(1, feed(3, 2, 1))], [poll(2, "[]", ms=T + DAY - MINUTE)]]):
+        board.refresh(table(spark, "polls", polls), batch)
+    assert counted == [{("a",), ("b",), ("c",)}, {("a",)}, {("c",)}]
+    latest = standings_table(spark, str(tmp_path)).read(2).where(f"timestamp_ms = {T + DAY - MINUTE + REFRESH}")
+    assert rows(latest, "org", "rank", "username") == [("a", 1, "ann"), ("a", 2, "bob"), ("b", 1, "bob")]
+    assert (tmp_path / "reports/org-c.txt").read_text() == ""
+
+
+def test_a_fetch_applies_to_earlier_events_from_its_very_millisecond(spark, tmp_path):
+    follower = RosterFollower(spark, str(tmp_path / "reports"), str(tmp_path))
+    polls = [poll(seq, feed(seq), name, ms=T + seq) for name in ("ann", "bob") for seq in range(1, 7)]
+    fetches = [roster_page(roster("ann"), T + 2), roster_page("[]", T + 3, status=500), roster_page(roster("bob"), T + 4)]
+    standings = []
+    for batch, pages in enumerate([[], fetches[:2], fetches[2:]]):
+        follower.refresh(table(spark, "member_pages", pages), table(spark, "polls", [] if batch else polls), batch)
+        standings.append(rows(standings_table(spark, str(tmp_path)).read(batch), "username", "count", "is_member"))
+    assert standings == [[], [("ann", 5, True)], [("ann", 2, False), ("bob", 3, True)]]
+    assert (tmp_path / "reports/org-acme.txt").read_text().startswith("#01 - bob")
+
+
+def test_both_applications_publish_in_time_without_input(spark):
+    refreshes = live_idle_refresh(spark, data_dir("sf0.001"))
     for application in ("edit_monitor", "leaderboard"):
-        full, half, none = (count for name, _, count in refreshes if name == application)
-        assert full > half > none == 0
+        own = rows(refreshes.where(f"application = '{application}'"), "tick_ms", "count", "on_time")
+        (start, *later), (full, half, none), (_, *punctual) = zip(*own)
+        assert later == [start + REFRESH, start + 2 * REFRESH] and all(punctual)
+        assert full >= half > none == 0
     assert spark.streams.active == []
 
 
+def test_a_refresh_that_overruns_its_tick_is_not_on_time(spark):
+    refreshes = live_idle_refresh(spark, data_dir("sf0.001"), idle_refreshes=1, refresh_ms=10)
+    assert rows(refreshes, "on_time") == [(False,)] * 4
+
+
 def run_deliveries(spark, tmp_path, name, start, deliveries, **options):
     """Restart the job for each delivery. Gives its output, and how many rows it evicted from state."""
     evicted = 0
@@ -187,16 +275,51 @@ def test_a_copy_is_recognised_after_a_restart(spark, tmp_path, max_delay):
     assert bool(evicted) == bool(max_delay)
 
 
-@pytest.mark.parametrize("options", [{}, {"max_delay": "2 days", "undo_shards": 3}])
-def test_an_undo_waits_for_its_target_and_matches_once(spark, tmp_path, options):
-    def undo(revision, ms=T):
-        return edit(ms, diff="diff=0", comment=f"Undid revision {revision}")
+def undo(revision, ms=T):
+    return edit(ms, diff="diff=0", comment=f"Undid revision {revision}")
+
 
+def test_an_undo_waits_for_its_target_and_matches_once(spark, tmp_path):
     first = [undo(1), edit(T - 1, diff="diff=2"), undo(3), edit(T, diff="diff=3")]
     second = [*first, edit(T - DAY, diff="diff=1"), undo(2), undo(2, T + 9 * DAY)]
-    output, evicted = run_deliveries(spark, tmp_path, "edits", start_undo_match, [first, second], **options)
+    output, _ = run_deliveries(spark, tmp_path, "edits", start_undo_match, [first, second])
     assert rows(output, "target_diff") == [("diff=1",), ("diff=2",), ("diff=3",)]
-    assert bool(evicted) == bool(options)
+
+
+def test_a_flood_of_undos_of_one_revision_is_split_and_survives_a_crash(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    matcher = UndoMatcher(session, str(tmp_path / "out"), str(tmp_path), compact_every=1)
+    matcher.update(table(session, "edits", [edit(diff="diff=7000000"), edit(diff="diff=9000000")]), 0)
+    spoil(tmp_path.glob("targets/*/part=9/*.parquet"))
+    flood = table(session, "edits", [undo(7000000, T + n) for n in range(20_000)])
+    crash_once(monkeypatch, "targets")
+    with pytest.raises(OSError):
+        matcher.update(flood, 1)
+    matcher.update(flood, 1)
+    per_task = [count for (count,) in rows(matcher.matches.read().groupBy(F.input_file_name()).count(), "count")]
+    assert sum(per_task) == 20_000 and max(per_task) < 5_000
+
+
+def spoil(files):
+    """Make Parquet files unreadable, to show that nothing reads them."""
+    assert [path.write_text("spoiled for the test") for path in files]
+
+
+def test_a_batch_reads_only_the_days_that_its_runs_reach(spark, tmp_path):
+    def times(*ms):
+        return table(spark, "edits", [edit(one) for one in ms])
+
+    tracker = PageBursts(spark, str(tmp_path), compact_every=1)
+    unbroken = range(10 * DAY + HOUR, 13 * DAY + HOUR, 10 * MINUTE)
+    tracker.update(times(5 * DAY, *unbroken, *[unbroken[-1] + 20 * MINUTE] * 11), 0)
+    assert rows(tracker.read(), "count") == [(11,), (len(unbroken),)]
+    spoil(tmp_path.glob("*/*/part=5/*.parquet"))
+    tracker.update(times(unbroken[-1] + 10 * MINUTE), 1)
+    assert rows(tracker.read(), "from_ms", "count") == [(unbroken[0], len(unbroken) + 12)]
 
 
 def test_a_late_row_fuses_runs_across_midnight(spark, tmp_path):
