@@ -77,7 +77,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epoc
 
     Resharing ends with every source at its cap or at one common level times its weight. Sources reach
     their caps in order of size per weight; each prefix of that order, taken as capped, implies a
-    level, and the highest of those is the true one. So one scan replaces the rounds of resharing.
+    level, and the highest of those is the true one. So one scan replaces the repeated resharing.
     """
     given = weights.groupBy(F.col("source").alias("named")).agg(F.sum("weight").cast("double").alias("weight"))
     sources, total = materialize_measuring(

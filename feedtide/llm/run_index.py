@@ -70,9 +70,9 @@ class RunIndex:
 
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
-    """The suffix array by prefix doubling, and for each round its prefix length and every suffix's rank by it.
+    """The suffix array by prefix doubling, and for each pass its prefix length and every suffix's rank by it.
 
-    A round packs as many ranks as fit, and the position, into one word, as plain words sort fastest.
+    A pass packs as many ranks as fit, and the position, into one word, as plain words sort fastest.
     """
     position_bits = len(text).bit_length()
     positions = np.arange(len(text), dtype=np.uint64)
