@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of the documents.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.llm.decontamination import drop_leaks
@@ -11,8 +14,8 @@ from feedtide.llm.language_id import keep_identified, learn_profiles
 from feedtide.llm.mixing import cyclic_weights, draw_mix
 from feedtide.llm.near_duplicates import drop_near_duplicates
 from feedtide.llm.queries import MAX_EPOCHS, MIX_BUDGET, SHARDS, SOURCE_WEIGHTS, read_corpus_table, shard_dimensions
-from feedtide.llm.sharding import assign_shards
-from feedtide.session import materialize, use_all_cores
+from feedtide.llm.sharding import assign_shards, write_shards
+from feedtide.session import build_session, materialize, remove_scratch, use_all_cores
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write one Parquet file per shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder holding documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    write_shards(run(spark, args.data), args.output)
+    remove_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
