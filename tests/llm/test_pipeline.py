@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from feedtide.llm import __main__ as command_line
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import rows, table
 
@@ -43,3 +44,12 @@ def test_a_corpus_without_text_gives_no_rows(spark, folder, records):
     documents(spark, records).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
     assert result.columns[-3:] == ["curve", "shard", "slot"] and result.collect() == []
+
+
+def test_the_command_lines_write_shards_and_single_results(spark, folder, monkeypatch):
+    documents(spark, [(n, prose(50, n), "aa", "s") for n in range(4)]).write.parquet(f"{folder}/documents.parquet")
+    for module in (corpus_pipeline, command_line):
+        monkeypatch.setattr(module, "build_session", lambda name: spark)
+    corpus_pipeline.main([folder, f"{folder}/shards"])
+    command_line.main(["personal_data", "--data", folder, "--output", f"{folder}/findings"])
+    assert [spark.read.parquet(f"{folder}/{name}").count() for name in ("shards", "findings")] == [6, 4]
