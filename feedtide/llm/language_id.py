@@ -88,7 +88,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles, penalty: float = 2.0
     return docs.withColumn("language", _prediction(profiles, penalty))
 
 
-def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.3, penalty: float = 2.0) -> DataFrame:
+def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.5, penalty: float = 2.0) -> DataFrame:
     """The rows of ``docs``, unchanged, that `identify_languages` scores above ``min_score``.
 
     If no language was learned there is nothing to judge by, and only texts without a letter go.
