@@ -19,7 +19,7 @@ from feedtide.session import build_session, materialize, remove_scratch, use_all
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those of which no language of the corpus explains 30%."""
+    """Drop the documents without letters, and those in which no language of the corpus has the majority."""
     docs = use_all_cores(docs)
     return keep_identified(docs, learn_profiles(docs))
 
