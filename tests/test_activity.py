@@ -44,9 +44,11 @@ def test_a_bad_element_never_costs_its_siblings(spark):
 
 
 def test_a_rejected_element_keeps_its_very_text(spark):
-    elements = ['{"type":"PushEvent", "id":7.0}', '[ 1,\n[ {} ] ]', r'"a, \"]\\"', '{"\\u00e9" : "}{é"}', "1E2", "null"]
+    elements = ['{"type":"PushEvent", "id":7.0}', '[ 1,\n[ {} ] ]', r'"a, \"]\\"', '{"\\u00e9" : "}{é"}']
+    elements += ["1E2", "null"]
     body = " [\n" + " ,\t".join([feed(1)[1:-1], *elements]) + "\r\n] "
-    assert rows(activity.rejects(parsed(spark, [poll(1, body)])), "element_no", "detail") == list(enumerate(elements, 1))
+    rejects = activity.rejects(parsed(spark, [poll(1, body)]))
+    assert rows(rejects, "element_no", "detail") == list(enumerate(elements, 1))
 
 
 def test_an_element_beyond_the_limits_of_the_parser_costs_no_sibling(spark):

@@ -94,7 +94,8 @@ def test_only_a_full_page_above_the_mark_is_an_overflow(spark):
     feeds = {"short": range(11, 40), "full": range(11, 41), "reaches": range(10, 40), "padded": [*range(12, 41), "x"]}
     polls = [poll(0, feed(10), name) for name in feeds] + [poll(1, feed(*ids), name) for name, ids in feeds.items()]
     parsed = activity.parse_polls(table(spark, "polls", [*polls, poll(1, feed(*range(30)), "unmarked")]))
-    assert rows(activity.feed_overflows(parsed), "username", "mark", "oldest_id") == [("full", 10, 11), ("padded", 10, 12)]
+    found = rows(activity.feed_overflows(parsed), "username", "mark", "oldest_id")
+    assert found == [("full", 10, 11), ("padded", 10, 12)]
 
 
 def test_a_page_walk_has_five_outcomes(spark):

@@ -230,7 +230,8 @@ def test_a_refresh_counts_only_the_changed_orgs_and_carries_the_others(spark, tm
 def test_a_fetch_applies_to_earlier_events_from_its_very_millisecond(spark, tmp_path):
     follower = RosterFollower(spark, str(tmp_path / "reports"), str(tmp_path))
     polls = [poll(seq, feed(seq), name, ms=T + seq) for name in ("ann", "bob") for seq in range(1, 7)]
-    fetches = [roster_page(roster("ann"), T + 2), roster_page("[]", T + 3, status=500), roster_page(roster("bob"), T + 4)]
+    fetches = [roster_page(roster("ann"), T + 2), roster_page("[]", T + 3, status=500)]
+    fetches.append(roster_page(roster("bob"), T + 4))
     standings = []
     for batch, pages in enumerate([[], fetches[:2], fetches[2:]]):
         follower.refresh(table(spark, "member_pages", pages), table(spark, "polls", [] if batch else polls), batch)
