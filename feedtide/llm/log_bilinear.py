@@ -64,7 +64,8 @@ class LogBilinear:
         by_matrix[:] = by_prediction @ inputs.T
         by_bias[:] = np.bincount(np.append(targets, noise), np.append(missed, fooled.sum(axis=1)), len(biases))
         uses = np.concatenate([*histories, targets, noise])
-        pulls = np.hstack([*np.split(matrices.T @ by_prediction, self.context), predicted * missed, predicted @ fooled.T])
+        by_inputs = np.split(matrices.T @ by_prediction, self.context)
+        pulls = np.hstack([*by_inputs, predicted * missed, predicted @ fooled.T])
         by_embedding[:] = [np.bincount(uses, row, embeddings.shape[1]) for row in pulls]
         return gradient / len(targets)
 

@@ -130,7 +130,8 @@ def _common_words(vocabulary: DataFrame, slots: int, shape: ModelShape) -> _Comm
     as_common = F.sum("words").over(Window.orderBy(F.desc("count")))
     levels = short.groupBy("count").agg(F.count("*").alias("words")).withColumn("words", as_common)
     least = levels.where(F.col("words") <= shape.common_words).agg(F.min("count")).first()[0]
-    table = short.where(F.col("count") >= F.lit(least)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    table = short.where(F.col("count") >= F.lit(least)).toArrow()
+    table = table.sort_by([("count", "descending"), ("word", "ascending")])
     counts = table["count"].to_numpy()
 
     alone = shape.symbols // 2

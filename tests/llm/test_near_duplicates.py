@@ -47,7 +47,7 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, survive):
     similarity, own = Similarity(), (100 - shared) // 2
     unions = np.random.default_rng(shared).integers(0, 2**64, (300, 100), np.uint64)
-    left, right = (np.array([similarity.signature(row) for row in part]) for part in (unions[:, own:], unions[:, :-own]))
+    left, right = (np.array(list(map(similarity.signature, part))) for part in (unions[:, own:], unions[:, :-own]))
     assert (left == right).mean() == pytest.approx(shared / 100, abs=0.01)
     kept = [pair for found in similarity.survivors(left, right) for pair in zip(*found)]
     assert sorted(kept) == [(n, n) for n in range(survive)]
@@ -78,7 +78,8 @@ def test_crowds_chains_and_common_passages_link_as_by_brute_force(spark, monkeyp
 
 def test_odd_rows_have_defined_classes_and_one_of_each_stays(spark):
     long_text = prose(50_000, 7)
-    kept = [(1, None), (2, None), (3, ""), (5, "Two words"), (7, long_text), (9, "thrice"), (9, "reused id"), (None, "x")]
+    kept = [(1, None), (2, None), (3, ""), (5, "Two words"), (7, long_text)]
+    kept += [(9, "thrice"), (9, "reused id"), (None, "x")]
     dropped = [(4, " \n"), (6, "two\tWORDS"), (None, "two words"), (8, f"{long_text} more"), *[(9, "thrice")] * 2]
     docs = with_clashing_columns(documents(spark, kept + dropped))
     pairs = [(3, 3, 2, 1), (4, 3, 2, 1), (7, 7, 2, 1), (8, 7, 2, 1)]

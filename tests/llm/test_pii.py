@@ -53,7 +53,8 @@ def test_the_corpus_has_the_spans_of_the_plain_patterns(spark, capsys):
 
 
 def test_random_fragments_have_the_spans_of_the_plain_patterns(spark):
-    pieces = [*"@..-+ (1207a_\n", "é", "\U0001f642", "٣", "255", "256", "0000000000001", "b@c.de", CARD, "1.2.3", "+49 "]
+    pieces = [*"@..-+ (1207a_\n", "é", "\U0001f642", "٣", "255", "256", "0000000000001"]
+    pieces += ["b@c.de", CARD, "1.2.3", "+49 "]
     draw = random.Random(5)
     texts = [None, "", "a@b.c_d@e.f", *("".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(1500))]
     found = [[span[:3] for span in spans if span[0] in BASE_KINDS] for spans in spans_of(spark, texts)]
@@ -93,5 +94,6 @@ def test_very_long_texts_take_linear_time_and_no_stack(spark):
 def test_redaction_joins_overlaps_and_leaves_other_rows_alone(spark):
     texts = ["\U0001f642 1.2.3.4@b.de, 9.9.9.9", f"a@b.{CARD}!", "clean", "clean", "", None]
     redacted = redact_pii(documents(spark, [(None, text) for text in texts]))
-    assert rows(redacted, "text") == [(None,), ("",), ("<email>!",), ("clean",), ("clean",), ("\U0001f642 <email>, <ip>",)]
+    expected = [None, "", "<email>!", "clean", "clean", "\U0001f642 <email>, <ip>"]
+    assert rows(redacted, "text") == [(text,) for text in expected]
     assert redact_pii(documents(spark, [])).collect() == []

@@ -14,7 +14,8 @@ ITEM = prose(20, 500)
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    table(spark, "item_id BIGINT, text STRING", [(1, ITEM), (None, None)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = table(spark, "item_id BIGINT, text STRING", [(1, ITEM), (None, None)])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

@@ -29,7 +29,7 @@ def brute_force(records, length):
 
 
 def removals(frame):
-    return in_order((n, list(map(tuple, spans)), bytes(kept)) for n, spans, kept in frame["doc_id", "removed", "kept"].collect())
+    return in_order((row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in frame.collect())
 
 
 @pytest.mark.parametrize("seed", range(30))
@@ -74,7 +74,8 @@ def test_the_corpus_loses_the_bytes_that_brute_force_finds(spark):
 def test_odd_rows_and_crowded_anchors_match_brute_force(spark, monkeypatch, length, max_segments, broadcast_bytes):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
     draw, passage = random.Random(length), prose(30, 1, "bb")
-    texts = [f"{prose(n % 9, n)}{passage[draw.randrange(50) : draw.randrange(40, 200)]}{prose(3, -n)}" for n in range(60)]
+    quotes = [passage[draw.randrange(50) : draw.randrange(40, 200)] for _ in range(60)]
+    texts = [f"{prose(n % 9, n)}{quote}{prose(3, -n)}" for n, quote in enumerate(quotes)]
     texts += ["".join(draw.choices(["xy" * 4, "x", "é" * 5], k=25)) for _ in range(20)]
     texts += [None, "", "q" * length, "r" * (length + 1), "st" * 500, "aé" + "1" * length, "a©" + "1" * (length - 1)]
     long_text = prose(300 * length, 99)

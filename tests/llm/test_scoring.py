@@ -60,7 +60,8 @@ def test_word_order_is_learned_from_training_rows_alone_whatever_the_partitionin
     tests = [(-1, " ".join(words)), (-2, " ".join(draw.sample(words, 20)))]
     shape, held_out = ModelShape(shard_tokens=2000, steps=100), F.col("doc_id") < 0
     first = score_documents(documents(spark, training + tests), held_out, shape)
-    second = score_documents(documents(spark, [(-3, "w1 new " * 99), *tests, *training]).repartition(3), held_out, shape)
+    reshuffled = documents(spark, [(-3, "w1 new " * 99), *tests, *training]).repartition(3)
+    second = score_documents(reshuffled, held_out, shape)
     (_, base, shuffled), (_, same_base, ordered) = rows(first.where(held_out), "doc_id", "base_score", "score")
     assert shuffled < base == pytest.approx(same_base) and ordered > base / 3
     assert rows(second.where("doc_id IN (-1, -2)"), "score") == [pytest.approx((s,), 1e-4) for s in (shuffled, ordered)]
