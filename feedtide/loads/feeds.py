@@ -20,6 +20,9 @@ CURSOR_SCHEMA = "username STRING, last_id BIGINT, last_poll_seq BIGINT, last_pol
 
 _POLL = ["username", "poll_seq"]
 _ELEMENT = [*_POLL, "element_no"]
+# Which polls have been loaded is kept as one bit each, in blocks of 64 that are divided into eras.
+_BLOCK, _BIT, _ERA = "shiftright(poll_seq, 6)", "shiftleft(1L, int(poll_seq & 63))", "shiftright(block, 4)"
+_SEEN_SCHEMA = "username STRING, block BIGINT, bits BIGINT"
 _PARSED_SCHEMA = (
     "username STRING, poll_seq BIGINT, timestamp TIMESTAMP, status INT,"
     " events ARRAY<STRUCT<id BIGINT, event_type STRING>>, body STRING"
@@ -44,6 +47,7 @@ class FeedStore:
         self.quarantine = AppendTable(spark, f"{path}/quarantine", REJECT_SCHEMA)
         self.attempts = AppendTable(spark, f"{path}/attempts", ATTEMPT_SCHEMA)
         self.cursors = MergeTable(spark, f"{path}/cursors", CURSOR_SCHEMA, _combine_cursors, compact_every)
+        self._seen = MergeTable(spark, f"{path}/seen", _SEEN_SCHEMA, _combine_seen, compact_every, _ERA, head_start=1)
         self._parsed = AppendTable(spark, f"{path}/parsed", _PARSED_SCHEMA)
         self._released = AppendTable(spark, f"{path}/released", "username STRING, poll_seq BIGINT, element_no BIGINT")
 
@@ -60,24 +64,23 @@ class FeedStore:
         if not self.cursors.needs(number):
             return
         if polls.isEmpty():
+            self._seen.skip(number)
             self.cursors.skip(number)
             return
         self._parsed.append(number, activity.parse_polls(use_all_cores(polls), for_rejects=True))
         parsed = self._parsed.read(number).drop("load")
-        cursors, late = None, []
-        if number:
-            cursors = self.cursors.read_matching(parsed.select("username"))
-            behind = parsed.join(cursors, "username").where("poll_seq <= last_poll_seq").select(*_POLL)
-            if not behind.isEmpty():
-                known = self.attempts.read().where(f"load < {number}").join(parsed, _POLL, "left_semi")
-                parsed = parsed.join(known, _POLL, "left_anti")
-                late = [_as_late(polls.join(behind.join(known, _POLL, "left_anti"), _POLL, "left_semi"))]
+        cursors = self.cursors.read_matching(parsed.select("username")) if number else None
+        unseen, late = self._sort_out(parsed, cursors) if number else (parsed, None)
+        rejects = activity.rejects(unseen)
+        if late is not None:
+            rejects = stack(rejects, _as_late(polls.join(late, _POLL, "left_semi")))
         appends = {
-            self.events: _by_day(activity.new_events(parsed.drop("body"), cursors)),
-            self.quarantine: stack(activity.rejects(parsed), *late),
-            self.attempts: parsed.selectExpr(*_POLL, "timestamp", "array_size(array_compact(events.id)) AS seen"),
+            self.events: _by_day(activity.new_events(unseen.drop("body"), cursors)),
+            self.quarantine: rejects,
+            self.attempts: unseen.selectExpr(*_POLL, "timestamp", "array_size(array_compact(events.id)) AS seen"),
         }
         run_together(polls.sparkSession, [partial(table.append, number, rows) for table, rows in appends.items()])
+        self._seen.merge(number, parsed.selectExpr("username", f"{_BLOCK} AS block", f"{_BIT} AS bits"))
         self.cursors.merge(number, _cursor_changes(parsed, self.events.read(number)))
         self._parsed.expire(number)
 
@@ -120,6 +123,16 @@ class FeedStore:
             self.still_rejected().selectExpr("username", "1 AS rejected"),
         )
 
+    def _sort_out(self, parsed: DataFrame, cursors: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The polls that no earlier load has had, and those of them that lie behind their user's cursor, if any may."""
+        behind = parsed.join(cursors, "username").where("poll_seq <= last_poll_seq")
+        behind = behind.selectExpr(*_POLL, f"{_BLOCK} AS block")
+        eras = set(behind.selectExpr(f"collect_set({_ERA})").first()[0])
+        if not eras:
+            return parsed, None
+        known = behind.join(self._seen.read_uncombined(eras), ["username", "block"]).where(f"bits & {_BIT} != 0")
+        return parsed.join(known, _POLL, "left_anti"), behind.join(known, _POLL, "left_anti")
+
 
 def _by_day(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", f"{utc_day('timestamp')} AS day")
@@ -149,3 +162,7 @@ def _combine_cursors(cursors: DataFrame) -> DataFrame:
             "sum(emitted) AS emitted",
         )
     )
+
+
+def _combine_seen(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("username", "block").agg(*exprs("bit_or(bits) AS bits"))

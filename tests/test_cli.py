@@ -62,7 +62,8 @@ def test_upkeep_commands(spark, run, tmp_path, capsys):
     for number in range(2):
         FeedStore(spark, f"{tmp_path}/state/more", compact_every=1).load(table(spark, "polls", []), number)
     run(f"superseded {tmp_path}/state")
-    assert capsys.readouterr().out == f"{tmp_path}/state/more/cursors/{0:012d}-snapshot\n"
+    tables = ("cursors", "seen")
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/state/more/{name}/{0:012d}-snapshot" for name in tables]
 
 
 def test_query_at_a_chosen_time(spark, run, tmp_path):
