@@ -8,6 +8,8 @@ segments of each anchor that occurs twice go to one block, which is thus highly
 
 Copies of a segment are collapsed to two before they travel. An anchor with very many different
 segments, as at the edge of a common passage, is split by searching those again with longer anchors.
+Every table here grows with the corpus, so none is forced into a broadcast. The smaller side of each
+join is stored first, which leaves adaptive execution free to split the hot keys of the other.
 """
 
 import math
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from feedtide.llm.batches import by_size
-from feedtide.llm.corpus import doc_key, let, lookup_table, restore, set_aside, text_or_empty
+from feedtide.llm.corpus import doc_key, let, restore, set_aside, text_or_empty
 from feedtide.llm.run_index import RunIndex
 from feedtide.session import materialize, materialize_measuring, spread_by
 
@@ -82,11 +84,11 @@ def _find_repeats(
         )
         found = _find_repeats(crowd, min_length, longer, block_bytes, max_segments)
         ranges = ranges.union(found.select("key.anchor", "key.digest", F.inline("spans")))
-    in_place = places.join(lookup_table(ranges, "segment-ranges", "40"), ["anchor", "digest"]).select(
+    in_place = places.join(materialize(ranges, "segment-ranges"), ["anchor", "digest"]).select(
         "key", F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))).alias("range")
     )
     merged = in_place.groupBy("key").agg(F.collect_set("range").alias("ranges")).select("key", _merged("ranges"))
-    return lookup_table(merged, "repeated-spans", "64 + 32 * size(spans)")
+    return materialize(merged, "repeated-spans")
 
 
 def _shared_places(strings: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
@@ -100,7 +102,7 @@ def _shared_places(strings: DataFrame, min_length: int, anchor_length: int) -> D
         "segment-places",
     )
     shared = places.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1").select("anchor")
-    kept = places.join(lookup_table(shared, "shared-anchors", "32"), "anchor", "left_semi")
+    kept = places.join(materialize(shared, "shared-anchors"), "anchor", "left_semi")
     return materialize(kept.drop("sightings"), "shared-places")
 
 
@@ -115,12 +117,11 @@ def _distinct_segments(strings: DataFrame, places: DataFrame, max_segments: floa
     )
     crowds = distinct.groupBy("anchor").agg((F.count("*") > max_segments).alias("crowded")).where("crowded")
     cut = F.struct("anchor", "digest", "copies", F.isnotnull("crowded").alias("crowded"), "place.offset", "place.size")
-    wanted = lookup_table(
-        distinct.join(lookup_table(crowds, "crowded-anchors"), "anchor", "left")
+    wanted = materialize(
+        distinct.join(materialize(crowds, "crowded-anchors"), "anchor", "left")
         .groupBy("place.key")
         .agg(F.collect_list(cut).alias("cuts")),
         "segment-cuts",
-        "64 + 64 * size(cuts)",
     )
 
     def cut_from(data: Column) -> Column:
