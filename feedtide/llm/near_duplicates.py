@@ -1,6 +1,6 @@
 """A Jaccard self-join on word shingles, with Bayesian pruning between MinHash banding and exact verification.
 
-No step emits pairs, so a group of thousands of near copies costs rows in proportion to its size:
+No step emits pairs. Near copies are compared by matrix operations, thousands at a time:
 
 1. Texts with the same shingles collapse into one *node*.
 2. Nodes that agree on a band meet in a bucket, where only their signatures are compared.
@@ -12,7 +12,7 @@ No step emits pairs, so a group of thousands of near copies costs rows in propor
 Buckets too large for a task are cut into parts, and each pair of parts is a task of its own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 
@@ -20,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from feedtide.llm.batches import by_key, by_size
+from feedtide.llm.batches import as_lists, by_key, by_size
 from feedtide.llm.corpus import doc_key, lookup_table
 from feedtide.llm.minhash import Similarity, exact_jaccard
 from feedtide.operators.graphs import connected_components
@@ -33,6 +34,9 @@ _SHINGLES_PER_TEXT = 512
 # Signatures are small, so a part of a bucket holds as many nodes as this many blocks.
 _BLOCKS_PER_PART = 4
 
+_REQUESTS = pa.schema({"node": pa.int64(), "block": pa.int64(), "meets": pa.list_(pa.int64())})
+_FOREST = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = 2048
@@ -112,7 +116,8 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity, block_texts: int)
     """The nodes of every bucket of two or more, with their ``block``, and their ``part`` of the bucket's ``parts``."""
     width = 2 * similarity.band_values
     bands = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
-    entries = nodes.select("node", "size", F.xxhash64("digest").alias("tag"), F.explode(F.array(*bands)).alias("bucket"))
+    tag = F.xxhash64("digest")
+    entries = nodes.select("node", "size", tag.alias("tag"), F.explode(F.array(*bands)).alias("bucket"))
     # Near copies agree on many bands. Of the buckets with the very same members, one is enough.
     buckets = lookup_table(
         entries.groupBy("bucket")
@@ -131,7 +136,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity, block_texts: int)
         .groupBy("node")
         .agg(F.collect_list(F.struct("members", "bucket", "weight")).alias("buckets"))
     )
-    home, tag = F.array_max("buckets"), F.xxhash64("digest")
+    home = F.array_max("buckets")
     block = F.xxhash64(home["bucket"], F.pmod(tag, F.ceil(home["weight"] / (block_texts * _SHINGLES_PER_TEXT))))
     parts = F.ceil(F.col("members") / (block_texts * _BLOCKS_PER_PART))
     return (
@@ -150,8 +155,8 @@ def _prune(members: DataFrame, similarity: Similarity) -> DataFrame:
         "block",
         "signature",
     )
-    requests = _over_tiles(tiles, partial(_prune_tile, similarity=similarity), "node long, block long, partner long")
-    return requests.groupBy("node", "block").agg(F.collect_set("partner").alias("partners"))
+    requests = _over_tiles(tiles, partial(_prune_tile, similarity=similarity), _REQUESTS)
+    return requests.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_set("meets"))).alias("partners"))
 
 
 def _verify(texts: DataFrame, nodes: DataFrame, requests: DataFrame, similarity: Similarity) -> DataFrame:
@@ -171,7 +176,7 @@ def _verify(texts: DataFrame, nodes: DataFrame, requests: DataFrame, similarity:
             "text",
         )
     )
-    return _over_tiles(tiles, partial(_verify_tile, similarity=similarity), "node long, root long, links long")
+    return _over_tiles(tiles, partial(_verify_tile, similarity=similarity), _FOREST)
 
 
 def _side(own: Column, other: Column) -> Column:
@@ -179,20 +184,20 @@ def _side(own: Column, other: Column) -> Column:
     return ((own > other).cast("int") - (own < other).cast("int")).alias("side")
 
 
-def _over_tiles(tiles: DataFrame, work, schema: str) -> DataFrame:
-    """Apply ``work`` to each tile's table and the row numbers of its two sides; it gives columns of integers."""
-    names = [column.split()[0] for column in schema.split(",")]
+def _over_tiles(tiles: DataFrame, work: Callable[..., tuple], schema: pa.Schema) -> DataFrame:
+    """Apply ``work`` to each tile's table and the row numbers of its two sides; it gives the schema's columns."""
 
-    def run_tile(tile: pa.Table) -> np.ndarray:
-        side = tile["side"].to_numpy()
-        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        return np.array(work(tile, left, right) if len(left) and len(right) else [[]] * len(names), np.int64)
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in by_key(batches, "tile"):
+            side = tile["side"].to_numpy()
+            left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+            if len(left) and len(right):
+                yield pa.record_batch(list(work(tile, left, right)), schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in batched(map(run_tile, by_key(batches, "tile")), 256):
-            yield pa.record_batch(list(np.hstack(results)), names)
+        return map(pa.concat_batches, batched(results(batches), 256))
 
-    return spread_by(tiles, "tile").sortWithinPartitions("tile", "node").mapInArrow(run, schema)
+    return spread_by(tiles, "tile").sortWithinPartitions("tile", "node").mapInArrow(run, from_arrow_schema(schema))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -216,8 +221,9 @@ def _prune_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray, similarity:
         a, b = left[rows], right[columns]
         a, b = a[a != b], b[a != b]
         meets[a, block_of[b]] = meets[b, block_of[a]] = True
-    asking, partner = np.nonzero(meets)
-    return tile["node"].to_numpy()[asking], blocks[block_of[asking]], blocks[partner]
+    asking = meets.any(axis=1)
+    partners = as_lists(blocks[np.nonzero(meets)[1]], meets[asking].sum(axis=1))
+    return tile["node"].to_numpy()[asking], blocks[block_of[asking]], partners
 
 
 def _verify_tile(tile: pa.Table, left: np.ndarray, right: np.ndarray, similarity: Similarity) -> tuple:
