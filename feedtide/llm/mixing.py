@@ -6,7 +6,7 @@ by exponential keys divided by the weights is the same as drawing by weight with
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.llm.corpus import WORD, doc_key, let, lookup_table, restore, set_aside, text_or_empty
@@ -105,22 +105,28 @@ def _plan(
         raise ValueError("The budget can't be negative, and at least one epoch must be allowed.")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_key(docs)), 12) + 0.5) / 2.0**52
     weight = F.greatest((text_quality() if quality is None else quality).cast("double"), F.lit(MIN_QUALITY))
-    rows = set_aside(
-        docs,
-        source=F.col("source"),
-        doc=doc_key(docs),
-        size=F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"),
-        turn=-F.log(uniform) / weight,
+    key = F.struct(doc_key(docs).alias("doc"), "source")
+    summary = materialize(
+        docs.groupBy(key.alias("key"), F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"))
+        .agg(F.min(-F.log(uniform) / weight).alias("turn"), F.count("*").alias("repeats"))
+        .selectExpr("key", "key.source", "size", "turn", "size * repeats AS words"),
+        "mix-keys",
     )
-    summary = materialize(rows.select("source", "doc", "size", "turn"), "mix-keys")
-    sizes = summary.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = summary.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = lookup_table(
         source_targets(sizes, weights, float(budget), max_epochs).withColumnRenamed("source", "named"),
         "mix-targets",
         "64 + nvl(octet_length(named), 0)",
     )
-    drawn = PrefixSums(summary, {"size_before": "size"}, order=["turn", "doc"], within=["source"]).add_to(rows)
+    drawn = (
+        PrefixSums(summary, {"words_before": "words"}, order=["turn", "key"], within=["source"])
+        .add_to(summary)
+        .join(targets, F.col("source").eqNullSafe(F.col("named")))
+    )
+    # The texts are measured once, for the summary. Here they only join it, and repeats are told apart.
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     epochs = F.floor(F.col("target") / F.col("source_size"))
-    sampled = F.col("size_before") + F.col("size") / 2 <= F.col("target") - epochs * F.col("source_size")
+    middle = F.col("words_before") + (repeat - 0.5) * F.col("size")
+    sampled = middle <= F.col("target") - epochs * F.col("source_size")
     copies = F.when(F.col("size") > 0, epochs + sampled.cast("int")).otherwise(0).cast("int")
-    return drawn.join(targets, F.col("source").eqNullSafe(F.col("named"))).withColumn("copies", copies)
+    return set_aside(docs, key=key).join(drawn, "key").withColumn("copies", copies)
