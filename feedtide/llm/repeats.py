@@ -15,6 +15,7 @@ join is stored first, which leaves adaptive execution free to split the hot keys
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from feedtide.llm.batches import by_size
+from feedtide.llm.batches import by_size, byte_lengths
 from feedtide.llm.corpus import doc_key, let, restore, set_aside, text_or_empty
 from feedtide.llm.run_index import RunIndex
 from feedtide.session import materialize, materialize_measuring, spread_by
@@ -30,12 +31,18 @@ from feedtide.session import materialize, materialize_measuring, spread_by
 SPANS_TYPE = "array<struct<start:long,end:long>>"
 
 _STEP_WINDOWS = 1 << 16
+
+# Neighbouring segments overlap by almost a window. Where their anchors have only a few segments, those within
+# a stretch of some windows' length go to one block, and are indexed as one string.
+_FEW_SEGMENTS = 8
+_STRETCH_WINDOWS = 4
+
 _BYTE_HASHES = np.array([xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, block_bytes: int = 1 << 19, max_segments: int = 1024
+    docs: DataFrame, min_length: int = 400, block_bytes: int = 3 << 19, max_segments: int = 1024
 ) -> DataFrame:
     """Add ``removed`` and ``kept`` to every row, whose ``text`` is read as UTF-8 bytes.
 
@@ -66,12 +73,12 @@ def _find_repeats(
     anchor_length, *longer = anchor_lengths
     places = _shared_places(strings, min_length, anchor_length)
     segments, seen = materialize_measuring(
-        _distinct_segments(strings, places, max_segments if longer else math.inf),
+        _distinct_segments(strings, places, min_length, max_segments if longer else math.inf),
         "segments",
         "nvl(sum(length(data) * copies), 1) AS bytes",
         "count_if(crowded) AS crowded",
     )
-    block = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(seen["bytes"] / block_bytes)))
+    block = F.pmod("home", F.lit(math.ceil(seen["bytes"] / block_bytes)))
     ranges = (
         spread_by(segments.where("NOT crowded").withColumn("block", block), "block")
         .dropDuplicates(["block", "anchor", "digest"])
@@ -106,8 +113,11 @@ def _shared_places(strings: DataFrame, min_length: int, anchor_length: int) -> D
     return materialize(kept.drop("sightings"), "shared-places")
 
 
-def _distinct_segments(strings: DataFrame, places: DataFrame, max_segments: float) -> DataFrame:
-    """Each segment's ``data``, cut from one of its places, its 1 or 2 ``copies``, and whether it is ``crowded``."""
+def _distinct_segments(strings: DataFrame, places: DataFrame, min_length: int, max_segments: float) -> DataFrame:
+    """Each segment's ``data``, cut from its first ``origin`` and ``offset``, and its 1 or 2 ``copies``.
+
+    Segments of one anchor agree on whether it is ``crowded``, and on the ``home`` that picks their block.
+    """
     distinct = materialize(
         places.groupBy("anchor", "digest").agg(
             F.least(F.count("*"), F.lit(2)).cast("int").alias("copies"),
@@ -115,19 +125,23 @@ def _distinct_segments(strings: DataFrame, places: DataFrame, max_segments: floa
         ),
         "distinct-segments",
     )
-    crowds = distinct.groupBy("anchor").agg((F.count("*") > max_segments).alias("crowded")).where("crowded")
-    cut = F.struct("anchor", "digest", "copies", F.isnotnull("crowded").alias("crowded"), "place.offset", "place.size")
+    stretch = F.min(F.struct("place.key", F.floor(F.col("place.offset") / (_STRETCH_WINDOWS * min_length))))
+    anchors = distinct.groupBy("anchor").agg(
+        (F.count("*") > max_segments).alias("crowded"),
+        F.when(F.count("*") <= _FEW_SEGMENTS, F.xxhash64(stretch)).otherwise(F.xxhash64("anchor")).alias("home"),
+    )
+    cut = F.struct("place.offset", "place.size", "anchor", "digest", "copies", "crowded", "home")
     wanted = materialize(
-        distinct.join(materialize(crowds, "crowded-anchors"), "anchor", "left")
+        distinct.join(materialize(anchors, "anchors"), "anchor")
         .groupBy("place.key")
-        .agg(F.collect_list(cut).alias("cuts")),
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts")),
         "segment-cuts",
     )
 
     def cut_from(data: Column) -> Column:
         return F.transform("cuts", lambda one: one.withField("data", F.substring(data, one["offset"] + 1, one["size"])))
 
-    return strings.join(wanted, "key").select(F.inline(let(F.col("data"), cut_from))).drop("offset", "size")
+    return strings.join(wanted, "key").select(F.xxhash64("key").alias("origin"), F.inline(let(F.col("data"), cut_from)))
 
 
 def _merged(ranges: str) -> Column:
@@ -151,12 +165,29 @@ def _without(data: Column, spans: Column) -> Column:
 
 
 def _mark_block(segments: pa.Table, min_length: int) -> pa.Table:
-    data = segments["data"].to_pylist()
-    twins = [data[n] for n in np.flatnonzero(segments["copies"].to_numpy() > 1)]
-    strings, starts, ends = RunIndex(data + twins).long_matches(min_length)
-    own = strings < len(data)
-    marked = segments.select(["anchor", "digest"]).take(strings[own])
-    return marked.append_column("start", pa.array(starts[own])).append_column("end", pa.array(ends[own]))
+    """The repeated ranges of a block's segments. Their windows are numbered through, to map matches back."""
+    segments = segments.sort_by([("origin", "ascending"), ("offset", "ascending")])
+    origin, offset, copies = (segments[name].to_numpy() for name in ("origin", "offset", "copies"))
+    data, windows = segments["data"].to_pylist(), byte_lengths(segments["data"]) - min_length + 1
+    first_window = np.cumsum(windows) - windows
+    traits = np.array([origin, offset - first_window, offset // (_STRETCH_WINDOWS * min_length), copies])
+    heads = np.flatnonzero(np.append(True, (traits[:, 1:] != traits[:, :-1]).any(axis=0)))
+    joined = [
+        b"".join([data[head], *(following[min_length - 1 :] for following in data[head + 1 : stop])])
+        for head, stop in pairwise([*heads, len(data)])
+    ]
+    twins = [string for string, head in zip(joined, heads) if copies[head] > 1]
+
+    matches = np.array(RunIndex(joined + twins).long_matches(min_length))
+    strings, starts, ends = matches[:, matches[0] < len(joined)]
+    low, high = first_window[heads[strings]] + [starts, ends - min_length + 1]
+    first, stop = first_window.searchsorted(low, "right") - 1, first_window.searchsorted(high)
+    match = np.repeat(np.arange(len(low)), stop - first)
+    segment = first[match] + np.arange(len(match)) - match.searchsorted(match)
+    start = np.maximum(low[match] - first_window[segment], 0)
+    end = np.minimum(high[match] - first_window[segment], windows[segment]) + min_length - 1
+    marked = segments.select(["anchor", "digest"]).take(segment)
+    return marked.append_column("start", pa.array(start)).append_column("end", pa.array(end))
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
