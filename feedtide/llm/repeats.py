@@ -58,12 +58,14 @@ def remove_repeats(
     """
     if min_length < 1:
         raise ValueError("A repeat must be at least one byte long.")
-    rows = set_aside(docs, key=doc_key(docs), data=text_or_empty().cast("binary"))
+    data = text_or_empty().cast("binary")
+    strings = docs.select(doc_key(docs).alias("key"), data.alias("data"))
     anchor_lengths = sorted({math.ceil(min_length * share) for share in (1 / 4, 7 / 8, 1)})
-    found = _find_repeats(rows.select("key", "data"), min_length, anchor_lengths, block_bytes, max_segments)
-    marked = rows.join(found, "key", "left").withColumn("removed", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
-    cleaned = marked.withColumn("kept", let(F.col("data"), lambda data: _without(data, F.col("removed"))))
-    return restore(cleaned, docs.columns, ["removed", "kept"])
+    found = _find_repeats(strings, min_length, anchor_lengths, block_bytes, max_segments)
+    marked = set_aside(docs, key=doc_key(docs)).join(found, "key", "left")
+    marked = marked.withColumn("removed", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
+    kept = let(data, lambda whole: _without(whole, F.col("removed")))
+    return restore(marked, docs.columns, ["removed"]).withColumn("kept", kept)
 
 
 def _find_repeats(
