@@ -61,9 +61,12 @@ def test_the_written_corpus_reads_back_whole_with_little_padding(spark, tokenize
     assert unpack(written.to_pylist(), tokenizer, 2048) == given
 
 
-def test_cutting_a_long_text_for_the_tokenizer_changes_no_id(tokenizer):
-    text = "".join(random.Random(1).choices(["word", "it's", " ", " ", "  ", "\n", " ", "é", "12", "!"], k=40_000))
-    assert tokenizer.encode(text).tolist() == [*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id]
+def test_encoding_word_by_word_changes_no_id(tokenizer):
+    pieces = ["word", "it's", " ", " ", "  ", "\n", "\xa0", "\x1c", "\x85", " ", "é", "12", "!"]
+    texts = ["".join(random.Random(n).choices(pieces, k=n % 50 * (n % 7))) for n in range(400)]
+    for some in (texts, [""], ["one"]):
+        encoded = [ids.tolist() for ids in tokenizer.encode([text.encode() for text in some])]
+        assert encoded == [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end_id] for text in some]
 
 
 def test_odd_rows_survive_the_round_trip(spark, tokenizer):
