@@ -23,23 +23,23 @@ class RunIndex:
         suffixes, levels = _sort_suffixes(text)
         transform = text[suffixes - 1]
 
-        self._first_rows = np.flatnonzero(np.concatenate([[True], transform[1:] != transform[:-1]]))
-        self._last_rows = np.append(self._first_rows[1:], len(text)) - 1
+        first_rows = np.flatnonzero(np.concatenate([[True], transform[1:] != transform[:-1]]))
+        last_rows = np.append(first_rows[1:], len(text)) - 1
         # One byte to the left, a run's suffixes are still adjacent rows. Only the neighbours of its two
         # ends are new, so the suffix array is sampled there, for the prefix that each shares with them.
-        samples = (suffixes[self._first_rows] - 1) % len(text)
+        samples = (suffixes[first_rows] - 1) % len(text)
         targets = levels[-1][1][samples].astype(np.int64)
         shared_with_previous = np.zeros(len(text) + 1, np.int32)
         inner = targets > 0
         shared_with_previous[targets[inner]] = _common_prefix(samples[inner], suffixes[targets[inner] - 1], levels)
-        self._shifts = targets - self._first_rows
-        self._above_first = shared_with_previous[targets]
-        self._below_last = shared_with_previous[self._last_rows + self._shifts + 1]
+        shifts = targets - first_rows
+        above_first, below_last = shared_with_previous[targets], shared_with_previous[last_rows + shifts + 1]
+        self._runs = np.stack([first_rows, last_rows, shifts, above_first, below_last], axis=1, dtype=np.int32)
 
     @property
     def runs(self) -> int:
         """The number of runs, to which the size of the index is proportional."""
-        return len(self._first_rows)
+        return len(self._runs)
 
     def matching_statistics(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Walk all strings from their ends at once, one byte per step.
@@ -51,12 +51,14 @@ class RunIndex:
         lengths = self._lengths[strings]
         rows, above, below = strings, np.zeros(len(strings), np.int32), np.zeros(len(strings), np.int32)
         unfinished = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+        # For the length of the walk, a table stands in for the search of a row's run.
+        run_of = np.repeat(np.arange(self.runs, dtype=np.int32), self._runs[:, 1] - self._runs[:, 0] + 1)
         for step, count in enumerate(unfinished.tolist(), 1):
             rows = rows[:count]
-            run = np.searchsorted(self._last_rows, rows)
-            above = np.where(rows == self._first_rows[run], self._above_first[run], above[:count] + 1)
-            below = np.where(rows == self._last_rows[run], self._below_last[run], below[:count] + 1)
-            rows = rows + self._shifts[run]
+            first_row, last_row, shift, above_first, below_last = self._runs.take(run_of.take(rows), axis=0).T
+            above = np.where(rows == first_row, above_first, above[:count] + 1)
+            below = np.where(rows == last_row, below_last, below[:count] + 1)
+            rows = rows + shift
             yield strings[:count], lengths[:count] - step, np.maximum(above, below)
 
     def long_matches(self, min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
