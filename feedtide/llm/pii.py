@@ -77,6 +77,12 @@ def is_issued_ssn(match: Column) -> Column:
     return ~match.rlike("^(000|666|9)|-00-|-0000$")
 
 
+def looks_generated(match: Column) -> Column:
+    """Whether letters and digits alternate and vary as in a random key, unlike in a word or a placeholder."""
+    changes = F.regexp_count(match, F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"))
+    return (changes >= 3) & (F.size(F.array_distinct(F.split(match, ""))) >= 10)
+
+
 _PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono")
 
 # The first five pass the default threshold on their form alone; the others need a supporting word.
@@ -125,6 +131,14 @@ RECOGNIZERS = (
         0.35,
         supporting=_PHONE_WORDS,
     ),
+    Recognizer(
+        "credential",
+        r"(?<![\w+/-])[\w+/-]{20,512}+(?![\w+/-])={0,2}",
+        0.3,
+        looks_generated,
+        supporting=("token", "access_token", "secret", "client_secret", "password", "key", "api_key", "bearer"),
+        doubting=("commit", "checksum", "digest", "public"),
+    ),
 )
 
 

@@ -1,4 +1,4 @@
-"""Personal data. All addresses and numbers here are made up for the test, or are published examples."""
+"""Personal data. All addresses, numbers and keys here are made up for the test, or are published examples."""
 
 import hashlib
 import random
@@ -10,6 +10,8 @@ from tests.llm.support import assert_stays_in_the_jvm, documents, with_clashing_
 from tests.support import data_dir, rows
 
 CARD = "4111 1111 1111 1111"
+# Made up for the test; it opens nothing.
+KEY = "0a1b2c3d4e5f6a7b8c9d0e1f"
 
 
 def luhn(match):
@@ -47,9 +49,12 @@ def test_the_corpus_has_the_spans_of_the_plain_patterns(spark, capsys):
         spans = plain_spans(text)
         listed = ",".join("%s:%d:%d" % span for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        keys = [("credential", *match.span(1)) for match in re.finditer('(?i)token[^ ]* =[^ ]* "([0-9a-f]{40})"', text)]
+        with_keys = ",".join("%s:%d:%d" % span for span in spans + keys)
+        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), with_keys))
     assert rows(result.drop("top_score")) == expected
     assert all(any(row[column] for row in expected) for column in (1, 2, 3, 4))
+    assert any("credential" in row[-1] for row in expected)
 
 
 def test_random_fragments_have_the_spans_of_the_plain_patterns(spark):
@@ -80,6 +85,13 @@ def test_checksums_confirm_and_context_words_score(spark):
         "Téléphone (212) 555-0142": [("local_phone", 0.7)],
         "call +1 (212) 555-0142": [("phone", 1.0)],
         "(212) 555-0142": [],
+        f"API_KEY={KEY}": [("credential", 0.65)],
+        f"Authorization: Bearer {KEY}==": [("credential", 0.65)],
+        f"file {KEY}": [],
+        f"public key {KEY}": [],
+        f"token {KEY * 30}": [],
+        "token = put_your_own_token_here_1": [],
+        f"password {'a1' * 16}": [],
     }
     assert [[(span[0], span[3]) for span in spans] for spans in spans_of(spark, cases)] == list(cases.values())
 
