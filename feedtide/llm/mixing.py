@@ -2,11 +2,13 @@
 
 The sample follows Efraimidis and Spirakis, "Weighted random sampling with a reservoir" (2006): sorting
 by exponential keys divided by the weights is the same as drawing by weight without replacement.
+Only a narrow summary is sorted and summed. It gives each source the *edge* at which its sample ends,
+and a row is drawn if its own key comes before that edge.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.llm.corpus import WORD, doc_key, let, lookup_table, restore, set_aside, text_or_empty
@@ -51,11 +53,15 @@ def plan_mix(
     ``quality`` (`text_quality` by default) until the rest is met, within half a document.
 
     A null source is a source of its own. A source without a positive weight gives nothing, nor does
-    a null or blank text. A null or tiny quality counts as `MIN_QUALITY`. Repeated rows are drawn one
-    after the other. Given columns with one of the four names are replaced, and an empty table gives an
-    empty result. The draw depends only on the rows and ``seed``.
+    a null or blank text. A null, NaN or tiny quality counts as `MIN_QUALITY`. Repeated rows are drawn
+    one after the other. Given columns with one of the four names are replaced, and an empty table gives
+    an empty result. The draw depends only on the rows and ``seed``; ``quality`` must not be random.
     """
-    planned = _plan(docs, weights, budget, max_epochs, quality, seed)
+    summary = _summarise(docs, quality, seed)
+    # Counting the words again would cost more than this join, which is narrow unless the caller keeps the texts.
+    rows = set_aside(docs, key=_key(docs, quality)).join(summary.select("key", "turn", "size"), "key")
+    planned = _add_copies(rows, _edges(summary, weights, budget, max_epochs))
+    planned = planned.withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(0))
     return restore(planned, docs.columns, ["size", "source_size", "target", "copies"])
 
 
@@ -67,8 +73,13 @@ def draw_mix(
     quality: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """The mix itself: every row of ``docs``, unchanged, as many times as `plan_mix` takes it."""
-    planned = _plan(docs, weights, budget, max_epochs, quality, seed)
+    """The mix itself: every row of ``docs``, unchanged, as many times as `plan_mix` takes it.
+
+    Each row works out its own key again, so no text is shuffled while the list of sources fits a broadcast.
+    """
+    edges = _edges(_summarise(docs, quality, seed), weights, budget, max_epochs)
+    worded = docs.where(text_or_empty().rlike(WORD))
+    planned = _add_copies(set_aside(worded, key=_key(worded, quality), turn=_turn(worded, quality, seed)), edges)
     return restore(planned.select("*", F.explode(F.array_repeat(F.lit(0), "copies"))), docs.columns, [])
 
 
@@ -98,35 +109,72 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epoc
     return sources.select("source", "source_size", F.least("cap", F.col("weight") * level).alias("target"))
 
 
-def _plan(
-    docs: DataFrame, weights: DataFrame, budget: float, max_epochs: int, quality: Column | None, seed: int
-) -> DataFrame:
-    if budget < 0 or max_epochs < 1:
-        raise ValueError("The budget can't be negative, and at least one epoch must be allowed.")
+def _key(docs: DataFrame, quality: Column | None) -> Column:
+    """What the repeats of a row share. The default quality follows from the text, so it need not be part of it."""
+    given = F.lit(0) if quality is None else F.xxhash64(quality.cast("double"))
+    return F.struct(doc_key(docs).alias("doc"), "source", given.alias("quality"))
+
+
+def _turn(docs: DataFrame, quality: Column | None, seed: int) -> Column:
+    """The sampling key: an exponential variate, fixed by the document and the seed, divided by the quality."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_key(docs)), 12) + 0.5) / 2.0**52
-    weight = F.greatest((text_quality() if quality is None else quality).cast("double"), F.lit(MIN_QUALITY))
-    key = F.struct(doc_key(docs).alias("doc"), "source")
-    summary = materialize(
-        docs.groupBy(key.alias("key"), F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"))
-        .agg(F.min(-F.log(uniform) / weight).alias("turn"), F.count("*").alias("repeats"))
-        .selectExpr("key", "key.source", "size", "turn", "size * repeats AS words"),
+    weight = F.nanvl((text_quality() if quality is None else quality).cast("double"), F.lit(0.0))
+    return -F.log(uniform) / F.greatest(weight, F.lit(MIN_QUALITY))
+
+
+def _summarise(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
+    """For each ``key``: its ``source``, ``size``, ``turn``, its ``repeats`` and the ``words`` in all of them."""
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    return materialize(
+        docs.groupBy(_key(docs, quality).alias("key"), size.alias("size"))
+        .agg(F.min(_turn(docs, quality, seed)).alias("turn"), F.count("*").alias("repeats"))
+        .selectExpr("key", "key.source", "size", "turn", "repeats", "size * repeats AS words"),
         "mix-keys",
     )
+
+
+def _edges(summary: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    """For each ``named`` source: ``source_size``, ``target``, its complete ``epochs``, and where its sample ends.
+
+    ``edge`` is the first turn and key that is not drawn whole, if any; ``drawn_repeats`` of its rows are drawn.
+    """
+    if budget < 0 or max_epochs < 1:
+        raise ValueError("The budget can't be negative, and at least one epoch must be allowed.")
+    row_bytes = "128 + 2 * nvl(octet_length(named), 0)"
     sizes = summary.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = lookup_table(
-        source_targets(sizes, weights, float(budget), max_epochs).withColumnRenamed("source", "named"),
+        source_targets(sizes, weights, float(budget), max_epochs)
+        .withColumnRenamed("source", "named")
+        .withColumn("epochs", F.floor(F.try_divide("target", "source_size"))),
         "mix-targets",
-        "64 + nvl(octet_length(named), 0)",
+        row_bytes,
     )
-    drawn = (
+    # A row is drawn if its middle lies within what the complete epochs leave of the target.
+    room = F.col("target") - F.col("epochs") * F.col("source_size") - F.col("words_before")
+    fitting = F.greatest(F.floor(F.try_divide(room, "size") + 0.5), F.lit(0))
+    end = F.struct(F.struct("turn", "key").alias("edge"), fitting.alias("drawn_repeats"))
+    edges = (
         PrefixSums(summary, {"words_before": "words"}, order=["turn", "key"], within=["source"])
         .add_to(summary)
         .join(targets, F.col("source").eqNullSafe(F.col("named")))
+        .groupBy(*targets.columns)
+        .agg(F.min(F.when((F.col("size") > 0) & (fitting < F.col("repeats")), end)).alias("end"))
+        .select(*targets.columns, "end.*")
     )
-    # The texts are measured once, for the summary. Here they only join it, and repeats are told apart.
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    epochs = F.floor(F.col("target") / F.col("source_size"))
-    middle = F.col("words_before") + (repeat - 0.5) * F.col("size")
-    sampled = middle <= F.col("target") - epochs * F.col("source_size")
-    copies = F.when(F.col("size") > 0, epochs + sampled.cast("int")).otherwise(0).cast("int")
-    return set_aside(docs, key=key).join(drawn, "key").withColumn("copies", copies)
+    return lookup_table(edges, "mix-edges", row_bytes)
+
+
+def _add_copies(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Join rows, which have a ``key`` and a ``turn``, to their source's edge, and add their ``copies``."""
+    place = F.struct("turn", "key")
+    drawn = F.col("edge").isNull() | (place < F.col("edge"))
+    planned = rows.join(edges, F.col("key.source").eqNullSafe(F.col("named"))).withColumn("drawn", drawn)
+    if not edges.where("drawn_repeats > 0").isEmpty():
+        # A sample ends among the repeats of one row. Stored with a number each, they can be counted in many tasks.
+        parted = (place == F.col("edge")) & (F.col("drawn_repeats") > 0) & F.col("edge").isNotNull()
+        numbers = {"row": F.monotonically_increasing_id(), "one": F.lit(1)}
+        repeats = materialize(planned.where(parted).withColumns(numbers), "mix-repeats")
+        counted = PrefixSums(repeats, {"rows_before": "one"}, order=["row"], within=["named"]).add_to(repeats)
+        decided = counted.withColumn("drawn", F.col("rows_before") < F.col("drawn_repeats"))
+        planned = planned.where(~parted).union(decided.select(planned.columns))
+    return planned.withColumn("copies", (F.col("epochs") + F.col("drawn").cast("int")).cast("int"))

@@ -76,13 +76,31 @@ def test_documents_are_drawn_by_quality_and_seed_but_not_by_partitioning(spark):
     assert 0.69 < sum(row[0] % 2 == 0 for row in drawn) / 800 < 0.79
 
 
-def test_complete_epochs_come_first_and_a_source_without_weight_gives_nothing(spark):
+def test_complete_epochs_come_first_and_no_text_is_shuffled(spark, capsys):
     docs = documents(spark, [(n, "a b", None, source) for n, source in enumerate(["s"] * 10 + ["zero", "unnamed"])])
     weights = table(spark, "source STRING, weight BIGINT", [("s", 1), ("zero", 0)])
-    taken = Counter(n for (n,) in rows(draw_mix(docs, weights, 2, max_epochs=3, quality=F.lit(None)), "doc_id"))
+    mix = draw_mix(docs, weights, 2, max_epochs=3, quality=F.lit(None))
+    mix.explain()
+    assert re.findall(r"\w*Exchange", capsys.readouterr().out) == ["BroadcastExchange"]
+    taken = Counter(n for (n,) in rows(mix, "doc_id"))
     assert sorted(taken) == list(range(10)) and sorted(taken.values()) == [2] * 6 + [3] * 4
 
 
+def test_the_mix_holds_the_planned_copies_when_a_sample_ends_among_repeated_rows(spark):
+    docs = spark.range(3000).selectExpr(
+        "if(id < 2000, NULL, id) AS doc_id",
+        "if(id % 100 = 0, ' ', 'two words') AS text",
+        "'s' AS source",
+        "if(id < 2000, id % 3, 2) AS grade",
+    )
+    weights = table(spark, "source STRING, weight BIGINT", [("s", 1)])
+    quality = F.lit([float("nan"), 1e9, 0.5])[F.col("grade").cast("int")]
+    planned = rows(plan_mix(docs, weights, 1.1, quality=quality), *docs.columns, "copies")
+    drawn = Counter(rows(draw_mix(docs, weights, 1.1, quality=quality)))
+    assert drawn == Counter(row[:-1] for row in planned for _ in range(row[-1]))
+    assert drawn.total() == 2970 + 297 and drawn[None, "two words", "s", 1] == 660 + 297
+
+
 def test_quality_falls_with_repeated_lines_and_symbols(spark):
     docs = documents(spark, enumerate(["plain words", "a\na\na\nb", "ab12", None]))
     assert rows(docs.select("doc_id", text_quality())) == [(0, 1.0), (1, 0.5), (2, 0.5), (3, 1.0)]
