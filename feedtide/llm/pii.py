@@ -24,6 +24,7 @@ class Recognizer:
 
     A confirmed span starts at ``score``. It gains `SUPPORT` if a ``supporting`` word stands within
     `CONTEXT_CHARACTERS` of it, and loses `DOUBT` for a ``doubting`` one. The context ends at the next match.
+    ``needs`` is a cheap pattern that every confirmed match holds; a text without it is spared the search.
     """
 
     kind: str
@@ -32,6 +33,7 @@ class Recognizer:
     confirms: Callable[[Column], Column] | None = None
     supporting: Sequence[str] = ()
     doubting: Sequence[str] = ()
+    needs: str = ""
 
 
 def passes_luhn(match: Column) -> Column:
@@ -83,6 +85,7 @@ def looks_generated(match: Column) -> Column:
     return (changes >= 3) & (F.size(F.array_distinct(F.split(match, ""))) >= 10)
 
 
+_DIGIT = "[0-9]"
 _PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono")
 
 # The first five pass the default threshold on their form alone; the others need a supporting word.
@@ -92,6 +95,7 @@ RECOGNIZERS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         0.85,
         supporting=("email", "e-mail", "mail", "contact", "courriel", "correo"),
+        needs="@",
     ),
     Recognizer(
         "ip",
@@ -100,6 +104,7 @@ RECOGNIZERS = (
         has_byte_parts,
         supporting=("ip", "address", "host", "client", "server"),
         doubting=("version", "release", "build", "section"),
+        needs=_DIGIT,
     ),
     Recognizer(
         "card",
@@ -108,14 +113,16 @@ RECOGNIZERS = (
         passes_luhn,
         supporting=("card", "credit", "debit", "visa", "mastercard", "kreditkarte", "carte", "tarjeta"),
         doubting=("isbn", "imei", "order", "tracking", "serial"),
+        needs=_DIGIT,
     ),
-    Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, has_phone_length, supporting=_PHONE_WORDS),
+    Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, has_phone_length, supporting=_PHONE_WORDS, needs=_DIGIT),
     Recognizer(
         "iban",
         r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
         0.85,
         passes_mod_97,
         supporting=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
+        needs=_DIGIT,
     ),
     Recognizer(
         "ssn",
@@ -123,13 +130,22 @@ RECOGNIZERS = (
         0.4,
         is_issued_ssn,
         supporting=("ssn", "social security"),
+        needs=_DIGIT,
+    ),
+    Recognizer(
+        "routing",
+        r"(?<![0-9])[0-9]{9}(?![0-9])",
+        0.3,
+        passes_routing_check,
+        supporting=("routing", "aba"),
+        needs=_DIGIT,
     ),
-    Recognizer("routing", r"(?<![0-9])[0-9]{9}(?![0-9])", 0.3, passes_routing_check, supporting=("routing", "aba")),
     Recognizer(
         "local_phone",
         r"(?=[(0-9])(?<![0-9+])(?<![0-9][\x20.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
         0.35,
         supporting=_PHONE_WORDS,
+        needs=_DIGIT,
     ),
     Recognizer(
         "credential",
@@ -138,6 +154,7 @@ RECOGNIZERS = (
         looks_generated,
         supporting=("token", "access_token", "secret", "client_secret", "password", "key", "api_key", "bearer"),
         doubting=("commit", "checksum", "digest", "public"),
+        needs=_DIGIT,
     ),
 )
 
@@ -149,7 +166,14 @@ def find_pii(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, m
     start; those of different kinds may overlap. A null or empty text has none. Every row is judged
     alone, so repeated rows stay, and an empty table stays empty. A given ``pii`` column is replaced.
     """
-    found = let(text_or_empty(), lambda text: F.concat(*(_spans(text, recognizer) for recognizer in recognizers)))
+    needs = sorted({recognizer.needs for recognizer in recognizers})
+
+    def search(text: Column, holds: Column) -> Column:
+        none = F.array().cast(SPANS_TYPE)
+        spans = (F.when(holds[needs.index(each.needs)], _spans(text, each)).otherwise(none) for each in recognizers)
+        return F.concat(*spans)
+
+    found = let(text_or_empty(), lambda text: let(F.array(*map(text.rlike, needs)), lambda holds: search(text, holds)))
     return docs.withColumn("pii", F.filter(found, lambda span: span["score"] >= min_score))
 
 
