@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedtide.llm.batches import as_lists, by_key, by_size, byte_lengths
 from feedtide.llm.corpus import doc_key, text_or_empty
+from feedtide.llm.salting import salt_repeats
 from feedtide.session import spread_by
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -151,9 +152,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, context: int = 2048, p
     """
     if context < 1:
         raise ValueError("A sequence must hold at least one token.")
-    total = docs.agg(F.sum(F.octet_length(text_or_empty()) + 1)).first()[0] or 1
-    pool = F.pmod(F.xxhash64(doc_key(docs)), F.lit(math.ceil(total / pool_bytes)))
-    rows = docs.select(pool.alias("pool"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    rows = _deal(docs, pool_bytes)
     pack = partial(_pack_pools, tokenizer=tokenizer, context=context, pool_bytes=pool_bytes)
     return spread_by(rows, "pool").sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack, SEQUENCE_SCHEMA)
 
@@ -177,10 +176,23 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]
     return sequences
 
 
+def _deal(docs: DataFrame, pool_bytes: int) -> DataFrame:
+    """Each row's ``pool``, ``doc_id`` and ``text``. Repeats that would overfill a pool go round all of them."""
+    rows = docs.select(doc_key(docs).alias("doc"), text_or_empty().alias("text"), F.lit(0).alias("salt"))
+    sizes = rows.groupBy("doc").agg(F.count("*").alias("repeats"), F.sum(F.octet_length("text") + 1).alias("bytes"))
+    overfills = (F.col("repeats") > 1) & (F.col("bytes") > pool_bytes)
+    total, any_overfills = sizes.agg(F.sum("bytes"), F.bool_or(overfills)).first()
+    if any_overfills:
+        rows = salt_repeats(rows, sizes.where(overfills).select("doc"))
+    pools = F.lit(math.ceil((total or 1) / pool_bytes))
+    pool = (F.pmod(F.xxhash64("doc"), pools) + F.col("salt")) % pools
+    return rows.select(pool.alias("pool"), "doc.doc_id", "text")
+
+
 def _pack_pools(
     batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, context: int, pool_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Only a row that repeats many times can swell a pool; such a pool is packed in parts."""
+    """A pool that very long texts have swollen is packed in parts."""
     parts = by_key(by_size(batches, "text", pool_bytes), "pool", max_bytes=4 * pool_bytes)
     for pool, tables in groupby(parts, lambda table: table["pool"][0].as_py()):
         documents = sequences = 0

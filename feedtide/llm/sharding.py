@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from feedtide.llm.corpus import doc_key, restore, set_aside, text_or_empty
 from feedtide.llm.prefix_sums import PrefixSums, SortedList
-from feedtide.session import materialize, materialize_measuring
+from feedtide.llm.salting import salt_repeats
+from feedtide.session import materialize, materialize_measuring, spread_by
 
 # What a row costs in a file besides its text.
 ROW_OVERHEAD_BYTES = 16
@@ -24,7 +25,12 @@ def stored_size() -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, dimensions: Sequence[Column | str], size: Column | None = None, bits: int = 8
+    docs: DataFrame,
+    shards: int,
+    dimensions: Sequence[Column | str],
+    size: Column | None = None,
+    bits: int = 8,
+    max_repeats: int = 4096,
 ) -> DataFrame:
     """Add ``curve``, ``shard`` (from 0) and ``slot`` (the row's place in its shard, from 0) to every row.
 
@@ -34,20 +40,25 @@ def assign_shards(
     less than the largest row. Rows of one cell follow ``doc_id``, so a hot cell spans several shards.
 
     Null sorts first in every dimension, and a null text counts as empty. Repeated rows get adjacent
-    places. Shards stay empty only if a row is larger than a share. Given columns with one of the
-    three names are replaced, and an empty table gives an empty result. The rows are shuffled once.
+    places; more than ``max_repeats`` of them are spread over tasks, which changes no result. Shards
+    stay empty only if a row is larger than a share. Given columns with one of the three names are
+    replaced, and an empty table gives an empty result. Such repeats aside, the rows are shuffled once.
     """
     if shards < 1 or bits < 1 or not 0 < len(dimensions) * bits < 64:
         raise ValueError("There must be a shard, and the curve index must have 1 to 63 bits.")
     axes = {f"axis_{n}": F.col(axis) if isinstance(axis, str) else axis for n, axis in enumerate(dimensions)}
     weight = F.greatest((stored_size() if size is None else size).cast("long"), F.lit(1))
-    rows = set_aside(docs, **axes, doc=doc_key(docs), size=weight, one=F.lit(1))
+    rows = set_aside(docs, **axes, doc=doc_key(docs), size=weight, one=F.lit(1), salt=F.lit(0))
+    narrow = ["doc", "size", "salt", "one"]
     points, total = materialize_measuring(
-        rows.select(*axes, "doc", "size", "one"), "shard-points", "count(*) AS rows", "nvl(sum(size), 1) AS size"
+        rows.select(*axes, *narrow), "shard-points", "count(*) AS rows", "nvl(sum(size), 1) AS size"
     )
     curve = hilbert_index(_quantise(points, list(axes), total["rows"], bits), bits)
-    located = materialize(points.select(curve.alias("curve"), "doc", "size", "one"), "shard-curve")
-    running = PrefixSums(located, {"size_before": "size", "rows_before": "one"}, order=["curve", "doc", "size"])
+    hot = points.groupBy("doc").count().where(F.col("count") > max_repeats).select("doc")
+    if not hot.isEmpty():
+        points = rows = salt_repeats(rows, hot)
+    located = materialize(points.select(curve.alias("curve"), *narrow), "shard-curve")
+    running = PrefixSums(located, {"size_before": "size", "rows_before": "one"}, order=["curve", "doc", "size", "salt"])
 
     # A row belongs to the shard in which its middle lies.
     middle = f"CAST(2 * size_before + size AS DECIMAL(20)) * {shards} div {2 * total['size']}"
@@ -62,9 +73,17 @@ def assign_shards(
     return restore(placed, docs.columns, ["curve", "shard", "slot"])
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet file per shard in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 1 << 18) -> None:
+    """Write the result of `assign_shards` to a new folder, with one Parquet file in each ``shard=<n>/shard_part=<m>``.
+
+    A part is ``rows_per_file`` consecutive slots, in order. It is thus a run of the curve itself, and a
+    shard of any size is written by many tasks. A given ``shard_part`` column is replaced.
+    """
+    if rows_per_file < 1:
+        raise ValueError("A file must hold at least one row.")
+    folders = ["shard", "shard_part"]
+    parts = spread_by(sharded.withColumn("shard_part", F.expr(f"slot div {rows_per_file}")), *folders)
+    parts.sortWithinPartitions(*folders, "slot").write.partitionBy(*folders).parquet(path)
 
 
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:

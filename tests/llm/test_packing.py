@@ -77,6 +77,13 @@ def test_odd_rows_survive_the_round_trip(spark, tokenizer):
     assert unpack(packed, tokenizer, 32) == in_order((doc_id, text or "") for doc_id, text in records)
 
 
+def test_a_flood_of_one_row_goes_round_the_pools_whatever_the_partitioning(spark):
+    docs = documents(spark, [(7, "x" * 49)] * 600)
+    first, second = (pack_documents(frame, Tokenizer.from_file(), 64, 3000) for frame in (docs, docs.repartition(3)))
+    assert rows(first) == rows(second)
+    assert rows(first.selectExpr("pool", "inline(segments)").groupBy("pool").count()) == [(n, 60) for n in range(10)]
+
+
 def test_partitioning_does_not_matter_and_an_empty_table_packs_to_nothing(spark):
     docs = documents(spark, [(n, prose(n % 9, n)) for n in range(300)])
     first, second = (pack_documents(frame, Tokenizer.from_file(), 64, 2000) for frame in (docs, docs.repartition(3)))

@@ -2,8 +2,9 @@
 
 import itertools
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
     grid = spark.range(1024).selectExpr("id AS doc_id", "'x' AS text", "id % 32 AS a", "chr(65 + id div 32) AS b")
     sharded = assign_shards(grid, 16, ["a", "b"])
     write_shards(sharded, str(tmp_path / "shards"))
-    assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == 16
+    assert len(list(tmp_path.glob("shards/shard=*/shard_part=0/*.parquet"))) == 16
     bounds = shard_bounds(spark.read.parquet(str(tmp_path / "shards")), ["a", "b"])
     assert rows(bounds, "rows", "max_a - min_a", "ascii(max_b) - ascii(min_b)") == [(64, 7, 7)] * 16
 
@@ -63,6 +64,25 @@ def test_odd_rows_and_a_hot_cell_get_places_whatever_the_partitioning(spark):
     assert sorted(map(len, sizes_by_shard(row[2:5] for row in placed).values())) == [13] * 4 + [14] * 3
 
 
+def test_a_flood_of_one_row_is_spread_over_tasks_and_placed_as_before(spark):
+    docs = documents(spark, [(None, None)] * 900 + [(n, "x" * n, "aa", "s") for n in range(100)])
+    whole, spread = (assign_shards(docs, 5, ["source"], max_repeats=most) for most in (1000, 10))
+    assert rows(spread) == rows(whole)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = Counter(task for task, _ in rows(spread, "spark_partition_id()", "slot"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(tasks.values()) < 450
+
+
+def test_a_large_shard_is_written_as_files_of_consecutive_slots(spark, tmp_path):
+    write_shards(spark.range(50).selectExpr("int(id % 2) AS shard", "24 - id div 2 AS slot"), f"{tmp_path}/out", 10)
+    files = sorted(tmp_path.glob("out/shard=*/shard_part=*/*.parquet"))
+    runs = [list(range(start, min(start + 10, 25))) for start in (0, 10, 20)]
+    assert [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files] == runs * 2
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(documents(spark, []), 3, ["source"]).collect() == []
     with pytest.raises(ValueError):
