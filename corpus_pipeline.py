@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the pipeline, and write one Parquet file per shard."""
+    """Run the pipeline, and write one folder of Parquet files per shard."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder holding documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
