@@ -4,106 +4,27 @@ Follows Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Spark
 hash into pools of bounded size; a task tokenizes and packs one pool at a time.
 """
 
-import base64
 import math
-import os
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import groupby
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.llm.batches import as_lists, by_key, by_size, byte_lengths
+from feedtide.llm.batches import as_lists, by_key, by_size
 from feedtide.llm.corpus import doc_key, text_or_empty
 from feedtide.llm.salting import salt_repeats
+from feedtide.llm.tokenizing import Tokenizer
 from feedtide.session import spread_by
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-
-# How byte-level BPE vocabularies split text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 SEQUENCE_SCHEMA = (
     "pool long, sequence long, n_tokens int, input_ids array<int>, position_ids array<int>, cu_seqlens array<int>,"
     " segments array<struct<doc_id:long,document:long,offset:long>>"
 )
 
-# BPE takes quadratic time in the length of a word, so longer ones are cut.
-_LONGEST_WORD = 8192
-_SPACE = ord(" ")
-
-
-@dataclass
-class Tokenizer:
-    """A byte-level BPE vocabulary, given as the content of a rank file. It travels with the tasks."""
-
-    ranks: bytes
-    pattern: str = SPLIT_PATTERN
-
-    @classmethod
-    def from_file(cls, path: str | None = None) -> "Tokenizer":
-        """Read a rank file; by default `DEFAULT_VOCABULARY` in the folder that ``TOKENIZER_DIR`` names."""
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
-
-    @cached_property
-    def encoding(self) -> tiktoken.Encoding:
-        """Built on first use, which a task without rows never pays for."""
-        return tiktoken.Encoding("packing", pat_str=self.pattern, mergeable_ranks=self._ids, special_tokens={})
-
-    @property
-    def end_id(self) -> int:
-        """The first id beyond the vocabulary. It ends every document and pads sequences; no text produces it."""
-        return self.encoding.n_vocab
-
-    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text, followed by `end_id`.
-
-        No token reaches from a visible character into a space after it. So the texts are cut into words
-        at those places, and each distinct word is encoded only once.
-        """
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        text_ends = np.cumsum([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _is_visible(data[:-1]) & (data[1:] == _SPACE)
-        is_cut[[0, *text_ends]] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = words.dictionary_encode()
-        encoded = self._encode_words(coded.dictionary).take(coded.indices)
-        ends = encoded.offsets.to_numpy()[cuts.searchsorted(text_ends)]
-        ended = np.insert(encoded.values.to_numpy(), ends, self.end_id)
-        return np.split(ended, (ends + np.arange(1, len(texts) + 1))[:-1])
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Words that keep their cuts in any order are encoded in one call, and told apart by their lengths."""
-        lengths = byte_lengths(words)
-        together = pc.match_substring_regex(words, r"(?s)^ .*[!-~]\z").to_numpy(False) & (lengths <= _LONGEST_WORD)
-        (joined,) = pc.binary_join(as_lists(words.filter(together), [together.sum()]), pa.scalar("", words.type))
-        ids = self.encoding.encode_to_numpy(joined.as_py()).astype(np.int32)
-        ends = np.cumsum(self._token_lengths[ids]).searchsorted(np.cumsum(lengths[together]), "right")
-        others = pa.array(map(self._encode_word, words.filter(~together).to_pylist()), pa.list_(pa.int32()))
-        both = pa.concat_arrays([as_lists(ids, np.diff(ends, prepend=0)), others])
-        return both.take(np.argsort(np.argsort(~together, kind="stable")))
-
-    def _encode_word(self, word: str) -> list[int]:
-        pieces = (word[start : start + _LONGEST_WORD] for start in range(0, len(word), _LONGEST_WORD))
-        return [token for piece in pieces for token in self.encoding.encode_ordinary(piece)]
-
-    @cached_property
-    def _ids(self) -> dict[bytes, int]:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-
-    @cached_property
-    def _token_lengths(self) -> np.ndarray:
-        return np.bincount(list(self._ids.values()), list(map(len, self._ids))).astype(np.int64)
-
 
 class CapacityTree:
     """The open sequences by their free room, under a segment tree that finds the tightest fit in log time."""
@@ -232,7 +153,3 @@ def _pack(ids: list[np.ndarray], doc_ids: pa.Array, first_document: int, context
             pa.StructArray.from_arrays(origins, ["doc_id", "document", "offset"]), np.array(list(map(len, sequences)))
         ),
     }
-
-
-def _is_visible(data: np.ndarray) -> np.ndarray:
-    return (data > _SPACE) & (data <= ord("~"))

@@ -13,11 +13,12 @@ from feedtide.llm.language_id import identify_languages, learn_profiles
 from feedtide.llm.mixing import cyclic_weights, plan_mix
 from feedtide.llm.near_duplicates import near_duplicate_classes
 from feedtide.llm.neighbours import nearest_neighbours
-from feedtide.llm.packing import Tokenizer, pack_documents
+from feedtide.llm.packing import pack_documents
 from feedtide.llm.pii import find_pii
 from feedtide.llm.repeats import remove_repeats
 from feedtide.llm.scoring import score_documents
 from feedtide.llm.sharding import assign_shards, stored_size
+from feedtide.llm.tokenizing import Tokenizer
 from feedtide.session import use_all_cores
 from feedtide.sources.tables import table_path
 

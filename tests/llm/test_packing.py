@@ -1,5 +1,6 @@
 """Best-fit-decreasing packing of token ids."""
 
+import os
 import random
 from collections import defaultdict
 from itertools import pairwise
@@ -7,9 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
 
-from feedtide.llm.packing import Tokenizer, best_fit_decreasing, pack_documents, write_packed
+from feedtide.llm.packing import best_fit_decreasing, pack_documents, write_packed
 from feedtide.llm.queries import packed_sequences, read_corpus_table
+from feedtide.llm.tokenizing import Tokenizer
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import data_dir, in_order, rows
 
@@ -19,7 +22,7 @@ def tokenizer():
     return Tokenizer.from_file()
 
 
-def unpack(sequences, tokenizer, context):
+def unpack(sequences, tokenizer, context, decode=None):
     """The ids and texts that packed rows hold, after checking their layout."""
     segments = defaultdict(dict)
     for row in sequences:
@@ -34,7 +37,7 @@ def unpack(sequences, tokenizer, context):
     for (doc_id, *_), parts in segments.items():
         *ids, end = [token for offset in sorted(parts) for token in parts[offset]]
         assert end == tokenizer.end_id and sorted(parts) == list(range(0, len(ids) + 1, context))
-        texts.append((doc_id, tokenizer.encoding.decode(ids)))
+        texts.append((doc_id, (decode or tokenizer.encoding.decode)(ids)))
     return in_order(texts)
 
 
@@ -77,6 +80,23 @@ def test_odd_rows_survive_the_round_trip(spark, tokenizer):
     assert unpack(packed, tokenizer, 32) == in_order((doc_id, text or "") for doc_id, text in records)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_other_vocabulary_formats_survive_the_round_trip(spark, tokenizer, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    decoder = tokenizer.encoding if name.endswith(".json") else sentencepiece.SentencePieceProcessor(model_file=path)
+    other = Tokenizer.from_file(path)
+    records = [*enumerate([None, "", "a <|endoftext|> b </s>", "\U0001f642 é\n" * 50, prose(5000, 1, "cc")])]
+    assert other.encode([b""])[0].tolist() == [other.end_id]
+    packed = pack_documents(documents(spark, records), other, context=32).toArrow().to_pylist()
+    assert unpack(packed, other, 32, decoder.decode) == [(doc_id, text or "") for doc_id, text in records]
+    assert sum(row["input_ids"][: row["n_tokens"]].count(other.end_id) for row in packed) == len(records)
+
+
+def test_an_unknown_vocabulary_format_is_refused():
+    with pytest.raises(ValueError):
+        Tokenizer.from_file("words.txt")
+
+
 def test_a_flood_of_one_row_goes_round_the_pools_whatever_the_partitioning(spark):
     docs = documents(spark, [(7, "x" * 49)] * 600)
     first, second = (pack_documents(frame, Tokenizer.from_file(), 64, 3000) for frame in (docs, docs.repartition(3)))
