@@ -6,7 +6,7 @@ import logging
 import math
 import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,6 +23,9 @@ RECEIPT_SCHEMA = (
 )
 _OUTCOME = pa.schema({"delivered": pa.bool_(), "attempts": pa.int64(), "key": pa.string(), "body": pa.string()})
 
+# How much text of bodies a task gathers before it hands them back to Spark.
+_PORTION_CHARS = 1 << 20
+
 log = logging.getLogger(__name__)
 
 
@@ -91,8 +94,8 @@ class FolderSender:
 
         def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
-                kept = [self._writer.read(self._file_name(key)) for key in rows["key"].to_pylist()]
-                yield rows.set_column(rows.schema.get_field_index("body"), "body", pa.array(kept, pa.string()))
+                kept = ({"body": self._writer.read(self._file_name(key))} for key in rows["key"].to_pylist())
+                yield from _in_portions(rows, kept, rows.schema)
 
         return receipts.mapInArrow(read_all, receipts.schema)
 
@@ -141,17 +144,33 @@ def deliver(bodies: DataFrame, route: str, sender: Sender, retries: Retries = Re
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lost_s = 0.0
+
+        def send(batch: pa.Scalar, chunk: pa.Scalar, body: pa.Scalar) -> dict:
+            nonlocal lost_s
+            message, started = Message(route, batch.as_py(), chunk.as_py(), body.as_py()), time.monotonic()
+            delivered, attempts = retries.send(sender, message, lost_s)
+            lost_s += 0 if delivered else time.monotonic() - started
+            return dict(zip(_OUTCOME.names, (delivered, attempts, message.key, None if delivered else message.body)))
+
         for rows in batches:
-            outcomes = []
-            for row in rows.drop_columns("records").to_pylist():
-                message, started = Message(route, **row), time.monotonic()
-                delivered, attempts = retries.send(sender, message, lost_s)
-                lost_s += 0 if delivered else time.monotonic() - started
-                outcomes.append((delivered, attempts, message.key, None if delivered else message.body))
-            receipts = rows.drop_columns("body").add_column(0, "route", pa.repeat(route, rows.num_rows))
-            for field, values in zip(_OUTCOME, zip(*outcomes)):
-                receipts = receipts.append_column(field, pa.array(values, field.type))
-            yield receipts
+            labels = rows.drop_columns("body").add_column(0, "route", pa.repeat(route, rows.num_rows))
+            outcomes = map(send, rows["batch"], rows["chunk"], rows["body"])
+            yield from _in_portions(labels, outcomes, pa.schema([*labels.schema, *_OUTCOME]))
 
     dealt = spread_by(bodies.select("batch", "chunk", "records", "body"), "batch", "chunk")
     return dealt.mapInArrow(send_all, RECEIPT_SCHEMA)
+
+
+def _in_portions(rows: pa.RecordBatch, updates: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``rows`` with one of ``updates`` each, which set its ``body`` and maybe other columns, in small batches.
+
+    Updates are drawn as needed, so a task holds one portion of bodies, however many rows Spark gave it at once.
+    """
+    held, size = [], 0
+    for stop, update in enumerate(updates, 1):
+        held.append(update)
+        size += len(update["body"] or "")
+        if size >= _PORTION_CHARS or stop == rows.num_rows:
+            given = dict(zip(rows.column_names, rows[stop - len(held) : stop].columns))
+            yield pa.RecordBatch.from_pydict(given | {name: [one[name] for one in held] for name in update}, schema)
+            held, size = [], 0

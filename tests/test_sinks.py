@@ -3,8 +3,10 @@ import io
 import json
 import os
 import time
+import tracemalloc
 import urllib.request
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -73,6 +75,37 @@ def test_a_worker_that_dies_while_sending_loses_and_doubles_nothing(spark, tmp_p
     assert (len(files(tmp_path / "service")), len(files(tmp_path / "deaths"))) == (40, 1)
 
 
+@pytest.mark.parametrize("step", ["accepted", "refused", "read back"])
+def test_a_task_holds_only_a_few_of_its_bodies_at_once(spark, tmp_path, monkeypatch, step):
+    text = "concat('[\"', repeat('é', 300000), id, '\"]')"
+    bodies = spark.range(320).selectExpr("0L AS batch", "id AS chunk", "1L AS records", f"{text} AS body")
+    map_in_arrow = type(bodies).mapInArrow
+
+    def within_budget(frame, function, schema):
+        def measured(batches):
+            # Not counted: the batches that Spark hands in, and the modules that Arrow imports for its first array.
+            given = list(batches)
+            pa.array([""])
+            tracemalloc.start()
+            try:
+                for batch in function(iter(given)):
+                    assert max(tracemalloc.get_traced_memory()[1], batch.nbytes) < 8 << 20
+                    yield batch
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(frame, measured, schema)
+
+    service = FolderSender(str(tmp_path / "service"), lambda message: step == "refused")
+    target = WebTarget(spark, service, str(tmp_path / "receipts"), Retries(1))
+    if step != "read back":
+        monkeypatch.setattr(type(bodies), "mapInArrow", within_budget)
+    target.publish("api/add_log", 0, bodies)
+    monkeypatch.setattr(type(bodies), "mapInArrow", within_budget if step == "read back" else map_in_arrow)
+    kept = target.pending("api/add_log") if step == "refused" else service.fill_in(target.receipts("api/add_log"))
+    assert rows(kept, "chunk", "sha2(body, 256)") == rows(bodies, "chunk", "sha2(body, 256)")
+
+
 def test_retries_recover_log_or_fail(caplog):
     failures = iter([True, False] + [True] * 4)
 
