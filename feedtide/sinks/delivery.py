@@ -13,7 +13,7 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedtide.session import spread_by
+from feedtide.session import set_defaults, spread_by
 from feedtide.sinks.files import FileWriter, safe_name
 
 # A receipt holds the body only if that was not delivered.
@@ -26,6 +26,9 @@ _OUTCOME = pa.schema({"delivered": pa.bool_(), "attempts": pa.int64(), "key": pa
 # How much text of bodies a task gathers before it hands them back to Spark.
 _PORTION_CHARS = 1 << 20
 
+# How much Spark hands to a task at once. Its default, 64 MB, is thousands of bodies, which go out one by one anyway.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 log = logging.getLogger(__name__)
 
 
@@ -139,8 +142,10 @@ class Retries:
 def deliver(bodies: DataFrame, route: str, sender: Sender, retries: Retries = Retries()) -> DataFrame:
     """Send rows of ``batch``, ``chunk``, ``records`` and ``body``, and give their receipts.
 
-    Bodies are sent whenever the result is computed, so store it instead of using it twice.
+    Bodies are sent whenever the result is computed, so store it instead of using it twice. A session
+    that leaves the size of Arrow batches open gets a limit of 4 MB, so that a task holds few bodies at once.
     """
+    set_defaults(bodies.sparkSession, _BATCH_SETTINGS)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lost_s = 0.0

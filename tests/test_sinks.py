@@ -106,6 +106,28 @@ def test_a_task_holds_only_a_few_of_its_bodies_at_once(spark, tmp_path, monkeypa
     assert rows(kept, "chunk", "sha2(body, 256)") == rows(bodies, "chunk", "sha2(body, 256)")
 
 
+@pytest.mark.parametrize(("own_limit", "most"), [(None, 5), ("2m", 3)])
+def test_a_sending_task_is_handed_only_a_few_bodies_at_once(spark, monkeypatch, own_limit, most):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    text = "concat('[', repeat('7', 1000000), id, ']')"
+    bodies = session.range(40).selectExpr("0L AS batch", "id AS chunk", "1L AS records", f"{text} AS body")
+    map_in_arrow = type(bodies).mapInArrow
+
+    def small(batch):
+        assert batch.num_rows <= most
+        return batch
+
+    def watching(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(bodies), "mapInArrow", watching)
+    receipts = deliver(bodies, "api/add_log", lambda message: None)
+    assert rows(receipts, "chunk", "delivered") == [(n, True) for n in range(40)]
+
+
 def test_retries_recover_log_or_fail(caplog):
     failures = iter([True, False] + [True] * 4)
 
