@@ -7,7 +7,7 @@ and ``embeddings.parquet`` (vec_id, embedding). `queries_sql` states the exact r
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.llm.corpus import in_fold, text_or_empty
+from feedtide.llm.corpus import doc_key, in_fold, text_or_empty
 from feedtide.llm.decontamination import find_leaks
 from feedtide.llm.language_id import identify_languages, learn_profiles
 from feedtide.llm.mixing import cyclic_weights, plan_mix
@@ -15,7 +15,7 @@ from feedtide.llm.near_duplicates import near_duplicate_classes
 from feedtide.llm.neighbours import nearest_neighbours
 from feedtide.llm.packing import pack_documents
 from feedtide.llm.pii import find_pii
-from feedtide.llm.repeats import remove_repeats
+from feedtide.llm.repeats import find_shared_passages, remove_repeats
 from feedtide.llm.scoring import score_documents
 from feedtide.llm.sharding import assign_shards, stored_size
 from feedtide.llm.tokenizing import Tokenizer
@@ -111,15 +111,24 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document holds too,
+    whether or not they reach the 400 bytes that get them removed.
+    """
+    docs = use_all_cores(read_corpus_table(spark, data_dir))
+    shared = find_shared_passages(docs).select("doc", "n_shared_words")
+    cleaned = remove_repeats(docs)
     size = F.octet_length(text_or_empty()).cast("long")
-    return remove_repeats(use_all_cores(read_corpus_table(spark, data_dir))).select(
+    digests = cleaned.select(
+        doc_key(cleaned).alias("doc"),
         F.col("doc_id").cast("long"),
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return digests.join(shared, "doc", "left").drop("doc").fillna(0, "n_shared_words")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,16 @@ Copies of a segment are collapsed to two before they travel. An anchor with very
 segments, as at the edge of a common passage, is split by searching those again with longer anchors.
 Every table here grows with the corpus, so none is forced into a broadcast. The smaller side of each
 join is stored first, which leaves adaptive execution free to split the hot keys of the other.
+
+A passage of many short words can stay below the length in bytes. `find_shared_passages` reports those
+too, from anchors and segments that are cut over words.
 """
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from feedtide.llm.batches import by_size, byte_lengths
-from feedtide.llm.corpus import doc_key, let, restore, set_aside, text_or_empty
+from feedtide.llm.batches import as_lists, by_size, byte_lengths
+from feedtide.llm.corpus import doc_key, let, lookup_table, restore, set_aside, text_or_empty
 from feedtide.llm.run_index import RunIndex
 from feedtide.session import materialize, materialize_measuring, spread_by
 
 SPANS_TYPE = "array<struct<start:long,end:long>>"
 
 _STEP_WINDOWS = 1 << 16
+_STEP_OF_WHOLE_WORDS = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 # Neighbouring segments overlap by almost a window. Where their anchors have only a few segments, those within
 # a stretch of some windows' length go to one block, and are indexed as one string.
@@ -68,6 +73,66 @@ def remove_repeats(
     return restore(marked, docs.columns, ["removed"]).withColumn("kept", kept)
 
 
+def find_shared_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
+    """One row for each document that has ``min_words`` consecutive words in common with another row.
+
+    ``doc`` is its `doc_key`. ``passages`` lists the maximal ranges of such words as `SPANS_TYPE`, counted in
+    words from 0, ends exclusive, and ``n_shared_words`` is their total length.
+
+    Words are separated by any ASCII white space, and runs of them are compared by 64-bit hashes. A repeat
+    within one text doesn't count. Repeated rows share their words with each other, and give one result row.
+    A null text counts as empty, and an empty table gives an empty result.
+    """
+    if min_words < 1:
+        raise ValueError("A passage must be at least one word long.")
+    strings = docs.select(doc_key(docs).alias("key"), text_or_empty().cast("binary").alias("data"))
+    places = _shared_places(strings, min_words, math.ceil(min_words / 4), _word_hashes)
+    # Repeated rows have one key, and show as a place that is listed twice.
+    shared = (F.min("key") != F.max("key")) | (F.count("*") > F.count_distinct("offset"))
+    segments = materialize(
+        places.groupBy("anchor", "digest")
+        .agg(shared.alias("shared"), F.min(F.struct("key", "offset", "size")).alias("place"))
+        .select("anchor", "digest", "shared", "place.*", F.xxhash64("place.key").alias("origin")),
+        "word-segments",
+    )
+    whole = segments.where("shared").select("anchor", "digest", F.lit(0).alias("start"), F.col("size").alias("end"))
+    return _spans_by_key(places, whole.unionByName(_shared_parts(strings, segments, min_words))).select(
+        F.col("key").alias("doc"),
+        "key.doc_id",
+        F.col("spans").alias("passages"),
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_shared_words"),
+    )
+
+
+def _shared_parts(strings: DataFrame, segments: DataFrame, min_words: int) -> DataFrame:
+    """Of the segments that aren't ``shared`` as a whole, the words from ``start`` to ``end`` that are.
+
+    Only an anchor that such a segment has in common with another row is expanded into single windows.
+    All windows of a segment overlap, so the shared ones form one range.
+    """
+    in_two_rows = F.bool_or("shared") | (F.min("origin") != F.max("origin"))
+    anchors = segments.groupBy("anchor").agg((in_two_rows & ~F.bool_and("shared")).alias("open")).where("open")
+    wanted = materialize(
+        segments.join(materialize(anchors, "open-anchors"), "anchor", "left_semi")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("offset", "size", "anchor", "digest", "shared", "origin")).alias("cuts")),
+        "word-cuts",
+    )
+    texts = strings.join(lookup_table(wanted.select("key"), "cut-keys"), "key", "left_semi")
+    hashed = texts.join(wanted, "key").mapInArrow(
+        partial(_hash_windows, min_words=min_words),
+        "offset long, size long, anchor long, digest long, shared boolean, origin long, windows array<long>",
+    )
+    windows = materialize(hashed, "word-windows").select("*", F.posexplode("windows").alias("start", "window"))
+    common = windows.groupBy("anchor", "window").agg(in_two_rows.alias("common")).where("common")
+    return (
+        windows.where("NOT shared")
+        .join(materialize(common, "common-windows"), ["anchor", "window"], "left_semi")
+        .groupBy("anchor", "digest")
+        .agg(F.min("start").alias("start"), (F.max("start") + min_words).alias("end"))
+    )
+
+
 def _find_repeats(
     strings: DataFrame, min_length: int, anchor_lengths: Sequence[int], block_bytes: int, max_segments: int
 ) -> DataFrame:
@@ -93,6 +158,11 @@ def _find_repeats(
         )
         found = _find_repeats(crowd, min_length, longer, block_bytes, max_segments)
         ranges = ranges.union(found.select("key.anchor", "key.digest", F.inline("spans")))
+    return _spans_by_key(places, ranges)
+
+
+def _spans_by_key(places: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Move the ranges of each segment to all of its places, and merge them into the ``spans`` of each ``key``."""
     in_place = places.join(materialize(ranges, "segment-ranges"), ["anchor", "digest"]).select(
         "key", F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))).alias("range")
     )
@@ -100,12 +170,15 @@ def _find_repeats(
     return materialize(merged, "repeated-spans")
 
 
-def _shared_places(strings: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
-    """The ``key``, ``offset``, ``size``, ``anchor`` and ``digest`` of every segment whose anchor occurs twice."""
+def _shared_places(strings: DataFrame, min_length: int, anchor_length: int, units: Callable = bytes) -> DataFrame:
+    """The ``key``, ``offset``, ``size``, ``anchor`` and ``digest`` of every segment whose anchor occurs twice.
+
+    Lengths and offsets count the ``units`` of the data: its bytes, or its `_word_hashes`.
+    """
     key_type = strings.schema["key"].dataType.simpleString()
     places = materialize(
         strings.where(F.length("data") >= min_length).mapInArrow(
-            partial(_cut_segments, min_length=min_length, anchor_length=anchor_length),
+            partial(_cut_segments, min_length=min_length, anchor_length=anchor_length, units=units),
             f"key {key_type}, offset long, size long, anchor long, digest long, sightings long",
         ),
         "segment-places",
@@ -192,28 +265,40 @@ def _mark_block(segments: pa.Table, min_length: int) -> pa.Table:
     return marked.append_column("start", pa.array(start)).append_column("end", pa.array(end))
 
 
-def _cut_segments(batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+def _hash_windows(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in by_size(batches, "data", 4 << 20):
+        windows = []
+        for data, cuts in zip(batch["data"].to_pylist(), batch["cuts"]):
+            hashes = _run_hashes(_word_hashes(data), min_words)
+            offsets, sizes = (cuts.values.field(name).to_numpy() for name in ("offset", "size"))
+            windows += [hashes[start:stop] for start, stop in zip(offsets, offsets + sizes - min_words + 1)]
+        listed = as_lists(np.concatenate(windows), np.array(list(map(len, windows))))
+        yield pa.RecordBatch.from_struct_array(batch["cuts"].flatten()).append_column("windows", listed)
+
+
+def _cut_segments(
+    batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int, units: Callable
+) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "data", 4 << 20):
         rows, found = [], []
-        for row, data in enumerate(batch["data"].to_pylist()):
+        for row, data in enumerate(map(units, batch["data"].to_pylist())):
             for start in range(0, len(data) - min_length + 1, _STEP_WINDOWS):
                 found.append(_segments(data[start : start + _STEP_WINDOWS + min_length - 1], min_length, anchor_length))
                 found[-1][0] += start
                 rows.append(row)
+        if not found:
+            continue
         keys = batch["key"].take(np.repeat(rows, [part.shape[1] for part in found]))
         yield pa.record_batch([keys, *np.hstack(found)], ["key", "offset", "size", "anchor", "digest", "sightings"])
 
 
-def _segments(data: bytes, min_length: int, anchor_length: int) -> np.ndarray:
+def _segments(data: bytes | np.ndarray, min_length: int, anchor_length: int) -> np.ndarray:
     """A column per segment: its offset, size, anchor, digest, and how often the anchor occurs in ``data``.
 
     The last shows repeats within a single segment, as in periodic text. No segment exceeds two windows' length.
     """
-
-    def extend(left: np.ndarray, right: np.ndarray, step: int) -> np.ndarray:
-        return left * np.uint64(pow(_HASH_BASE, step, 1 << 64)) + right
-
-    hashes = _slide(_BYTE_HASHES.take(np.frombuffer(data, np.uint8)), anchor_length, extend).view(np.int64)
+    unit_hashes = _BYTE_HASHES.take(np.frombuffer(data, np.uint8)) if isinstance(data, bytes) else data
+    hashes = _run_hashes(unit_hashes, anchor_length)
     least = _slide(hashes, min_length - anchor_length + 1, lambda left, right, _: np.minimum(left, right))
     changes = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist(), len(least)]
     starts = [start for first, stop in zip(changes, changes[1:]) for start in range(first, stop, min_length)]
@@ -225,6 +310,21 @@ def _segments(data: bytes, min_length: int, anchor_length: int) -> np.ndarray:
     return np.array([starts, list(map(len, parts)), anchors, digests, sightings], np.int64)
 
 
+def _word_hashes(data: bytes) -> np.ndarray:
+    """The hash of each word. A long text is split in steps, so that its words are never all in memory."""
+    words = chain.from_iterable(step[0].split() for step in _STEP_OF_WHOLE_WORDS.finditer(data))
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
+
+
+def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every ``length`` consecutive ones."""
+
+    def extend(left: np.ndarray, right: np.ndarray, step: int) -> np.ndarray:
+        return left * np.uint64(pow(_HASH_BASE, step, 1 << 64)) + right
+
+    return _slide(hashes, length, extend).view(np.int64)
+
+
 def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
     """Fold every ``width`` consecutive values, by combining windows that lie a step apart and doubling the step."""
     covered = 1

@@ -10,7 +10,7 @@ import pytest
 
 from feedtide.llm import corpus
 from feedtide.llm.queries import read_corpus_table, repeated_passages
-from feedtide.llm.repeats import remove_repeats
+from feedtide.llm.repeats import find_shared_passages, remove_repeats
 from feedtide.llm.run_index import RunIndex
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import data_dir, in_order, rows
@@ -28,6 +28,19 @@ def brute_force(records, length):
         yield doc_id, [run.span() for run in re.finditer(b"x+", gone)], bytes(b for b, x in zip(text, gone) if not x)
 
 
+def shared_by_brute_force(records, length):
+    """Each record's id, ranges of shared words and their number, by counting the rows that hold each window."""
+    texts = [tuple(re.findall(corpus.WORD, text or "")) for _, text in records]
+    windows = [[hash(words[n : n + length]) for n in range(len(words) - length + 1)] for words in texts]
+    holders = Counter(window for own in windows for window in set(own))
+    for (doc_id, _), words, own in zip(records, texts, windows):
+        shared = bytearray(len(words))
+        for n, window in enumerate(own):
+            if holders[window] > 1:
+                shared[n : n + length] = b"x" * length
+        yield doc_id, [run.span() for run in re.finditer(b"x+", shared)], shared.count(b"x")
+
+
 def removals(frame):
     return in_order((row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in frame.collect())
 
@@ -66,6 +79,7 @@ def test_the_corpus_loses_the_bytes_that_brute_force_finds(spark):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(records, brute_force(records, 400))
     ]
+    expected = [(*row, words) for row, (*_, words) in zip(expected, shared_by_brute_force(records, 51), strict=True)]
     assert rows(repeated_passages(spark, data_dir("sf0.001"))) == expected
     assert any(0 < removed < size for _, size, removed, *_ in expected)
 
@@ -89,3 +103,35 @@ def test_odd_rows_and_crowded_anchors_match_brute_force(spark, monkeypatch, leng
 def test_nothing_goes_from_an_empty_or_unrepetitive_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert removals(remove_repeats(documents(spark, [(1, prose(200, 1))]))) == [(1, [], prose(200, 1).encode())]
+
+
+def test_a_shared_passage_of_over_50_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, exactly, alone = (" ".join(f"{c}{n}" for n in range(size)) for c, size in [("a", 51), ("b", 50), ("c", 60)])
+    texts = [f"one {over} two", f"{over} three", f"four {exactly} five", f"six {exactly}", f"{alone} and {alone}", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_passages(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_shared_words"]
+    assert rows(result, "doc_id", "n_removed", "n_shared_words") == [(n, 0, 51 if n < 2 else 0) for n in range(6)]
+
+
+@pytest.mark.parametrize(("length", "broadcast_bytes"), [(51, 1 << 24), (8, -1), (1, -1)])
+def test_shared_passages_of_odd_rows_match_brute_force(spark, monkeypatch, length, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    # These texts, with their odd spacing, are made up for the test.
+    draw, passage, long_text = random.Random(length), prose(4 * length, 1, "bb").split(), prose(70_000, 99)
+    quotes = [passage[draw.randrange(2 * length) : draw.randrange(length, 4 * length)] for _ in range(60)]
+    quotes = [draw.choice([" ", " ", "\r\n", "\t\v\f", "\xa0", "\x1c"]).join(quote) for quote in quotes]
+    texts = [f"{prose(n % 9, n)} {quote} {prose(3, 100 + n)}" for n, quote in enumerate(quotes)]
+    texts += ["".join(draw.choices(["x y " * 9, "x ", "é " * 20], k=12)) for _ in range(20)]
+    texts += [None, "", " " * 200, "q " * length, "q " * (length - 1), "r " * length, "r " * 300, "s t " * 500]
+    texts += [long_text, long_text[65_000:66_000], " ".join(long_text.split()[65_510:65_570])]
+    records = [*enumerate(texts), (1, prose(80, 96)), (1, prose(70, 96)), *[(None, prose(60, 97, "cc"))] * 2]
+    found = find_shared_passages(with_clashing_columns(documents(spark, records)), length).collect()
+    *expected, _ = shared_by_brute_force(records, length)
+    actual = [(row.doc_id, list(map(tuple, row.passages)), row.n_shared_words) for row in found]
+    assert in_order(actual) == in_order(row for row in expected if row[2])
+
+
+def test_nothing_is_shared_in_an_empty_table_or_among_texts_of_few_words(spark):
+    assert find_shared_passages(documents(spark, [])).collect() == []
+    assert find_shared_passages(documents(spark, [(1, prose(50, 1)), (2, prose(50, 1))])).collect() == []
